@@ -1,0 +1,77 @@
+"""The two network layers that tasks apply to their shard. Each returns its output and a backward step.
+
+A backward step takes the loss's gradient at the output, records the gradients of the layer's weights in
+a dictionary, and returns the gradient at the input.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+
+from gaugeworks.models.sums import Arrays
+
+Backward = Callable[[np.ndarray, Arrays], np.ndarray]
+
+
+def initial_weights(shapes: dict[str, tuple[int, int]], seed: int, dtype: type = np.float64) -> Arrays:
+    """A uniform random matrix for each ``name: (inputs, outputs)``, with the bias as one more row."""
+    random = np.random.default_rng(seed)
+    return {
+        name: (random.uniform(-1, 1, (inputs + 1, outputs)) / inputs**0.5).astype(dtype)
+        for name, (inputs, outputs) in shapes.items()
+    }
+
+
+def logistic(values: np.ndarray) -> np.ndarray:
+    """The sigmoid, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def dense(weights: Arrays, name: str, x: np.ndarray, relu: bool = False) -> tuple[np.ndarray, Backward]:
+    """An affine map of the last axis, optionally rectified."""
+    rows = x.reshape(-1, x.shape[-1])
+    output = rows @ weights[name][:-1] + weights[name][-1]
+    if relu:
+        output = np.maximum(output, 0)
+
+    def backward(slope: np.ndarray, gradients: Arrays) -> np.ndarray:
+        slope = slope.reshape(output.shape) * (output > 0) if relu else slope.reshape(output.shape)
+        gradients[name] = np.vstack([rows.T @ slope, slope.sum(axis=0)])
+        return (slope @ weights[name][:-1].T).reshape(x.shape)
+
+    return output.reshape(*x.shape[:-1], output.shape[1]), backward
+
+
+def lstm(weights: Arrays, name: str, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """The hidden states of a long short-term memory over ``x``, both shaped (steps, examples, values).
+
+    Its weights have the shape ``(values + hidden, 4 * hidden)``.
+    """
+    size = weights[name].shape[1] // 4
+    hidden = cell = np.zeros((x.shape[1], size), x.dtype)
+    states, steps = [], []
+    for values in x:
+        seen = np.hstack([values, hidden, np.ones_like(values[:, :1])])
+        sums = seen @ weights[name]
+        gates, candidate = logistic(sums[:, size:]), np.tanh(sums[:, :size])
+        earlier, cell = cell, gates[:, :size] * candidate + gates[:, size:-size] * cell
+        exposed = np.tanh(cell)
+        hidden = gates[:, -size:] * exposed
+        states.append(hidden)
+        steps.append((seen, gates, candidate, earlier, exposed))
+
+    def backward(slopes: np.ndarray, gradients: Arrays) -> np.ndarray:
+        at_hidden = at_cell = 0
+        at_inputs, at_sums = [], []
+        for slope, (_, gates, candidate, earlier, exposed) in zip(slopes[::-1], steps[::-1]):
+            slope = slope + at_hidden
+            at_cell = at_cell + slope * gates[:, -size:] * (1 - exposed**2)
+            at_gates = np.hstack([at_cell * candidate, at_cell * earlier, slope * exposed]) * gates * (1 - gates)
+            at_sums.append(np.hstack([at_cell * gates[:, :size] * (1 - candidate**2), at_gates]))
+            at_seen = at_sums[-1] @ weights[name][:-1].T
+            at_inputs.append(at_seen[:, :-size])
+            at_hidden, at_cell = at_seen[:, -size:], at_cell * gates[:, size:-size]
+        gradients[name] = np.vstack([seen for seen, *_ in steps]).T @ np.vstack(at_sums[::-1])
+        return np.stack(at_inputs[::-1])
+
+    return np.stack(states), backward

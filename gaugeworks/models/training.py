@@ -1,0 +1,165 @@
+"""Data-parallel training of small networks by periodic model averaging (Zinkevich et al., 2010).
+
+An epoch is one Spark job. Every task starts from the same weights and takes minibatch steps over its own
+shard; the results are averaged by shard size. Tasks keep no state, so a lost one is simply run again.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from gaugeworks.functions.numeric import seeded_hash
+from gaugeworks.models.sums import Arrays, collect_task_sums
+from gaugeworks.workspace import materialize
+
+BATCH_SIZE = 64
+
+# A loss must fall by this much to count as progress; after so many epochs without, the rate is halved.
+MIN_PROGRESS = 1e-4
+PLATEAU_EPOCHS = 3
+
+_MOMENTUM, _SMOOTHING = 0.9, 0.999
+
+
+@dataclass(frozen=True)
+class Fit:
+    """Fitted weights and, for an iterative fit, the checked RMS error after each epoch and the epoch kept."""
+
+    weights: Arrays
+    losses: Sequence[float] = ()
+    best_epoch: int = 0
+
+
+@dataclass(frozen=True)
+class Learner:
+    """A network to train.
+
+    ``examples`` picks a batch's training arrays. ``gradient(weights, random, *minibatch)`` is that of the
+    mean loss. ``check(weights, batch)`` gives squared errors, whose root mean early stopping watches.
+    """
+
+    weights: Arrays
+    examples: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
+    gradient: Callable[..., Arrays]
+    learning_rate: float
+    check: Callable[[Arrays, pa.RecordBatch], np.ndarray] | None = None
+    weight_decay: float = 0.0
+    max_gradient_norm: float = math.inf
+
+    def flatten(self, arrays: Arrays) -> np.ndarray:
+        """Weights or their gradients as one vector."""
+        return np.concatenate([arrays[name].ravel() for name in self.weights])
+
+    def unflatten(self, vector: np.ndarray) -> Arrays:
+        """Named views into a vector of weights."""
+        pieces = np.split(vector, np.cumsum([values.size for values in self.weights.values()]))
+        return {name: piece.reshape(like.shape) for (name, like), piece in zip(self.weights.items(), pieces)}
+
+
+@dataclass
+class Progress:
+    """A learner between epochs. The rows of ``state`` are the weights and their two Adam averages."""
+
+    learner: Learner
+    state: np.ndarray
+    learning_rate: float
+    steps: float = 0.0
+    losses: list[float] = field(default_factory=list)
+
+    @classmethod
+    def start(cls, learner: Learner) -> "Progress":
+        """The state before the first epoch."""
+        weights = learner.flatten(learner.weights)
+        return cls(learner, np.stack([weights, 0 * weights, 0 * weights]), learner.learning_rate)
+
+    @property
+    def weights(self) -> Arrays:
+        """The current weights."""
+        return self.learner.unflatten(self.state[0])
+
+    def take_steps(self, examples: tuple[np.ndarray, ...], random: np.random.Generator) -> None:
+        """Go once through the examples in shuffled minibatches, with Adam (Kingma and Ba, 2015)."""
+        learner, weights = self.learner, self.weights
+        vector, velocity, energy = self.state
+        order = random.permutation(len(examples[0]))
+        for start in range(0, len(order), BATCH_SIZE):
+            minibatch = (values[order[start : start + BATCH_SIZE]] for values in examples)
+            slope = learner.flatten(learner.gradient(weights, random, *minibatch))
+            slope /= max(1.0, float(np.linalg.norm(slope)) / learner.max_gradient_norm)
+            slope += learner.weight_decay * vector
+            velocity += (1 - _MOMENTUM) * (slope - velocity)
+            energy += (1 - _SMOOTHING) * (slope * slope - energy)
+            self.steps += 1
+            rate = self.learning_rate * math.sqrt(1 - _SMOOTHING**self.steps) / (1 - _MOMENTUM**self.steps)
+            vector -= rate * velocity / (np.sqrt(energy) + 1e-8)
+
+
+def shard(df: DataFrame, key: str, rows: int, seed: int) -> DataFrame:
+    """Store about ``rows`` rows as shuffled shards that depend on the keys alone.
+
+    Shards and steps per shard both grow with the square root of the data.
+    """
+    draw = seeded_hash(seed, key)
+    shards = max(1, math.ceil(math.sqrt(rows / (4 * BATCH_SIZE))))
+    return materialize(df.repartition(shards, draw).sortWithinPartitions(draw, key))
+
+
+def run_epoch(shards: DataFrame, runs: Sequence[Progress], seed: Sequence[int], train: bool = True) -> list[float]:
+    """Advance all runs by one epoch, and return the checked loss that each had before it."""
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> dict[int, Arrays]:
+        local = [Progress(run.learner, run.state.copy(), run.learning_rate, run.steps) for run in runs]
+        randoms = [np.random.default_rng([*seed, TaskContext.get().partitionId()]) for _ in runs]
+        tallies = np.zeros((len(runs), 3))
+        for batch in batches:
+            for run, copy, random, tally in zip(runs, local, randoms, tallies):
+                if train:
+                    examples = run.learner.examples(batch)
+                    copy.take_steps(examples, random)
+                    tally[0] += len(examples[0])
+                if run.learner.check:
+                    errors = run.learner.check(run.weights, batch)
+                    tally[1:] += len(errors), errors.sum()
+        return {
+            index: {"state": copy.state * int(tally[0]), "tally": np.append(tally, copy.steps * tally[0])}
+            for index, (copy, tally) in enumerate(zip(local, tallies))
+        }
+
+    totals = collect_task_sums(shards, advance)
+    checked = []
+    for index, run in enumerate(runs):
+        trained, examined, squares, steps = totals[index]["tally"].tolist()
+        if trained:
+            run.state, run.steps = totals[index]["state"] / trained, steps / trained
+        checked.append(math.sqrt(squares / examined) if examined else math.nan)
+    return checked
+
+
+def train_with_early_stopping(
+    shards: DataFrame, learners: Sequence[Learner], epochs: int, patience: int, seed: int
+) -> list[Fit]:
+    """Train the learners side by side, each until its checked loss stalls, and keep its best weights."""
+    runs = [Progress.start(learner) for learner in learners]
+    best = [Fit(run.weights, run.losses) for run in runs]
+    active = list(range(len(runs)))
+    run_epoch(shards, runs, [seed, 0])
+    for epoch in range(1, epochs + 1):
+        # The pass that trains the next epoch also checks this one, which saves a pass per epoch.
+        weights = [runs[index].weights for index in active]
+        losses = run_epoch(shards, [runs[index] for index in active], [seed, epoch], train=epoch < epochs)
+        for index, checked, loss in zip(active, weights, losses):
+            run, kept = runs[index], best[index].best_epoch
+            run.losses.append(loss)
+            if not kept or loss < run.losses[kept - 1] - MIN_PROGRESS:
+                best[index] = Fit(checked, run.losses, epoch)
+            elif (epoch - kept) % PLATEAU_EPOCHS == 0:
+                run.learning_rate /= 2
+        active = [index for index in active if epoch - best[index].best_epoch < patience]
+        if not active:
+            break
+    return best

@@ -1,10 +1,10 @@
 """Running NumPy over Arrow batches inside tasks, without converting rows one at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,3 +51,10 @@ def map_batches(
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     return df.mapInArrow(compute_batches, schema)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], fields: str) -> DataFrame:
+    """A few rows, such as fitted statistics or trial results, as a table that needs no Python to be read."""
+    schema = StructType.fromDDL(fields)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
