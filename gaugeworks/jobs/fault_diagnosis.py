@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import is_finite, ratio_or_zero
-from gaugeworks.models.fault import EPOCHS, FAULT_WEIGHT, predicted_fault, train_fault_classifier, with_logits
+from gaugeworks.models.fault import EPOCHS, FAULT_WEIGHT, FaultModel, predicted_fault, train_fault_classifier, with_logits
 from gaugeworks.operators import metrics
 from gaugeworks.operators.joins import attach
 from gaugeworks.operators.vectors import fit_scaling, is_complete
@@ -49,6 +49,16 @@ def run_standardization(vectors: DataFrame, path: str, sensors: int = SENSORS) -
     return scaled.where(F.lit(len(scaling.mean) > 0))
 
 
+def train_and_save(
+    vectors: DataFrame, model_folder: str, epochs: int = EPOCHS, seed: int = 42, sensors: int = SENSORS
+) -> tuple[DataFrame, list[FaultModel]]:
+    """Train on the 'train' side and save the final model. Returns both sides' rows and each epoch's model."""
+    usable = materialize(_complete_vectors(vectors, sensors).where(_labelled("train", "test")))
+    models = train_fault_classifier(usable.where("side = 'train'"), epochs, seed)
+    models[-1].save(vectors.sparkSession, model_folder)
+    return usable, models
+
+
 def run_fault_diagnosis(
     vectors: DataFrame, folder: str, epochs: int = EPOCHS, seed: int = 42, sensors: int = SENSORS
 ) -> DataFrame:
@@ -57,10 +67,8 @@ def run_fault_diagnosis(
     ``folder`` receives the ``model`` and, as CSV, the test ``metrics``, ``confusion_matrix`` and
     ``roc_curve``, and a ``census`` of the vectors that were used and left out.
     """
-    usable = materialize(_complete_vectors(vectors, sensors).where(_labelled("train", "test")))
-    model = train_fault_classifier(usable.where("side = 'train'"), epochs, seed)[-1]
-    model.save(vectors.sparkSession, f"{folder}/model")
-    scored = materialize(model.score(usable.where("side = 'test'")))
+    usable, models = train_and_save(vectors, f"{folder}/model", epochs, seed, sensors)
+    scored = materialize(models[-1].score(usable.where("side = 'test'")))
     by = ["side"]
     counts = metrics.threshold_counts(scored, "label", "probability", by)
     quality = metrics.classification_metrics(scored, "label", "predicted", by)
@@ -82,9 +90,7 @@ def run_training_curve(
 
     All epochs' weights are evaluated in one pass at the end, so test rows never meet the training.
     """
-    usable = materialize(_complete_vectors(vectors, sensors).where(_labelled("train", "test")))
-    models = train_fault_classifier(usable.where("side = 'train'"), epochs, seed)
-    models[-1].save(vectors.sparkSession, f"{folder}/model")
+    usable, models = train_and_save(vectors, f"{folder}/model", epochs, seed, sensors)
     logits = with_logits(usable, models).selectExpr("side", "label", "posexplode(logits) AS (epoch, logit)")
     scored = logits.withColumns(
         {"loss": metrics.log_loss("label", "logit", FAULT_WEIGHT), "predicted": predicted_fault()}

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -32,9 +32,9 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
         return rows.withColumns(
             {f.name: F.lit(values[f.name] if values else None).cast(f.dataType) for f in lookup.schema}
         )
-    size = Observation()
-    lookup = materialize(lookup.observe(size, F.expr("sum(octet_length(to_json(struct(*)))) AS bytes")))
-    if (size.get["bytes"] or 0) <= broadcast_bytes(rows.sparkSession):
+    lookup = materialize(lookup)
+    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    if size <= broadcast_bytes(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 

@@ -103,3 +103,22 @@ def describe_lifetimes(tools: DataFrame) -> DataFrame:
     levels = {"q25_life": 0.25, "median_life": 0.5, "q75_life": 0.75}
     described = attach(moments, quantiles(tools, "lifetime", levels), ())
     return described.select("n_tools", "mean_life", "std_life", "min_life", *levels, "max_life")
+
+
+def wear_status(runs: DataFrame, limit: float = WEAR_LIMIT) -> DataFrame:
+    """Each tool's last run, its last measured wear, and the clock at which it wore out. Batch or stream."""
+    tools = runs.groupBy("m", "t").agg(
+        F.count("*").alias("n_runs"),
+        F.expr("max(struct(c, filename)) AS latest"),
+        F.expr("max(IF(vb IS NULL, NULL, struct(c, filename, vb))) AS measured"),
+        F.expr(f"min(IF(vb >= {limit}D, c, NULL)) AS limit_c"),
+    )
+    return tools.selectExpr(
+        "m AS machine",
+        "t AS tool",
+        "n_runs",
+        "latest.filename AS last_filename",
+        "latest.c AS last_c",
+        "measured.vb AS last_wear",
+        "limit_c",
+    )

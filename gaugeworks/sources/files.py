@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -80,10 +80,7 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
     return decoded.where("error IS NOT NULL").select(decoded.columns[0], "error")
 
 
-def report_unreadable(decoded: DataFrame, path: str) -> DataFrame:
-    """Write the list of unreadable files to ``path``, warn if there are any, and return the list."""
-    seen = Observation()
-    listed = write_table(unreadable_files(decoded).observe(seen, F.count("*").alias("files")), path)
-    if seen.get["files"]:
-        _log.warning("Skipped %d unreadable file(s), listed in %s", seen.get["files"], path)
-    return listed
+def report_unreadable(decoded: DataFrame, path: str) -> None:
+    """Write the list of unreadable files to ``path``, and warn if there are any."""
+    if skipped := write_table(unreadable_files(decoded), path).count():
+        _log.warning("Skipped %d unreadable file(s), listed in %s", skipped, path)

@@ -35,7 +35,7 @@ def run_sql(sql, data_dir):
             if os.path.exists(path):
                 source = f"{path}/*.parquet" if os.path.isdir(path) else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _sorted(table):
