@@ -1,7 +1,7 @@
 """IP address and port tests as native expressions.
 
-Every valid address has one 32-digit hexadecimal form, IPv4 being mapped into ``::ffff:0:0/96``. A network
-is a handful of prefixes of that form, so one anchored pattern tests any list of networks.
+A valid IPv4 address has one spelling, and an IPv6 address has one once it is written out in full. A network
+is a handful of prefixes of that spelling, so one anchored pattern tests any list of networks.
 """
 
 import ipaddress
@@ -26,6 +26,7 @@ PUBLIC_EXCEPTIONS = """
 _MAPPED_PREFIX = "0" * 20 + "FFFF"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _DOTTED = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
+_DOTTED_TAIL = r"[0-9]+\.[0-9.]+\z"
 _GROUP = "[0-9A-Fa-f]{1,4}"
 
 
@@ -48,42 +49,39 @@ def ip_version(address: Column) -> Column:
     return F.when(address.rlike(rf"\A{_DOTTED}\z"), 4).when(address.rlike(_ipv6_pattern()), 6)
 
 
-def _dotted_digits(dotted: Column) -> Column:
-    number = F.substring_index(dotted, ".", 1).try_cast("bigint")
-    for count in (2, 3, 4):
-        octet = F.substring_index(F.substring_index(dotted, ".", count), ".", -1)
-        number = F.shiftleft(number, 8).bitwiseOR(octet.try_cast("bigint"))
-    return F.lpad(F.hex(number), 8, "0")
-
-
 def _group_digits(groups: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(groups, r"\w+", "000$0"), r"\w*(\w{4})(?::|\z)", "$1")
 
 
-def address_digits(address: Column) -> Column:
-    """The 32 upper-case hexadecimal digits of an address that is known to be valid."""
+def ipv6_digits(address: Column) -> Column:
+    """The 32 upper-case hexadecimal digits of an IPv6 address that is known to be valid."""
     text = F.upper(F.substring_index(address, "%", 1))
-    groups = F.regexp_replace(text, r"[0-9]+\.[0-9.]+\z", "")
+    groups = F.regexp_replace(text, _DOTTED_TAIL, "")
     before_gap, after_gap = (_group_digits(F.split_part(groups, F.lit("::"), F.lit(part))) for part in (1, 2))
-    dotted_tail = F.when(text.contains("."), _dotted_digits(F.substring_index(text, ":", -1))).otherwise("")
-    ipv6 = F.overlay(F.lpad(F.concat(after_gap, dotted_tail), 32, "0"), before_gap, 1)
-    ipv4 = F.concat(F.lit(_MAPPED_PREFIX), _dotted_digits(address))
-    return F.when(address.contains(":"), ipv6).otherwise(ipv4)
+    octets = F.regexp_extract_all(F.regexp_extract(text, _DOTTED_TAIL, 0), F.lit("([0-9]+)"))
+    tail = F.array_join(F.transform(octets, lambda octet: F.lpad(F.conv(octet, 10, 16), 2, "0")), "")
+    return F.overlay(F.lpad(F.concat(after_gap, tail), 32, "0"), before_gap, 1)
 
 
-def _prefix_pattern(networks: Iterable[str]) -> str:
-    prefixes = []
+def _prefix_patterns(networks: Iterable[str]) -> tuple[str, str]:
+    """Patterns for the start of an address in the networks: as a dotted quad, and as IPv6 digits."""
+    dotted, mapped, digits = [], [], []
     for network in map(ipaddress.ip_network, networks):
-        lead = _MAPPED_PREFIX if network.version == 4 else ""
         for block in network.subnets(prefixlen_diff=-network.prefixlen % 4):
-            prefixes.append(lead + block.network_address.packed.hex().upper()[: block.prefixlen // 4])
-    return "|".join(prefixes)
+            prefix = block.network_address.packed.hex().upper()[: block.prefixlen // 4]
+            (mapped if network.version == 4 else digits).append(prefix)
+        if network.version == 4:
+            blocks = network.subnets(prefixlen_diff=-network.prefixlen % 8)
+            octets = zip(*(block.network_address.packed[: block.prefixlen // 8] for block in blocks))
+            dotted.append(r"\.".join(f"(?:{'|'.join(map(str, sorted(set(values))))})" for values in octets))
+    return rf"(?:{'|'.join(dotted)})\b", f"(?:{_MAPPED_PREFIX}(?:{'|'.join(mapped)})|{'|'.join(digits)})"
 
 
 def in_private_network(address: Column) -> Column:
     """Whether an address that is known to be valid is private. A mapped address follows its IPv4 part."""
-    pattern = rf"\A(?!{_prefix_pattern(PUBLIC_EXCEPTIONS)})(?:{_prefix_pattern(PRIVATE_NETWORKS)})"
-    return address_digits(address).rlike(pattern)
+    patterns = zip(_prefix_patterns(PUBLIC_EXCEPTIONS), _prefix_patterns(PRIVATE_NETWORKS))
+    ipv4, ipv6 = (rf"\A(?!{public}){private}" for public, private in patterns)
+    return F.when(address.contains(":"), ipv6_digits(address).rlike(ipv6)).otherwise(address.rlike(ipv4))
 
 
 def is_valid_port(port: Column) -> Column:

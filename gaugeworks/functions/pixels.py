@@ -1,5 +1,7 @@
 """Image kernels that operators apply inside tasks. An image is shaped (3, height, width), a map (height, width)."""
 
+import math
+
 import numpy as np
 
 IMAGE_SIZE = 256
@@ -29,12 +31,12 @@ def resize(image: np.ndarray, size: int = IMAGE_SIZE) -> np.ndarray:
 def rotate(image: np.ndarray, degrees: float) -> np.ndarray:
     """Turn a square image anticlockwise about its centre, taking the nearest pixel and black outside."""
     size = image.shape[1]
-    offsets = np.arange(size) + 0.5 - size / 2
-    cos, sin = np.cos(np.radians(degrees)) * offsets, np.sin(np.radians(degrees)) * offsets
+    offsets = np.arange(size, dtype=np.float32) + 0.5 - size / 2
+    cos, sin = math.cos(math.radians(degrees)) * offsets, math.sin(math.radians(degrees)) * offsets
     # Positions count in a copy with a black frame, where everything outside the image ends up.
-    rows, columns = (
-        (place + (size / 2 + 1)).clip(0, size + 1).astype(np.intp) for place in (sin + cos[:, None], cos - sin[:, None])
-    )
+    centre = size / 2 + 1
+    rows = (centre + sin + cos[:, None]).clip(0, size + 1).astype(np.int32)
+    columns = (centre + cos - sin[:, None]).clip(0, size + 1).astype(np.int32)
     return np.pad(image, ((0, 0), (1, 1), (1, 1))).reshape(3, -1).take(rows * (size + 2) + columns, axis=1)
 
 
@@ -42,14 +44,17 @@ def augment(
     image: np.ndarray, flipped: bool, angle: float, brightness: float, contrast: float, saturation: float
 ) -> np.ndarray:
     """A mirrored, turned and colour-jittered variant of a square image on the scale 0 to 255."""
+    variant = rotate((image[:, :, ::-1] if flipped else image).astype(np.float32), angle)
 
-    def blend(values: np.ndarray, base: np.ndarray | float, factor: float) -> np.ndarray:
-        return (factor * values + (1 - factor) * base).clip(0, 255)
+    def blend(base: np.ndarray | float, factor: float) -> None:
+        np.multiply(variant, factor, out=variant)
+        np.add(variant, (1 - factor) * base, out=variant)
+        variant.clip(0, 255, out=variant)
 
-    turned = rotate((image[:, :, ::-1] if flipped else image).astype(np.float32), angle)
-    lit = blend(turned, 0.0, brightness)
-    sharpened = blend(lit, GREY_WEIGHTS @ lit.mean(axis=(1, 2)), contrast)
-    return blend(sharpened, np.tensordot(GREY_WEIGHTS, sharpened, 1), saturation)
+    blend(0.0, brightness)
+    blend(GREY_WEIGHTS @ variant.mean(axis=(1, 2)), contrast)
+    blend(np.tensordot(GREY_WEIGHTS, variant, 1), saturation)
+    return variant
 
 
 def to_bytes(image: np.ndarray) -> bytes:

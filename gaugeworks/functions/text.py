@@ -20,12 +20,24 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def normalize_text(text: Column) -> Column:
-    """Strip white space from both ends; what is then a placeholder becomes null."""
-    stripped = F.btrim(text, F.lit(WHITE_SPACE))
+def strip(text: Column | str) -> Column:
+    """The text without white space at either end. Spark's ``trim`` removes only plain spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def unless_placeholder(stripped: Column) -> Column:
+    """Stripped text, or null if it is a placeholder."""
     return F.when(~stripped.isin(*PLACEHOLDERS), stripped)
 
 
+def all_missing(texts: Column) -> Column:
+    """Whether every text of an array is null or, once stripped, a placeholder."""
+    missing = f"[{WHITE_SPACE}]*+(?:{'|'.join(PLACEHOLDERS)})[{WHITE_SPACE}]*+"
+    # What is left of the joined texts must be the separators and nothing else, not even another comma.
+    rest = F.regexp_replace(F.array_join(texts, ",", ""), rf"(?<![^,]){missing}(?![^,])", "")
+    return F.length(rest) < F.greatest(F.size(texts), F.lit(1))
+
+
 def parse_decimal(text: Column) -> Column:
     """The double that an ASCII decimal number spells, else null. A bare cast also takes '80d' and 'inf'."""
     return F.when(text.rlike(DECIMAL), text.try_cast("double"))

@@ -63,7 +63,7 @@ def export_holdout(clips: DataFrame, folder: str) -> DataFrame:
 
 def save_classifier(spark: SparkSession, folder: str, name: str, model: PipelineModel) -> None:
     """Save a new version of the classifier, and only then make it the ``current`` one."""
-    version = f"{len(matching_paths(spark, f'{folder}/[0-9]*')) + 1:04d}-{name}"
+    version = f"{len(matching_paths(spark, folder, '[0-9]*')) + 1:04d}-{name}"
     model.save(f"{folder}/{version}")
     write_bytes(spark, f"{folder}/current", version.encode())
 

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numeric import is_finite, ratio_or_zero
 from gaugeworks.models.fault import EPOCHS, FAULT_WEIGHT, FaultModel, predicted_fault, train_fault_classifier, with_logits
 from gaugeworks.operators import metrics
-from gaugeworks.operators.joins import attach
 from gaugeworks.operators.vectors import fit_scaling, is_complete
-from gaugeworks.sources.csv import write_csv
+from gaugeworks.sources.csv import write_reports
 from gaugeworks.sources.storage import write_table
-from gaugeworks.workspace import materialize, together
+from gaugeworks.workspace import materialize
 
 SENSORS = 16
 
@@ -69,16 +68,14 @@ def run_fault_diagnosis(
     """
     usable, models = train_and_save(vectors, f"{folder}/model", epochs, seed, sensors)
     scored = materialize(models[-1].score(usable.where("side = 'test'")))
-    by = ["side"]
-    counts = metrics.threshold_counts(scored, "label", "probability", by)
-    quality = metrics.classification_metrics(scored, "label", "predicted", by)
-    area = metrics.detector_summary(counts, by).select("side", "auc")
-    together(
-        vectors.sparkSession,
-        lambda: write_csv(attach(quality, area, by), f"{folder}/metrics"),
-        lambda: write_csv(metrics.confusion_matrix(scored, "label", "predicted"), f"{folder}/confusion_matrix"),
-        lambda: write_csv(metrics.roc_curve(counts), f"{folder}/roc_curve"),
-        lambda: write_csv(vector_census(vectors, sensors), f"{folder}/census"),
+    counts = metrics.threshold_counts(scored, "label", "probability")
+    area = metrics.detector_summary(counts).select("auc").scalar()
+    write_reports(
+        folder,
+        metrics=metrics.classification_metrics(scored, "label", "predicted").withColumn("auc", area),
+        confusion_matrix=metrics.confusion_matrix(scored, "label", "predicted"),
+        roc_curve=metrics.roc_curve(counts),
+        census=vector_census(vectors, sensors),
     )
     return scored.select("sample_id", "label", "probability", "predicted")
 

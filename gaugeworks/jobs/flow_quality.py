@@ -1,8 +1,9 @@
 """Jobs that clean firewall flows: one log, a folder of exports, or daily deliveries."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import utc_day
@@ -120,42 +121,34 @@ def run_export_cleaning(files: DataFrame, clean_folder: str, model_folder: str)
     return export_summary(layouts, judged, model)
 
 
-def _fold_first_records(rows: DataFrame) -> DataFrame:
-    return dedup_keep_first(
-        rows, FLOW_KEY, "row_id", n_seen=F.sum("n_seen"), last_loaded_at=F.max("last_loaded_at")
-    )
-
-
-def first_record_table(spark: SparkSession, path: str) -> MergeTable:
-    """The stored first record of every flow, with ``n_seen`` and ``last_loaded_at`` over all deliveries."""
-    return MergeTable(spark, path, _fold_first_records)
-
+def _fold_first_records(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    totals = {"n_seen": F.sum("n_seen"), "last_loaded_at": F.max("last_loaded_at")}
+    return dedup_keep_first(rows, [*by, *FLOW_KEY], "row_id", **totals)
 
-def _sightings(raw: DataFrame) -> DataFrame:
-    records = raw.selectExpr("row_id", *FLOW_COLUMNS, "1L AS n_seen", "loaded_at AS last_loaded_at")
-    return normalize_flows(records)
 
+def merge_deliveries(raw: DataFrame, path: str, delivery: Column | None = None) -> DataFrame:
+    """Upsert deliveries, in order of name, into the table of first records at ``path``, and return it.
 
-def merge_delivery(table: MergeTable, name: str, raw: DataFrame) -> bool:
-    """Upsert one delivery; a lower ``row_id`` takes over its flow. Merging a name again changes nothing."""
-    return table.merge(name, _fold_first_records(_sightings(raw)))
-
-
-def run_daily_merges(raw: DataFrame, path: str) -> DataFrame:
-    """Merge every UTC day of ``loaded_at`` that the table at ``path`` lacks, oldest first, and return it.
-
-    A day is merged once, so ``raw`` should hold only days that are over.
+    A record with a lower ``row_id`` takes over its flow; ``n_seen`` and ``last_loaded_at`` cover all
+    deliveries. ``delivery`` names each record's delivery, by default its UTC day of loading. A name is
+    merged only once, so a rerun goes on where the last one stopped, and a delivery must be complete.
     """
     spark = raw.sparkSession
-    table = first_record_table(spark, path)
-    dated = raw.withColumn("load_day", utc_day("loaded_at").cast("string"))
-    days = sorted(row.load_day for row in dated.select("load_day").distinct().collect())
-    pending = [day for day in days if not table.has(day)]
+    table = MergeTable(spark, path, _fold_first_records)
+    name = (utc_day("loaded_at") if delivery is None else delivery).cast("string")
+    pending = sorted(row[0] for row in raw.select(name).distinct().collect() if not table.has(row[0]))
+    records = raw.withColumn("delivery_no", F.array_position(F.lit(pending).cast("array<string>"), name))
+    sightings = normalize_flows(
+        records.where("delivery_no > 0").selectExpr(
+            "row_id", *FLOW_COLUMNS, "1L AS n_seen", "loaded_at AS last_loaded_at", "delivery_no"
+        )
+    )
     if pending:
-        # One pass sorts the log into days, so that no merge reads another day's records.
+        # One pass reduces and files all deliveries, so that no merge reads another one's records.
         inbox = scratch_path(spark, "deliveries")
-        dated.where(F.col("load_day").isin(pending)).write.partitionBy("load_day").parquet(inbox)
-        for day in pending:
-            merge_delivery(table, day, spark.read.schema(raw.schema).parquet(f"{inbox}/load_day={day}"))
+        _fold_first_records(sightings, ["delivery_no"]).write.partitionBy("delivery_no").parquet(inbox)
+        filed = spark.read.schema(sightings.schema).parquet(inbox)
+        for number, pending_name in enumerate(pending, 1):
+            table.merge(pending_name, filed.where(f"delivery_no = {number}").drop("delivery_no"))
     table.compact()
-    return _sightings(raw) if table.is_empty() else table.read()
+    return sightings.drop("delivery_no") if table.is_empty() else table.read()

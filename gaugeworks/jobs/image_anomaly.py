@@ -46,6 +46,16 @@ class Inspection:
             "best_f1",
         )
 
+    def by_defect_type(self) -> DataFrame:
+        """Per category and test folder, the share of images flagged: recall, or false alarms for 'good'."""
+        folders = self.verdicts().groupBy("category", F.expr("split_part(filepath, '/', 3) AS folder"), "label")
+        return folders.agg(
+            F.expr("count(*) AS n"),
+            F.expr("count_if(verdict = 'NG') AS n_flagged"),
+            F.expr("avg(int(verdict = 'NG')) AS flagged_share"),
+            F.expr("avg(score) AS mean_score"),
+        )
+
     def heat_maps(self, samples: int = DEFECT_SAMPLES) -> DataFrame:
         """Verdicts and heat maps of each category's first truly defective images, by path.
 

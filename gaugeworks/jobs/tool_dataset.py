@@ -18,7 +18,7 @@ from gaugeworks.operators.runs import (
 from gaugeworks.sources.csv import write_csv
 from gaugeworks.sources.storage import output_writer, write_table
 from gaugeworks.sources.tables import read_csv_or_parquet
-from gaugeworks.workspace import materialize
+from gaugeworks.workspace import materialize, together
 
 _log = logging.getLogger(__name__)
 
@@ -38,8 +38,20 @@ def labelled_runs(manifest: DataFrame) -> DataFrame:
 def ordered_runs(manifest: DataFrame, split_seed: int | None = None) -> DataFrame:
     """Labelled runs with the ``step_no`` that windows need and, given a seed, their tool's ``side``."""
     runs = materialize(usable_runs(manifest))
-    tools = tool_lifetimes(runs) if split_seed is None else split_tools(runs, split_seed)
-    return materialize(with_remaining_life(with_step_no(runs), tools))
+    numbered, tools = together(
+        runs.sparkSession,
+        lambda: with_step_no(runs),
+        lambda: materialize(tool_lifetimes(runs) if split_seed is None else split_tools(runs, split_seed)),
+    )
+    return materialize(with_remaining_life(numbered, tools))
+
+
+def ordered_dataset(manifest: DataFrame, features: DataFrame, split_seed: int | None = None) -> RunDataset:
+    """The modelling table of :func:`ordered_runs`."""
+    runs, features = together(
+        manifest.sparkSession, lambda: ordered_runs(manifest, split_seed), lambda: materialize(features)
+    )
+    return build_dataset(runs, features)
 
 
 def run_tool_holdout(manifest: DataFrame, path: str, seed: int = 42) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs.feature_cache import FeatureCache
@@ -18,15 +18,17 @@ from gaugeworks.models.settings import DEFAULT_TRAINING, ROBUST, ROBUST_WEIGHT_D
 from gaugeworks.models.window_set import WindowSet
 from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.dataset import apply_medians, build_dataset
+from gaugeworks.operators.joins import attach
+from gaugeworks.operators.metrics import regression_metrics
 from gaugeworks.operators.policy import experiment_table, threshold_search
 from gaugeworks.operators.ranking import mark_best
 from gaugeworks.operators.vectors import fit_scaling
 from gaugeworks.operators.windows import WINDOW_SIZE, sliding_windows, window_sides
-from gaugeworks.sources.csv import write_csv
+from gaugeworks.sources.csv import write_reports
 from gaugeworks.sources.files import read_folder
 from gaugeworks.sources.storage import matching_paths, write_bytes, write_table
 from gaugeworks.sources.tables import read_table, table_path
-from gaugeworks.workspace import materialize
+from gaugeworks.workspace import materialize, together
 
 # The values and ranges that the search for settings draws from.
 WINDOW_SIZES = (5, 10, 15, 20)
@@ -54,40 +56,52 @@ class LifeData:
         return usable
 
     def fit_and_save(
-        self, designs: Mapping[str, LifeSettings], folder: str, training: Training = DEFAULT_TRAINING
+        self,
+        designs: Mapping[str, LifeSettings],
+        folder: str,
+        training: Training = DEFAULT_TRAINING,
+        earlier: Sequence[LifeModel] = (),
     ) -> dict[str, LifeModel]:
         """Fit the named designs together, and save each in the subfolder of its name."""
         for design in designs.values():
             self.usable_sizes([design.window_size])
-        models = dict(zip(designs, fit_life_models(self.windows, list(designs.values()), training)))
+        models = dict(zip(designs, fit_life_models(self.windows, list(designs.values()), training, earlier)))
         for name, model in models.items():
             save_life_model(self.windows.rows.sparkSession, f"{folder}/{name}", model, self.preprocessing)
         return models
 
-    def test_forecasts(self, model: LifeModel, scale: Column | None = None) -> DataFrame:
-        """The model's forecasts for the test windows; ``pred_rul`` is ``pred_share`` times ``scale``.
-
-        The default scale is the tool's true lifetime, which is known only in hindsight.
-        """
+    def test_forecasts(self, model: LifeModel) -> DataFrame:
+        """The model's forecasts for the test windows; ``pred_rul`` is ``pred_share`` of the tool's lifetime."""
         scored = model.predict(self.windows.of_size(model.settings.window_size).where("side = 'test'"))
-        seconds = F.col("pred_share") * (F.col("lifetime") if scale is None else scale)
-        return scored.withColumnRenamed("rul", "true_rul").withColumn("pred_rul", seconds)
+        return scored.withColumnRenamed("rul", "true_rul").withColumn("pred_rul", F.expr("pred_share * lifetime"))
+
+
+def _side_columns(runs: DataFrame, sizes: Sequence[int], seed: int) -> DataFrame:
+    sides = (F.expr(f"max(side) FILTER (WHERE window_size = {size}) AS side_{size}") for size in sizes)
+    return materialize(window_sides(runs, sizes, seed).groupBy("filename").agg(*sides))
 
 
 def prepare_life_data(
     manifest: DataFrame, features: DataFrame, sizes: Sequence[int] = (WINDOW_SIZE,), seed: int = 42
 ) -> LifeData:
     """Split the tools, fill and standardise features by the training tools, and window the runs."""
-    runs = ordered_runs(manifest, split_seed=seed)
-    dataset = build_dataset(runs, features)
+    spark = manifest.sparkSession
+    runs, features = together(spark, lambda: ordered_runs(manifest, seed), lambda: materialize(features))
+    dataset, sides = together(spark, lambda: build_dataset(runs, features), lambda: _side_columns(runs, sizes, seed))
     scaling = fit_scaling(dataset.runs.where("side = 'train'"), "features")
-    sides = window_sides(runs, sizes, seed).groupBy("filename").agg(
-        *(F.expr(f"max(side) FILTER (WHERE window_size = {size}) AS side_{size}") for size in sizes)
-    )
     scaled = dataset.runs.withColumn("features", scaling.standardize("features")).join(sides, "filename", "left")
     return LifeData(WindowSet.build(scaled, sizes, len(dataset.medians)), Preprocessing(dataset.medians, scaling))
 
 
+@dataclass(frozen=True)
+class Search:
+    """The best settings of a search, one row per trial, and the models that the trials fitted."""
+
+    best: LifeSettings
+    trials: DataFrame
+    models: list[LifeModel]
+
+
 def draw_trials(sizes: Sequence[int], count: int, seed: int) -> list[LifeSettings]:
     """Settings that cover every pair of window and code size evenly, each with its own weight penalty.
 
@@ -114,11 +128,12 @@ def draw_trials(sizes: Sequence[int], count: int, seed: int) -> list[LifeSetting
 
 def search_settings(
     data: LifeData, folder: str, training: Training = DEFAULT_TRAINING, trials: int = TRIALS
-) -> tuple[LifeSettings, DataFrame]:
-    """Try settings on the training tools. Returns the best, also saved as JSON, and a table of all trials."""
+) -> Search:
+    """Try settings on the training tools, and save those with the lowest validation error as JSON."""
     spark = data.windows.rows.sparkSession
     designs = draw_trials(data.usable_sizes(WINDOW_SIZES), trials, training.seed)
-    errors = [model.validation_rmse for model in fit_life_models(data.windows, designs, training)]
+    models = fit_life_models(data.windows, designs, training)
+    errors = [model.validation_rmse for model in models]
     best = int(np.nanargmin(errors))
     write_bytes(spark, f"{folder}/best_settings.json", json.dumps(asdict(designs[best]), indent=1).encode())
     rows = [
@@ -137,7 +152,7 @@ def search_settings(
         "trial_no int, window_size int, latent_size int, weight_decay double, n_windows bigint, "
         "validation_rmse double, is_best boolean"
     )
-    return designs[best], small_table(spark, rows, fields)
+    return Search(designs[best], small_table(spark, rows, fields), models)
 
 
 def experiment_designs(window_size: int, best: LifeSettings) -> dict[str, LifeSettings]:
@@ -161,7 +176,7 @@ def compare_experiments(data: LifeData, models: Mapping[str, LifeModel]) -> tupl
         )
         for name, model in models.items()
     )
-    forecasts = materialize(functools.reduce(DataFrame.union, labelled))
+    forecasts = materialize(functools.reduce(DataFrame.union, labelled).hint("rebalance"))
     designs = small_table(
         forecasts.sparkSession,
         [
@@ -180,6 +195,20 @@ def compare_experiments(data: LifeData, models: Mapping[str, LifeModel]) -> tupl
     return results, forecasts.where(F.col("experiment") == winner).select(columns)
 
 
+def compare_lifetime_scales(data: LifeData, model: LifeModel) -> DataFrame:
+    """The model's test accuracy in seconds under two ways of turning a share of life into a duration.
+
+    'true_lifetime' uses hindsight and flatters the model. 'training_mean' uses the mean lifetime of the
+    tools that it learned from, which is all that is known about a tool still in service.
+    """
+    learned = data.windows.of_size(model.settings.window_size).where("side <> 'test'")
+    typical = learned.select("tool_key", "lifetime").distinct().agg(F.avg("lifetime").alias("typical"))
+    scaled = attach(data.test_forecasts(model), typical, ()).selectExpr(
+        "true_rul", "stack(2, 'true_lifetime', pred_rul, 'training_mean', pred_share * typical) AS (scale, pred_rul)"
+    )
+    return regression_metrics(scaled, "true_rul", "pred_rul", ["scale"]).select("scale", "n", "mae", "rmse", "r2")
+
+
 def read_tool_data(spark: SparkSession, data_dir: str, cache_dir: str) -> tuple[DataFrame, DataFrame]:
     """The manifest and the wide feature table of a data folder, extracting only what the cache lacks.
 
@@ -187,7 +216,7 @@ def read_tool_data(spark: SparkSession, data_dir: str, cache_dir: str) -> tuple[
     one NPZ or HDF5 file per run.
     """
     cache = FeatureCache(spark, cache_dir)
-    if not matching_paths(spark, f"{data_dir}/filelist.csv"):
+    if not matching_paths(spark, data_dir, "filelist.csv"):
         manifest = read_manifest(spark, table_path(data_dir, "milling_runs"))
         return manifest, cache.fill(read_table(spark, data_dir, "run_signals"))
     manifest = read_manifest(spark, f"{data_dir}/filelist.csv")
@@ -211,12 +240,10 @@ def run_tool_life(
     manifest, features = read_tool_data(spark, data_dir, f"{model_dir}/feature_cache")
     data = prepare_life_data(manifest, features, sorted({window_size, *WINDOW_SIZES}), training.seed)
     data.usable_sizes([window_size])
-    best, tried = search_settings(data, model_dir, training, trials)
-    models = data.fit_and_save(experiment_designs(window_size, best), model_dir, training)
+    search = search_settings(data, model_dir, training, trials)
+    models = data.fit_and_save(experiment_designs(window_size, search.best), model_dir, training, search.models)
     results, forecasts = compare_experiments(data, models)
-    write_csv(tried, f"{model_dir}/trials")
-    write_csv(results, f"{model_dir}/experiment_results")
-    write_csv(forecasts, f"{model_dir}/best_predictions")
+    write_reports(model_dir, trials=search.trials, experiment_results=results, best_predictions=forecasts)
     return results, forecasts
 
 
@@ -227,7 +254,7 @@ def score_fleet(manifest: DataFrame, features: DataFrame, model_folder: str, pat
     """
     model, preprocessing = load_life_model(manifest.sparkSession, model_folder)
     runs = ordered_runs(manifest).selectExpr("filename", "tool_key", "c", "step_no", "step_no = n_runs AS is_latest")
-    filled = apply_medians(runs, features, preprocessing.medians).runs.drop("gaps")
+    filled = apply_medians(runs, features, preprocessing.medians).runs.drop("measured")
     scaled = filled.withColumn("features", preprocessing.scaling.standardize("features"))
     scores = model.predict(sliding_windows(scaled, size=model.settings.window_size))
     return write_table(scores.select("filename", "tool_key", "c", "pred_share", "is_latest"), path)

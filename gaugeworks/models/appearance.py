@@ -9,7 +9,6 @@ neither a huge category nor a huge number of categories burdens any one machine.
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,37 +35,34 @@ _SHARD_BYTES = 128 << 20
 _RANK_TOLERANCE = 1e-11
 
 
-@dataclass(frozen=True)
 class _Shards:
-    """Images with a ``part`` number within their category, and each category's number of ``parts``."""
+    """A division of each category's images into parts of bounded count and size."""
 
-    images: DataFrame
-    categories: DataFrame
-    most_parts: int
-    tasks: int
-
-    @classmethod
-    def of(cls, images: DataFrame) -> "_Shards":
+    def __init__(self, images: DataFrame):
         spark = images.sparkSession
-        sizes = materialize(images.groupBy("category").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("size")))
-        total = sizes.selectExpr("sum(n)", "sum(size)", "max(n)", "max(size)").first()
-        n, size, largest_n, largest_size = (value or 1 for value in total)
-        fewest, most = _SHARD_IMAGES
-        per_shard = min(max(fewest, n // (2 * spark.sparkContext.defaultParallelism)), most, hot_group_rows(spark))
-
-        def parts(images: int, size: int) -> int:
-            return math.ceil(max(images / per_shard, size / _SHARD_BYTES))
-
-        categories = sizes.selectExpr("category", f"ceil(greatest(n / {per_shard}, size / {_SHARD_BYTES})) AS parts")
-        numbered = attach(images, categories, ["category"]).withColumn("part", F.expr("pmod(hash(filepath), parts)"))
-        cores = spark.sparkContext.defaultParallelism
-        tasks = max(min(parts(n, size), cores), math.ceil(parts(n, size) / 4))
-        return cls(numbered, categories, parts(largest_n, largest_size), tasks)
-
-    def grouped(self, df: DataFrame) -> GroupedData:
-        """Group by shard, dealing each category's shards to the tasks in turn so that all get equal work."""
-        task = F.expr(f"int(pmod(hash(category) + part, {self.tasks}))")
-        return df.withColumn("task", task).repartitionById(self.tasks, "task").groupBy("task", "category", "part")
+        sizes = images.groupBy("category").agg(F.expr("count(*) AS _images"), F.expr("sum(n_bytes) AS _bytes"))
+        self.sizes = materialize(sizes)
+        totals = self.sizes.selectExpr("sum(_images)", "sum(_bytes)", "max(_images)", "max(_bytes)").first()
+        count, size, largest_count, largest_size = (value or 1 for value in totals)
+        cores, (fewest, most) = spark.sparkContext.defaultParallelism, _SHARD_IMAGES
+        per_part = min(max(fewest, count // (2 * cores)), most, hot_group_rows(spark))
+        self.parts = f"ceil(greatest(_images / {per_part}, _bytes / {_SHARD_BYTES}))"
+        self.most_parts = math.ceil(max(largest_count / per_part, largest_size / _SHARD_BYTES))
+        self.tasks = math.ceil(max(count / per_part, size / _SHARD_BYTES))
+
+    def divide(self, images: DataFrame) -> GroupedData:
+        """The images, grouped by category and part."""
+        return self._grouped(images, f"pmod(hash(filepath), {self.parts})")
+
+    def copy_to_all(self, models: DataFrame) -> GroupedData:
+        """Each category's model, once for each of its parts."""
+        return self._grouped(models, f"explode(sequence(0, {self.parts} - 1))")
+
+    def _grouped(self, df: DataFrame, part: str) -> GroupedData:
+        numbered = attach(df, self.sizes, ["category"]).selectExpr(*df.columns, f"{part} AS part")
+        # A category's parts go to consecutive tasks, which balances them better than hashing would.
+        placed = numbered.withColumn("task", F.expr(f"int(pmod(hash(category) + part, {self.tasks}))"))
+        return placed.repartitionById(self.tasks, "task").groupBy("task", "category", "part")
 
 
 def _low_frequencies(image: np.ndarray, cosines: np.ndarray) -> np.ndarray:
@@ -116,10 +112,11 @@ def fit_appearance(
         basis = directions.T[strengths > _RANK_TOLERANCE * (1 + centre @ centre)]
         return {"mean": mean, "basis": basis.astype(np.float32)}
 
-    shards = _Shards.of(catalog.where("side = 'train'"))
+    training = catalog.where("side = 'train'")
+    shards = _Shards(training)
     draws = (augmentation_draws(seed, epoch).alias(f"draws_{epoch}") for epoch in range(variants))
-    files = shards.images.select("category", "part", "filepath", "content", *draws)
-    partials = materialize(shards.grouped(files).applyInArrow(summarize, schema))
+    files = training.select("category", "filepath", "content", *draws)
+    partials = materialize(shards.divide(files).applyInArrow(summarize, schema))
     models = merge_partials(partials.where("arrays IS NOT NULL").drop("unreadable"), shards.most_parts, finish)
     return models.selectExpr("key AS category", "arrays AS model"), partials.selectExpr("inline(unreadable)")
 
@@ -168,9 +165,6 @@ def score_images(catalog: DataFrame, models: DataFrame, with_maps: bool = False)
 
         return pa.Table.from_pylist([file | measure(file["content"]) for file in shard.to_pylist()], arrow_schema)
 
-    shards = _Shards.of(catalog)
-    copies = attach(models, shards.categories, ["category"]).selectExpr(
-        "category", "explode(sequence(0, parts - 1)) AS part", "model"
-    )
-    files = shards.images.select(*described, "part", "content")
-    return shards.grouped(files).cogroup(shards.grouped(copies)).applyInArrow(score_shard, schema)
+    shards = _Shards(catalog)
+    files = shards.divide(catalog.select(*described, "content"))
+    return files.cogroup(shards.copy_to_all(models)).applyInArrow(score_shard, schema)

@@ -21,17 +21,24 @@ from gaugeworks.sources.storage import read_bytes, write_bytes
 
 @dataclass(frozen=True)
 class Family:
-    """The four functions that make a family of models."""
+    """The functions that make a family of models, and which further settings its anomaly model depends on."""
 
     fit_detectors: Callable[[WindowSet, Sequence[LifeSettings], Training], list[Fit]]
     reconstruct: Reconstruct
     fit_regressors: Callable[[WindowSet, Sequence[tuple[LifeSettings, Encoder]], Training], list[Fit]]
     predict: Callable[[Arrays, np.ndarray, np.ndarray], np.ndarray]
+    detector_settings: Sequence[str] = ()
 
 
 FAMILIES = {
-    name: Family(module.fit_detectors, module.reconstruct, module.fit_regressors, module.predict)
-    for name, module in {"linear": linear, "recurrent": recurrent}.items()
+    "linear": Family(linear.fit_detectors, linear.reconstruct, linear.fit_regressors, linear.predict),
+    "recurrent": Family(
+        recurrent.fit_detectors,
+        recurrent.reconstruct,
+        recurrent.fit_regressors,
+        recurrent.predict,
+        detector_settings=("hidden_size", "learning_rate"),
+    ),
 }
 
 
@@ -70,14 +77,27 @@ class LifeModel:
         return map_batches(windows, compute, "pred_share double, ae_error double", keep)
 
 
+def _anomaly_part(design: LifeSettings, family: Family) -> LifeSettings:
+    """The design without the settings that play no part in its anomaly model."""
+    kept = ("window_size", "anomaly", "latent_size", *family.detector_settings)
+    return LifeSettings(**{name: getattr(design, name) for name in kept})
+
+
 def fit_anomaly_models(
-    windows: WindowSet, designs: Sequence[LifeSettings], training: Training = DEFAULT_TRAINING
+    windows: WindowSet,
+    designs: Sequence[LifeSettings],
+    training: Training = DEFAULT_TRAINING,
+    earlier: Sequence[LifeModel] = (),
 ) -> list[LifeModel]:
-    """The anomaly part of each design. Designs that differ only in their regressor share one."""
+    """The anomaly part of each design, fitted once for all designs that share it.
+
+    ``earlier`` are models fitted on the same windows in the same way, whose anomaly parts are reused.
+    """
     family = FAMILIES[training.family]
-    parts = [replace(design, huber=False, weight_decay=0.0, attention=False) for design in designs]
-    fitted = {part: (Encoder(part.window_size), None) for part in parts}
-    if wanted := [part for part in fitted if part.anomaly]:
+    parts = [_anomaly_part(design, family) for design in designs]
+    fitted = {part: (Encoder(part.window_size), None) for part in parts if not part.anomaly}
+    fitted |= {_anomaly_part(model.settings, family): (model.encoder, model.detector) for model in earlier}
+    if wanted := [part for part in dict.fromkeys(parts) if part not in fitted]:
         fits = family.fit_detectors(windows, wanted, training)
         detectors = [(part.window_size, fit.weights) for part, fit in zip(wanted, fits)]
         fitted |= zip(wanted, zip(scaled_encoders(windows, family.reconstruct, detectors), fits))
@@ -85,10 +105,13 @@ def fit_anomaly_models(
 
 
 def fit_life_models(
-    windows: WindowSet, designs: Sequence[LifeSettings], training: Training = DEFAULT_TRAINING
+    windows: WindowSet,
+    designs: Sequence[LifeSettings],
+    training: Training = DEFAULT_TRAINING,
+    earlier: Sequence[LifeModel] = (),
 ) -> list[LifeModel]:
     """Fit every design on the 'fit' windows. All designs share the same passes over the data."""
-    models = fit_anomaly_models(windows, designs, training)
+    models = fit_anomaly_models(windows, designs, training, earlier)
     pairs = [(model.settings, model.encoder) for model in models]
     fits = FAMILIES[training.family].fit_regressors(windows, pairs, training)
     return [replace(model, regressor=fit) for model, fit in zip(models, fits)]

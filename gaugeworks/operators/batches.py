@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SMALL_SPLIT_BYTES = 4 << 20
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a small scan out to every core before costly per-row work. A larger scan is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, key)
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal a small input out to every core before costly per-row work, as it may lie in a single split.
+
+    An input that is large enough to keep the cores busy as it lies is not shuffled.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores, key) if estimated_bytes < cores * _SMALL_SPLIT_BYTES else df
 
 
 def to_matrix(lists: pa.Array) -> np.ndarray:

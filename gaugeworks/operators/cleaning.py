@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from gaugeworks.functions.text import WHITE_SPACE, normalize_text, quoted
+from gaugeworks.functions.text import WHITE_SPACE, all_missing, quoted, strip, unless_placeholder
 
 # A second column is a mere copy when it agrees with the first in this share of the rows.
 COPY_RATIO = 0.99
@@ -55,21 +55,33 @@ def reconcile_columns(df: DataFrame, first: str, second: str, min_ratio: float =
     return df.drop(second) if ratio >= min_ratio else df.withColumnRenamed(second, f"{first}_dup")
 
 
+def _by_kind(df: DataFrame, columns: Sequence[str]) -> tuple[list[str], dict[str, str]]:
+    """The text columns, and for each other column an expression in which NaN is null."""
+    kinds = {name: df.schema[name].dataType for name in columns}
+    others = {
+        name: f"nanvl({quoted(name)}, NULL)" if isinstance(kind, DoubleType | FloatType) else quoted(name)
+        for name, kind in kinds.items()
+        if not isinstance(kind, StringType)
+    }
+    return [name for name in columns if name not in others], others
+
+
 def normalize_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Strip the text columns among ``columns``, and make every spelling of a missing value null."""
-    changes = {}
-    for name in columns:
-        kind = df.schema[name].dataType
-        if isinstance(kind, StringType):
-            changes[name] = normalize_text(F.col(quoted(name)))
-        elif isinstance(kind, DoubleType | FloatType):
-            changes[name] = F.expr(f"nanvl({quoted(name)}, NULL)")
-    return df.withColumns(changes)
+    texts, others = _by_kind(df, columns)
+    # In two steps, because within one conditional expression Spark would strip every text twice.
+    stripped = df.withColumns({name: strip(quoted(name)) for name in texts})
+    return stripped.withColumns(
+        {name: unless_placeholder(F.col(quoted(name))) for name in texts}
+        | {name: F.expr(value) for name, value in others.items()}
+    )
 
 
-def is_blank(columns: Sequence[str]) -> Column:
-    """Whether all of the columns are null."""
-    return F.expr(" AND ".join(f"{quoted(name)} IS NULL" for name in columns))
+def is_blank(df: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether all of the columns are null once normalised. It gives the same before and after that."""
+    texts, others = _by_kind(df, columns)
+    no_number = F.expr(" AND ".join(["true", *(f"{value} IS NULL" for value in others.values())]))
+    return no_number & all_missing(F.expr(f"CAST(array({', '.join(map(quoted, texts))}) AS array<string>)"))
 
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: str, **totals: Column) -> DataFrame:
@@ -77,14 +89,19 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: str, **totals: C
 
     It is an aggregation, so the copies of a hot key collapse in every task before the shuffle.
     """
-    carried = [name for name in df.columns if name not in (*keys, order, *totals)]
-    # Text makes Spark aggregate by sorting, which is far quicker when the first key tells rows apart.
+    carried = [field for field in df.schema if field.name not in (*keys, order, *totals)]
+    # Numbers are carried singly and the rest as one struct. If nobody reads the rest, Spark prunes it and
+    # aggregates by hashing; otherwise it sorts, which is far quicker when the first key tells rows apart.
+    numbers = [quoted(field.name) for field in carried if isinstance(field.dataType, NumericType)]
+    rest = [quoted(field.name) for field in carried if not isinstance(field.dataType, NumericType)]
     firsts = df.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys).agg(
         F.min(order).alias(order),
-        *(F.expr(f"min_by({quoted(name)}, {order}) AS {quoted(name)}") for name in carried),
+        F.expr(f"min_by(struct({', '.join(rest)}), {order}) AS _rest"),
+        *(F.expr(f"min_by({name}, {order}) AS {name}") for name in numbers),
         *(total.alias(name) for name, total in totals.items()),
     )
-    return firsts.selectExpr(*map(quoted, dict.fromkeys([*df.columns, *totals])))
+    columns = map(quoted, dict.fromkeys([*df.columns, *totals]))
+    return firsts.selectExpr(*(f"_rest.{name}" if name in rest else name for name in columns))
 
 
 def duplicate_groups(df: DataFrame, keys: Sequence[str], order: str, compared: Sequence[str]) -> DataFrame:

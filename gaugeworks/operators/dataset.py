@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import quoted
 from gaugeworks.operators.signals import feature_columns, feature_of
-from gaugeworks.operators.vectors import fit_medians, impute, pack_finite, select_features
+from gaugeworks.operators.vectors import fit_medians, impute, pack_finite, pick, select_features
 from gaugeworks.workspace import materialize
 
 
 @dataclass(frozen=True)
 class RunDataset:
-    """Runs with a filled ``features`` vector and a ``gaps`` vector saying which values were filled in.
+    """Runs with the vector of features as ``measured``, and as ``features`` with its gaps filled.
 
     ``medians`` maps the feature names, in the vectors' order, to the values that fill their gaps.
     """
@@ -25,25 +25,25 @@ class RunDataset:
     def wide(self) -> DataFrame:
         """One row per run and one column per feature."""
         cells = (f"features[{i}] AS {quoted(c)}" for i, c in enumerate(feature_columns(self.medians).values()))
-        return self.runs.selectExpr("*", *cells).drop("features", "gaps")
+        return self.runs.selectExpr("*", *cells).drop("features", "measured")
 
     def long(self) -> DataFrame:
         """One row per run and ``feature``, with its ``position``, ``feature_value`` and ``imputed``."""
         cells = self.runs.selectExpr("*", "posexplode(features) AS (position, feature_value)")
         names = F.lit(list(self.medians)).cast("array<string>")
-        return cells.withColumns({"feature": F.get(names, "position"), "imputed": F.get("gaps", "position")})
+        return cells.withColumns({"feature": F.get(names, "position"), "imputed": F.expr("measured[position] IS NULL")})
 
 
 def _attach_features(runs: DataFrame, wide: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named features as ``measured``. Runs without signals stay; signals without a run do not."""
     columns = {feature_of(column): column for column in wide.columns}
     packed = wide.select("filename", pack_finite([columns.get(name) for name in names]).alias("measured"))
-    return runs.join(packed, "filename", "left")
+    nothing = F.array_repeat(F.lit(None).cast("double"), len(names))
+    return runs.join(packed, "filename", "left").withColumn("measured", F.coalesce("measured", nothing))
 
 
-def _filled(measured: DataFrame, medians: dict[int, float]) -> DataFrame:
-    gaps = F.expr(f"CAST(array({', '.join(f'measured[{i}] IS NULL' for i in medians)}) AS array<boolean>)")
-    return measured.withColumns({"features": impute("measured", medians), "gaps": gaps}).drop("measured")
+def _filled(measured: DataFrame, medians: dict[str, float]) -> RunDataset:
+    return RunDataset(measured.withColumn("features", impute("measured", medians.values())), medians)
 
 
 def build_dataset(runs: DataFrame, wide: DataFrame) -> RunDataset:
@@ -54,10 +54,10 @@ def build_dataset(runs: DataFrame, wide: DataFrame) -> RunDataset:
     names = sorted(map(feature_of, select_features(wide, exclude=runs.columns)))
     measured = materialize(_attach_features(runs, wide, names))
     medians = fit_medians(measured, "measured")
-    return RunDataset(_filled(measured, medians), {names[position]: m for position, m in medians.items()})
+    known = measured.withColumn("measured", pick("measured", medians)) if len(medians) < len(names) else measured
+    return _filled(known, {names[position]: median for position, median in medians.items()})
 
 
 def apply_medians(runs: DataFrame, wide: DataFrame, medians: dict[str, float]) -> RunDataset:
     """The dataset of other runs, with exactly the features and medians of an earlier one."""
-    measured = _attach_features(runs, wide, list(medians))
-    return RunDataset(_filled(measured, dict(enumerate(medians.values()))), medians)
+    return _filled(_attach_features(runs, wide, list(medians)), medians)

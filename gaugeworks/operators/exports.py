@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.text import normalize_text
+from gaugeworks.functions.text import all_missing, parse_decimal, strip, unless_placeholder
 from gaugeworks.operators.cleaning import COPY_RATIO, apply_rules, dedup_keep_first, is_blank, normalize_values
 from gaugeworks.operators.flows import ENDPOINTS, FLOW_COLUMNS, FLOW_KEY, MODEL_FEATURES, NUMBERS, flow_rules
 from gaugeworks.operators.joins import attach
-from gaugeworks.sources.csv import typed_cell
 from gaugeworks.sources.exports import parse_csv_files
 
 # The first slots of a parsed record's cells, by column name; a file's extra columns follow them.
@@ -24,7 +23,7 @@ def parse_exports(files: DataFrame) -> DataFrame:
 
 def _typed(name: str) -> Column:
     cell = F.expr(f"cells[{_SLOTS.index(name)}]")
-    return typed_cell(cell, "double" if name in NUMBERS else "string").alias(name)
+    return (parse_decimal(cell) if name in NUMBERS else cell).alias(name)
 
 
 def export_records(parsed: DataFrame) -> DataFrame:
@@ -72,19 +71,19 @@ def header_audit(layouts: DataFrame) -> DataFrame:
 
 def judge_exports(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
     """The first record of each flow within each acceptable file, with ``n_members``, flags and ``stage``."""
-    extras = F.transform(
-        F.expr(f"slice(cells, {len(_SLOTS) + 1}, size(cells))"), lambda cell: normalize_text(typed_cell(cell))
-    )
-    records = parsed.where("record_no > 0").select(
-        "filepath", "record_no", *map(_typed, _SLOTS), extras.alias("extras")
-    )
     accepted = layouts.where("status = 'ok'").selectExpr("filepath", "kept.slot AS slots")
-    records = attach(records, accepted, ["filepath"]).withColumn(
-        "protocol_dup", F.expr(f"IF(array_contains(slots, {_COPY_SLOT}), protocol_dup, NULL)")
+    extras = F.transform(
+        F.expr(f"slice(cells, {len(_SLOTS) + 1}, size(cells))"), lambda cell: unless_placeholder(strip(cell))
     )
-    filled = normalize_values(records, _SLOTS).where(
-        ~is_blank(_SLOTS) | F.expr("exists(extras, cell -> cell IS NOT NULL)")
+    records = attach(parsed.where("record_no > 0"), accepted, ["filepath"]).select(
+        "filepath",
+        "record_no",
+        *map(_typed, FLOW_COLUMNS),
+        F.expr(f"IF(array_contains(slots, {_COPY_SLOT}), cells[{_COPY_SLOT}], NULL) AS protocol_dup"),
+        extras.alias("extras"),
+        "slots",
     )
+    filled = normalize_values(records.where(~(is_blank(records, _SLOTS) & all_missing(F.col("extras")))), _SLOTS)
     firsts = dedup_keep_first(filled, ["filepath", *FLOW_KEY], "record_no", n_members=F.count("*"))
     rules = flow_rules(FLOW_COLUMNS, lambda name: F.array_contains("slots", _SLOTS.index(name)))
     return apply_rules(firsts, rules).drop("slots")

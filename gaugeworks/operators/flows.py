@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.clock import utc_day
 from gaugeworks.functions.network import in_private_network, ip_version, is_valid_port
 from gaugeworks.functions.numeric import any_of
-from gaugeworks.functions.text import normalize_text, quoted
+from gaugeworks.functions.text import quoted
+from gaugeworks.operators.batches import spread
 from gaugeworks.operators.cleaning import (
     Rule,
     apply_rules,
@@ -88,14 +89,15 @@ def normalize_flows(
     raw: DataFrame, columns: Sequence[str] = FLOW_COLUMNS, ignored: Sequence[str] = ()
 ) -> DataFrame:
     """Normalise ``columns`` and drop the records that are then null in all but the ``ignored`` ones."""
-    return normalize_values(raw, columns).where(~is_blank([name for name in columns if name not in ignored]))
+    filled = raw.where(~is_blank(raw, [name for name in columns if name not in ignored]))
+    return normalize_values(spread(filled, "row_id"), columns)
 
 
 def judge_records(raw: DataFrame) -> DataFrame:
     """Judge every record alone: normalised values, flags, ``stage`` and the untouched record as ``raw``."""
-    normalized = normalize_values(raw.withColumn("raw", F.struct("*")), FLOW_COLUMNS)
+    normalized = normalize_values(spread(raw, "row_id").withColumn("raw", F.struct("*")), FLOW_COLUMNS)
     judged = apply_rules(normalized, flow_rules(raw.columns))
-    return judged.withColumn("stage", F.when(is_blank(FLOW_COLUMNS), "blank").otherwise(F.col("stage")))
+    return judged.withColumn("stage", F.when(is_blank(raw, FLOW_COLUMNS), "blank").otherwise(F.col("stage")))
 
 
 def judge_first_records(normalized: DataFrame) -> DataFrame:
@@ -213,8 +215,8 @@ def zone_traffic(model: DataFrame) -> DataFrame:
 
 def address_catalog(raw: DataFrame) -> DataFrame:
     """Every distinct source or destination text with its uses, IP version and privacy, each parsed once."""
-    uses = raw.selectExpr("explode(array(sip, dip)) AS address")
-    counted = uses.groupBy(normalize_text(F.col("address")).alias("address")).agg(F.expr("count(*) AS n_uses"))
+    uses = normalize_values(raw.selectExpr("explode(array(sip, dip)) AS address"), ["address"])
+    counted = uses.groupBy("address").agg(F.expr("count(*) AS n_uses"))
     parsed = counted.where("address IS NOT NULL").withColumn("ip_version", ip_version(F.col("address")))
     return parsed.withColumn("is_private", F.isnotnull("ip_version") & in_private_network(F.col("address")))
 

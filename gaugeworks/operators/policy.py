@@ -5,11 +5,10 @@ predicted life is at most one threshold or its anomaly error at least another. R
 its true life is at most that same life threshold.
 """
 
-import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import finite_or_null, is_finite
@@ -88,8 +87,8 @@ def _searchable(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
     return forecasts.where(complete).select(*by, "true_rul", "pred_rul", "ae_error")
 
 
-def _grid_costs(rows: DataFrame, grids: DataFrame, steps: int, by: Sequence[str], costs: Costs) -> DataFrame:
-    """The exact mean cost of every pair from each group's ascending ``rul_grid`` and ``error_grid``.
+def _with_grid_trials(rows: DataFrame, grids: DataFrame, steps: int, by: Sequence[str], costs: Costs) -> DataFrame:
+    """Add ``trials`` to each group's ascending ``rul_grid`` and ``error_grid``: every pair's exact mean cost.
 
     A row matters only through the step at which each of its three comparisons flips. So rows are first
     counted into at most (steps + 1) ** 3 cells per group, and only those cells meet the candidates.
@@ -99,34 +98,40 @@ def _grid_costs(rows: DataFrame, grids: DataFrame, steps: int, by: Sequence[str]
         return " + ".join(f"int({grid}[{step}] {comparison})" for step in range(steps))
 
     grids = materialize(grids)
-    cells = attach(rows, grids.select(*by, "rul_grid", "error_grid"), by).groupBy(
+    cells = attach(rows, grids, by).groupBy(
         *by,
         F.expr(f"{flips('rul_grid', '< pred_rul')} AS worn_from"),
         F.expr(f"{flips('rul_grid', '< true_rul')} AS needed_from"),
         F.expr(f"{flips('error_grid', '<= ae_error')} AS anomalous_until"),
     )
-    pairs = f"""inline(transform(
-        sequence(0, {steps * steps - 1}), k -> struct(int(k DIV {steps}) AS rul_step, k % {steps} AS error_step)))"""
+    rul_step, error_step = f"int(pair DIV {steps})", f"pair % {steps}"
     cost = costs.of(
-        F.expr("rul_step >= worn_from OR error_step < anomalous_until"), F.expr("rul_step >= needed_from")
+        F.expr(f"{rul_step} >= worn_from OR {error_step} < anomalous_until"), F.expr(f"{rul_step} >= needed_from")
     )
-    candidate = [*by, "rul_step", "error_step"]
     priced = (
         cells.count()
-        .selectExpr("*", pairs)
-        .groupBy(*candidate)
+        .selectExpr("*", f"explode(sequence(0, {steps * steps - 1})) AS pair")
+        .groupBy(*by, "pair")
         .agg((F.sum(cost * F.col("count")) / F.sum("count")).alias("cost"))
+        .groupBy(*by)
+        .agg(F.expr("sort_array(collect_list(struct(pair, cost))).cost AS costs"))
     )
-    thresholds = grids.selectExpr("*", pairs).withColumns(
-        {f"{axis}_threshold": F.expr(f"{axis}_grid[{axis}_step]") for axis in _AXES}
+    trials = f"""transform(costs, (cost, pair) ->
+        struct(rul_grid[{rul_step}] AS rul_threshold, error_grid[{error_step}] AS error_threshold, cost))"""
+    joined = join_null_safe(grids, priced, by) if by else attach(grids, priced, by)
+    return joined.withColumn("trials", F.expr(trials))
+
+
+def _with_cheapest(groups: DataFrame, by: Sequence[str], trials: str) -> DataFrame:
+    """One row per trial, with ``is_best`` on the first of each group's cheapest."""
+    rows = groups.selectExpr(*by, trials, f"{_cheapest(trials)} AS best").selectExpr(
+        *by, "best", f"posexplode({trials}) AS (trial_no, trial)"
     )
-    return join_null_safe(thresholds.drop("rul_grid", "error_grid"), priced, candidate)
+    return rows.selectExpr(*by, "trial_no", "trial.*", "trial_no = best AS is_best")
 
 
-def _with_cheapest(candidates: DataFrame, by: Sequence[str], tie_breaks: Sequence[str]) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*by).orderBy("cost", *tie_breaks))
-    columns = [*by, *tie_breaks, "rul_threshold", "error_threshold", "cost"]
-    return candidates.select(*columns, (place == 1).alias("is_best"))
+def _cheapest(trials: str) -> str:
+    return f"int(array_position({trials}.cost, array_min({trials}.cost)) - 1)"
 
 
 def threshold_grid(
@@ -142,7 +147,15 @@ def threshold_grid(
             for a in _AXES
         ),
     )
-    return _with_cheapest(_grid_costs(rows, grids, steps, by, costs), by, ["rul_step", "error_step"])
+    return _with_cheapest(_with_grid_trials(rows, grids, steps, by, costs), by, "trials").selectExpr(
+        *by,
+        f"int(trial_no DIV {steps}) AS rul_step",
+        f"trial_no % {steps} AS error_step",
+        "rul_threshold",
+        "error_threshold",
+        "cost",
+        "is_best",
+    )
 
 
 def threshold_search(
@@ -154,24 +167,20 @@ def threshold_search(
     around the best trial so far, half as wide as the box before. A wave is one pass over the forecasts.
     """
     rows = _searchable(forecasts, by)
-    state = column_quantiles(rows, SEARCH_RANGES, by)
-    tried: list[DataFrame] = []
+    groups = column_quantiles(rows, SEARCH_RANGES, by)
     for wave in range(waves):
-        grids = state.selectExpr(*by, *SEARCH_RANGES, *(_search_grid(axis, wave, steps) for axis in _AXES))
-        trial_no = F.expr(f"({wave * steps} + rul_step) * {steps} + error_step")
-        tried.append(materialize(_grid_costs(rows, grids, steps, by, costs).withColumn("trial_no", trial_no)))
-        trials = functools.reduce(DataFrame.union, tried)
-        state = trials.groupBy(*by, *SEARCH_RANGES).agg(
-            *(F.expr(f"min_by({axis}_threshold, struct(cost, trial_no)) AS {axis}_best") for axis in _AXES)
-        )
-    return _with_cheapest(trials, by, ["trial_no"])
+        grids = groups.selectExpr("*", *(_search_grid(axis, wave, steps) for axis in _AXES))
+        tried = "concat(tried, trials)" if wave else "trials"
+        groups = _with_grid_trials(rows, grids, steps, by, costs).selectExpr(*by, *SEARCH_RANGES, f"{tried} AS tried")
+    return _with_cheapest(groups, by, "tried")
 
 
 def _search_grid(axis: str, wave: int, steps: int) -> str:
     low, high, share = f"{axis}_low", f"{axis}_high", f"step / {steps - 1}"
     if wave:
+        best = f"get(tried, {_cheapest('tried')}).{axis}_threshold"
         reach = f"({high} - {low}) / {(steps - 1) * 2 ** (wave - 1)}"
-        low, high = f"greatest({low}, {axis}_best - {reach})", f"least({high}, {axis}_best + {reach})"
+        low, high = f"greatest({low}, {best} - {reach})", f"least({high}, {best} + {reach})"
         # Off centre, so that neither the best trial nor the box's corners are tried again.
         share = f"(step + 0.4D) / {steps}"
     value = f"least({low} + ({high} - {low}) * {share}, {high})"

@@ -1,7 +1,8 @@
 """Exact quantiles of groups of any size, and what is built on them: caps and equal-frequency bins.
 
-Spark's own ``percentile`` holds all distinct values of a group in one buffer. Here a sketch first brackets
-each wanted position, and only the values inside a bracket are told apart, shuffled and ranked.
+Spark's own ``percentile`` holds all values of a group in one buffer. Here that happens only after a check
+that every group is small. Otherwise a sketch first brackets each wanted position, and only the values
+inside a bracket are told apart, shuffled and ranked.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import any_of
 from gaugeworks.operators.joins import attach
-from gaugeworks.operators.ranking import has_hot_group, running_sums, window_sums
+from gaugeworks.operators.ranking import has_hot_group, running_sums
 from gaugeworks.workspace import materialize
 
 # The sketch misplaces a rank by at most n / SKETCH_ACCURACY; brackets leave three times that room.
@@ -42,29 +43,45 @@ def _pull_into_brackets(values: DataFrame, levels: Sequence[Fraction], by: Seque
     return attach(values, brackets, by, "left").selectExpr(*by, pulled)
 
 
+def _positions(levels: Mapping[str, Fraction], n: str) -> dict[str, str]:
+    """Expressions for the zero-based positions just below and above each level, in a group of ``n``."""
+    return {
+        f"{name}_{side}": f"(({n} - 1) * {level.numerator} + {up * (level.denominator - 1)}) DIV {level.denominator}"
+        for name, level in levels.items()
+        for up, side in enumerate(("lower", "upper"))
+    }
+
+
+def _pick_from_small_groups(values: DataFrame, levels: Mapping[str, Fraction], by: Sequence[str]) -> DataFrame:
+    groups = values.groupBy(*by).agg(F.expr("count(*) AS n"), F.expr("sort_array(collect_list(value)) AS sorted"))
+    picks = (f"get(sorted, int({position})) AS {name}" for name, position in _positions(levels, "n").items())
+    return groups.selectExpr(*by, "n", *picks)
+
+
+def _pick_from_hot_groups(values: DataFrame, levels: Mapping[str, Fraction], by: Sequence[str]) -> DataFrame:
+    tallies = _pull_into_brackets(values, list(levels.values()), by).groupBy(*by, "value").count()
+    ranked = running_sums(materialize(tallies), ["value"], {"_through": F.col("count")}, by)
+    picks = (
+        F.expr(f"min(value) FILTER (WHERE _through > {position}) AS {name}")
+        for name, position in _positions(levels, "_through_total").items()
+    )
+    return ranked.groupBy(*by).agg(F.expr("sum(count) AS n"), *picks)
+
+
 def order_statistics(df: DataFrame, column: str, levels: Levels, by: Sequence[str] = ()) -> DataFrame:
     """Per group, ``n`` and the non-null values around zero-based position ``level * (n - 1)``.
 
     Each named level gives ``<name>_lower``, ``<name>_upper`` and ``<name>_weight``, the position's
     fractional part. Positions are computed in integers, so a third of 3 is exactly 1.
     """
-    levels = {name: Fraction(level).limit_denominator(1_000_000) for name, level in levels.items()}
-    values = df.select(*by, F.col(column).cast("double").alias("value")).where("value IS NOT NULL")
-    through = {"_through": F.col("count")}
-    if has_hot_group(values, by):
-        tallies = _pull_into_brackets(values, list(levels.values()), by).groupBy(*by, "value").count()
-        ranked = running_sums(materialize(tallies), ["value"], through, by)
-    else:
-        ranked = window_sums(values.groupBy(*by, "value").count(), ["value"], through, by)
-    picks = ["coalesce(max(_through_total), 0) AS n"]
-    for name, level in levels.items():
-        scaled, unit = f"(_through_total - 1) * {level.numerator}", level.denominator
-        picks += [
-            f"min(value) FILTER (WHERE _through > {scaled} DIV {unit}) AS {name}_lower",
-            f"min(value) FILTER (WHERE _through > ({scaled} + {unit - 1}) DIV {unit}) AS {name}_upper",
-            f"max({scaled} % {unit}) / {unit} AS {name}_weight",
-        ]
-    return ranked.groupBy(*by).agg(*map(F.expr, picks))
+    exact = {name: Fraction(level).limit_denominator(1_000_000) for name, level in levels.items()}
+    values = df.selectExpr(*by, f"double({column}) AS value").where("value IS NOT NULL")
+    pick = _pick_from_hot_groups if has_hot_group(values, by) else _pick_from_small_groups
+    weights = (
+        f"(n - 1) * {level.numerator} % {level.denominator} / {level.denominator} AS {name}_weight"
+        for name, level in exact.items()
+    )
+    return pick(values, exact, by).selectExpr("*", *weights)
 
 
 def quantiles(df: DataFrame, column: str, levels: Levels, by: Sequence[str] = ()) -> DataFrame:
@@ -127,7 +144,7 @@ def cap_outliers(
         return df.withColumn("clipped", F.lit(False))
     changes = {name: F.expr(f"IF({name} > {name}_cap, {name}_cap, double({name}))") for name in columns}
     changes["clipped"] = any_of(F.expr(f"{name} > {name}_cap") for name in columns)
-    capped = attach(df, fit_caps(df, columns, level, by), by).withColumns(changes)
+    capped = attach(df, fit_caps(df, columns, level, by), by, "left").withColumns(changes)
     return capped.drop(*(f"{name}_cap" for name in columns))
 
 
@@ -158,5 +175,5 @@ def quantile_bins(
         for k in range(1, bins)
     ]
     passed = " + ".join(["0", *(f"IF({column} > _limit_{k}, 1, 0)" for k in range(1, bins))])
-    binned = attach(df, found.selectExpr(*by, *limits), by).withColumn(name, F.expr(passed))
+    binned = attach(df, found.selectExpr(*by, *limits), by, "left").withColumn(name, F.expr(passed))
     return binned.drop(*(f"_limit_{k}" for k in range(1, bins)))

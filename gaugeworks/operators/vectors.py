@@ -4,7 +4,7 @@ Fitting and applying are separate, so statistics fitted on training rows can be
 others. Fitted statistics have one value per feature and become constants in the plan.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,17 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from gaugeworks.functions.numeric import finite_or_null, is_finite
 from gaugeworks.functions.text import quoted
 from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.quantiles import quantiles
 
 
-def _constant(value: float) -> str:
-    return f"double('{float(value)!r}')"
-
-
-def _vector(items: Sequence[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(items)}) AS array<double>)")
+def _constants(values: Iterable[float], kind: str = "double") -> str:
+    """SQL for a constant array. Its numbers are given as text, which keeps every bit and allows 'inf'."""
+    return f"CAST(array({', '.join(repr(str(value)) for value in values)}) AS array<{kind}>)"
 
 
 def select_features(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -33,14 +31,14 @@ def select_features(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 
 def pack_finite(columns: Sequence[str | None]) -> Column:
     """The columns as one vector, with null for a value that is not finite and for a column given as None."""
-    values = [f"double({quoted(name) if name else 'NULL'})" for name in columns]
-    return _vector([f"IF(abs({value}) < double('inf'), {value}, NULL)" for value in values])
+    values = ", ".join(f"double({quoted(name) if name else 'NULL'})" for name in columns)
+    return F.transform(F.expr(f"CAST(array({values}) AS array<double>)"), lambda value: finite_or_null(value))
 
 
 def is_complete(column: str, width: int) -> Column:
     """Whether the vector has exactly ``width`` values, all finite. Never null."""
-    finite = (f"abs(get({column}, {position})) < double('inf')" for position in range(width))
-    return F.expr(f"coalesce(size({column}) = {width} AND {' AND '.join(finite)}, false)")
+    finite = F.forall(column, lambda value: is_finite(value))
+    return F.coalesce((F.size(column) == width) & finite, F.lit(False))
 
 
 def _positions(df: DataFrame, column: str) -> DataFrame:
@@ -53,9 +51,14 @@ def fit_medians(df: DataFrame, column: str) -> dict[int, float]:
     return dict(sorted(medians.select("position", "median").collect()))
 
 
-def impute(column: str, medians: Mapping[int, float]) -> Column:
-    """The vector's positions that have a median, with nulls replaced by it."""
-    return _vector([f"coalesce({column}[{position}], {_constant(m)})" for position, m in medians.items()])
+def pick(column: str, positions: Iterable[int]) -> Column:
+    """The vector's values at the given positions."""
+    return F.expr(f"transform({_constants(positions, 'int')}, position -> {column}[position])")
+
+
+def impute(column: str, medians: Iterable[float]) -> Column:
+    """The vector with each null replaced by its position's median."""
+    return F.expr(f"zip_with({column}, {_constants(medians)}, (value, median) -> coalesce(value, median))")
 
 
 @dataclass(frozen=True)
@@ -67,8 +70,8 @@ class Scaling:
 
     def standardize(self, column: str) -> Column:
         """The vector as z-scores."""
-        statistics = enumerate(zip(self.mean, self.deviation))
-        return _vector([f"({column}[{i}] - {_constant(m)}) / {_constant(d)}" for i, (m, d) in statistics])
+        z = f"(value - {_constants(self.mean)}[i]) / {_constants(self.deviation)}[i]"
+        return F.expr(f"transform({column}, (value, i) -> {z})")
 
     def to_frame(self, spark: SparkSession, names: Sequence[str] | None = None) -> DataFrame:
         """One row of ``feature``, ``mean`` and ``deviation`` per feature, named by position by default."""

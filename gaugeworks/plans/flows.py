@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.jobs.flow_quality import clean_flows, run_daily_merges, run_export_cleaning, run_flow_quality
+from gaugeworks.jobs.flow_quality import clean_flows, merge_deliveries, run_export_cleaning, run_flow_quality
 from gaugeworks.operators import exports, flows
 from gaugeworks.operators.cleaning import apply_rules, dedup_keep_first, duplicate_groups
 from gaugeworks.operators.flows import CAPPED, COUNTERS, FLOW_COLUMNS, FLOW_KEY, RULE_NAMES
@@ -108,7 +108,7 @@ def flow_uniqueness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log day by day into a stored table of first records, and return that table."""
-    return run_daily_merges(_log(spark, data_dir), scratch_path(spark, "first-records"))
+    return merge_deliveries(_log(spark, data_dir), scratch_path(spark, "first-records"))
 
 
 def flow_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,12 @@ def image_baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def image_defect_type_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of defect the mean-image detector misses, and how often it flags good products."""
+    catalog = _catalog(spark, data_dir)
+    return Inspection.of(catalog, _mean_images(catalog)).by_defect_type()
+
+
 def image_defect_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean-image detector's verdicts and heat maps for each category's first three defective images."""
     catalog = _catalog(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.jobs.tool_life import (
     WINDOW_SIZES,
+    compare_lifetime_scales,
     prepare_life_data,
     run_tool_life,
     score_fleet,
@@ -41,6 +42,12 @@ def rul_baseline_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_forecasts(spark, data_dir, BASELINE)
 
 
+def rul_unknown_lifetime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the baseline's accuracy in seconds is left when a tool's lifetime is not known in advance."""
+    data = prepare_life_data(run_manifest(spark, data_dir), run_features(spark, data_dir))
+    return compare_lifetime_scales(data, data.fit_and_save({"model": BASELINE}, scratch_path(spark, "life"))["model"])
+
+
 def rul_robust_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same forecast with anomaly features, an outlier-tolerant loss and a weight penalty."""
     return _test_forecasts(spark, data_dir, ROBUST)
@@ -49,8 +56,7 @@ def rul_robust_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def rul_hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of 50 choices of window size, code size and weight penalty."""
     data = prepare_life_data(run_manifest(spark, data_dir), run_features(spark, data_dir), WINDOW_SIZES)
-    _, trials = search_settings(data, scratch_path(spark, "life"))
-    return trials
+    return search_settings(data, scratch_path(spark, "life")).trials
 
 
 def rul_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.jobs.tool_dataset import ordered_runs
+from gaugeworks.jobs.tool_dataset import ordered_dataset, ordered_runs
 from gaugeworks.jobs.tool_life import prepare_life_data
 from gaugeworks.models.encoding import with_anomaly_features
 from gaugeworks.models.life import fit_anomaly_models, save_life_model
 from gaugeworks.models.settings import WITH_ANOMALY
 from gaugeworks.models.window_set import WindowSet
-from gaugeworks.operators.dataset import RunDataset, build_dataset
+from gaugeworks.operators.dataset import RunDataset
 from gaugeworks.operators.vectors import fit_scaling
 from gaugeworks.operators.windows import WINDOW_SIZE, select_healthy, sliding_windows, window_sides
 from gaugeworks.plans.inputs import run_features, run_manifest
@@ -29,8 +29,7 @@ def _scored_windows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame
 
 def run_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's features as z-scores by the training tools' statistics, which are also written out."""
-    runs = ordered_runs(run_manifest(spark, data_dir), _SEED)
-    dataset = build_dataset(runs, run_features(spark, data_dir))
+    dataset = ordered_dataset(run_manifest(spark, data_dir), run_features(spark, data_dir), _SEED)
     scaling = fit_scaling(dataset.runs.where("side = 'train'"), "features")
     write_table(scaling.to_frame(spark, list(dataset.medians)), scratch_path(spark, "feature-scaling"))
     scaled = RunDataset(dataset.runs.withColumn("z", scaling.standardize("features")), dataset.medians)
@@ -39,7 +38,7 @@ def run_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window of ten consecutive runs of a tool, with unscaled features and the life left at its end."""
-    dataset = build_dataset(ordered_runs(run_manifest(spark, data_dir)), run_features(spark, data_dir))
+    dataset = ordered_dataset(run_manifest(spark, data_dir), run_features(spark, data_dir))
     return sliding_windows(dataset.runs).select("filename", "tool_key", "x", "c", "vb", "rul", "lifetime", "rul_share")
 
 
@@ -68,7 +67,7 @@ def window_anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_linear_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's distance from the 32-dimensional subspace closest to the healthy windows of all tools."""
-    dataset = build_dataset(ordered_runs(run_manifest(spark, data_dir)), run_features(spark, data_dir))
+    dataset = ordered_dataset(run_manifest(spark, data_dir), run_features(spark, data_dir))
     unsplit = dataset.runs.withColumns(
         {
             "features": fit_scaling(dataset.runs, "features").standardize("features"),

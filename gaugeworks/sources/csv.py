@@ -1,5 +1,6 @@
 """CSV in and out, with the header repairs and missing-value spellings that spreadsheet exports need."""
 
+import functools
 from collections import Counter
 from collections.abc import Iterable
 
@@ -10,8 +11,8 @@ from pyspark.sql.types import StructType
 from gaugeworks.functions.text import csv_line, parse_decimal, quoted
 from gaugeworks.operators.joins import attach
 from gaugeworks.operators.ranking import running_sums
-from gaugeworks.sources.storage import output_writer
-from gaugeworks.workspace import hot_group_rows, materialize_columns
+from gaugeworks.sources.storage import literal, output_writer
+from gaugeworks.workspace import hot_group_rows, materialize_columns, together
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -36,10 +37,10 @@ def repair_header(cells: Iterable[str | None]) -> list[str]:
     return names
 
 
-def typed_cell(cell: Column, data_type: str = "string") -> Column:
+def _typed_cell(cell: Column, data_type: str = "string") -> Column:
     """A raw cell as text or as a number. Missing-value spellings, and text in a number column, are null."""
     if data_type == "string":
-        return F.when(~F.array_contains(F.split(F.lit("|".join(MISSING_CELLS)), "[|]"), cell), cell)
+        return F.when(~cell.isin(*MISSING_CELLS), cell)
     if data_type == "double":
         return parse_decimal(cell)
     return F.coalesce(cell.try_cast(data_type), parse_decimal(cell).try_cast(data_type))
@@ -48,7 +49,7 @@ def typed_cell(cell: Column, data_type: str = "string") -> Column:
 def _infer_types(raw: DataFrame, cells: list[str]) -> list[str]:
     """The narrowest of bigint, double and string that holds every value, for each column."""
     widths = [
-        F.when(typed_cell(cell).isNull() | cell.try_cast("bigint").isNotNull(), 0)
+        F.when(_typed_cell(cell).isNull() | cell.try_cast("bigint").isNotNull(), 0)
         .when(parse_decimal(cell).isNotNull(), 1)
         .otherwise(2)
         for cell in map(F.col, cells)
@@ -91,7 +92,7 @@ def scan_csv(
     if order:
         raw = _number_records(raw, order)
     kinds = _infer_types(raw, cells) if types is None else [types.get(name, "string") for name in names]
-    columns = [typed_cell(F.col(cell), kind).alias(name) for cell, kind, name in zip(cells, kinds, names)]
+    columns = [_typed_cell(F.col(cell), kind).alias(name) for cell, kind, name in zip(cells, kinds, names)]
     return raw.select(order, *columns) if order else raw.select(*columns)
 
 
@@ -102,10 +103,16 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     output_writer(df, path).options(**_DIALECT, header=True, lineSep="\n").csv(path)
 
 
+def write_reports(folder: str, **tables: DataFrame) -> None:
+    """Write several tables at once, each as CSV in the subfolder of its name."""
+    writes = [functools.partial(write_csv, table, f"{folder}/{name}") for name, table in tables.items()]
+    together(next(iter(tables.values())).sparkSession, *writes)
+
+
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the output of :func:`write_csv` back unchanged."""
     reader = spark.read.options(**_DIALECT, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).csv(literal(path))
 
 
 def write_csv_per_key(records: DataFrame, headers: DataFrame, key: str, path: str) -> None:

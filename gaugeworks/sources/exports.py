@@ -7,9 +7,10 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 
 from gaugeworks.operators.cleaning import is_junk_column
-from gaugeworks.sources.csv import repair_header
+from gaugeworks.sources.csv import MISSING_CELLS, repair_header
 from gaugeworks.sources.files import UnreadableFile, decode_files
 
+_MISSING = frozenset(MISSING_CELLS)
 _FIELDS = "record_no bigint, header array<struct<name: string, slot: int>>, cells array<string>"
 
 
@@ -53,6 +54,7 @@ def _aligned_rows(content: bytes, names: list[str], known: Sequence[str]) -> Ite
         if record_no == 0:
             yield {"record_no": 0, "header": [(name, slots.get(place)) for place, name in enumerate(names)]}
         else:
+            record = [None if cell in _MISSING else cell for cell in record]
             record += [None] * (len(names) + 1 - len(record))
             yield {"record_no": record_no, "cells": [record[place] for place in sources]}
 
@@ -60,9 +62,10 @@ def _aligned_rows(content: bytes, names: list[str], known: Sequence[str]) -> Ite
 def parse_csv_files(files: DataFrame, known: Sequence[str]) -> DataFrame:
     """Parse each file by its own header into rows of ``filepath``, ``record_no`` and ``cells``.
 
-    ``cells`` starts with the ``known`` columns in that order, null where a file lacks one, and goes on
-    with the file's other columns. Record 0 has ``header`` instead: each column's repaired name and its
-    slot in ``cells``, null for junk columns. An unreadable file gives one row with only an ``error``.
+    ``cells`` starts with the ``known`` columns in that order, and goes on with the file's other columns.
+    A cell is null if it is absent or spells a missing value. Record 0 has ``header`` instead: each
+    column's repaired name and its slot in ``cells``, null for junk columns. An unreadable file gives one
+    row with only an ``error``.
     """
 
     def decode(file: dict) -> Iterator[dict]:

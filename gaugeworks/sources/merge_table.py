@@ -7,7 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.sources.storage import matching_paths
+from gaugeworks.sources.storage import literal, matching_paths
 
 VERSION = "_version"
 _SNAPSHOT = "snapshot"
@@ -40,7 +40,7 @@ class MergeTable:
 
     def has(self, name: str) -> bool:
         """Whether the change of this name has been merged."""
-        return bool(matching_paths(self.spark, f"{self.path}/{'?' * 9}-{self._label(name)}/_SUCCESS"))
+        return bool(matching_paths(self.spark, self.path, f"{'?' * 9}-{self._label(name)}/_SUCCESS"))
 
     def is_empty(self) -> bool:
         """Whether no change has been merged yet."""
@@ -65,7 +65,7 @@ class MergeTable:
         folders = self._live_folders()
         if not folders:
             raise FileNotFoundError(f"Nothing has been merged into {self.path}")
-        rows = self.spark.read.option("mergeSchema", len(folders) > 1).parquet(*folders)
+        rows = self.spark.read.option("mergeSchema", len(folders) > 1).parquet(*map(literal, folders))
         return (self.fold(rows) if self.fold and len(folders) > 1 else rows).drop(VERSION)
 
     @staticmethod
@@ -75,14 +75,14 @@ class MergeTable:
     def _live_folders(self) -> list[str]:
         """The last snapshot and the complete changes after it."""
         live: list[str] = []
-        for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS"):
+        for marker in matching_paths(self.spark, self.path, "*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
             label = folder.rpartition("/")[2].partition("-")[2]
             live = [folder] if label == _SNAPSHOT else [*live, folder]
         return live
 
     def _write(self, label: str, rows: DataFrame) -> None:
-        started = matching_paths(self.spark, f"{self.path}/[0-9]*")
+        started = matching_paths(self.spark, self.path, "[0-9]*")
         version = int(started[-1].rpartition("/")[2].partition("-")[0]) + 1 if started else 1
         writer = rows.withColumn(VERSION, F.lit(version)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(

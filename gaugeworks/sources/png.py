@@ -13,6 +13,9 @@ _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PALETTE = 3
 # Per colour type, the values in a pixel and the bit depths that the format allows.
 _COLOUR_TYPES = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8)), 4: (2, (8, 16)), 6: (4, (8, 16))}
+# Per row filter, how many halves of the left, upper and Paeth neighbour predict a byte.
+_FILTERS = np.array([(0, 0, 0), (2, 0, 0), (0, 2, 0), (1, 1, 0), (0, 0, 2)], np.int16)
+_LEFT, _UP = 1, 2
 # Per interlace method, each pass's first row, first column, row step and column step.
 _PASSES = {
     0: [(0, 0, 1, 1)],
@@ -35,21 +38,41 @@ def _chunks(content: bytes) -> dict[bytes, bytes]:
     return {kind: b"".join(pieces) for kind, pieces in parts.items()}
 
 
-def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
-    """Undo the row filters. A byte depends on those left of and above it, so diagonals are done at once."""
-    height, width = len(lines), (lines.shape[1] - 1) // step
-    grid = np.pad(lines[:, 1:].reshape(height, width, step).astype(np.int16), ((1, 0), (1, 0), (0, 0)))
-    cells = grid.reshape(-1, step)
-    for diagonal in range(2, height + width + 1):
-        top, bottom = max(1, diagonal - width), min(height, diagonal - 1)
-        first, last = top * width + diagonal, bottom * width + diagonal + 1
-        here, left, up, corner = (cells[first - back : last - back : width] for back in (0, 1, width + 1, width + 2))
+def _unfilter_by_column(filters: np.ndarray, pixels: np.ndarray) -> np.ndarray:
+    """Undo row filters that predict a byte from those both left of and above it.
+
+    Every row is shifted one pixel further right than the row before, which makes each column depend only
+    on the two columns before it.
+    """
+    height, width, step = pixels.shape
+    if (height + width) * height > 4 * MAX_PIXELS:
+        raise ValueError("too tall")
+    rows = np.arange(1, height + 1)[:, None]
+    places = rows + 1 + np.arange(width), rows
+    skewed = np.zeros((height + width + 1, height + 1, step), np.int16)
+    skewed[places] = pixels
+    left_share, up_share, paeth_share = np.repeat(_FILTERS[filters].T, step, axis=1)
+    columns = skewed.reshape(len(skewed), -1)
+    lower, upper = columns[:, step:], columns[:, :-step]
+    for here, left, up, corner in zip(lower[2:], lower[1:], upper[1:], upper):
         rise, run = up - corner, left - corner
         from_left, from_up = np.abs(rise), np.abs(run)
         nearest = np.where(from_left <= from_up, left, up)
         paeth = np.where(np.minimum(from_left, from_up) <= np.abs(rise + run), nearest, corner)
-        here[:] = (here + np.choose(lines[top - 1 : bottom, :1], (0, left, up, (left + up) >> 1, paeth))) & 0xFF
-    return grid[1:, 1:].astype(np.uint8).reshape(height, -1)
+        here += (left_share * left + up_share * up + paeth_share * paeth) >> 1
+        here &= 0xFF
+    return skewed[places].astype(np.uint8)
+
+
+def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
+    """The bytes of lines that each start with their filter's number, for pixels of ``step`` bytes."""
+    filters, pixels = lines[:, 0], lines[:, 1:].reshape(len(lines), -1, step).copy()
+    if filters.max() > _UP:
+        return _unfilter_by_column(filters, pixels).reshape(len(lines), -1)
+    pixels[filters == _LEFT] = pixels[filters == _LEFT].cumsum(axis=1, dtype=np.uint8)
+    for above in np.flatnonzero(filters[1:] == _UP):
+        pixels[above + 1] += pixels[above]
+    return pixels.reshape(len(lines), -1)
 
 
 def _pixels(chunks: dict[bytes, bytes]) -> np.ndarray:

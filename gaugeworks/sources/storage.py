@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach, and guarded output folders."""
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -20,9 +22,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+def literal(path: str) -> str:
+    """The path with wildcard characters escaped, since Spark's readers take every path as a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern, sorted."""
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
@@ -53,7 +60,7 @@ def output_writer(df: DataFrame, path: str) -> DataFrameWriter:
     """
     file_system, location = _locate(df.sparkSession, path)
     occupied = file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
-    if occupied and not matching_paths(df.sparkSession, f"{path}/{{_SUCCESS,_temporary}}"):
+    if occupied and not matching_paths(df.sparkSession, path, "{_SUCCESS,_temporary}"):
         raise FileExistsError(f"{path} holds something other than an earlier output; choose another path")
     return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
@@ -61,4 +68,4 @@ def output_writer(df: DataFrame, path: str) -> DataFrameWriter:
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet output and return it as read back, so that later steps do not compute it again."""
     output_writer(df, path).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal(path))

@@ -17,7 +17,7 @@ def flow_validation(records: DataFrame, folder: str) -> StreamJob:
     def quarantine(judged: DataFrame) -> DataFrame:
         return judged.where("stage IS NOT NULL").selectExpr("raw.*", "stage AS verdict")
 
-    return StreamJob(judge_records(records), folder, {"accepted": accepted, "quarantine": quarantine})
+    return StreamJob(records, folder, {"accepted": accepted, "quarantine": quarantine}, prepare=judge_records)
 
 
 def flow_quality_monitor(records: DataFrame, folder: str) -> StreamJob:

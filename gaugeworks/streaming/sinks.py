@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.sources.merge_table import MergeTable, latest_per_key
+from gaugeworks.workspace import materialize
 
 Shape = Callable[[DataFrame], DataFrame]
 
@@ -21,12 +22,14 @@ class StreamJob:
     """A stream, and the tables under ``folder`` that each take their own shape of every batch.
 
     With ``keys`` the stream is an aggregation whose changed rows are upserted; otherwise rows are appended.
+    ``prepare`` is work that several tables need, and is done once per batch.
     """
 
     rows: DataFrame
     folder: str
     tables: Mapping[str, Shape]
     keys: Sequence[str] = ()
+    prepare: Shape = unchanged
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. It runs a batch ``every`` so often, or else stops once it has caught up."""
@@ -48,7 +51,7 @@ class StreamJob:
         """A table's current rows."""
         table = self._table(name)
         if table.is_empty():
-            return self.tables[name](table.spark.createDataFrame([], self.rows.schema))
+            return self.tables[name](self.prepare(table.spark.createDataFrame([], self.rows.schema)))
         return table.read()
 
     def _table(self, name: str) -> MergeTable:
@@ -56,11 +59,8 @@ class StreamJob:
         return MergeTable(self.rows.sparkSession, f"{self.folder}/{name}", fold)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        shared = batch.persist() if len(self.tables) > 1 else batch
-        try:
-            merged = [self._table(name).merge(str(batch_id), shape(shared)) for name, shape in self.tables.items()]
-            if not any(merged):
-                # A replayed batch must still run to its end, or the stream's state would not be committed.
-                shared.write.format("noop").mode("append").save()
-        finally:
-            shared.unpersist()
+        prepared = materialize(self.prepare(batch)) if len(self.tables) > 1 else self.prepare(batch)
+        merged = [self._table(name).merge(str(batch_id), shape(prepared)) for name, shape in self.tables.items()]
+        if not any(merged):
+            # A replayed batch must still run to its end, or the stream's state would not be committed.
+            prepared.write.format("noop").mode("append").save()

@@ -22,8 +22,8 @@ def signal_features(files: DataFrame, folder: str) -> StreamJob:
         named = named_features(statistics, ["filename", "modified_at"])
         return named.select("filename", "feature", "feature_value", "modified_at")
 
-    statistics = row_statistics(ingest_signals(files))
-    return StreamJob(statistics, folder, {"features": features, "unreadable": unreadable_files})
+    tables = {"features": features, "unreadable": unreadable_files}
+    return StreamJob(files, folder, tables, prepare=lambda batch: row_statistics(ingest_signals(batch)))
 
 
 def tool_replacements(forecasts: DataFrame, folder: str) -> StreamJob:

@@ -9,6 +9,7 @@ import re
 import shutil
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,6 +20,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 HOT_GROUP_ROWS = "spark.gaugeworks.hotGroupRows"
 BROADCAST_BYTES = "spark.gaugeworks.broadcastBytes"
 
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def hot_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that go to a single task; larger groups are split."""
@@ -53,9 +56,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a reliable checkpoint, for results that are read several times."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into a reliable checkpoint, unless it is one. For results read several times."""
+    if df not in _materialized:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint()
+        _materialized.add(df)
+    return df
 
 
 def materialize_columns(df: DataFrame) -> DataFrame:

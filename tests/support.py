@@ -1,13 +1,19 @@
 """Helpers for comparing results with their SQL definitions and for inspecting plans."""
 
 import contextlib
+import csv
+import datetime
 import io
 import os
+import pathlib
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugeworks.sources.tables import SCHEMAS, table_path
 
@@ -44,7 +50,7 @@ def _sorted(table):
 
 
 def _assert_same_values(name, actual, expected, tolerance):
-    assert actual.is_null().to_pylist() == expected.is_null().to_pylist(), f"nulls differ in {name}"
+    assert actual.is_null().equals(expected.is_null()), f"nulls differ in {name}"
     if pa.types.is_list(actual.type):
         assert pc.list_value_length(actual).to_pylist() == pc.list_value_length(expected).to_pylist(), name
         _assert_same_values(name, pc.list_flatten(actual), pc.list_flatten(expected), tolerance)
@@ -82,8 +88,52 @@ def plan_of(df):
     return text.getvalue()
 
 
-def add_rows(spark, folder, name, rows):
+def add_rows(folder, name, rows):
     """Add rows, as one more file, to a standard table in a test's own data folder."""
-    frame = spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1)
-    frame.write.mode("append").parquet(table_path(str(folder), name))
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    path = table_path(str(folder), name)
+    os.makedirs(path, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), f"{path}/part-{len(os.listdir(path))}.parquet")
     return str(folder)
+
+
+def add_files(folder, name, files):
+    """Add ``path: content`` files to a standard table that stands for a folder."""
+    return add_rows(folder, name, [(path, at(0), content) for path, content in files.items()])
+
+
+def stored_rows(data_dir, name):
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def at(seconds):
+    """A moment, counted from a midnight in UTC."""
+    return datetime.datetime(2025, 3, 3, tzinfo=datetime.UTC) + datetime.timedelta(seconds=seconds)
+
+
+def csv_parts(folder):
+    """The bytes of each part file of an output folder."""
+    return [path.read_bytes() for path in sorted(pathlib.Path(folder).glob("part-*"))]
+
+
+def csv_rows(folder):
+    """The records of an output folder, as Python's own CSV reader sees them."""
+    texts = (io.StringIO(part.decode("utf-8-sig"), newline="") for part in csv_parts(folder))
+    return [row for text in texts for row in csv.DictReader(text)]
+
+
+def pair_auc(labels, scores):
+    """The ROC area by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return np.mean(np.sign(scores[labels == 1][:, None] - scores[labels == 0]) / 2 + 0.5)
+
+
+def assert_gradient(loss, gradient, weights):
+    """The gradient agrees with the loss's change along a random direction in each weight matrix."""
+    weights = {name: values.astype(float) for name, values in weights.items()}
+    found, random = gradient(weights), np.random.default_rng(0)
+    for name, values in weights.items():
+        nudge = 1e-6 * random.normal(size=values.shape)
+        change = (loss(weights | {name: values + nudge}) - loss(weights | {name: values - nudge})) / 2
+        np.testing.assert_allclose(np.sum(found[name] * nudge), change, rtol=1e-5, atol=1e-14, err_msg=name)
