@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.models.trees import classify, decision_tree, fit_classifiers, random_forest
+from gaugeworks.operators.joins import shuffle_join
 from gaugeworks.operators.metrics import classification_metrics
 from gaugeworks.operators.ranking import mark_best
 from gaugeworks.operators.sound import SOUND_FEATURES, labelled_features, sound_features, union_labeled
 from gaugeworks.operators.splits import split_stratified
 from gaugeworks.sources.audio import ingest_audio
-from gaugeworks.sources.csv import read_written_csv, write_csv
+from gaugeworks.sources.csv import read_written_csv, write_csv, write_reports
 from gaugeworks.sources.files import read_folder, report_unreadable
 from gaugeworks.sources.storage import matching_paths, read_bytes, write_bytes, write_table
 from gaugeworks.workspace import materialize, together
@@ -54,11 +55,11 @@ def export_holdout(clips: DataFrame, folder: str) -> DataFrame:
     """Write the test clips' features, labels and paths as three CSV outputs, and return them as read back."""
     spark = clips.sparkSession
     held_out = materialize(clips.where("side = 'test'").withColumn("row_id", F.monotonically_increasing_id()))
-    parts = {f"{folder}/{name}": held_out.select("row_id", *columns) for name, columns in _HOLDOUT_PARTS.items()}
-    for path, part in parts.items():
-        write_csv(part, path)
-    features, labels, paths = (read_written_csv(spark, path, part.schema) for path, part in parts.items())
-    return paths.join(labels, "row_id").join(features, "row_id").drop("row_id").withColumn("side", F.lit("test"))
+    parts = {name: held_out.select("row_id", *columns) for name, columns in _HOLDOUT_PARTS.items()}
+    write_reports(folder, **parts)
+    features, labels, paths = (read_written_csv(spark, f"{folder}/{name}", part.schema) for name, part in parts.items())
+    matched = shuffle_join(shuffle_join(paths, labels, ["row_id"]), features, ["row_id"])
+    return matched.drop("row_id").withColumn("side", F.lit("test"))
 
 
 def save_classifier(spark: SparkSession, folder: str, name: str, model: PipelineModel) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numeric import is_finite, ratio_or_zero
 from gaugeworks.models.fault import EPOCHS, FAULT_WEIGHT, FaultModel, predicted_fault, train_fault_classifier, with_logits
 from gaugeworks.operators import metrics
+from gaugeworks.operators.cleaning import drop_copies
 from gaugeworks.operators.vectors import fit_scaling, is_complete
 from gaugeworks.sources.csv import write_reports
 from gaugeworks.sources.storage import write_table
@@ -19,14 +20,14 @@ def _labelled(*sides: str) -> Column:
 
 
 def _complete_vectors(vectors: DataFrame, sensors: int) -> DataFrame:
-    return vectors.where(is_complete("features", sensors)).select("sample_id", "side", "label", "features").distinct()
+    complete = vectors.where(is_complete("features", sensors)).select("sample_id", "side", "label", "features")
+    return drop_copies(complete, "sample_id")
 
 
 def judged_scores(log: DataFrame) -> DataFrame:
     """Each logged score with a finite logit and a clear finding, once, with ``predicted``. Batch or stream."""
     usable = log.where(is_finite("logit") & F.col("label").isin(0, 1))
-    once = usable.dropDuplicates(["score_id"]) if log.isStreaming else usable.distinct()
-    return once.withColumn("predicted", predicted_fault())
+    return drop_copies(usable, "score_id").withColumn("predicted", predicted_fault())
 
 
 def vector_census(vectors: DataFrame, sensors: int = SENSORS) -> DataFrame:

@@ -18,7 +18,7 @@ from gaugeworks.models.settings import DEFAULT_TRAINING, ROBUST, ROBUST_WEIGHT_D
 from gaugeworks.models.window_set import WindowSet
 from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.dataset import apply_medians, build_dataset
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach, shuffle_join
 from gaugeworks.operators.metrics import regression_metrics
 from gaugeworks.operators.policy import experiment_table, threshold_search
 from gaugeworks.operators.ranking import mark_best
@@ -63,8 +63,6 @@ class LifeData:
         earlier: Sequence[LifeModel] = (),
     ) -> dict[str, LifeModel]:
         """Fit the named designs together, and save each in the subfolder of its name."""
-        for design in designs.values():
-            self.usable_sizes([design.window_size])
         models = dict(zip(designs, fit_life_models(self.windows, list(designs.values()), training, earlier)))
         for name, model in models.items():
             save_life_model(self.windows.rows.sparkSession, f"{folder}/{name}", model, self.preprocessing)
@@ -89,8 +87,9 @@ def prepare_life_data(
     runs, features = together(spark, lambda: ordered_runs(manifest, seed), lambda: materialize(features))
     dataset, sides = together(spark, lambda: build_dataset(runs, features), lambda: _side_columns(runs, sizes, seed))
     scaling = fit_scaling(dataset.runs.where("side = 'train'"), "features")
-    scaled = dataset.runs.withColumn("features", scaling.standardize("features")).join(sides, "filename", "left")
-    return LifeData(WindowSet.build(scaled, sizes, len(dataset.medians)), Preprocessing(dataset.medians, scaling))
+    scaled = dataset.runs.withColumn("features", scaling.standardize("features"))
+    windows = WindowSet.build(shuffle_join(scaled, sides, ["filename"], "left"), sizes, len(dataset.medians))
+    return LifeData(windows, Preprocessing(dataset.medians, scaling))
 
 
 @dataclass(frozen=True)

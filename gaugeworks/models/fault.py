@@ -33,6 +33,7 @@ FAULT_THRESHOLD = 0.92
 
 # Inputs are cut off at this many deviations, so that no finite reading overflows the network.
 _INPUT_LIMIT = 1e6
+_SMALLEST_SHARD = 2048
 
 
 def predicted_fault(logit: str = "logit") -> Column:
@@ -116,7 +117,7 @@ def train_fault_classifier(training: DataFrame, epochs: int = EPOCHS, seed: int
         raise ValueError("There are no usable training vectors")
     scaling = fit_scaling(training, "features")
     scaled = training.select("sample_id", "label", scaling.standardize("features").alias("z"))
-    shards = shard(scaled, "sample_id", rows, seed)
+    shards = shard(scaled, "sample_id", rows, _SMALLEST_SHARD, seed)
     units = itertools.pairwise([len(scaling.mean), *HIDDEN_UNITS, 1])
     run = Progress.start(
         Learner(

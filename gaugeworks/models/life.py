@@ -93,6 +93,8 @@ def fit_anomaly_models(
 
     ``earlier`` are models fitted on the same windows in the same way, whose anomaly parts are reused.
     """
+    if empty := {design.window_size for design in designs if not windows.counts[design.window_size].fit}:
+        raise ValueError(f"The training tools give no window of {min(empty)} runs to fit on")
     family = FAMILIES[training.family]
     parts = [_anomaly_part(design, family) for design in designs]
     fitted = {part: (Encoder(part.window_size), None) for part in parts if not part.anomaly}

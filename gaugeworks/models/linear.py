@@ -20,6 +20,8 @@ MEMORY_DECAYS = (0.0, 0.6, 1.0)
 
 # Directions with less than this share of the points' energy hold only rounding noise.
 _RANK_TOLERANCE = 1e-14
+# A window that lies in the subspace gets an error of exactly 0 instead of such noise.
+_EXACT_FIT = 1e-24
 
 _MAX_HUBER_PASSES = 25
 _HUBER_TOLERANCE = 1e-7
@@ -40,7 +42,8 @@ def reconstruct(weights: Arrays, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """Each window's coordinates in the subspace, and its mean squared distance from it."""
     centred = x.reshape(len(x), len(weights["mean"])) - weights["mean"]
     latent = centred @ weights["basis"].T
-    return latent, np.mean((centred - latent @ weights["basis"]) ** 2, axis=1)
+    error = np.mean((centred - latent @ weights["basis"]) ** 2, axis=1)
+    return latent, np.where(error < _EXACT_FIT, 0.0, error)
 
 
 def fit_detectors(windows: WindowSet, designs: Sequence[LifeSettings], _: Training) -> list[Fit]:

@@ -20,6 +20,8 @@ from gaugeworks.models.window_set import Selection, WindowSet
 # The robust regressors also limit the length of each gradient.
 MAX_GRADIENT_NORM = 1.0
 
+_SMALLEST_SHARD = 512
+
 
 def _by_step(weights: Arrays, x: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(x.swapaxes(0, 1), weights["output"].dtype)
@@ -147,7 +149,8 @@ def regressor_learner(design: LifeSettings, width: int, encoder: Encoder, seed:
 
 def _train(windows: WindowSet, learners: Sequence[Learner], epochs: int, training: Training) -> list[Fit]:
     rows = windows.rows.where(" OR ".join(f"side_{size} <> 'test'" for size in windows.counts))
-    shards = shard(rows, "filename", max(counts.training for counts in windows.counts.values()), training.seed)
+    count = max(counts.training for counts in windows.counts.values())
+    shards = shard(rows, "filename", count, _SMALLEST_SHARD, training.seed)
     return train_with_early_stopping(shards, learners, epochs, training.patience, training.seed)
 
 

@@ -25,6 +25,9 @@ PLATEAU_EPOCHS = 3
 
 _MOMENTUM, _SMOOTHING = 0.9, 0.999
 
+# Larger states are averaged entirely in tasks, so that only one copy is collected per epoch.
+_LARGE_STATE_BYTES = 1 << 18
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -99,13 +102,14 @@ class Progress:
             vector -= rate * velocity / (np.sqrt(energy) + 1e-8)
 
 
-def shard(df: DataFrame, key: str, rows: int, seed: int) -> DataFrame:
+def shard(df: DataFrame, key: str, rows: int, smallest: int, seed: int) -> DataFrame:
     """Store about ``rows`` rows as shuffled shards that depend on the keys alone.
 
-    Shards and steps per shard both grow with the square root of the data.
+    Up to ``smallest`` rows are not worth dividing. From there, both the number of shards and the steps
+    within each grow with the square root of the data.
     """
     draw = seeded_hash(seed, key)
-    shards = max(1, math.ceil(math.sqrt(rows / (4 * BATCH_SIZE))))
+    shards = max(1, math.ceil(math.sqrt(rows / smallest)))
     return materialize(df.repartition(shards, draw).sortWithinPartitions(draw, key))
 
 
@@ -130,7 +134,8 @@ def run_epoch(shards: DataFrame, runs: Sequence[Progress], seed: Sequence[int],
             for index, (copy, tally) in enumerate(zip(local, tallies))
         }
 
-    totals = collect_task_sums(shards, advance)
+    is_large = sum(run.state.nbytes for run in runs) > _LARGE_STATE_BYTES
+    totals = collect_task_sums(shards, advance, finish=(lambda _, total: total) if is_large else None)
     checked = []
     for index, run in enumerate(runs):
         trained, examined, squares, steps = totals[index]["tally"].tolist()

@@ -8,7 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.numeric import is_finite
+from gaugeworks.functions.numeric import any_of, is_finite
+from gaugeworks.operators.cleaning import drop_copies
 from gaugeworks.operators.policy import ERROR_THRESHOLD, RUL_THRESHOLD, replacement_cause
 
 # The log messages that report an interface going down.
@@ -17,46 +18,54 @@ INTERFACE_RULES = {"INTF_DOWN": "Interface.*down", "INTF_RECOVERY": "Interface G
 
 def pattern_alerts(logs: DataFrame, rules: Mapping[str, str] = INTERFACE_RULES) -> DataFrame:
     """One row per log line and matching rule. In a rule, '.' is any character but a line feed."""
-    matches = F.array(*(F.when(F.col("message").rlike(f"(?d){pattern}"), name) for name, pattern in rules.items()))
-    alerts = logs.select("log_id", F.explode(matches).alias("rule_name"), "device_id", "ts", "message")
+    matches = {name: F.col("message").rlike(f"(?d){pattern}") for name, pattern in rules.items()}
     # Only matches are deduplicated, so a stream keeps state for its alerts and not for every line.
-    return alerts.where("rule_name IS NOT NULL").dropDuplicates(["log_id", "rule_name"])
+    lines = drop_copies(logs.where(any_of(matches.values())).select("log_id", "device_id", "ts", "message"), "log_id")
+    rule_name = F.explode(F.array(*(F.when(match, name) for name, match in matches.items()))).alias("rule_name")
+    return lines.select("log_id", rule_name, "device_id", "ts", "message").where("rule_name IS NOT NULL")
 
 
-def interval_readings(
-    polls: DataFrame, metric: str = "cpu_load", interval: str = "5 seconds", lateness: str | None = None
+def threshold_alerts(
+    polls: DataFrame,
+    metric: str = "cpu_load",
+    limit: float = 80.0,
+    interval: str = "5 seconds",
+    lateness: str | None = None,
 ) -> DataFrame:
-    """Per device and interval, the ``poll_id`` and ``reading`` of the latest poll, and ``n_polls``.
+    """One row per device and interval with any poll above the limit, ``active`` if the latest poll is.
 
-    By default a poll counts however late it is. With ``lateness``, a stream drops polls later than that
-    and in return forgets old intervals.
+    An inactive row is how a stream withdraws an alert. By default a poll counts however late it is. With
+    ``lateness``, a stream drops polls later than that and in return forgets old intervals.
     """
     usable = polls.where((F.col("metric") == metric) & F.isnotnull("ts") & is_finite("reading"))
-    if lateness:
-        usable = usable.withWatermark("ts", lateness)
+    usable = usable.select("poll_id", "device_id", "ts", "reading")
     intervals = (
-        usable.dropDuplicates(["poll_id", "ts"])
+        drop_copies(usable, "poll_id", watermark=("ts", lateness) if lateness else None)
         .groupBy("device_id", F.window("ts", interval))
-        .agg(F.expr("max(struct(ts, poll_id, reading)) AS latest"), F.count("*").alias("n_polls"))
+        .agg(
+            F.expr("max(struct(ts, poll_id, reading)) AS latest"),
+            F.max("reading").alias("peak"),
+            F.count("*").alias("n_polls"),
+        )
     )
-    return intervals.selectExpr(
-        "device_id", "window.start AS interval_start", "latest.poll_id", "latest.reading", "n_polls"
+    return intervals.where(F.col("peak") > limit).select(
+        "device_id",
+        F.col("window.start").alias("interval_start"),
+        "latest.poll_id",
+        "latest.reading",
+        "n_polls",
+        (F.col("latest.reading") > limit).alias("active"),
     )
 
 
-def threshold_alerts(readings: DataFrame, limit: float = 80.0) -> DataFrame:
-    """The intervals of :func:`interval_readings` whose reading is above the limit."""
-    return readings.where(F.col("reading") > limit)
-
-
 def replacement_alerts(
     forecasts: DataFrame, rul_threshold: float = RUL_THRESHOLD, error_threshold: float = ERROR_THRESHOLD
 ) -> DataFrame:
     """Per model and tool, the earliest forecast that called for replacement, and how many did."""
-    triggers = forecasts.withColumn("cause", replacement_cause(rul_threshold, error_threshold))
+    cause = replacement_cause(rul_threshold, error_threshold).alias("cause")
+    triggers = forecasts.select("forecast_id", "experiment", "tool_serial", "issued_at", cause)
     alerts = (
-        triggers.where("cause IS NOT NULL")
-        .dropDuplicates(["forecast_id"])
+        drop_copies(triggers.where("cause IS NOT NULL"), "forecast_id")
         .groupBy("experiment", "tool_serial")
         .agg(F.expr("min(struct(issued_at, forecast_id, cause)) AS first"), F.count("*").alias("n_triggers"))
     )

@@ -1,8 +1,10 @@
 """Table cleaning that knows no domain: structure repair, duplicates, and staged quality rules."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
@@ -84,6 +86,25 @@ def is_blank(df: DataFrame, columns: Sequence[str]) -> Column:
     return no_number & all_missing(F.expr(f"CAST(array({', '.join(map(quoted, texts))}) AS array<string>)"))
 
 
+def drop_copies(df: DataFrame, key: str, watermark: tuple[str, str] | None = None) -> DataFrame:
+    """Keep one of the identical rows that share a key. Batch or stream.
+
+    A stream remembers every key, so a copy is recognised however late it comes, unless a ``watermark``
+    gives a time column and the delay after which rows are dropped and their keys forgotten.
+    """
+    if not df.isStreaming:
+        return df.distinct()
+
+    # Spark shuffles a stream's every row to its key's state, so a flood of copies is thinned out first.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
+
+    thinned = df.mapInArrow(thin_out, df.schema)
+    if watermark:
+        return thinned.withWatermark(*watermark).dropDuplicates([key, watermark[0]])
+    return thinned.dropDuplicates([key])
+
+
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: str, **totals: Column) -> DataFrame:
     """Keep the row with the lowest ``order`` per key, null equalling null, plus aggregates over the key.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import quoted
+from gaugeworks.operators.joins import shuffle_join
 from gaugeworks.operators.signals import feature_columns, feature_of
 from gaugeworks.operators.vectors import fit_medians, impute, pack_finite, pick, select_features
 from gaugeworks.workspace import materialize
@@ -39,7 +40,7 @@ def _attach_features(runs: DataFrame, wide: DataFrame, names: Sequence[str]) ->
     columns = {feature_of(column): column for column in wide.columns}
     packed = wide.select("filename", pack_finite([columns.get(name) for name in names]).alias("measured"))
     nothing = F.array_repeat(F.lit(None).cast("double"), len(names))
-    return runs.join(packed, "filename", "left").withColumn("measured", F.coalesce("measured", nothing))
+    return shuffle_join(runs, packed, ["filename"], "left").withColumn("measured", F.coalesce("measured", nothing))
 
 
 def _filled(measured: DataFrame, medians: dict[str, float]) -> RunDataset:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.text import all_missing, parse_decimal, strip, unless_placeholder
 from gaugeworks.operators.cleaning import COPY_RATIO, apply_rules, dedup_keep_first, is_blank, normalize_values
 from gaugeworks.operators.flows import ENDPOINTS, FLOW_COLUMNS, FLOW_KEY, MODEL_FEATURES, NUMBERS, flow_rules
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach, shuffle_join
 from gaugeworks.sources.exports import parse_csv_files
 
 # The first slots of a parsed record's cells, by column name; a file's extra columns follow them.
@@ -121,8 +121,6 @@ def export_summary(layouts: DataFrame, judged: DataFrame, model: DataFrame) -> D
         F.expr("count_if(clipped) AS n_clipped"), F.expr("sum(total_bytes) AS total_bytes")
     )
     counts = ["n_loaded", *stages.columns[1:], *volumes.columns[1:]]
-    return (
-        layouts.join(stages, "filepath", "left")
-        .join(volumes, "filepath", "left")
-        .selectExpr("filepath", "status", *(f"IF(status = 'ok', coalesce({c}, 0), NULL) AS {c}" for c in counts))
-    )
+    files = shuffle_join(shuffle_join(layouts, stages, ["filepath"], "left"), volumes, ["filepath"], "left")
+    shown = (f"IF(status = 'ok', coalesce({name}, 0), NULL) AS {name}" for name in counts)
+    return files.selectExpr("filepath", "status", *shown)

@@ -21,6 +21,9 @@ AUGMENTATION_RANGES = {
     "saturation": (0.95, 1.05),
 }
 
+# Errors lie between 0 and 1; a map that varies less than this is flat but for rounding.
+_FLAT_RANGE = 1e-14
+
 _LAYOUT = r"\A[^/]+/(train/good|test/[^/]+)/[^/.][^/]*\.png\z"
 
 
@@ -83,6 +86,6 @@ def augment_images(files: DataFrame, epoch: int = 0, seed: int = 42, size: int =
 def with_heat_map(maps: DataFrame) -> DataFrame:
     """Replace ``error_map`` by ``heat_map``, stretched to the integers 0 to 255; a flat map gives zeros."""
     ranged = maps.withColumns({"_low": F.array_min("error_map"), "_high": F.array_max("error_map")})
-    level = "IF(_high > _low, rint((value - _low) / (_high - _low) * 255), 0)"
+    level = f"IF(_high - _low > {_FLAT_RANGE}, rint((value - _low) / (_high - _low) * 255), 0)"
     heat_map = F.expr(f"transform(error_map, value -> smallint({level}))")
     return ranged.withColumn("heat_map", heat_map).drop("error_map", "_low", "_high")

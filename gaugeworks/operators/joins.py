@@ -2,25 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from gaugeworks.functions.text import quoted
-from gaugeworks.workspace import broadcast_bytes, hot_group_rows, materialize
+from gaugeworks.workspace import broadcast_bytes, hot_group_rows, materialize, shuffle_tasks
 
 # Only the largest keys are salted, which bounds their broadcast. Any other key holds under
 # 1/10,000 of the rows and is joined whole.
 _MAX_SALTED_KEYS = 10_000
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null, keeping the left side's key columns."""
     aliases = {key: f"_right_{position}" for position, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two sides that both grow with the data, on keys that are not skewed.
+
+    Spark cannot estimate sizes through decoders and checkpoints, so it must not choose to broadcast.
+    """
+    return _join(left, right.hint("merge"), keys, how)
+
+
+def broadcast_join(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join with a side whose size the caller has measured or can prove to be small."""
+    return _join(rows, F.broadcast(bounded), keys, how)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key.
 
@@ -35,7 +48,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     lookup = materialize(lookup)
     size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     if size <= broadcast_bytes(rows.sparkSession):
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+        return broadcast_join(rows, lookup, keys, how)
     return _salted_join(rows, lookup, keys, how)
 
 
@@ -43,16 +56,16 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """Spread each hot key over as many tasks as its size calls for, copying its lookup row to each."""
     limit = hot_group_rows(rows.sparkSession)
     largest = rows.groupBy(*keys).count().where(f"count > {limit}").orderBy(F.desc("count"))
-    hot = largest.limit(_MAX_SALTED_KEYS).select(*keys, F.ceil(F.col("count") / limit).alias("_salts"))
-    hot = F.broadcast(materialize(hot))
-    salts = F.coalesce("_salts", F.lit(1))
+    hot = materialize(largest.limit(_MAX_SALTED_KEYS).selectExpr(*keys, f"ceil(count / {limit}) AS _salts"))
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * shuffle_tasks(rows.sparkSession)))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return broadcast_join(df, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+
     scalars = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salted = join_null_safe(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*scalars), salts))
-    copies = join_null_safe(lookup, hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    joined = join_null_safe(salted.drop("_salts"), copies.drop("_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    spread_rows = salted(rows, F.pmod(F.xxhash64(*scalars), salts))
+    copied_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return shuffle_join(spread_rows, copied_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def filter_by_entities(rows: DataFrame, entities: DataFrame, keep: bool = True) -> DataFrame:

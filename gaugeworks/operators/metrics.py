@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import ratio_or_zero, softplus
-from gaugeworks.operators.joins import attach, join_null_safe
+from gaugeworks.operators.joins import attach, shuffle_join
 from gaugeworks.operators.quantiles import SKETCH_ACCURACY
 from gaugeworks.operators.ranking import running_sums, window_sums
 from gaugeworks.workspace import materialize
@@ -62,7 +62,7 @@ def residual_histogram(
     bin_no = F.expr(f"int(least(floor(try_divide(residual - low, high - low) * {bins}), {bins - 1})) AS bin_no")
     counts = attach(residuals, ranges, by).groupBy(*by, bin_no).count()
     every_bin = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
-    return join_null_safe(every_bin, counts, [*by, "bin_no"], "left").selectExpr(
+    return shuffle_join(every_bin, counts, [*by, "bin_no"], "left").selectExpr(
         *by,
         "bin_no",
         f"low + (high - low) * bin_no / {bins} AS bin_start",

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.joins import join_null_safe
+from gaugeworks.operators.joins import broadcast_join
 from gaugeworks.workspace import hot_group_rows, materialize
 
 Order = Sequence[Column | str]
@@ -44,7 +44,7 @@ def _sliced_sums(df: DataFrame, order: Order, sums: Mapping[str, Column], by: Se
         )
     )
     # Only a slice's first and last group can go on in another slice: at most two rows per slice.
-    joined = join_null_safe(window_sums(sliced, order, sums, piece), F.broadcast(carries), piece, "left")
+    joined = broadcast_join(window_sums(sliced, order, sums, piece), carries, piece, "left")
     results = [name + end for name in sums for end in ("", "_total")]
     carried = joined.withColumns({name: F.expr(f"{name} + coalesce(_carry_{name}, 0)") for name in results})
     return carried.drop("_slice", *(f"_carry_{name}" for name in results))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import finite_or_null, is_finite, ratio_or_zero
-from gaugeworks.operators.cleaning import conform_schema
+from gaugeworks.operators.cleaning import conform_schema, drop_copies
 from gaugeworks.operators.joins import attach
 from gaugeworks.operators.quantiles import quantiles
 from gaugeworks.operators.ranking import with_rank
@@ -34,7 +34,8 @@ def usable_runs(manifest: DataFrame) -> DataFrame:
     """The distinct runs with a machine, a tool and a finite clock, and their ``tool_key``. Batch or stream."""
     lines = conform_schema(manifest, MANIFEST_COLUMNS)
     runs = lines.where(F.expr("m IS NOT NULL AND t IS NOT NULL") & is_finite("c"))
-    return runs.withColumn("vb", finite_or_null("vb")).distinct().selectExpr("*", "concat(m, '_', t) AS tool_key")
+    distinct = drop_copies(runs.withColumn("vb", finite_or_null("vb")), "filename")
+    return distinct.withColumn("tool_key", F.expr("concat(m, '_', t)"))
 
 
 def tool_lifetimes(runs: DataFrame) -> DataFrame:

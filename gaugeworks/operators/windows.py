@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.splits import split_random
-from gaugeworks.workspace import hot_group_rows
+from gaugeworks.workspace import hot_group_rows, shuffle_tasks
 
 WINDOW_SIZE = 10
 
@@ -31,7 +31,7 @@ def trailing_rows(df: DataFrame, entity: str, step: str, column: str, size: int,
     blocks = df.withColumn("_block", F.expr(f"explode(sequence({own_block}, ({step} + {size - 2}) DIV {length}))"))
     frame = Window.partitionBy(entity, "_block").orderBy(step).rowsBetween(1 - size, Window.currentRow)
     # Windows are many times larger than the rows shuffled for them, so the partitions must not be merged.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(df.sparkSession)
     framed = blocks.repartition(tasks, entity, "_block").withColumn(name, F.collect_list(column).over(frame))
     return framed.where(f"_block = {own_block}").drop("_block")
 

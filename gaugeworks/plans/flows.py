@@ -77,7 +77,9 @@ def flow_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and violations at each cleaning stage."""
-    return clean_flows(_log(spark, data_dir)).report
+    judged = flows.judge_first_records(flow_normalized_records(spark, data_dir))
+    counted = materialize(judged.select("n_members", "stage", *RULE_NAMES, *CAPPED))
+    return flows.quality_report(_log(spark, data_dir), counted, flows.clip_flows(counted), "protocol_1")
 
 
 def flow_outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:

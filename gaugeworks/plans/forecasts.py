@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numeric import finite_or_null, is_finite
 from gaugeworks.jobs.leaderboard import run_leaderboard
 from gaugeworks.operators import policy
+from gaugeworks.operators.cleaning import drop_copies
 from gaugeworks.operators.metrics import regression_metrics, residual_histogram
 from gaugeworks.operators.ranking import with_rank
 from gaugeworks.sources.tables import read_table
@@ -17,7 +18,7 @@ _BY = ["experiment"]
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast with a finite true and predicted life, once."""
     log = read_table(spark, data_dir, "rul_forecasts").where(is_finite("true_rul") & is_finite("pred_rul"))
-    return log.drop("issued_at").withColumn("ae_error", finite_or_null("ae_error")).distinct()
+    return drop_copies(log.drop("issued_at").withColumn("ae_error", finite_or_null("ae_error")), "forecast_id")
 
 
 def rul_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.jobs.fault_diagnosis import train_and_save
-from gaugeworks.operators.alerts import threshold_alerts
 from gaugeworks.sources.tables import read_table, stream_table
 from gaugeworks.streaming import devices, faults, flows, tools
 from gaugeworks.workspace import scratch_path
@@ -32,7 +31,8 @@ def syslog_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def cpu_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-second intervals in which a device's latest polled processor load was above 80%."""
     polls = stream_table(spark, data_dir, "device_polls")
-    return threshold_alerts(devices.processor_load(polls, scratch_path(spark, "cpu-alerts")).catch_up().read("loads"))
+    alerts = devices.processor_alerts(polls, scratch_path(spark, "cpu-alerts")).catch_up().read("alerts")
+    return alerts.where("active").drop("active")
 
 
 def tool_wear_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks.functions.text import csv_line, parse_decimal, quoted
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach, shuffle_join
 from gaugeworks.operators.ranking import running_sums
 from gaugeworks.sources.storage import literal, output_writer
-from gaugeworks.workspace import hot_group_rows, materialize_columns, together
+from gaugeworks.workspace import hot_group_rows, materialize_columns, shuffle_tasks, together
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -123,7 +123,7 @@ def write_csv_per_key(records: DataFrame, headers: DataFrame, key: str, path: st
     the header, and a key without records gets a file with the header alone.
     """
     spark = records.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(spark)
     task = F.expr(f"int(pmod(hash({quoted(key)}) + record_no DIV {hot_group_rows(spark)}, {tasks}))")
     body = records.select(key, task.alias("task"), "record_no", csv_line(F.col("cells")).alias("line"))
     headers = headers.select(
@@ -132,6 +132,6 @@ def write_csv_per_key(records: DataFrame, headers: DataFrame, key: str, path: st
         F.concat(F.lit(BYTE_ORDER_MARK), csv_line(F.col("cells"))).alias("line"),
     )
     files = body.select(key, "task").union(headers.select(key, task)).distinct()
-    lines = body.unionByName(files.join(headers, key)).repartitionById(tasks, "task")
+    lines = body.unionByName(shuffle_join(files, headers, [key])).repartitionById(tasks, "task")
     ordered = lines.sortWithinPartitions(key, "record_no").select(key, "line")
     output_writer(ordered, path).option("partitionOverwriteMode", "static").partitionBy(key).text(path)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from gaugeworks.operators.alerts import interval_readings, pattern_alerts
+from gaugeworks.operators.alerts import pattern_alerts, threshold_alerts
 from gaugeworks.streaming.sinks import StreamJob, unchanged
 
 
@@ -11,10 +11,7 @@ def syslog_alerts(logs: DataFrame, folder: str) -> StreamJob:
     return StreamJob(pattern_alerts(logs), folder, {"alerts": unchanged})
 
 
-def processor_load(polls: DataFrame, folder: str, lateness: str | None = None) -> StreamJob:
-    """Keep each device's load per five-second interval in ``loads``; ``threshold_alerts`` of it are the alerts.
-
-    Calm intervals are stored too, because a late poll can withdraw an alert as well as raise one.
-    """
-    readings = interval_readings(polls, lateness=lateness)
-    return StreamJob(readings, folder, {"loads": unchanged}, keys=["device_id", "interval_start"])
+def processor_alerts(polls: DataFrame, folder: str, lateness: str | None = None) -> StreamJob:
+    """Upsert overloaded intervals into ``alerts``; a late poll can raise an alert or make one inactive."""
+    alerts = threshold_alerts(polls, lateness=lateness)
+    return StreamJob(alerts, folder, {"alerts": unchanged}, keys=["device_id", "interval_start"])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from gaugeworks.functions.clock import HOUR, interval_start
 from gaugeworks.jobs.fault_diagnosis import judged_scores
 from gaugeworks.models.fault import FaultModel
+from gaugeworks.operators.cleaning import drop_copies
 from gaugeworks.operators.metrics import classification_metrics
 from gaugeworks.streaming.sinks import StreamJob, unchanged
 
@@ -12,7 +13,7 @@ from gaugeworks.streaming.sinks import StreamJob, unchanged
 def fault_scoring(vectors: DataFrame, model_folder: str, folder: str) -> StreamJob:
     """Append to ``scores`` the saved classifier's verdict on each new sample. Labels are never read."""
     model = FaultModel.load(vectors.sparkSession, model_folder)
-    samples = vectors.select("sample_id", "measured_at", "features").dropDuplicates(["sample_id"])
+    samples = drop_copies(vectors.select("sample_id", "measured_at", "features"), "sample_id")
     return StreamJob(model.score(samples).drop("logit"), folder, {"scores": unchanged})
 
 

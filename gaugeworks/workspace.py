@@ -25,7 +25,7 @@ _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 def hot_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that go to a single task; larger groups are split."""
-    return int(spark.conf.get(HOT_GROUP_ROWS, "200000"))
+    return int(spark.conf.get(HOT_GROUP_ROWS, "10000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -33,6 +33,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session has been told to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -73,6 +78,7 @@ def materialize_columns(df: DataFrame) -> DataFrame:
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that each fills the cores the others leave idle."""
+    shared_folder(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from gaugeworks.operators.alerts import pattern_alerts, threshold_alerts
+from gaugeworks.operators.alerts import pattern_alerts
 from gaugeworks.plans import faults_sql, flows_sql, forecasts_sql, runs_sql, streams_sql
 from gaugeworks.sources.files import read_folder
 from gaugeworks.sources.tables import read_table, stream_table
@@ -63,8 +63,8 @@ def test_late_polls_raise_and_withdraw_alerts_unless_a_lateness_is_set(spark, tm
     late = [poll(4, 4.9, 80), poll(3, 5, 95), poll(3, 5, 95), poll(2, 5, 10), poll(5, 6, math.nan)]
     for delivery in (first, late):
         polls = stream_table(spark, add_rows(tmp_path, "device_polls", delivery), "device_polls")
-        job = devices.processor_load(polls, f"{tmp_path}/out", lateness).catch_up()
-    assert sorted(row[2:] for row in threshold_alerts(job.read("loads")).collect()) == expected
+        job = devices.processor_alerts(polls, f"{tmp_path}/out", lateness).catch_up()
+    assert sorted(row[2:5] for row in job.read("alerts").where("active").collect()) == expected
 
 
 def test_only_a_line_feed_interrupts_a_pattern(spark, tmp_path):
