@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import is_finite, ratio_or_zero
-from gaugeworks.models.fault import EPOCHS, FAULT_WEIGHT, FaultModel, predicted_fault, train_fault_classifier, with_logits
+from gaugeworks.models.fault import (
+    EPOCHS,
+    FAULT_WEIGHT,
+    FaultModel,
+    predicted_fault,
+    train_fault_classifier,
+    with_logits,
+)
 from gaugeworks.operators import metrics
 from gaugeworks.operators.cleaning import drop_copies
 from gaugeworks.operators.vectors import fit_scaling, is_complete

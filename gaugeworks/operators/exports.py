@@ -83,10 +83,13 @@ def judge_exports(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
         extras.alias("extras"),
         "slots",
     )
-    filled = normalize_values(records.where(~(is_blank(records, _SLOTS) & all_missing(F.col("extras")))), _SLOTS)
-    firsts = dedup_keep_first(filled, ["filepath", *FLOW_KEY], "record_no", n_members=F.count("*"))
+    # Blank records lose their number, which the aggregation skips. A filter on this many derived
+    # columns would make Spark's constraint inference take seconds.
+    blank = is_blank(records, _SLOTS) & all_missing(F.col("extras"))
+    numbered = normalize_values(records.withColumn("record_no", F.when(~blank, F.col("record_no"))), _SLOTS)
+    firsts = dedup_keep_first(numbered, ["filepath", *FLOW_KEY], "record_no", n_members=F.count("record_no"))
     rules = flow_rules(FLOW_COLUMNS, lambda name: F.array_contains("slots", _SLOTS.index(name)))
-    return apply_rules(firsts, rules).drop("slots")
+    return apply_rules(firsts.where("n_members > 0"), rules).drop("slots")
 
 
 def with_output_columns(layouts: DataFrame, features: Sequence[str] = ()) -> DataFrame:

@@ -54,6 +54,8 @@ MODEL_FEATURES = {
 
 RULE_NAMES = ("incomplete", "bad_ip", "bad_port", "has_negative", "bytes_without_packets", "blocked_with_data")
 
+_RAW = "raw_"
+
 
 def present(df: DataFrame, names: Sequence[str]) -> list[str]:
     """Those of ``names`` that the table has."""
@@ -94,10 +96,15 @@ def normalize_flows(
 
 
 def judge_records(raw: DataFrame) -> DataFrame:
-    """Judge every record alone: normalised values, flags, ``stage`` and the untouched record as ``raw``."""
-    normalized = normalize_values(spread(raw, "row_id").withColumn("raw", F.struct("*")), FLOW_COLUMNS)
-    judged = apply_rules(normalized, flow_rules(raw.columns))
-    return judged.withColumn("stage", F.when(is_blank(raw, FLOW_COLUMNS), "blank").otherwise(F.col("stage")))
+    """Judge every record alone: normalised values, flags, ``stage``, and the raw values as ``raw_<name>``."""
+    records = spread(raw, "row_id").selectExpr("*", *(f"{name} AS {_RAW}{name}" for name in FLOW_COLUMNS))
+    rules = [Rule("blank", "blank", is_blank(records, [_RAW + name for name in FLOW_COLUMNS]))]
+    return apply_rules(normalize_values(records, FLOW_COLUMNS), rules + flow_rules(raw.columns)).drop("blank")
+
+
+def raw_values(columns: Sequence[str]) -> list[Column]:
+    """The named columns of :func:`judge_records` as they were before it."""
+    return [F.col(_RAW + name if name in FLOW_COLUMNS else quoted(name)).alias(name) for name in columns]
 
 
 def judge_first_records(normalized: DataFrame) -> DataFrame:
@@ -111,7 +118,8 @@ def judge_first_records(normalized: DataFrame) -> DataFrame:
 
 def survivors(judged: DataFrame) -> DataFrame:
     """The judged records that break no rule, without the bookkeeping columns."""
-    return judged.where("stage IS NULL").drop("stage", "n_members", *RULE_NAMES)
+    untouched = (_RAW + name for name in FLOW_COLUMNS)
+    return judged.where("stage IS NULL").drop("stage", "n_members", *RULE_NAMES, *untouched)
 
 
 def clip_flows(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -183,7 +191,7 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     )
     detailed = [rule for rule in flow_rules(raw.columns) if rule.stage != "incomplete"]
     return judged.where("stage IS NOT NULL").select(
-        "raw.*",
+        *raw_values(raw.columns),
         "stage",
         broken_rules(detailed).alias("broken_rules"),
         F.expr("IF(stage = 'duplicate', kept_row_id, NULL) AS kept_row_id"),

@@ -1,7 +1,6 @@
 """Queries on the log of remaining-life forecasts (``rul_forecasts``): accuracy and replacement policy."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import finite_or_null, is_finite
 from gaugeworks.jobs.leaderboard import run_leaderboard

@@ -12,8 +12,9 @@ def flow_validation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route flow records to an accepted table or a quarantine, and return every record's verdict."""
     records = stream_table(spark, data_dir, "flow_records")
     job = flows.flow_validation(records, scratch_path(spark, "flow-validation")).catch_up()
-    accepted = job.read("accepted").selectExpr("row_id", "'accepted' AS verdict", "total_bytes", "is_private_to_private")
-    return accepted.unionByName(job.read("quarantine").select("row_id", "verdict"), allowMissingColumns=True)
+    accepted, rejected = job.read("accepted"), job.read("quarantine").select("row_id", "verdict")
+    verdicts = accepted.selectExpr("row_id", "'accepted' AS verdict", "total_bytes", "is_private_to_private")
+    return verdicts.unionByName(rejected, allowMissingColumns=True)
 
 
 def flow_quality_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:

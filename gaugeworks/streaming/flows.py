@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, interval_start
-from gaugeworks.operators.flows import judge_records, survivors, with_model_features
+from gaugeworks.operators.flows import judge_records, raw_values, survivors, with_model_features
 from gaugeworks.streaming.sinks import StreamJob, unchanged
 
 
@@ -12,10 +12,10 @@ def flow_validation(records: DataFrame, folder: str) -> StreamJob:
     """Append good records, normalised and with features, to ``accepted``, and the others raw to ``quarantine``."""
 
     def accepted(judged: DataFrame) -> DataFrame:
-        return with_model_features(survivors(judged).drop("raw"))
+        return with_model_features(survivors(judged))
 
     def quarantine(judged: DataFrame) -> DataFrame:
-        return judged.where("stage IS NOT NULL").selectExpr("raw.*", "stage AS verdict")
+        return judged.where("stage IS NOT NULL").select(*raw_values(records.columns), F.col("stage").alias("verdict"))
 
     return StreamJob(records, folder, {"accepted": accepted, "quarantine": quarantine}, prepare=judge_records)
 

@@ -67,14 +67,15 @@ def test_clips_become_labelled_mono_waveforms_at_one_rate(spark, clip_dir):
 
 
 def test_spectra_cepstra_and_features_follow_their_definitions(spark, clip_dir):
-    bins, frames = (sorted(query(spark, clip_dir).collect()) for query in (fans.fan_half_spectrum, fans.fan_mfcc_frames))
+    bins = sorted(fans.fan_half_spectrum(spark, clip_dir).collect())
+    frames = sorted(fans.fan_mfcc_frames(spark, clip_dir).collect())
     features = rows_by(fans.fan_sound_features(spark, clip_dir), "filepath")
     clips = fans.fan_audio_ingest(spark, clip_dir).where("n_samples > 0").collect()
     assert {row.filepath for row in frames} == {clip.filepath for clip in clips}
     for clip in clips:
         spectrum, mfcc = magnitudes(np.array(clip.samples))[: clip.n_samples // 2], cepstra(clip.samples)
-        np.testing.assert_allclose([row.magnitude for row in bins if row.filepath == clip.filepath], spectrum, atol=1e-9)
-        np.testing.assert_allclose([row.mfcc for row in frames if row.filepath == clip.filepath], mfcc, atol=1e-7)
+        np.testing.assert_allclose([value for path, _, value in bins if path == clip.filepath], spectrum, atol=1e-9)
+        np.testing.assert_allclose([values for path, _, values in frames if path == clip.filepath], mfcc, atol=1e-7)
         if clip.label is not None:
             expected = (mfcc.min(), mfcc.max(), spectrum.min(), spectrum.max())
             assert tuple(features.pop(clip.filepath))[2:] == pytest.approx(expected, abs=1e-7)
@@ -110,7 +111,8 @@ def test_job_compares_saves_and_reuses_the_classifiers_of_the_single_queries(spa
     assert pair_auc(verdicts["forest"].label, verdicts["forest"].probability) > 0.75
     for name, rows in verdicts.items():
         assert set(rows.filepath) == held_out.keys()
-        assert (comparison[name].tp, comparison[name].fp) == (rows.label @ rows.predicted, (1 - rows.label) @ rows.predicted)
+        assert comparison[name].tp == rows.label @ rows.predicted
+        assert comparison[name].fp == (1 - rows.label) @ rows.predicted
         assert comparison[name].f1_score > 2 * faulty / (faulty + len(held_out))
     best = max(verdicts, key=lambda name: comparison[name].f1_score)
     assert [name for name, row in comparison.items() if row.is_best] == [best]

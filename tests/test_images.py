@@ -43,7 +43,8 @@ OTHER_FILES = {
 
 def resized(picture):
     def weights(n):
-        rows = [[max(0, 1 - abs(j + 0.5 - (i + 0.5) * n / 256) / max(1, n / 256)) for j in range(n)] for i in range(256)]
+        s = n / 256
+        rows = [[max(0, 1 - abs(j + 0.5 - (i + 0.5) * s) / max(1, s)) for j in range(n)] for i in range(256)]
         return np.array([np.divide(row, sum(row)) for row in rows])
 
     return np.einsum("ih,hwc,jw->ijc", weights(len(picture)), picture, weights(picture.shape[1]), optimize=True)
@@ -80,7 +81,8 @@ def test_every_filter_and_colour_type_decodes_exactly(filters, colour, colours):
 def test_palettes_and_other_depths(depth):
     indices, palette = noise(5, 11, 1, top=2**depth), noise(2**depth, 3)
     np.testing.assert_array_equal(read_png(png_bytes(indices, 3, (4, 1), depth, palette)), palette[indices[:, :, 0]])
-    np.testing.assert_array_equal(read_png(png_bytes(indices, 0, (3,), depth))[:, :, :1], indices * 255 // (2**depth - 1))
+    grey = read_png(png_bytes(indices, 0, (3,), depth))
+    np.testing.assert_array_equal(grey[:, :, :1], indices * 255 // (2**depth - 1))
     deep = noise(3, depth, 3, top=65536)
     np.testing.assert_array_equal(read_png(png_bytes(deep, filters=(4,), depth=16)), deep >> 8)
 
@@ -142,7 +144,8 @@ def test_mean_image_scores_thresholds_and_heat_maps(spark, picture_dir):
     scores = rows_by(images.image_baseline_scores(spark, picture_dir), "filepath")
     assert scores.keys() == errors.keys()
     for path, row in scores.items():
-        assert row[3:] == pytest.approx((errors[path].mean(), maps[path].max(), np.sort(maps[path])[-655:].mean()), 1e-10)
+        expected = errors[path].mean(), maps[path].max(), np.sort(maps[path])[-655:].mean()
+        assert row[3:] == pytest.approx(expected, rel=1e-10)
 
     [quality] = images.image_baseline_evaluation(spark, picture_dir).collect()
     labels, values = zip(*((row.label, row.score) for row in scores.values()))
@@ -174,7 +177,8 @@ def test_job_finds_defects_and_its_saved_models_score_alike_in_small_shards(spar
     assert list(verdicts.verdict == "NG") == list(verdicts.score >= verdicts.threshold)
     assert spark.read.parquet(f"{tmp_path}/heat_maps").count() == 9
     unreadable = images.image_ingest(spark, data_dir).where("NOT readable")
-    assert rows_by(spark.read.parquet(f"{tmp_path}/unreadable"), "filepath").keys() == rows_by(unreadable, "filepath").keys()
+    listed = spark.read.parquet(f"{tmp_path}/unreadable")
+    assert rows_by(listed, "filepath").keys() == rows_by(unreadable, "filepath").keys()
 
     request.getfixturevalue("large_scale")
     again = Inspection.of(image_catalog(files), spark.read.parquet(f"{tmp_path}/models")).verdicts()

@@ -40,14 +40,16 @@ def test_models_predict_unseen_tools_and_survive_saving(data, inputs, tmp_path,
         assert forecasts.pred_share.rank().corr(forecasts.rul_share.rank()) > 0.8
         assert model.validation_rmse < 0.1
         fleet = rows_by(score_fleet(*inputs, f"{tmp_path}/{name}", f"{tmp_path}/{name}-scores"), "filename")
-        np.testing.assert_allclose([fleet[key].pred_share for key in forecasts.filename], forecasts.pred_share, atol=1e-6)
-        assert [fleet[key].is_latest for key in forecasts.filename].count(True) == forecasts.tool_key.nunique()
+        reloaded = [fleet[key] for key in forecasts.filename]
+        np.testing.assert_allclose([row.pred_share for row in reloaded], forecasts.pred_share, atol=1e-6)
+        assert sum(row.is_latest for row in reloaded) == forecasts.tool_key.nunique()
 
 
 def test_anomaly_errors_rise_with_wear_and_are_standardised_on_fit_windows(data):
     [model] = fit_anomaly_models(data.windows, [WITH_ANOMALY])
     scored = with_anomaly_features(data.windows.of_size(10), model.encoder, ["side", "rul_share", "x"]).toPandas()
-    assert scored.recon_error[scored.rul_share <= 0.1].median() > 2 * scored.recon_error[scored.rul_share > 0.5].median()
+    worn, fresh = scored[scored.rul_share <= 0.1], scored[scored.rul_share > 0.5]
+    assert worn.recon_error.median() > 2 * fresh.recon_error.median()
     fit = scored[scored.side == "fit"]
     code = np.column_stack([fit.error_z, list(fit.latent_z)])
     np.testing.assert_allclose([code.mean(axis=0), code.std(axis=0)], [[0] * 33, [1] * 33], atol=1e-9)
@@ -73,9 +75,10 @@ def test_hindsight_flatters_the_forecast(data):
 def test_huber_loss_shrugs_off_wild_targets(spark):
     values = np.linspace(-2, 2, 400)
     shares = 0.5 + 0.4 * np.tanh(values / 2)
+    spoiled = shares + 50 * (np.arange(400) % 100 == 1)
     rows = [
-        (str(i), str(i), 0.0, 0.0, 1.0, share + (50 if i % 100 == 1 else 0), "fit" if i % 5 else "validation", 1, [value])
-        for i, (value, share) in enumerate(zip(values, shares))
+        (str(i), str(i), 0.0, 0.0, 1.0, share, "fit" if i % 5 else "validation", 1, [value])
+        for i, (value, share) in enumerate(zip(values, spoiled))
     ]
     fields = (
         "filename string, tool_key string, c double, rul double, lifetime double, rul_share double, "
@@ -137,7 +140,8 @@ def test_job_compares_five_experiments_and_delivers_its_outputs(spark, data_dir,
     assert float(best["validation_rmse"]) == min(float(trial["validation_rmse"]) for trial in trials) < 0.2
     saved = json.loads((tmp_path / "best_settings.json").read_text())
     assert list(results.window_size) == [10, 10] + [saved["window_size"]] * 3
-    assert (len(csv_rows(tmp_path / "experiment_results")), len(csv_rows(tmp_path / "best_predictions"))) == (5, len(forecasts))
+    assert len(csv_rows(tmp_path / "experiment_results")) == 5
+    assert len(csv_rows(tmp_path / "best_predictions")) == len(forecasts)
     assert (len(list(tmp_path.glob("*/regressor.npz"))), len(list(tmp_path.glob("*/anomaly.npz")))) == (5, 4)
 
 

@@ -26,7 +26,8 @@ def test_r_squared_can_be_negative_and_is_defined_for_constant_truth(spark):
 
 
 def test_histogram_widens_an_empty_range(spark):
-    bins = sorted(metrics.residual_histogram(small_table(spark, [(1, 3)] * 2, "y double, p double"), "y", "p").collect())
+    same_miss = small_table(spark, [(1, 3)] * 2, "y double, p double")
+    bins = sorted(metrics.residual_histogram(same_miss, "y", "p").collect())
     assert (len(bins), bins[0].bin_start, bins[-1].bin_end, bins[30].n) == (60, 1.5, 2.5, 2)
 
 
@@ -35,8 +36,8 @@ def test_ties_count_half_and_the_lowest_best_threshold_wins(spark):
     rows = [("plain", *pair) for pair in zip([0, 0, 1, 1], [0.1, 0.4, 0.35, 0.8])]
     rows += [("zeros", 0, -0.0), ("zeros", 1, 0.0), ("no faults", 0, 2.0), ("no faults", 0, 1.0)]
     counts = metrics.threshold_counts(small_table(spark, rows, SCORES), "label", "score", ["grp"])
-    found = {row.grp: (row.auc, row.threshold, row.best_f1) for row in metrics.detector_summary(counts, ["grp"]).collect()}
-    assert found == {
+    summary = metrics.detector_summary(counts, ["grp"])
+    assert {row.grp: (row.auc, row.threshold, row.best_f1) for row in summary.collect()} == {
         "plain": (0.75, 0.35, pytest.approx(0.8)),
         "zeros": (0.5, 0, pytest.approx(2 / 3)),
         "no faults": (None, 1, 0),
@@ -95,9 +96,14 @@ def test_every_searched_trial_is_in_range_and_exactly_priced(spark, data_dir):
 
 
 def test_leaderboard_passes_over_a_policy_that_never_replaces_in_time(spark, tmp_path):
-    rows = [("flat", 0, 0, 1)] * 2 + [("blind", 1, 1, None), ("blind", 2, 2, None), ("fair", 10, 11, 1), ("fair", 30, 29, 2)]
+    rows = [("flat", 0, 0, 1)] * 2 + [("blind", 1, 1, None), ("blind", 2, 2, None)]
+    rows += [("fair", 10, 11, 1), ("fair", 30, 29, 2)]
     board = run_leaderboard(small_table(spark, rows, FORECASTS), str(tmp_path))
     flags = board.select("experiment", F.isnull("best_cost"), "is_best", "is_best_policy")
-    assert sorted(flags.collect()) == [("blind", True, True, False), ("fair", False, False, True), ("flat", False, False, False)]
+    assert sorted(flags.collect()) == [
+        ("blind", True, True, False),
+        ("fair", False, False, True),
+        ("flat", False, False, False),
+    ]
     assert len(csv_rows(tmp_path / "results")) == 3
     assert sorted(row["true_rul"] for row in csv_rows(tmp_path / "best_predictions")) == ["1.0", "2.0"]

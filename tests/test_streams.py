@@ -57,7 +57,9 @@ def poll(poll_id, seconds, reading):
     return poll_id, 1, at(seconds), at(0), "cpu_load", reading
 
 
-@pytest.mark.parametrize(("lateness", "expected"), [(None, [(3, 95, 2), (9, 99, 1)]), ("1 hour", [(1, 90, 1), (9, 99, 1)])])
+@pytest.mark.parametrize(
+    ("lateness", "expected"), [(None, [(3, 95, 2), (9, 99, 1)]), ("1 hour", [(1, 90, 1), (9, 99, 1)])]
+)
 def test_late_polls_raise_and_withdraw_alerts_unless_a_lateness_is_set(spark, tmp_path, lateness, expected):
     first = [poll(1, 0, 90), poll(2, 5, 10), poll(9, 200_000, 99)]
     late = [poll(4, 4.9, 80), poll(3, 5, 95), poll(3, 5, 95), poll(2, 5, 10), poll(5, 6, math.nan)]
@@ -69,7 +71,7 @@ def test_late_polls_raise_and_withdraw_alerts_unless_a_lateness_is_set(spark, tm
 
 def test_only_a_line_feed_interrupts_a_pattern(spark, tmp_path):
     # Made-up log lines.
-    messages = ["Interface GigabitEthernet0/1 shutdown", "Interface 1\r down", "Interface 1\n down", "interface down", None]
+    messages = ["Interface GigabitEthernet0/1 shutdown", "Interface\rdown", "Interface\ndown", "interface down", None]
     folder = add_rows(tmp_path, "device_logs", [(n, 1, None, at(0), 3, text) for n, text in enumerate(messages)])
     alerts = sorted(row[:2] for row in pattern_alerts(read_table(spark, folder, "device_logs")).collect())
     assert alerts == [(0, "INTF_DOWN"), (0, "INTF_RECOVERY"), (1, "INTF_DOWN")]

@@ -42,10 +42,12 @@ def test_dataset_keeps_only_features_that_a_run_has(spark, tmp_path):
 
 
 def test_manifest_may_be_csv_with_untidy_headers(spark, tmp_path):
-    lines = [" FileName ,Machine,TOOL,run, Cumulated_Tool_Contact_Time,wear", "a,1,2.0,1,10,NA", "b,1,2,2,50,7", "c,,2,3,60,"]
+    header = " FileName ,Machine,TOOL,run, Cumulated_Tool_Contact_Time,wear"
+    lines = [header, "a,1,2.0,1,10,NA", "b,1,2,2,50,7", "c,,2,3,60,"]
     (tmp_path / "good.csv").write_text("\n".join(lines))
     labelled = labelled_runs(read_manifest(spark, str(tmp_path / "good.csv")))
-    assert sorted(labelled.select("filename", "tool_key", "rul", "vb").collect()) == [("a", "1_2", 40, None), ("b", "1_2", 0, 7)]
+    found = sorted(labelled.select("filename", "tool_key", "rul", "vb").collect())
+    assert found == [("a", "1_2", 40, None), ("b", "1_2", 0, 7)]
     (tmp_path / "bad.csv").write_text("filename,machine,run,cumulated_tool_contact_time\n")
     with pytest.raises(ValueError, match="absent: tool, wear"):
         read_manifest(spark, str(tmp_path / "bad.csv"))
