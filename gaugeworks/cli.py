@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.jobs import fan_sound, fault_diagnosis, flow_quality, image_anomaly, tool_dataset, tool_life
 from gaugeworks.models.fault import EPOCHS
+from gaugeworks.models.life import FAMILIES
 from gaugeworks.models.settings import DEFAULT_TRAINING, Training
 from gaugeworks.operators.runs import profile_runs
 from gaugeworks.operators.sound import label_by_folder
@@ -17,6 +18,8 @@ from gaugeworks.plans import fans, faults, flows, forecasts, images, life, runs,
 from gaugeworks.session import build_session
 from gaugeworks.sources.files import read_folder
 from gaugeworks.sources.storage import write_table
+from gaugeworks.sources.tables import stream_table
+from gaugeworks.streaming.catalog import STREAMS
 
 QUERIES = {
     name: function
@@ -96,6 +99,14 @@ def inspect_images(spark: SparkSession, image_root: str, output: str, variants:
     return image_anomaly.run_image_anomaly(files, output, variants=variants, seed=seed)
 
 
+def watch(spark: SparkSession, stream: str, data_dir: str, output: str, every: str = "") -> DataFrame:
+    """Run or resume a streaming job until it has caught up, or for good with --every '1 minute'."""
+    table, build = STREAMS[stream]
+    job = build(stream_table(spark, data_dir, table), output)
+    job.start(every).awaitTermination()
+    return job.read(next(iter(job.tables)))
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
     """Run a named query on a folder of the standard tables, and optionally write its result as Parquet."""
     result = QUERIES[name](spark, data_dir)
@@ -112,8 +123,10 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     score_fan_sound,
     diagnose_faults,
     inspect_images,
+    watch,
     query,
 )
+_CHOICES = {"name": QUERIES, "stream": STREAMS, "family": FAMILIES}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -125,10 +138,10 @@ def _parser() -> argparse.ArgumentParser:
         arguments.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             if parameter.default is parameter.empty:
-                arguments.add_argument(name, metavar=name, choices=QUERIES if name == "name" else None)
+                arguments.add_argument(name, metavar=name, choices=_CHOICES.get(name))
             else:
-                option = f"--{name.replace('_', '-')}"
-                arguments.add_argument(option, type=parameter.annotation, default=parameter.default)
+                option, default = f"--{name.replace('_', '-')}", parameter.default
+                arguments.add_argument(option, type=type(default), default=default, choices=_CHOICES.get(name))
     commands.add_parser("list-queries", help="Show what each named query computes.").set_defaults(command=None)
     return parser
 

@@ -50,7 +50,7 @@ GROUP BY model
 """
 
 HOURLY_CONFUSION = f"""{_SCORES}
-SELECT model, to_timestamp(epoch_us(scored_at) // 3600000000 * 3600) AS hour_start,
+SELECT model, to_timestamp(floor(epoch_us(scored_at) / 3600000000) * 3600) AS hour_start,
     count(*) FILTER (label = 1 AND predicted = 1) AS tp, count(*) FILTER (label < predicted) AS fp,
     count(*) FILTER (label > predicted) AS fn, count(*) FILTER (label = 0 AND predicted = 0) AS tn,
     if(tp > 0, 2 * tp / (2 * tp + fp + fn), 0) AS f1_score

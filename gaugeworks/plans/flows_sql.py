@@ -181,7 +181,7 @@ FROM model GROUP BY ALL
 RECORD_VERDICTS = f"{_STAGES} SELECT * EXCLUDE (loaded_at) FROM verdicts"
 
 HOURLY_VERDICTS = f"""{_STAGES}
-SELECT to_timestamp(epoch_us(loaded_at) // 3600000000 * 3600) AS hour_start, count(*) AS n_records,
+SELECT to_timestamp(floor(epoch_us(loaded_at) / 3600000000) * 3600) AS hour_start, count(*) AS n_records,
     count(*) FILTER (verdict = 'blank') AS n_blank, count(*) FILTER (verdict = 'incomplete') AS n_incomplete,
     count(*) FILTER (verdict = 'invalid') AS n_invalid, count(*) FILTER (verdict = 'inconsistent') AS n_inconsistent,
     count(*) FILTER (verdict = 'accepted') AS n_accepted

@@ -21,6 +21,11 @@ def test_queries_are_listed_and_run_by_name(tiny_dir, capsys):
     assert "n_machines" in capsys.readouterr().out
 
 
+def test_a_stream_catches_up_and_shows_its_table(tiny_dir, tmp_path, capsys):
+    main(["watch", "tool-wear", tiny_dir, str(tmp_path)])
+    assert "last_wear" in capsys.readouterr().out
+
+
 def test_tool_life_from_a_manifest_beside_signal_files(spark, tiny_dir, tmp_path):
     members = {}
     for row in stored_rows(tiny_dir, "run_signals"):
