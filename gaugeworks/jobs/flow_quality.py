@@ -33,7 +33,7 @@ from gaugeworks.operators.flows import (
 from gaugeworks.sources.csv import write_csv, write_csv_per_key
 from gaugeworks.sources.merge_table import MergeTable
 from gaugeworks.sources.tables import read_csv_or_parquet
-from gaugeworks.workspace import materialize, scratch_path, together
+from gaugeworks.workspace import materialize, materialize_columns, scratch_path, together
 
 # How the log's second protocol column is named in a table and in a repaired CSV header.
 _SECOND_PROTOCOL = ("protocol_1", "protocol.1")
@@ -81,7 +81,7 @@ def clean_flows(raw: DataFrame) -> CleanedFlows:
     values = [name for name in repaired.columns if name != "row_id"]
     # The second protocol column is only a check on the first, so it cannot keep a blank record alive.
     normalized = normalize_flows(repaired.select("row_id", *map(quoted, values)), values, ["protocol_dup"])
-    judged = materialize(judge_first_records(normalized))
+    judged = materialize_columns(judge_first_records(normalized))
     return CleanedFlows(raw, judged, clip_flows(judged))
 
 

@@ -4,11 +4,12 @@ A model is the category's mean image and the main ways in which its images vary
 by a randomised range finder (Halko, Martinsson and Tropp, 2011) among an image's lower spatial frequencies.
 A defect is no such variation, so it stays in the residual. With a code of size 0 the model is the mean.
 
-Models stay a table with one row per ``category``. Images meet their model in shards of bounded size, so
-neither a huge category nor a huge number of categories burdens any one machine.
+Models are a table with one row per ``category``. A few are broadcast to the images. Otherwise images meet
+their model in shards of bounded size, so that neither a huge category nor very many burden any one machine.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from gaugeworks.functions.pixels import IMAGE_SIZE, augment, blur_matrix, error_
 from gaugeworks.functions.spectra import cosine_basis
 from gaugeworks.models.sums import Arrays, merge_partials, pack, unpack
 from gaugeworks.operators.images import augmentation_draws, colour_planes
-from gaugeworks.operators.joins import attach
-from gaugeworks.sources.files import UnreadableFile
+from gaugeworks.operators.joins import attach, fits_broadcast
+from gaugeworks.sources.files import UnreadableFile, decode_files, decoded, decoded_schema
 from gaugeworks.workspace import hot_group_rows, materialize
 
 CODE_SIZE = 32
@@ -32,6 +33,7 @@ FREQUENCIES = 64
 
 _SHARD_IMAGES = (16, 512)
 _SHARD_BYTES = 128 << 20
+_FAN_OUT = 256
 _RANK_TOLERANCE = 1e-11
 
 
@@ -52,16 +54,20 @@ class _Shards:
 
     def divide(self, images: DataFrame) -> GroupedData:
         """The images, grouped by category and part."""
-        return self._grouped(images, f"pmod(hash(filepath), {self.parts})")
+        return self._grouped(self._with_parts(images).withColumn("part", F.expr("pmod(hash(filepath), parts)")))
 
     def copy_to_all(self, models: DataFrame) -> GroupedData:
-        """Each category's model, once for each of its parts."""
-        return self._grouped(models, f"explode(sequence(0, {self.parts} - 1))")
+        """Each category's model, once for each of its parts. Copies are made in two steps, to share the work."""
+        starts = self._with_parts(models).withColumn("start", F.expr(f"explode(sequence(0, parts - 1, {_FAN_OUT}))"))
+        part = F.expr(f"explode(sequence(start, least(start + {_FAN_OUT}, parts) - 1))")
+        return self._grouped(starts.repartition(self.tasks, "category", "start").withColumn("part", part))
 
-    def _grouped(self, df: DataFrame, part: str) -> GroupedData:
-        numbered = attach(df, self.sizes, ["category"]).selectExpr(*df.columns, f"{part} AS part")
+    def _with_parts(self, df: DataFrame) -> DataFrame:
+        return attach(df, self.sizes, ["category"]).selectExpr(*df.columns, f"{self.parts} AS parts")
+
+    def _grouped(self, df: DataFrame) -> GroupedData:
         # A category's parts go to consecutive tasks, which balances them better than hashing would.
-        placed = numbered.withColumn("task", F.expr(f"int(pmod(hash(category) + part, {self.tasks}))"))
+        placed = df.withColumn("task", F.expr(f"int(pmod(hash(category) + part, {self.tasks}))"))
         return placed.repartitionById(self.tasks, "task").groupBy("task", "category", "part")
 
 
@@ -121,50 +127,61 @@ def fit_appearance(
     return models.selectExpr("key AS category", "arrays AS model"), partials.selectExpr("inline(unreadable)")
 
 
+class _Scorer:
+    """Compares images with their reconstructions, unpacking each model when a task first needs it."""
+
+    def __init__(self, packed_model: Callable[[str], bytes | None], with_maps: bool):
+        self.packed_model, self.with_maps = packed_model, with_maps
+        self.models: dict[str, Arrays] = {}
+
+    def _model(self, category: str) -> Arrays | None:
+        if category not in self.models and (packed := self.packed_model(category)):
+            arrays = {name: values.astype(np.float64) for name, values in unpack(packed).items()}
+            self.models[category] = arrays | {"cosines": cosine_basis(FREQUENCIES, IMAGE_SIZE), "blur": blur_matrix()}
+        return self.models.get(category)
+
+    def __call__(self, file: dict) -> list[dict]:
+        planes, model = colour_planes(file["content"]), self._model(file["category"])
+        if model is None:
+            return []
+        basis, cosines, blur = model["basis"], model["cosines"], model["blur"]
+        residual = resize(planes / 255)
+        residual -= model["mean"]
+        if len(basis):
+            explained = (basis @ _low_frequencies(residual, cosines)) @ basis
+            residual -= cosines.T @ explained.reshape(3, FREQUENCIES, FREQUENCIES) @ cosines
+        errors = error_map(residual)
+        smoothed = (blur @ errors @ blur.T).ravel()
+        measures = {
+            "mse": errors.mean(),
+            "mae": np.abs(residual, out=residual).mean(),
+            "max_error": smoothed.max(),
+            "score": top_fraction_mean(smoothed),
+        }
+        return [measures | {"error_map": smoothed} if self.with_maps else measures]
+
+
 def score_images(catalog: DataFrame, models: DataFrame, with_maps: bool = False) -> DataFrame:
-    """Compare each image with its category's reconstruction of it.
+    """Compare each image with its category's reconstruction of it, by stored ``models``.
 
     ``mse`` and ``mae`` are taken over all pixels and colours. ``score`` is the mean of the top 1% of the
     smoothed error map and ``max_error`` its maximum; ``with_maps`` adds that map as ``error_map``. All are
     null if the category has no model or the image is unreadable, in which case ``error`` says why.
     """
-    described = ["filepath", "category", "side", "label"]
-    measures = "mse double, mae double, max_error double, score double, error string"
-    schema = StructType(
-        catalog.select(described).schema.fields
-        + StructType.fromDDL(measures + (", error_map array<double>" if with_maps else "")).fields
-    )
+    files = catalog.select("filepath", "category", "side", "label", "content")
+    fields = "mse double, mae double, max_error double, score double"
+    if with_maps:
+        fields += ", error_map array<double>"
+    if fits_broadcast(models, "octet_length(model)"):
+        shared = catalog.sparkSession.sparkContext.broadcast(dict(models.select("category", "model").collect()))
+        return decode_files(files, _Scorer(lambda category: shared.value.get(category), with_maps), fields)
+
+    schema = decoded_schema(files, fields)
     arrow_schema = to_arrow_schema(schema)
 
     def score_shard(shard: pa.Table, matched: pa.Table) -> pa.Table:
-        cosines, blur = cosine_basis(FREQUENCIES, IMAGE_SIZE), blur_matrix()
-        model = unpack(matched["model"][0].as_py()) if matched.num_rows else None
-        basis = model["basis"].astype(np.float64) if model else None
-
-        def measure(content: bytes) -> dict:
-            try:
-                planes = colour_planes(content)
-            except UnreadableFile as problem:
-                return {"error": str(problem)}
-            if model is None:
-                return {}
-            residual = resize(planes / 255)
-            residual -= model["mean"]
-            if len(basis):
-                explained = (basis @ _low_frequencies(residual, cosines)) @ basis
-                residual -= cosines.T @ explained.reshape(3, FREQUENCIES, FREQUENCIES) @ cosines
-            errors = error_map(residual)
-            smoothed = (blur @ errors @ blur.T).ravel()
-            return {
-                "mse": errors.mean(),
-                "mae": np.abs(residual, out=residual).mean(),
-                "max_error": smoothed.max(),
-                "score": top_fraction_mean(smoothed),
-                "error_map": smoothed if with_maps else None,
-            }
-
-        return pa.Table.from_pylist([file | measure(file["content"]) for file in shard.to_pylist()], arrow_schema)
+        scorer = _Scorer({row["category"]: row["model"] for row in matched.to_pylist()}.get, with_maps)
+        return pa.Table.from_pylist([row for file in shard.to_pylist() for row in decoded(file, scorer)], arrow_schema)
 
     shards = _Shards(catalog)
-    files = shards.divide(catalog.select(*described, "content"))
-    return files.cogroup(shards.copy_to_all(models)).applyInArrow(score_shard, schema)
+    return shards.divide(files).cogroup(shards.copy_to_all(models)).applyInArrow(score_shard, schema)

@@ -28,11 +28,13 @@ def to_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def to_arrow(values: np.ndarray | Sequence[np.ndarray]) -> pa.Array:
+def to_arrow(values: pa.Array | np.ndarray | Sequence[np.ndarray]) -> pa.Array:
     """An Arrow array with one entry per row: a number, or a list nested as deep as the row has dimensions.
 
     Rows given as a sequence of arrays may differ in their first dimension.
     """
+    if isinstance(values, pa.Array):
+        return values
     if not isinstance(values, np.ndarray):
         offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, to_arrow(np.concatenate(values)))

@@ -41,6 +41,13 @@ def colour_planes(content: bytes) -> np.ndarray:
     return read_png(content).transpose(2, 0, 1)
 
 
+def image_sizes(files: DataFrame) -> DataFrame:
+    """Each file's ``height`` and ``width``, or an ``error``. It checks the whole file but keeps no pixels."""
+    return decode_files(
+        files, lambda file: [dict(zip(("height", "width"), read_png(file["content"]).shape))], "height int, width int"
+    )
+
+
 def ingest_images(files: DataFrame) -> DataFrame:
     """Each file's ``height``, ``width`` and interleaved RGB ``pixels`` from 0 to 1, or an ``error``."""
 

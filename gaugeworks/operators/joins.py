@@ -34,6 +34,11 @@ def broadcast_join(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how
     return _join(rows, F.broadcast(bounded), keys, how)
 
 
+def fits_broadcast(stored: DataFrame, row_bytes: str = "octet_length(to_json(struct(*)))") -> bool:
+    """Whether a materialised table is small enough to send to every executor, by measuring its rows."""
+    return (stored.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= broadcast_bytes(stored.sparkSession)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key.
 
@@ -46,10 +51,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
             {f.name: F.lit(values[f.name] if values else None).cast(f.dataType) for f in lookup.schema}
         )
     lookup = materialize(lookup)
-    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    if size <= broadcast_bytes(rows.sparkSession):
-        return broadcast_join(rows, lookup, keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    join = broadcast_join if fits_broadcast(lookup) else _salted_join
+    return join(rows, lookup, keys, how)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

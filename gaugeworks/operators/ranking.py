@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.joins import broadcast_join
-from gaugeworks.workspace import hot_group_rows, materialize
+from gaugeworks.workspace import hot_group_rows, materialize, shuffle_tasks
 
 Order = Sequence[Column | str]
 
@@ -43,8 +43,9 @@ def _sliced_sums(df: DataFrame, order: Order, sums: Mapping[str, Column], by: Se
             *(f"{name}{end} - _own_{name} AS _carry_{name}{end}" for name in sums for end in ("", "_total")),
         )
     )
+    within = window_sums(sliced.repartitionById(shuffle_tasks(df.sparkSession), "_slice"), order, sums, piece)
     # Only a slice's first and last group can go on in another slice: at most two rows per slice.
-    joined = broadcast_join(window_sums(sliced, order, sums, piece), carries, piece, "left")
+    joined = broadcast_join(within, carries, piece, "left")
     results = [name + end for name in sums for end in ("", "_total")]
     carried = joined.withColumns({name: F.expr(f"{name} + coalesce(_carry_{name}, 0)") for name in results})
     return carried.drop("_slice", *(f"_carry_{name}" for name in results))

@@ -17,7 +17,7 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mean_images(catalog: DataFrame) -> DataFrame:
     models, _ = fit_appearance(catalog, code_size=0)
-    return models
+    return materialize(models)
 
 
 def image_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +33,10 @@ def image_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed photo as an RGB tensor at its own size; unreadable ones are kept as such and listed."""
     described = ["filepath", "category", "side", "label"]
-    decoded = materialize(images.ingest_images(_catalog(spark, data_dir).select(*described, "content")))
-    report_unreadable(decoded, scratch_path(spark, "unreadable-images"))
-    return decoded.selectExpr(*described, "error IS NULL AS readable", "height", "width", "pixels")
+    files = _catalog(spark, data_dir).select(*described, "content")
+    # Decoding twice costs less than storing tensors that are many times the size of their files.
+    report_unreadable(images.image_sizes(files), scratch_path(spark, "unreadable-images"))
+    return images.ingest_images(files).selectExpr(*described, "error IS NULL AS readable", "height", "width", "pixels")
 
 
 def image_resize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +88,4 @@ def image_defect_type_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_defect_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean-image detector's verdicts and heat maps for each category's first three defective images."""
     catalog = _catalog(spark, data_dir)
-    return Inspection.of(catalog, materialize(_mean_images(catalog))).heat_maps()
+    return Inspection.of(catalog, _mean_images(catalog)).heat_maps()

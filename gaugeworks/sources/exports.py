@@ -1,62 +1,84 @@
-"""CSV files that each have their own header, parsed into one table."""
+"""CSV files that each have their own header, parsed into one table.
+
+Quoted line breaks mean that only a scan from the start can tell where a record ends. So a quick first scan
+checks each file and cuts it between records; the pieces are then dealt out and parsed, which spreads a huge
+file, and all later work on it, over the cluster.
+"""
 
 import csv
-import io
+import itertools
+import re
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gaugeworks.operators.batches import map_batches
 from gaugeworks.operators.cleaning import is_junk_column
 from gaugeworks.sources.csv import MISSING_CELLS, repair_header
 from gaugeworks.sources.files import UnreadableFile, decode_files
+from gaugeworks.workspace import hot_group_rows, shuffle_tasks
 
 _MISSING = frozenset(MISSING_CELLS)
-_FIELDS = "record_no bigint, header array<struct<name: string, slot: int>>, cells array<string>"
+_LINE = re.compile(r"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]+")
+_PIECE_RECORDS = 1000
 
 
-def _records(content: bytes) -> Iterator[list[str]]:
-    """The records of a CSV file, the header first and empty lines left out."""
-    at_end = False
+def _records(text: str) -> Iterator[tuple[list[str], int]]:
+    """Each record that is not an empty line, with the position in the text at which it ends."""
+    position = 0
 
     def lines() -> Iterator[str]:
-        nonlocal at_end
-        yield from io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-        at_end = True
-
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+        nonlocal position
+        for line in _LINE.finditer(text):
+            position = line.end()
+            yield line[0]
+        position = None
+
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    for record in csv.reader(lines()):
+        # The reader asks for a line beyond the last only while it waits for a closing quote.
+        if position is None:
+            raise UnreadableFile("a quote is left open")
+        if record:
+            yield record, position
+
+
+def _cut(content: bytes, known: Sequence[str], size: int) -> list[dict]:
+    """A row for the file's header, and one for each piece of ``size`` records."""
     try:
-        for record in csv.reader(lines()):
-            # The reader asks for a line beyond the last only while it waits for a closing quote.
-            if at_end:
-                raise UnreadableFile("a quote is left open")
-            if record:
-                yield record
+        text = content.decode("utf-8-sig")
     except UnicodeDecodeError as problem:
         raise UnreadableFile("the text is not UTF-8") from problem
-
-
-def _checked_header(content: bytes) -> list[str]:
-    """The repaired header, once the whole file has been found readable."""
-    records = _records(content)
-    header = next(records, None)
+    records = _records(text)
+    header, end = next(records, (None, 0))
     if header is None:
         raise UnreadableFile("there is no header")
-    if any(len(record) > len(header) for record in records):
-        raise UnreadableFile("a record is longer than the header")
-    return repair_header(header)
-
-
-def _aligned_rows(content: bytes, names: list[str], known: Sequence[str]) -> Iterator[dict]:
-    sources = [names.index(name) if name in names else len(names) for name in known]
-    sources += [place for place, name in enumerate(names) if place not in sources and not is_junk_column(name)]
-    slots = {place: slot for slot, place in enumerate(sources)}
-    for record_no, record in enumerate(_records(content)):
-        if record_no == 0:
-            yield {"record_no": 0, "header": [(name, slots.get(place)) for place, name in enumerate(names)]}
-        else:
-            record = [None if cell in _MISSING else cell for cell in record]
-            record += [None] * (len(names) + 1 - len(record))
-            yield {"record_no": record_no, "cells": [record[place] for place in sources]}
+    cuts = [end]
+    for record_no, (record, end) in enumerate(records, 1):
+        if len(record) > len(header):
+            raise UnreadableFile("a record is longer than the header")
+        if record_no % size == 0:
+            cuts.append(end)
+    names = repair_header(header)
+    places = [names.index(name) if name in names else len(names) for name in known]
+    places += [place for place, name in enumerate(names) if place not in places and not is_junk_column(name)]
+    slots = {place: slot for slot, place in enumerate(places)}
+    pieces = [
+        {"record_no": 1 + number * size, "places": places, "piece": text[start:stop]}
+        for number, (start, stop) in enumerate(itertools.pairwise([*cuts, end]))
+        if start < stop
+    ]
+    return [{"record_no": 0, "header": [(name, slots.get(place)) for place, name in enumerate(names)]}, *pieces]
+
+
+def _parse(piece: str | None, places: list[int] | None) -> pa.Array:
+    """One list holding the piece's records, each as the cells at ``places``."""
+    records = [
+        [record[place] if place < len(record) and record[place] not in _MISSING else None for place in places]
+        for record, _ in _records(piece or "")
+    ]
+    return pa.array([records], pa.list_(pa.list_(pa.string())))
 
 
 def parse_csv_files(files: DataFrame, known: Sequence[str]) -> DataFrame:
@@ -67,8 +89,18 @@ def parse_csv_files(files: DataFrame, known: Sequence[str]) -> DataFrame:
     column's repaired name and its slot in ``cells``, null for junk columns. An unreadable file gives one
     row with only an ``error``.
     """
-
-    def decode(file: dict) -> Iterator[dict]:
-        return _aligned_rows(file["content"], _checked_header(file["content"]), known)
-
-    return decode_files(files.select("filepath", "content"), decode, _FIELDS)
+    size = min(_PIECE_RECORDS, hot_group_rows(files.sparkSession))
+    pieces = decode_files(
+        files.select("filepath", "content"),
+        lambda file: _cut(file["content"], known, size),
+        "record_no bigint, header array<struct<name: string, slot: int>>, places array<int>, piece string",
+    )
+    parsed = map_batches(
+        pieces.repartition(shuffle_tasks(files.sparkSession), "filepath", "record_no"),
+        lambda batch: [pa.concat_arrays(map(_parse, batch["piece"].to_pylist(), batch["places"].to_pylist()))],
+        "records array<array<string>>",
+        keep=["filepath", "record_no", "header", "error"],
+    )
+    return parsed.selectExpr("*", "posexplode_outer(records) AS (position, cells)").selectExpr(
+        "filepath", "record_no + coalesce(position, 0) AS record_no", "header", "cells", "error"
+    )

@@ -1,8 +1,7 @@
 """Folders as tables of files, and decoding that survives broken files."""
 
-import itertools
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _OUTPUT_BATCH_BYTES = 8 << 20
 _OUTPUT_BATCH_ROWS = 5000
 
+Decode = Callable[[dict], list[dict]]
+
 
 class UnreadableFile(ValueError):
     """A file is empty, cut short or not of the expected format."""
@@ -42,28 +43,34 @@ def _size(row: dict) -> int:
     return sum(len(v) if isinstance(v, bytes | str) else getattr(v, "nbytes", 8) for v in row.values())
 
 
-def decode_files(files: DataFrame, decode: Callable[[dict], Iterable[dict]], fields: str) -> DataFrame:
+def decoded_schema(files: DataFrame, fields: str) -> StructType:
+    """The columns of :func:`decode_files`."""
+    return StructType(files.drop("content").schema.fields + StructType.fromDDL(f"{fields}, error string").fields)
+
+
+def decoded(file: dict, decode: Decode) -> list[dict]:
+    """The rows of :func:`decode_files` for one file."""
+    try:
+        results = decode(file) or [{}]
+    except UnreadableFile as problem:
+        results = [{"error": str(problem)}]
+    about = {name: value for name, value in file.items() if name != "content"}
+    return [about | result for result in results]
+
+
+def decode_files(files: DataFrame, decode: Decode, fields: str) -> DataFrame:
     """Replace ``content`` by the ``fields`` (DDL) of each result that ``decode`` gives for the file's row.
 
-    The first column must identify the file. ``decode`` raises :class:`UnreadableFile` before it returns,
-    never midway; such a file gives one row with null fields and the reason in ``error``. A readable file
-    without results gives one row with null fields and no error.
+    The first column must identify the file. A file for which ``decode`` raises :class:`UnreadableFile` gives
+    one row with null fields and the reason in ``error``. A readable file without results gives one row with
+    null fields and no error.
     """
-    kept = files.drop("content").schema
-    schema = StructType(kept.fields + StructType.fromDDL(f"{fields}, error string").fields)
+    schema = decoded_schema(files, fields)
     arrow_schema = to_arrow_schema(schema)
 
-    def decoded_rows(file: dict) -> Iterator[dict]:
-        try:
-            results = iter(decode(file))
-        except UnreadableFile as problem:
-            results = iter([{"error": str(problem)}])
-        about = {name: file[name] for name in kept.names}
-        return (about | result for result in itertools.chain([next(results, {})], results))
-
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, pending_bytes = [], 0
-        for row in (row for batch in batches for file in batch.to_pylist() for row in decoded_rows(file)):
+        for row in (row for batch in batches for file in batch.to_pylist() for row in decoded(file, decode)):
             pending.append(row)
             pending_bytes += _size(row)
             if pending_bytes >= _OUTPUT_BATCH_BYTES or len(pending) >= _OUTPUT_BATCH_ROWS:
@@ -75,12 +82,12 @@ def decode_files(files: DataFrame, decode: Callable[[dict], Iterable[dict]], fie
     return spread(files, files.columns[0]).mapInArrow(decode_batches, schema)
 
 
-def unreadable_files(decoded: DataFrame) -> DataFrame:
+def unreadable_files(results: DataFrame) -> DataFrame:
     """The name and ``error`` of every file that could not be decoded."""
-    return decoded.where("error IS NOT NULL").select(decoded.columns[0], "error")
+    return results.where("error IS NOT NULL").select(results.columns[0], "error")
 
 
-def report_unreadable(decoded: DataFrame, path: str) -> None:
+def report_unreadable(results: DataFrame, path: str) -> None:
     """Write the list of unreadable files to ``path``, and warn if there are any."""
-    if skipped := write_table(unreadable_files(decoded), path).count():
+    if skipped := write_table(unreadable_files(results), path).count():
         _log.warning("Skipped %d unreadable file(s), listed in %s", skipped, path)

@@ -45,7 +45,7 @@ def test_no_task_gets_the_whole_hot_group(spark, skewed):
     hot = skewed.where("grp = 'hot'")
     with session_settings(spark, UNMERGED):
         ranked = with_rank(hot, ["id"], ["grp"])
-        assert largest_task_share(ranked) < 0.55
+        assert largest_task_share(ranked) < 0.2
         assert largest_task_share(attach(hot, hot.groupBy("grp").count(), ["grp"])) < 0.3
         assert largest_task_share(trailing_rows(ranked, "grp", "rank_no", "value", 3, "x")) < 0.3
 
