@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.splits import split_random
-from gaugeworks.workspace import hot_group_rows, shuffle_tasks
+from gaugeworks.workspace import hot_group_rows
 
 WINDOW_SIZE = 10
 
@@ -30,9 +30,7 @@ def trailing_rows(df: DataFrame, entity: str, step: str, column: str, size: int,
     own_block = f"({step} - 1) DIV {length}"
     blocks = df.withColumn("_block", F.expr(f"explode(sequence({own_block}, ({step} + {size - 2}) DIV {length}))"))
     frame = Window.partitionBy(entity, "_block").orderBy(step).rowsBetween(1 - size, Window.currentRow)
-    # Windows are many times larger than the rows shuffled for them, so the partitions must not be merged.
-    tasks = shuffle_tasks(df.sparkSession)
-    framed = blocks.repartition(tasks, entity, "_block").withColumn(name, F.collect_list(column).over(frame))
+    framed = blocks.withColumn(name, F.collect_list(column).over(frame))
     return framed.where(f"_block = {own_block}").drop("_block")
 
 
@@ -53,8 +51,8 @@ def window_sides(runs: DataFrame, sizes: Sequence[int] = (WINDOW_SIZE,), seed: i
     return training.unionByName(ends.where("side = 'test'"))
 
 
-def select_healthy(windows: DataFrame) -> DataFrame:
+def select_healthy(windows: DataFrame, above: float = HEALTHY_SHARE, too_few: int = TOO_FEW_HEALTHY) -> DataFrame:
     """The early-life windows that an anomaly model learns from; all, with ``fallback``, if they are few."""
-    healthy = windows.where(F.col("rul_share") > HEALTHY_SHARE)
-    too_few = healthy.count() <= TOO_FEW_HEALTHY
-    return (windows if too_few else healthy).withColumn("fallback", F.lit(too_few))
+    healthy = windows.where(F.col("rul_share") > above)
+    fallback = healthy.count() <= too_few
+    return (windows if fallback else healthy).withColumn("fallback", F.lit(fallback))

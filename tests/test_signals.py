@@ -141,6 +141,22 @@ def test_hdf5_files_are_read_where_h5py_is_installed():
     np.testing.assert_equal(read_signal_file(buffer.getvalue(), (MACHINE, SENSOR)), {(SENSOR, "force"): [1, 2]})
 
 
+def test_a_stopped_extraction_keeps_its_finished_instalments(spark, tmp_path):
+    files = {name: npz_bytes({f"{SENSOR}/x": [1.0]}) for name in "abcd"} | {"e": b"stop"}
+    delivered = read_table(spark, add_files(tmp_path, "signal_files", files), "signal_files")
+    cache = FeatureCache(spark, str(tmp_path / "cache"))
+
+    def run_out_of_memory(content, groups):
+        if content == b"stop":
+            raise MemoryError
+        return read_signal_file(content, groups)
+
+    with pytest.raises(Exception, match="MemoryError"):
+        cache.fill(delivered, run_out_of_memory, files_per_update=2)
+    resumed = cache.fill(delivered, lambda content, groups: {(groups[0], "x"): np.array([2.0])})
+    assert dict(resumed.select("filename", "ch_x_rms").collect()) == {"a": 1, "b": 1, "c": 1, "d": 1, "e": 2}
+
+
 def test_cache_extracts_only_missing_files_and_merges_a_delivery_once(spark, tmp_path):
     def table(name, rows):
         return read_table(spark, add_rows(tmp_path / name, "run_signals", rows), "run_signals")

@@ -11,7 +11,13 @@ from gaugeworks.sources.files import read_folder
 from gaugeworks.sources.tables import read_table, stream_table
 from gaugeworks.streaming import devices, faults, flows, tools
 from tests.media import npz_bytes, write_files
-from tests.support import add_rows, assert_same_table, at, rows_by, run_sql, stored_rows
+from tests.support import add_rows, assert_same_table, at, rows_by, run_sql, session_settings, stored_rows
+
+
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
 
 
 def run_in_three_deliveries(spark, source_dir, folder, table, build):
