@@ -85,6 +85,6 @@ def in_private_network(address: Column) -> Column:
 
 
 def is_valid_port(port: Column) -> Column:
-    """Whether the value is a decimal number that truncates to 0 to 65535. Never null."""
-    number = parse_decimal(port.cast("string"))
-    return F.coalesce((number > -1) & (number < 65536), F.lit(False))
+    """Whether the value is a decimal number that truncates to 16 unsigned bits: 0 to 65535. Never null."""
+    truncated = parse_decimal(port.cast("string")).try_cast("int")
+    return F.shiftright(truncated, 16).eqNullSafe(0)

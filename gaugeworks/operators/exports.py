@@ -14,6 +14,8 @@ from gaugeworks.sources.exports import parse_csv_files
 # The first slots of a parsed record's cells, by column name; a file's extra columns follow them.
 _SLOTS = (*FLOW_COLUMNS, "protocol_dup")
 _COPY_SLOT = _SLOTS.index("protocol_dup")
+# Whether the header cell ``c`` is a second protocol column.
+_IS_SECOND = f"c.slot = {_COPY_SLOT} AND array_contains(header.name, 'protocol')"
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
@@ -44,10 +46,10 @@ def export_layouts(parsed: DataFrame) -> DataFrame:
             "match_ratio"
         ),
     )
-    is_copy = f"c.slot = {_COPY_SLOT} AND coalesce(match_ratio, 0) >= {COPY_RATIO}"
+    is_copy = f"{_IS_SECOND} AND coalesce(match_ratio, 0) >= {COPY_RATIO}"
     kept = f"""transform(
         filter(header, c -> c.slot IS NOT NULL AND NOT ({is_copy})),
-        c -> struct(IF(c.slot = {_COPY_SLOT}, 'protocol_dup', c.name) AS name, c.slot AS slot))"""
+        c -> struct(IF({_IS_SECOND}, 'protocol_dup', c.name) AS name, c.slot AS slot))"""
     status = f"""CASE
         WHEN error IS NOT NULL THEN 'unreadable'
         WHEN size(array_except(array{ENDPOINTS}, header.name)) > 0 THEN 'missing_columns'
@@ -63,9 +65,9 @@ def header_audit(layouts: DataFrame) -> DataFrame:
         "c.name AS column_name",
         f"""CASE
             WHEN c.slot IS NULL OR NOT array_contains(kept.slot, c.slot) THEN 'drop'
-            WHEN c.slot = {_COPY_SLOT} THEN 'rename'
+            WHEN {_IS_SECOND} THEN 'rename'
             ELSE 'keep' END AS treatment""",
-        f"IF(c.slot = {_COPY_SLOT}, match_ratio, NULL) AS match_ratio",
+        f"IF({_IS_SECOND}, match_ratio, NULL) AS match_ratio",
     )
 
 

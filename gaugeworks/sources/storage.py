@@ -30,7 +30,9 @@ def literal(path: str) -> str:
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern, sorted."""
     file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    # Joined in the JVM, because fetching thousands of paths one by one takes seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")) if paths else []
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

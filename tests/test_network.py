@@ -62,8 +62,8 @@ def test_addresses_agree_with_the_standard_library(spark):
 
 
 def test_ports_are_decimal_numbers_that_truncate_into_range(spark):
-    valid = ["0", "65535", "65535.9", "-0.5", "1e3", "+53", "80.", ".5"]
-    invalid = ["-1", "65536", "http", "nan", "inf", "80d", "0x50", "8_0", "1e999", "80\n", ".", None]
+    valid = ["0", "65535", "65535.9", "-0.5", "1e3", "+53", "80.", ".5", "-0.9999999999999999"]
+    invalid = ["-1", "65536", "http", "nan", "inf", "80d", "0x50", "8_0", "1e999", "4294967296", "80\n", ".", None]
     ports = small_table(spark, zip(valid + invalid), "port string")
     verdicts = dict(ports.select("port", is_valid_port(F.col("port"))).collect())
     assert verdicts == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
