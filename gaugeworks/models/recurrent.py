@@ -20,7 +20,7 @@ from gaugeworks.models.window_set import Selection, WindowSet
 # The robust regressors also limit the length of each gradient.
 MAX_GRADIENT_NORM = 1.0
 
-_SMALLEST_SHARD = 512
+_SMALLEST_SHARD = 256
 
 
 def _by_step(weights: Arrays, x: np.ndarray) -> np.ndarray:

@@ -25,8 +25,8 @@ PLATEAU_EPOCHS = 3
 
 _MOMENTUM, _SMOOTHING = 0.9, 0.999
 
-# Larger states are averaged entirely in tasks, so that only one copy is collected per epoch.
-_LARGE_STATE_BYTES = 1 << 18
+# If the shards' states add up to more, they are averaged entirely in tasks and only the result is collected.
+_MAX_COLLECTED_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ def run_epoch(shards: DataFrame, runs: Sequence[Progress], seed: Sequence[int],
             for index, (copy, tally) in enumerate(zip(local, tallies))
         }
 
-    is_large = sum(run.state.nbytes for run in runs) > _LARGE_STATE_BYTES
+    is_large = shards.rdd.getNumPartitions() * sum(run.state.nbytes for run in runs) > _MAX_COLLECTED_BYTES
     totals = collect_task_sums(shards, advance, finish=(lambda _, total: total) if is_large else None)
     checked = []
     for index, run in enumerate(runs):

@@ -1,5 +1,6 @@
 """Joining per-key facts back to the rows they describe, safely for any number of keys and any skew."""
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from gaugeworks.workspace import broadcast_bytes, hot_group_rows, materialize, s
 # 1/10,000 of the rows and is joined whole.
 _MAX_SALTED_KEYS = 10_000
 
+_measured_bytes: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
+
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null, keeping the left side's key columns."""
@@ -36,7 +39,9 @@ def broadcast_join(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how
 
 def fits_broadcast(stored: DataFrame, row_bytes: str = "octet_length(to_json(struct(*)))") -> bool:
     """Whether a materialised table is small enough to send to every executor, by measuring its rows."""
-    return (stored.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= broadcast_bytes(stored.sparkSession)
+    if stored not in _measured_bytes:
+        _measured_bytes[stored] = stored.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return _measured_bytes[stored] <= broadcast_bytes(stored.sparkSession)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import finite_or_null, is_finite
-from gaugeworks.operators.joins import attach, shuffle_join
+from gaugeworks.operators.joins import attach
 from gaugeworks.operators.metrics import regression_metrics
 from gaugeworks.operators.quantiles import column_quantiles, quantile_bins
 from gaugeworks.workspace import materialize
@@ -118,7 +118,7 @@ def _with_grid_trials(rows: DataFrame, grids: DataFrame, steps: int, by: Sequenc
     )
     trials = f"""transform(costs, (cost, pair) ->
         struct(rul_grid[{rul_step}] AS rul_threshold, error_grid[{error_step}] AS error_threshold, cost))"""
-    joined = shuffle_join(grids, priced, by) if by else attach(grids, priced, by)
+    joined = attach(priced, grids, by) if by else attach(grids, priced, by)
     return joined.withColumn("trials", F.expr(trials))
 
 

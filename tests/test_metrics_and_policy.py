@@ -95,6 +95,12 @@ def test_every_searched_trial_is_in_range_and_exactly_priced(spark, data_dir):
             assert cost == pytest.approx(np.where(replaced, 3 - needed, 8 * needed).mean())
 
 
+def test_thresholds_can_be_chosen_for_a_single_model_without_grouping(spark):
+    table = small_table(spark, [("only", life, life + life % 7, 1 / (1 + life)) for life in range(60)], FORECASTS)
+    grouped = policy.threshold_search(table, ["experiment"], waves=2).drop("experiment")
+    assert sorted(policy.threshold_search(table, waves=2).collect()) == sorted(grouped.collect())
+
+
 def test_leaderboard_passes_over_a_policy_that_never_replaces_in_time(spark, tmp_path):
     rows = [("flat", 0, 0, 1)] * 2 + [("blind", 1, 1, None), ("blind", 2, 2, None)]
     rows += [("fair", 10, 11, 1), ("fair", 30, 29, 2)]
