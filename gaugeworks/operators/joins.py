@@ -3,7 +3,7 @@
 import weakref
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -44,6 +44,12 @@ def fits_broadcast(stored: DataFrame, row_bytes: str = "octet_length(to_json(str
     return _measured_bytes[stored] <= broadcast_bytes(stored.sparkSession)
 
 
+def _constant(value: object) -> Column:
+    if isinstance(value, Row | list):
+        return (F.struct if isinstance(value, Row) else F.array)(*map(_constant, value))
+    return F.lit(value)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key.
 
@@ -53,7 +59,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     if not keys:
         values = lookup.first()
         return rows.withColumns(
-            {f.name: F.lit(values[f.name] if values else None).cast(f.dataType) for f in lookup.schema}
+            {f.name: _constant(values[f.name] if values else None).cast(f.dataType) for f in lookup.schema}
         )
     lookup = materialize(lookup)
     join = broadcast_join if fits_broadcast(lookup) else _salted_join

@@ -19,28 +19,38 @@ from gaugeworks.workspace import materialize
 # The sketch misplaces a rank by at most n / SKETCH_ACCURACY; brackets leave three times that room.
 SKETCH_ACCURACY = 10_000
 _BRACKET_MARGIN = 3 / SKETCH_ACCURACY
+_TASKS_PER_BAND = 1000
 
 Levels = Mapping[str, Fraction | float]
 
 
-def _pull_into_brackets(values: DataFrame, levels: Sequence[Fraction], by: Sequence[str]) -> DataFrame:
-    """Move values outside all brackets onto a bracket's edge, which changes no rank inside one."""
+def _brackets(values: DataFrame, levels: Sequence[Fraction], by: Sequence[str]) -> DataFrame:
+    """Per large group, ``_low_<k>`` and ``_high_<k>``: two values that surely enclose the k-th level.
+
+    Sketches are merged only within bands of tasks, so that no task merges all of a group's. A quantile of
+    the whole lies between the lowest and the highest of the bands' quantiles.
+    """
+    shares = [min(max(level + side * _BRACKET_MARGIN, 0.0), 1.0) for level in levels for side in (-1, 1)]
+    bands = (
+        values.withColumn("_band", F.expr(f"spark_partition_id() DIV {_TASKS_PER_BAND}"))
+        .groupBy(*by, "_band")
+        .agg(F.percentile_approx("value", shares, SKETCH_ACCURACY).alias("edges"), F.count("*").alias("_rows"))
+    )
     edges = [
-        min(max(float(level) + side * _BRACKET_MARGIN, 0.0), 1.0)
-        for level in sorted(levels)
-        for side in (-1, 1)
+        F.expr(f"{outermost}(edges[{2 * k + side}]) AS _{name}_{k}")
+        for k in range(len(levels))
+        for side, (outermost, name) in enumerate([("min", "low"), ("max", "high")])
     ]
-    names = [f"_edge_{position}" for position in range(len(edges))]
-    brackets = (
-        values.groupBy(*by)
-        .agg(F.percentile_approx("value", edges, SKETCH_ACCURACY).alias("edges"), F.count("*").alias("_rows"))
-        # In a smaller group the margin could be less than one row, so all its values are kept.
-        .where(f"_rows >= {SKETCH_ACCURACY}")
-        .selectExpr(*by, *(f"edges[{position}] AS {name}" for position, name in enumerate(names)))
-    )
-    cases = [f"WHEN value <= {high} THEN greatest(value, {low})" for low, high in zip(names[::2], names[1::2])]
-    pulled = f"CASE {' '.join(cases)} ELSE coalesce({names[-1]}, value) END AS value"
-    return attach(values, brackets, by, "left").selectExpr(*by, pulled)
+    # In a smaller group the margin could be less than one row, so it gets no brackets.
+    groups = bands.groupBy(*by).agg(F.sum("_rows").alias("_rows"), *edges)
+    return groups.where(f"_rows >= {SKETCH_ACCURACY}").drop("_rows")
+
+
+def _pull_into_brackets(values: DataFrame, levels: Sequence[Fraction], by: Sequence[str]) -> DataFrame:
+    """Move values outside all brackets onto a bracket's edge, which changes no rank inside one."""
+    cases = " ".join(f"WHEN value <= _high_{k} THEN greatest(value, _low_{k})" for k in range(len(levels)))
+    pulled = f"CASE {cases} ELSE coalesce(_high_{len(levels) - 1}, value) END AS value"
+    return attach(values, _brackets(values, sorted(levels), by), by, "left").selectExpr(*by, pulled)
 
 
 def _positions(levels: Mapping[str, Fraction], n: str) -> dict[str, str]:

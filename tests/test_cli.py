@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from gaugeworks.cli import QUERIES, main
+from gaugeworks.sources.tables import table_path
 from tests.media import npz_bytes, write_files
 from tests.support import csv_rows, stored_rows
 
@@ -21,6 +22,21 @@ def test_queries_are_listed_and_run_by_name(tiny_dir, capsys):
     assert "n_machines" in capsys.readouterr().out
 
 
+def test_flow_commands_write_clean_and_model_folders(tiny_dir, tmp_path):
+    main(["clean-flow-log", table_path(tiny_dir, "flow_records"), f"{tmp_path}/clean", f"{tmp_path}/model"])
+    assert len(csv_rows(tmp_path / "clean")) == len(csv_rows(tmp_path / "model")) > 0
+    exports = unpack_table(tiny_dir, "flow_exports", tmp_path / "exports")
+    main(["clean-flow-exports", exports, f"{tmp_path}/clean", f"{tmp_path}/model"])
+    assert list(tmp_path.glob("model/filepath=*/part-*"))
+
+
+def test_dataset_and_fault_commands_show_their_reports(tiny_dir, tmp_path, capsys):
+    main(["build-tool-dataset", tiny_dir, f"{tmp_path}/tools"])
+    assert "n_runs" in capsys.readouterr().out
+    main(["diagnose-faults", table_path(tiny_dir, "sensor_vectors"), f"{tmp_path}/faults", "--epochs", "1"])
+    assert "auc" in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_and_shows_its_table(tiny_dir, tmp_path, capsys):
     main(["watch", "tool-wear", tiny_dir, str(tmp_path)])
     assert "last_wear" in capsys.readouterr().out

@@ -69,7 +69,8 @@ def test_only_a_small_lookup_is_broadcast(request, skewed):
 
 
 @pytest.mark.usefixtures("any_scale")
-def test_quantiles_are_exact_in_groups_large_enough_to_be_bracketed(spark):
+def test_quantiles_are_exact_in_groups_large_enough_to_be_bracketed(spark, monkeypatch):
+    monkeypatch.setattr("gaugeworks.operators.quantiles._TASKS_PER_BAND", 2)
     values = spark.range(120_003, numPartitions=7).selectExpr(
         "CASE WHEN id < 60000 THEN 'spread' WHEN id < 120000 THEN 'tied' ELSE string(id % 2) END AS grp",
         "IF(id % 97 = 1, NULL, IF(grp = 'tied', hash(id) % 3, exp(hash(id) / 1e8))) AS v",
