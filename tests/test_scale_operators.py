@@ -50,6 +50,16 @@ def test_no_task_gets_the_whole_hot_group(spark, skewed):
         assert largest_task_share(trailing_rows(ranked, "grp", "rank_no", "value", 3, "x")) < 0.3
 
 
+@pytest.mark.usefixtures("large_scale")
+def test_ranks_are_unchanged_when_an_executors_shuffle_files_are_lost(spark, skewed):
+    with session_settings(spark, UNMERGED):
+        ranked = with_rank(skewed, ["value", "id"], ["grp"])
+        before = rows_by(ranked, "id")
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert rows_by(ranked, "id") == before
+
+
 @pytest.mark.usefixtures("any_scale")
 def test_attach_matches_null_keys_and_keeps_every_row(skewed):
     sizes = skewed.groupBy("grp").count()
