@@ -12,7 +12,7 @@ from gaugeworks.functions.text import csv_line, parse_decimal, quoted
 from gaugeworks.operators.joins import attach, shuffle_join
 from gaugeworks.operators.ranking import running_sums
 from gaugeworks.sources.storage import literal, output_writer
-from gaugeworks.workspace import hot_group_rows, materialize_columns, shuffle_tasks, together
+from gaugeworks.workspace import hot_group_rows, materialize, shuffle_tasks, together
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -60,7 +60,7 @@ def _infer_types(raw: DataFrame, cells: list[str]) -> list[str]:
 def _number_records(raw: DataFrame, name: str) -> DataFrame:
     """Number the records of a file scan from 1, by file name and position, without sorting them."""
     block = ["file_path", "file_block_start"]
-    located = materialize_columns(
+    located = materialize(
         raw.select("*", *(f"_metadata.{part}" for part in block), F.monotonically_increasing_id().alias(name))
     )
     blocks = located.groupBy(*block).agg(F.count("*").alias("records"), F.max(name).alias("last_id"))

@@ -69,13 +69,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
-def materialize_columns(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: for wide results of which most readers need few columns."""
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that each fills the cores the others leave idle."""
     shared_folder(spark)
