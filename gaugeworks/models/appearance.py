@@ -22,7 +22,7 @@ from gaugeworks.functions.pixels import IMAGE_SIZE, augment, blur_matrix, error_
 from gaugeworks.functions.spectra import cosine_basis
 from gaugeworks.models.sums import Arrays, merge_partials, pack, unpack
 from gaugeworks.operators.images import augmentation_draws, colour_planes
-from gaugeworks.operators.joins import attach, fits_broadcast
+from gaugeworks.operators.joins import attach, measure_lookup
 from gaugeworks.sources.files import UnreadableFile, decode_files, decoded, decoded_schema
 from gaugeworks.workspace import hot_group_rows, materialize
 
@@ -172,7 +172,8 @@ def score_images(catalog: DataFrame, models: DataFrame, with_maps: bool = False)
     fields = "mse double, mae double, max_error double, score double"
     if with_maps:
         fields += ", error_map array<double>"
-    if fits_broadcast(models, "octet_length(model)"):
+    models, are_small = measure_lookup(models, "octet_length(model)")
+    if are_small:
         shared = catalog.sparkSession.sparkContext.broadcast(dict(models.select("category", "model").collect()))
         return decode_files(files, _Scorer(lambda category: shared.value.get(category), with_maps), fields)
 

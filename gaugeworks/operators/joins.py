@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from gaugeworks.functions.text import quoted
-from gaugeworks.workspace import broadcast_bytes, hot_group_rows, materialize, shuffle_tasks
+from gaugeworks.workspace import broadcast_bytes, hot_group_rows, materialize, materialize_measuring, shuffle_tasks
 
-# Only the largest keys are salted, which bounds their broadcast. Any other key holds under
-# 1/10,000 of the rows and is joined whole.
-_MAX_SALTED_KEYS = 10_000
+# A hot key is cut into pieces no smaller than this fraction of what a task gets on average.
+_PIECES_PER_TASK = 4
 
 _measured_bytes: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
@@ -37,11 +36,14 @@ def broadcast_join(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how
     return _join(rows, F.broadcast(bounded), keys, how)
 
 
-def fits_broadcast(stored: DataFrame, row_bytes: str = "octet_length(to_json(struct(*)))") -> bool:
-    """Whether a materialised table is small enough to send to every executor, by measuring its rows."""
-    if stored not in _measured_bytes:
-        _measured_bytes[stored] = stored.selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return _measured_bytes[stored] <= broadcast_bytes(stored.sparkSession)
+def measure_lookup(
+    lookup: DataFrame, row_bytes: str = "octet_length(to_json(struct(*)))"
+) -> tuple[DataFrame, bool]:
+    """The lookup materialised, and whether its rows measure little enough to be sent to every executor."""
+    if lookup not in _measured_bytes:
+        lookup, size = materialize_measuring(lookup, F.expr(f"sum({row_bytes})"))
+        _measured_bytes[lookup] = size
+    return lookup, _measured_bytes[lookup] <= broadcast_bytes(lookup.sparkSession)
 
 
 def _constant(value: object) -> Column:
@@ -51,7 +53,7 @@ def _constant(value: object) -> Column:
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has at most one row per key.
+    """Join ``rows``, in which a key may be arbitrarily hot, to a ``lookup`` that has one or a few rows per key.
 
     The lookup is computed once and measured. If it is small it is broadcast and ``rows`` are not shuffled.
     Otherwise both sides are shuffled, with hot keys salted. Without keys, its one row becomes constants.
@@ -61,24 +63,27 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
         return rows.withColumns(
             {f.name: _constant(values[f.name] if values else None).cast(f.dataType) for f in lookup.schema}
         )
-    lookup = materialize(lookup)
-    join = broadcast_join if fits_broadcast(lookup) else _salted_join
-    return join(rows, lookup, keys, how)
+    lookup, is_small = measure_lookup(lookup)
+    return (broadcast_join if is_small else _salted_join)(rows, lookup, keys, how)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread each hot key over as many tasks as its size calls for, copying its lookup row to each."""
-    limit = hot_group_rows(rows.sparkSession)
-    largest = rows.groupBy(*keys).count().where(f"count > {limit}").orderBy(F.desc("count"))
-    hot = materialize(largest.limit(_MAX_SALTED_KEYS).selectExpr(*keys, f"ceil(count / {limit}) AS _salts"))
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * shuffle_tasks(rows.sparkSession)))
+    """Spread each hot key over as many tasks as its size calls for, copying its lookup rows to each.
+
+    No more keys than there are pieces can each outweigh a piece, which bounds the broadcast list of hot keys.
+    """
+    limit, pieces = hot_group_rows(rows.sparkSession), _PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    largest = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}").orderBy(F.desc("_rows"))
+    hot = materialize(largest.limit(pieces).selectExpr(*keys, f"least(ceil(_rows / {limit}), {pieces}) AS _salts"))
+    salts = F.coalesce("_salts", F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
         return broadcast_join(df, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
 
+    # Identical rows are told apart by their partition. Unlike a random number, that is the same when a task is rerun.
     scalars = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    spread_rows = salted(rows, F.pmod(F.xxhash64(*scalars), salts))
-    copied_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread_rows = salted(rows, F.when(salts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), salts)))
+    copied_lookup = salted(lookup, F.explode_outer(F.when(salts > 1, F.sequence(F.lit(0), salts - 1))))
     return shuffle_join(spread_rows, copied_lookup, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 HOT_GROUP_ROWS = "spark.gaugeworks.hotGroupRows"
@@ -69,6 +69,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
+def materialize_measuring(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and a count or sum over all rows that is taken in the same pass."""
+    if df in _materialized:
+        return df, df.agg(aggregate).first()[0] or 0
+    observation = Observation()
+    stored = materialize(df.observe(observation, aggregate.alias("measure")))
+    return stored, observation.get["measure"] or 0
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that each fills the cores the others leave idle."""
     shared_folder(spark)
