@@ -22,6 +22,8 @@ from gaugeworks.operators.batches import map_batches
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 
+_TOKENIZING_CHUNK_BYTES = 6 << 20
+
 
 def default_tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that the variable ``TOKENIZER_DIR`` names."""
@@ -45,16 +47,21 @@ def pack_documents(
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs. Every row is
     packed, whether its id is null or repeated. An empty table has no pieces. Other columns are ignored.
     """
-    encoder = TextEncoder(Path(tokenizer_file or default_tokenizer_file()).read_text("utf-8"), special_as_text)
+    definition = Path(tokenizer_file or default_tokenizer_file()).read_text("utf-8")
+    # A Python worker keeps a broadcast value from task to task, and with it the encoder and the words it has met.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def tokenize(chunk: pa.RecordBatch) -> list:
-        ids = pc.binary_join_element_wise(encoder.encode(chunk["text"]), end, b"")
+        kept = per_worker.value
+        if "encoder" not in kept:
+            kept["encoder"] = TextEncoder(kept["definition"], special_as_text)
+        ids = pc.binary_join_element_wise(kept["encoder"].encode(chunk["text"]), end, b"")
         counts = pc.binary_length(ids).to_numpy() // ID_BYTES
         return [chunk["doc_id"], ids, counts, boundaries(counts)[:-1]]
 
     fields = "doc_id bigint, ids binary, doc_tokens bigint, offset_in_chunk bigint"
-    tokens = store(map_chunks(docs.select("doc_id", "text"), tokenize, fields), "tokens")
+    tokens = store(map_chunks(docs.select("doc_id", "text"), tokenize, fields, _TOKENIZING_CHUNK_BYTES), "tokens")
 
     first = F.col("chunk_offset") + F.col("offset_in_chunk")
     placed = with_chunk_offset(tokens, F.col("doc_tokens")).withColumn("first", first)

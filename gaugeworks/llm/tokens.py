@@ -1,7 +1,7 @@
 """Token ids for batches of texts, exactly as the ``tokenizers`` library gives them, encoding each word once.
 
 A byte-level BPE tokenizer never merges across the start of a run of white space, or across the end of a word
-before punctuation. Texts are cut there, and only pieces that the task has not met yet go to the tokenizer.
+before punctuation. Texts are cut there, and only pieces that the encoder has not met yet go to the tokenizer.
 """
 
 import json
@@ -19,9 +19,8 @@ from gaugeworks.llm.words import binary_array, flat_bytes
 
 ID_BYTES = 4
 
-# Once a task remembers this many short pieces, it encodes further ones each time it meets them.
-_REMEMBERED_PIECES = 600_000
-_SHORT_PIECE_BYTES = 64
+# Once an encoder remembers this much, it encodes further pieces once per batch in which it meets them.
+_REMEMBERED_BYTES = 40 << 20
 
 _BLANKS = b" \n"
 _PUNCTUATION = b",.!?;:"
@@ -62,7 +61,7 @@ class TextEncoder:
         self._definition = definition
         self._special_as_text = special_as_text
         self._cuts = _cuts_after_pair() if _can_be_cut(json.loads(definition)) else None
-        self._known: dict[bytes, bytes] = {}
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -84,10 +83,7 @@ class TextEncoder:
             ids = [token.id for token in self._merge(piece.decode("latin-1").translate(_BYTE_SPELLING))]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(piece) <= _SHORT_PIECE_BYTES and len(self._known) < _REMEMBERED_PIECES:
-            self._known[piece] = packed
-        return packed
+        return array("I", ids).tobytes()
 
     def _piece_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         is_bound = np.zeros(len(data) + 1, bool)
@@ -104,7 +100,12 @@ class TextEncoder:
         joined, text_bounds = flat_bytes(texts.fill_null(""))
         data = np.frombuffer(joined, np.uint8)
         bounds = self._piece_bounds(data, text_bounds)
-        pieces = binary_array(data, bounds).dictionary_encode()
-        ids = [self._known.get(piece) or self._encode_piece(piece) for piece in pieces.dictionary.to_numpy(False)]
-        in_order = pa.array(ids, pa.binary()).take(pieces.indices)
+        known = len(self._known_pieces)
+        # A dictionary lists values as they first appear, so the known pieces keep their numbers.
+        pieces = pa.concat_arrays([self._known_pieces, binary_array(data, bounds)]).dictionary_encode()
+        fresh = [self._encode_piece(piece) for piece in pieces.dictionary[known:].to_numpy(False)]
+        ids = pa.concat_arrays([self._known_ids, pa.array(fresh, pa.binary())])
+        if pieces.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_pieces, self._known_ids = pieces.dictionary, ids
+        in_order = ids.take(pieces.indices[known:])
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(bounds, text_bounds), in_order), b"")
