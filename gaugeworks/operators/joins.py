@@ -64,7 +64,9 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
             {f.name: _constant(values[f.name] if values else None).cast(f.dataType) for f in lookup.schema}
         )
     lookup, is_small = measure_lookup(lookup)
-    return (broadcast_join if is_small else _salted_join)(rows, lookup, keys, how)
+    if not is_small:
+        return _salted_join(rows, lookup, keys, how)
+    return broadcast_join(rows, lookup.coalesce(rows.sparkSession.sparkContext.defaultParallelism), keys, how)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -15,11 +15,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 HOT_GROUP_ROWS = "spark.gaugeworks.hotGroupRows"
 BROADCAST_BYTES = "spark.gaugeworks.broadcastBytes"
 
+_NARROW_ROWS_PER_TASK = 100_000
+
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
@@ -69,13 +72,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
-def materialize_measuring(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and a count or sum over all rows that is taken in the same pass."""
+def materialize_measuring(df: DataFrame, *aggregates: Column) -> tuple:
+    """:func:`materialize`, followed by counts or sums over all rows that are taken in the same pass."""
     if df in _materialized:
-        return df, df.agg(aggregate).first()[0] or 0
-    observation = Observation()
-    stored = materialize(df.observe(observation, aggregate.alias("measure")))
-    return stored, observation.get["measure"] or 0
+        measures = df.agg(*aggregates).first()
+    else:
+        observation = Observation()
+        df = materialize(df.observe(observation, *(each.alias(f"m{at}") for at, each in enumerate(aggregates))))
+        measures = [observation.get[f"m{at}"] for at in range(len(aggregates))]
+    return df, *(measure or 0 for measure in measures)
+
+
+def materialize_narrow(df: DataFrame, *aggregates: Column) -> tuple:
+    """:func:`materialize_measuring` for rows of a few numbers, then read by no more tasks than they warrant."""
+    stored, rows, *measures = materialize_measuring(df, F.count("*"), *aggregates)
+    return stored.coalesce(1 + rows // _NARROW_ROWS_PER_TASK), *measures
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
