@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from gaugeworks.llm.words import weighed_ranges
 from gaugeworks.operators.batches import spread
 from gaugeworks.sources.tables import table_path
-from gaugeworks.workspace import scratch_path
+from gaugeworks.workspace import materialize_narrow, scratch_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -47,6 +47,11 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_ids(df: DataFrame) -> DataFrame:
+    """Checkpoint an intermediate table of ids and other numbers."""
+    return materialize_narrow(df)[0]
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     while name in map(str.lower, df.columns):

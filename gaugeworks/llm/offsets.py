@@ -7,15 +7,15 @@ second adds what lies before the chunk: in its own partition, and in all earlier
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeworks.llm.corpus import store_ids
 from gaugeworks.llm.words import boundaries
 from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.joins import attach
-from gaugeworks.workspace import materialize
 
 
 def with_chunk_offset(stored: DataFrame, size: Column) -> DataFrame:
     """Add ``chunk_offset``: the total ``size`` of the rows in all chunks before each row's own."""
-    chunks = materialize(
+    chunks = store_ids(
         stored.groupBy("chunk").agg(F.sum(size).alias("size")).withColumn("partition", F.shiftright("chunk", 32))
     )
     # One number per partition is all that is collected and broadcast.
