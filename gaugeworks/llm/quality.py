@@ -1,6 +1,6 @@
 """Quality rules: does a document read more like trusted text than like the raw corpus?
 
-Word n-grams are hashed into a fixed number of buckets, and one multinomial is counted for the trusted documents
+Words and word pairs are hashed into a fixed number of buckets. One multinomial is counted for the trusted documents
 and one for all of them, as in data selection by importance resampling (Xie et al., 2023). A document's score is
 its mean log-likelihood ratio per n-gram. Everything here is a Spark expression: fitting shuffles one row per
 bucket and task, and judging shuffles nothing.
@@ -31,7 +31,6 @@ class QualityModel:
     """Per bucket, the log of its probability in trusted text over that in the raw corpus."""
 
     log_ratios: tuple[float, ...]
-    longest_ngram: int
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -39,58 +38,67 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _ngram_buckets(words: Column, longest: int, buckets: int) -> Column:
-    """The bucket of every n-gram of the words. Case and punctuation count, since they give junk away."""
+def _extended(head: Column, tail: Column, head_words: int) -> Column:
+    """The 64-bit hash of a run of words, from those of its first ``head_words`` and of the others."""
+    return head.bitwiseXOR(F.shiftrightunsigned(tail, head_words))
 
-    def ngrams(hashes: Column) -> Column:
-        orders = [hashes]
-        for skipped in range(1, longest):
-            count = F.greatest(F.size(hashes) - skipped, F.lit(0))
-            heads, tails = F.slice(orders[-1], 1, count), F.slice(hashes, skipped + 1, count)
-            orders.append(F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail)))
-        return F.transform(F.concat(*orders), lambda ngram: F.pmod(ngram, F.lit(buckets).cast("long")))
 
-    return _let(F.transform(words, lambda word: F.xxhash64(word)), ngrams)
+def _longer_runs(heads: Column, tails: Column, head_words: int) -> Column:
+    """From the hashes of all runs of two lengths in a text, those of all runs of both lengths together."""
+    count = F.greatest(F.size(tails) - head_words, F.lit(0))
+    heads, tails = F.slice(heads, 1, count), F.slice(tails, head_words + 1, count)
+    return F.zip_with(heads, tails, lambda head, tail: _extended(head, tail, head_words))
 
 
-def fit_quality(
-    docs: DataFrame, trusted_ids: DataFrame, buckets: int = 1 << 16, longest_ngram: int = 2, prior: float = 20.0
-) -> QualityModel:
-    """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is in ``trusted_ids``, in one pass.
+def _bucket(ngram: Column, buckets: int) -> Column:
+    return ngram.bitwiseAND(F.lit(buckets - 1).cast("long"))
 
-    ``prior`` is added to a bucket's trusted count and to the count that the raw corpus would predict, so that
-    sparse buckets say little. Without trusted words every ratio is 1, and the model rejects nothing.
+
+def fit_quality(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 16, prior: float = 20.0) -> QualityModel:
+    """Count the words and word pairs of all ``docs``, and of those with a ``doc_id`` in ``trusted_ids``, in one pass.
+
+    Case and punctuation count, since they give junk away. ``prior`` is added to a bucket's trusted count and to the
+    count that the raw corpus would predict, so that sparse buckets say little. Without trusted words every ratio
+    is 1, and the model rejects nothing.
     """
+    buckets = 1 << bucket_bits
     trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    ngrams = attach(docs.select("doc_id", "text"), trusted, ["doc_id"], "left").select(
-        "trusted",
-        F.explode(_ngram_buckets(word_array(F.col("text"), WHITE_SPACE), longest_ngram, buckets)).alias("bucket"),
+    single = F.xxhash64("word")
+    pair = F.when(F.isnotnull("follower"), _extended(single, F.xxhash64("follower"), 1))
+    # Spark compiles no lambdas, so the n-grams are made as rows on their way into the aggregation.
+    counts = (
+        attach(docs.select("doc_id", "text"), trusted, ["doc_id"], "left")
+        .select("trusted", word_array(F.col("text"), WHITE_SPACE).alias("words"))
+        .selectExpr("trusted", "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, follower)")
+        .select("trusted", F.explode(F.array(_bucket(single, buckets), _bucket(pair, buckets))).alias("bucket"))
+        .where("bucket IS NOT NULL")
+        .groupBy("bucket")
+        .agg(F.count("trusted").alias("target"), F.count("*").alias("raw"))
+        .collect()
     )
-    counts = ngrams.groupBy("bucket").agg(F.count("trusted").alias("target"), F.count("*").alias("raw")).collect()
     trusted_share = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
     log_ratios = [0.0] * buckets
     for bucket, target, raw in counts:
         log_ratios[bucket] = round(math.log((target + prior) / (raw * trusted_share + prior)), 4)
-    return QualityModel(tuple(log_ratios), longest_ngram)
+    return QualityModel(tuple(log_ratios))
 
 
-def _mean_log_ratio(words: Column, model: QualityModel) -> Column:
+def _mean_log_ratio(singles: Column, pairs: Column, model: QualityModel) -> Column:
     # Spark folds this into one constant array, which is far quicker to hand over than a literal per bucket.
     log_ratios = F.from_json(F.lit(json.dumps(model.log_ratios)), "array<double>")
 
-    def mean(buckets: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + log_ratios[bucket])
-        return total / F.greatest(F.size(buckets), F.lit(1))
+    def add(so_far: Column, ngram: Column) -> Column:
+        return so_far + log_ratios[_bucket(ngram, len(model.log_ratios))]
 
-    return _let(_ngram_buckets(words, model.longest_ngram, len(model.log_ratios)), mean)
+    return F.aggregate(F.concat(singles, pairs), F.lit(0.0), add) / F.greatest(F.size(singles) + F.size(pairs), F.lit(1))
 
 
 def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Sorting brings equal windows together."""
+def _repeated_words(windows: Column) -> Column:
+    """How many words lie in a window whose hash occurs more than once. Sorting brings equal windows together."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -102,15 +110,8 @@ def _repeated_words(words: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        return F.when(_surplus(windows) > 0, _let(_let(F.sort_array(entries), repeated_starts), covered))
-
-    all_windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW),
-        lambda start: F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW))),
-    )
-    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, _let(all_windows, count)), F.lit(0))
+    entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
+    return F.when(_surplus(windows) > 0, _let(_let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.05) -> DataFrame:
@@ -126,21 +127,28 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.05
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(rf"\A{WHITE_SPACE}*+\z"))
 
-    def measure(words: Column) -> Column:
+    def measure(words: Column, singles: Column, pairs: Column) -> Column:
+        windows = _longer_runs(_longer_runs(pairs, pairs, 2), singles, REPEAT_WINDOW - 1)
         counts = (
             F.size(words),
             F.length(F.concat_ws("", words)),
             F.regexp_count(text, F.lit(SYMBOL)),
             _let(lines, _surplus),
-            _repeated_words(words),
+            _let(windows, _repeated_words),
         )
         named = (count.cast("long").alias(name) for count, name in zip(counts, MEASURES))
-        return F.struct(*named, _mean_log_ratio(words, model).alias("score"))
+        return F.struct(*named, _mean_log_ratio(singles, pairs, model).alias("score"))
+
+    def hash_and_measure(words: Column) -> Column:
+        def with_pairs(singles: Column) -> Column:
+            return _let(_longer_runs(singles, singles, 1), lambda pairs: measure(words, singles, pairs))
+
+        return _let(F.transform(words, lambda word: F.xxhash64(word)), with_pairs)
 
     name = unused_name(docs, "_measured")
     measured = F.col(name)
     failed = (measured.n_words < MIN_WORDS) | (100 * measured.n_repeat_words > MAX_REPEAT_PERCENT * measured.n_words)
     verdict = {"base_failed": failed, "kept": ~failed & (measured.score >= min_score), "score": measured.score}
     # Exploding an array of one stops Spark from copying the whole expression into every later filter.
-    once = F.explode(F.transform(F.array(word_array(text, WHITE_SPACE)), measure))
+    once = F.explode(F.transform(F.array(word_array(text, WHITE_SPACE)), hash_and_measure))
     return docs.withColumn(name, once).withColumns({each: measured[each] for each in MEASURES} | verdict).drop(name)

@@ -12,7 +12,7 @@ from gaugeworks.llm.queries import quality_rules
 from tests.llm.texts import documents, sentence
 from tests.support import plan_of, rows_by
 
-NEUTRAL = QualityModel((0.0,), 2)
+NEUTRAL = QualityModel((0.0,))
 
 
 def measured(text):
