@@ -10,11 +10,11 @@ import shutil
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -41,6 +41,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings on which the session has made no choice of its own."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -72,14 +79,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write a large intermediate table to the shared folder as Parquet, so that readers can prune it."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize_measuring(df: DataFrame, *aggregates: Column) -> tuple:
     """:func:`materialize`, followed by counts or sums over all rows that are taken in the same pass."""
     if df in _materialized:
         measures = df.agg(*aggregates).first()
     else:
-        observation = Observation()
-        df = materialize(df.observe(observation, *(each.alias(f"m{at}") for at, each in enumerate(aggregates))))
-        measures = [observation.get[f"m{at}"] for at in range(len(aggregates))]
+        # Read from the plan: in Spark 4.1 an Observation leaves the session unserialisable, which breaks MLlib.
+        name = uuid.uuid4().hex
+        observed = df.observe(name, *aggregates)
+        df = materialize(observed)
+        metrics = observed._jdf.queryExecution().observedMetrics().apply(name)
+        measures = [metrics.get(position) for position in range(len(aggregates))]
     return df, *(measure or 0 for measure in measures)
 
 

@@ -128,3 +128,17 @@ def test_best_row_breaks_ties_and_may_be_absent(spark):
     order = [F.desc("r2"), "name"]
     assert [row.is_best for row in mark_best(results, "name", order).collect()] == [False, True, False]
     assert not any(row.is_best for row in mark_best(results, "name", order, eligible=F.col("r2") > 1).collect())
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_identical_rows_of_a_hot_key_are_joined_by_several_tasks(spark):
+    rows = spark.range(4000, numPartitions=16).selectExpr("id DIV 4000 AS key")
+    with session_settings(spark, UNMERGED):
+        joined = attach(rows, small_table(spark, [(0, "x")], "key bigint, value string"), ["key"])
+        assert (joined.count(), largest_task_share(joined) <= 0.5) == (4000, True)
+
+
+def test_measuring_a_lookup_leaves_the_session_fit_for_mllib_models(spark):
+    attach(spark.range(3), spark.range(2), ["id"])
+    streams = spark._jvm.java.io
+    streams.ObjectOutputStream(streams.ByteArrayOutputStream()).writeObject(spark._jsparkSession)
