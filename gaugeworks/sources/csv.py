@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks.functions.text import csv_line, parse_decimal, quoted
+from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.joins import attach, shuffle_join
-from gaugeworks.operators.ranking import running_sums
+from gaugeworks.operators.ranking import with_rank
+from gaugeworks.sources.csv_records import read_records
 from gaugeworks.sources.storage import literal, output_writer
-from gaugeworks.workspace import hot_group_rows, materialize, shuffle_tasks, together
+from gaugeworks.workspace import hot_group_rows, materialize, shuffle_tasks, store, together
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -57,43 +59,36 @@ def _infer_types(raw: DataFrame, cells: list[str]) -> list[str]:
     return [("bigint", "double", "string")[widest or 0] for widest in raw.agg(*map(F.max, widths)).first()]
 
 
-def _number_records(raw: DataFrame, name: str) -> DataFrame:
-    """Number the records of a file scan from 1, by file name and position, without sorting them."""
-    block = ["file_path", "file_block_start"]
-    located = materialize(
-        raw.select("*", *(f"_metadata.{part}" for part in block), F.monotonically_increasing_id().alias(name))
-    )
-    blocks = located.groupBy(*block).agg(F.count("*").alias("records"), F.max(name).alias("last_id"))
-    shifts = running_sums(blocks, block, {"through": F.col("records")})
-    shifts = shifts.selectExpr(*block, "through - last_id AS shift")
-    return attach(located, shifts, block).withColumn(name, F.col(name) + F.col("shift"))
-
-
 def scan_csv(
-    spark: SparkSession,
-    path: str,
-    types: dict[str, str] | None = None,
-    order: str | None = None,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, types: dict[str, str] | None = None, order: str | None = None
 ) -> DataFrame:
-    """Read CSV files that share one header, repairing the header and recognising missing values.
+    """Read CSV files, each by the names in its own repaired header, recognising missing values.
 
-    ``types`` gives the number columns, the rest being text; without it types are inferred in an extra
-    pass. ``order`` names an added column that counts records in file order. Turn ``multi_line`` off when
-    no cell holds a line break, which lets Spark split a large file among tasks.
+    A column that a file lacks is null there. A record longer than its header fails the scan, naming the file.
+    ``types`` gives the number columns, the rest being text; without it types are inferred in an extra pass.
+    ``order`` names an added column that counts records in file order.
     """
-    header = spark.read.options(**_DIALECT, multiLine=multi_line).csv(path).first()
-    if header is None:
+    records = store(read_records(spark, path).withColumn("width", F.size("cells")), "records")
+    firsts = records.groupBy("file").agg(F.min("line_no").alias("line_no"), F.max("width").alias("widest"))
+    headers = materialize(attach(records, firsts, ["file", "line_no"]))
+    if too_wide := headers.where("widest > width").first():
+        raise ValueError(f"{too_wide.file} has a record of {too_wide.widest} cells under a header of {too_wide.width}")
+    shapes = [row.cells for row in headers.groupBy("cells").agg(F.min("file").alias("file")).orderBy("file").collect()]
+    if not shapes:
         raise ValueError(f"{path} has no header")
-    names = repair_header(header)
+
+    places = [{name: place for place, name in enumerate(repair_header(shape))} for shape in shapes]
+    names = list(dict.fromkeys(name for own in places for name in own))
+    by_shape = ((shape, [own.get(name) for name in names]) for shape, own in zip(shapes, places))
+    layouts = attach(headers, small_table(spark, by_shape, "cells array<string>, places array<int>"), ["cells"])
+    body = attach(records, layouts.selectExpr("file", "line_no AS header_line", "places"), ["file"])
     cells = [f"cell_{position}" for position in range(len(names))]
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, header=True)
-    raw = reader.schema(", ".join(f"{cell} string" for cell in cells)).csv(path)
-    if order:
-        raw = _number_records(raw, order)
+    raw = body.where("line_no > header_line").selectExpr(
+        "line_no", *(f"get(cells, places[{position}]) AS {cell}" for position, cell in enumerate(cells))
+    )
     kinds = _infer_types(raw, cells) if types is None else [types.get(name, "string") for name in names]
     columns = [_typed_cell(F.col(cell), kind).alias(name) for cell, kind, name in zip(cells, kinds, names)]
-    return raw.select(order, *columns) if order else raw.select(*columns)
+    return with_rank(raw, ["line_no"], name=order).select(order, *columns) if order else raw.select(*columns)
 
 
 def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:

@@ -1,16 +1,18 @@
 """CSV files that each have their own header, parsed into one table.
 
-Quoted line breaks mean that only a scan from the start can tell where a record ends. So a quick first scan
-checks each file and cuts it between records; the pieces are then dealt out and parsed, which spreads a huge
-file, and all later work on it, over the cluster.
+Quoted line breaks mean that only a scan from the start can tell where a record ends. So a first, vectorised scan of
+its bytes checks each file and cuts it between records; the pieces are then dealt out and turned into cells, which
+spreads a huge file, and all later work on it, over the cluster. No step runs Python per record or per cell.
 """
 
-import csv
+import codecs
 import itertools
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gaugeworks.operators.batches import map_batches
@@ -19,66 +21,83 @@ from gaugeworks.sources.csv import MISSING_CELLS, repair_header
 from gaugeworks.sources.files import UnreadableFile, decode_files
 from gaugeworks.workspace import hot_group_rows, shuffle_tasks
 
-_MISSING = frozenset(MISSING_CELLS)
-_LINE = re.compile(r"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]+")
 _PIECE_RECORDS = 1000
+_QUOTED_CELL = r'(?s)^"(?P<inside>(?:[^"]|"")*)"(?P<after>.*)$'
 
 
-def _records(text: str) -> Iterator[tuple[list[str], int]]:
-    """Each record that is not an empty line, with the position in the text at which it ends."""
-    position = 0
+class _Records(NamedTuple):
+    """Cell ``i`` lies between the bytes ``fences[i]`` and ``fences[i + 1]``. Records have a first cell and a width."""
 
-    def lines() -> Iterator[str]:
-        nonlocal position
-        for line in _LINE.finditer(text):
-            position = line.end()
-            yield line[0]
-        position = None
+    data: np.ndarray
+    fences: np.ndarray
+    firsts: np.ndarray
+    widths: np.ndarray
 
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    for record in csv.reader(lines()):
-        # The reader asks for a line beyond the last only while it waits for a closing quote.
-        if position is None:
-            raise UnreadableFile("a quote is left open")
-        if record:
-            yield record, position
+    def cells(self, chosen: pa.Array) -> pa.Array:
+        """The text of the chosen cells, without their quotes."""
+        bounds = np.column_stack([self.fences, self.fences + 1]).ravel()
+        stretches = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(self.data))
+        raw = stretches.take(pc.add(pc.multiply(chosen, 2), 1)).cast(pa.string())
+        is_quoted = pc.starts_with(raw, '"').fill_null(False)
+        inside, after = pc.extract_regex(raw.filter(is_quoted), _QUOTED_CELL).flatten()
+        unquoted = pc.binary_join_element_wise(pc.replace_substring(inside, '""', '"'), after, "")
+        return pc.replace_with_mask(raw, is_quoted, unquoted)
+
+
+def _scan(content: bytes) -> _Records:
+    """Find the records that are not empty lines.
+
+    An odd run of quotes closes an open cell, and otherwise opens one only if it stands at the cell's start.
+    """
+    data = np.frombuffer(b"\n" + content + b"\n", np.uint8)
+    is_fence = (data == ord(",")) | (data == ord("\n")) | (data == ord("\r"))
+    starts, ends = (np.flatnonzero(np.diff(data == ord('"'))) + 1).reshape(-1, 2).T
+    odd_runs = starts[(ends - starts) % 2 == 1]
+    can_open = is_fence[odd_runs - 1]
+    turns = np.cumsum(can_open)
+    is_open = np.append(False, (turns - np.maximum.accumulate(turns * ~can_open)) % 2 == 1)
+    if is_open[-1]:
+        raise UnreadableFile("a quote is left open")
+    fences = np.flatnonzero(is_fence)
+    fences = fences[~is_open[np.searchsorted(odd_runs, fences)]]
+    breaks = np.flatnonzero(data[fences] != ord(","))
+    filled = np.diff(fences[breaks]) > 1
+    return _Records(data, fences, breaks[:-1][filled], np.diff(breaks)[filled])
 
 
 def _cut(content: bytes, known: Sequence[str], size: int) -> list[dict]:
     """A row for the file's header, and one for each piece of ``size`` records."""
     try:
-        text = content.decode("utf-8-sig")
+        content.decode()
     except UnicodeDecodeError as problem:
         raise UnreadableFile("the text is not UTF-8") from problem
-    records = _records(text)
-    header, end = next(records, (None, 0))
-    if header is None:
+    records = _scan(content.removeprefix(codecs.BOM_UTF8))
+    if not len(records.firsts):
         raise UnreadableFile("there is no header")
-    cuts = [end]
-    for record_no, (record, end) in enumerate(records, 1):
-        if len(record) > len(header):
-            raise UnreadableFile("a record is longer than the header")
-        if record_no % size == 0:
-            cuts.append(end)
-    names = repair_header(header)
+    if records.widths.max() > records.widths[0]:
+        raise UnreadableFile("a record is longer than the header")
+    names = repair_header(records.cells(pa.array(records.firsts[0] + np.arange(records.widths[0]))).to_pylist())
     places = [names.index(name) if name in names else len(names) for name in known]
     places += [place for place, name in enumerate(names) if place not in places and not is_junk_column(name)]
     slots = {place: slot for slot, place in enumerate(places)}
+    cuts = [*records.fences[records.firsts[1::size]], len(records.data)]
     pieces = [
-        {"record_no": 1 + number * size, "places": places, "piece": text[start:stop]}
-        for number, (start, stop) in enumerate(itertools.pairwise([*cuts, end]))
-        if start < stop
+        {"record_no": 1 + number * size, "places": places, "piece": records.data[start:stop].tobytes()}
+        for number, (start, stop) in enumerate(itertools.pairwise(cuts))
     ]
     return [{"record_no": 0, "header": [(name, slots.get(place)) for place, name in enumerate(names)]}, *pieces]
 
 
-def _parse(piece: str | None, places: list[int] | None) -> pa.Array:
+def _parse(piece: bytes | None, places: list[int] | None) -> pa.Array:
     """One list holding the piece's records, each as the cells at ``places``."""
-    records = [
-        [record[place] if place < len(record) and record[place] not in _MISSING else None for place in places]
-        for record, _ in _records(piece or "")
-    ]
-    return pa.array([records], pa.list_(pa.list_(pa.string())))
+    if piece is None:
+        return pa.array([[]], pa.list_(pa.list_(pa.string())))
+    records = _scan(piece)
+    absent = records.widths[:, None] <= places
+    cells = records.cells(pa.array((records.firsts[:, None] + places).ravel(), mask=absent.ravel()))
+    cells = pc.if_else(pc.is_in(cells, pa.array(MISSING_CELLS)), None, cells)
+    rows = pa.ListArray.from_arrays(np.arange(len(absent) + 1, dtype=np.int32) * len(places), cells)
+    return pa.ListArray.from_arrays([0, len(rows)], rows)
 
 
 def parse_csv_files(files: DataFrame, known: Sequence[str]) -> DataFrame:
@@ -93,7 +112,7 @@ def parse_csv_files(files: DataFrame, known: Sequence[str]) -> DataFrame:
     pieces = decode_files(
         files.select("filepath", "content"),
         lambda file: _cut(file["content"], known, size),
-        "record_no bigint, header array<struct<name: string, slot: int>>, places array<int>, piece string",
+        "record_no bigint, header array<struct<name: string, slot: int>>, places array<int>, piece binary",
     )
     parsed = map_batches(
         pieces.repartition(shuffle_tasks(files.sparkSession), "filepath", "record_no"),

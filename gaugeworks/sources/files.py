@@ -1,16 +1,21 @@
 """Folders as tables of files, and decoding that survives broken files."""
 
+import itertools
 import logging
+import re
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeworks.operators.batches import spread
-from gaugeworks.sources.storage import qualified, write_table
+from gaugeworks.operators.batches import small_table, spread
+from gaugeworks.sources.storage import literal, matching_entries, qualified, write_table
+from gaugeworks.workspace import shuffle_tasks
 
 _log = logging.getLogger(__name__)
 
@@ -25,18 +30,51 @@ class UnreadableFile(ValueError):
     """A file is empty, cut short or not of the expected format."""
 
 
+def _overlooked_entries(spark: SparkSession, root: str, pattern: str) -> Iterator[tuple[str, int, int]]:
+    """Relative path, size and time of the files that Spark's listing drops for being empty or named with a '_'."""
+    for depth in itertools.count():
+        for path, size, changed in matching_entries(spark, root, "[^.]*/" * depth + pattern):
+            relative = path[len(root) :]
+            if size is not None and "/." not in relative and (size == 0 or re.search("/_[^/=]*(/|$)", relative)):
+                yield relative[1:], size, changed
+        if all(size is not None for _, size, _ in matching_entries(spark, root, "[^.]*/" * depth + "[^.]*")):
+            return
+
+
+def _read_overlooked(spark: SparkSession, root: str, entries: list[tuple[str, int, int]]) -> DataFrame:
+    """No reader of Spark's opens these files, so tasks read them through Arrow's file systems."""
+    uri = quote(re.sub("^s3a:", "s3:", root), safe="/:@")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            content = b""
+            if entry.pop("size"):
+                file_system, folder = FileSystem.from_uri(uri)
+                with file_system.open_input_stream(f"{folder}/{entry['filepath']}", compression=None) as stream:
+                    content = stream.readall()
+            yield pa.RecordBatch.from_pylist([entry | {"content": content}])
+
+    listed = small_table(spark, entries, "filepath string, size bigint, changed bigint")
+    dealt = listed.repartition(min(len(entries), shuffle_tasks(spark)), "filepath")
+    files = dealt.mapInArrow(read, "filepath string, changed bigint, content binary")
+    return files.selectExpr("filepath", "timestamp_millis(changed) AS modified_at", "content")
+
+
 def read_folder(spark: SparkSession, root: str, pattern: str = "*", stream: bool = False) -> DataFrame:
     """Every file under ``root`` whose name matches: ``filepath`` (relative), ``modified_at``, ``content``.
 
-    Spark's listing leaves out empty files and names that start with '.' or '_'.
+    Only names that start with a dot are hidden. A ``stream`` also waits with files that are still empty or named
+    with a leading '_', as writers do until they have finished.
     """
     reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    prefix_length = len(qualified(spark, root).rstrip("/")) + 1
-    return reader.load(root, recursiveFileLookup=True, pathGlobFilter=pattern).select(
-        F.substr("path", F.lit(prefix_length + 1)).alias("filepath"),
+    root = qualified(spark, root).rstrip("/")
+    files = reader.load(literal(root), recursiveFileLookup=True, pathGlobFilter=pattern).select(
+        F.substr("path", F.lit(len(root) + 2)).alias("filepath"),
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
+    overlooked = [] if stream else list(_overlooked_entries(spark, root, pattern))
+    return files.union(_read_overlooked(spark, root, overlooked)) if overlooked else files
 
 
 def _size(row: dict) -> int:

@@ -1,14 +1,13 @@
 """PNG bytes to RGB pixels. Spark's image source reads only from paths, not from a column of bytes."""
 
 import struct
+import sys
 import zlib
 
 import numpy as np
 
 from gaugeworks.sources.files import UnreadableFile
 
-MAX_PIXELS = 1 << 27
-
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PALETTE = 3
 # Per colour type, the values in a pixel and the bit depths that the format allows.
@@ -16,6 +15,8 @@ _COLOUR_TYPES = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8))
 # Per row filter, how many halves of the left, upper and Paeth neighbour predict a byte.
 _FILTERS = np.array([(0, 0, 0), (2, 0, 0), (0, 2, 0), (1, 1, 0), (0, 0, 2)], np.int16)
 _LEFT, _UP = 1, 2
+# Rows are unfiltered in bands about as high as the image is wide, within these bounds.
+_BAND_ROWS = (128, 1024)
 # Per interlace method, each pass's first row, first column, row step and column step.
 _PASSES = {
     0: [(0, 0, 1, 1)],
@@ -38,18 +39,17 @@ def _chunks(content: bytes) -> dict[bytes, bytes]:
     return {kind: b"".join(pieces) for kind, pieces in parts.items()}
 
 
-def _unfilter_by_column(filters: np.ndarray, pixels: np.ndarray) -> np.ndarray:
+def _unfilter_band(filters: np.ndarray, pixels: np.ndarray, above: np.ndarray | int) -> np.ndarray:
     """Undo row filters that predict a byte from those both left of and above it.
 
     Every row is shifted one pixel further right than the row before, which makes each column depend only
     on the two columns before it.
     """
     height, width, step = pixels.shape
-    if (height + width) * height > 4 * MAX_PIXELS:
-        raise ValueError("too tall")
     rows = np.arange(1, height + 1)[:, None]
     places = rows + 1 + np.arange(width), rows
     skewed = np.zeros((height + width + 1, height + 1, step), np.int16)
+    skewed[1 : width + 1, 0] = above
     skewed[places] = pixels
     left_share, up_share, paeth_share = np.repeat(_FILTERS[filters].T, step, axis=1)
     columns = skewed.reshape(len(skewed), -1)
@@ -68,7 +68,11 @@ def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
     """The bytes of lines that each start with their filter's number, for pixels of ``step`` bytes."""
     filters, pixels = lines[:, 0], lines[:, 1:].reshape(len(lines), -1, step).copy()
     if filters.max() > _UP:
-        return _unfilter_by_column(filters, pixels).reshape(len(lines), -1)
+        rows = int(np.clip(pixels.shape[1], *_BAND_ROWS))
+        for top in range(0, len(lines), rows):
+            band = slice(top, top + rows)
+            pixels[band] = _unfilter_band(filters[band], pixels[band], pixels[top - 1] if top else 0)
+        return pixels.reshape(len(lines), -1)
     pixels[filters == _LEFT] = pixels[filters == _LEFT].cumsum(axis=1, dtype=np.uint8)
     for above in np.flatnonzero(filters[1:] == _UP):
         pixels[above + 1] += pixels[above]
@@ -78,11 +82,11 @@ def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
 def _pixels(chunks: dict[bytes, bytes]) -> np.ndarray:
     width, height, depth, colour, compression, filtering, interlace = struct.unpack(">2I5B", chunks[b"IHDR"])
     channels, depths = _COLOUR_TYPES[colour]
-    if depth not in depths or compression or filtering or not 0 < width * height <= MAX_PIXELS:
+    if depth not in depths or compression or filtering or not width * height:
         raise ValueError("impossible header")
     inflater = zlib.decompressobj()
-    data = inflater.decompress(chunks[b"IDAT"], (width * channels + 8) * (height + 8) * 2)
-    if not inflater.eof:
+    data = inflater.decompress(chunks[b"IDAT"], min((width * channels + 8) * (height + 8) * 2, sys.maxsize))
+    if not inflater.eof or 8 * len(data) < width * height * channels * depth:
         raise ValueError("the pixel data does not end where it should")
     values, start = np.zeros((height, width, channels), np.uint8), 0
     for top, left, row_step, column_step in _PASSES[interlace]:

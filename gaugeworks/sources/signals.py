@@ -39,7 +39,7 @@ def read_npz(content: bytes, groups: Sequence[str]) -> Channels:
 
 
 def read_hdf5(content: bytes, groups: Sequence[str]) -> Channels:
-    """The datasets directly under the groups of an HDF5 file. Without ``h5py`` it is unreadable."""
+    """The datasets directly under the groups of an HDF5 file. It needs ``h5py``."""
     import h5py
 
     with h5py.File(io.BytesIO(content), "r") as file:
@@ -56,13 +56,14 @@ def ingest_signals(
 ) -> DataFrame:
     """One row of ``grp``, ``channel``, ``n_dims`` and flattened ``samples`` per channel of each file.
 
-    A file that fails anywhere gives only an ``error`` row, and one without channels a row of nulls.
+    A file that fails anywhere gives only an ``error`` row, and one without channels a row of nulls. A lack of
+    memory or of a library is no fault of the file, and stops the job.
     """
 
     def decode(file: dict) -> list[dict]:
         try:
             channels = decoder(file["content"], groups)
-        except MemoryError:
+        except (ImportError, MemoryError):
             raise
         except Exception as problem:
             # Archive readers answer damaged bytes with exceptions of many kinds.

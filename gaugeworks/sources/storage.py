@@ -1,9 +1,12 @@
 """Small file operations on any file system that Spark can reach, and guarded output folders."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_STATUS = re.compile(r"(?s)\{path=(.*); isDirectory=\w+(?:; length=(\d+))?.*?; modification_time=(-?\d+)")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -16,6 +19,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is a folder."""
     file_system, location = _locate(spark, path)
@@ -27,12 +36,13 @@ def literal(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under a folder that match a glob pattern, sorted."""
+def matching_entries(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, int | None, int]]:
+    """Path, size (None for a folder) and time of change in milliseconds, of what matches a glob under a folder."""
     file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    # Joined in the JVM, because fetching thousands of paths one by one takes seconds.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
-    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")) if paths else []
+    statuses = file_system.globStatus(location)
+    # Joined in the JVM, because fetching thousands of entries one by one takes seconds.
+    described = spark._jvm.scala.Predef.genericWrapArray(statuses).mkString("\0").split("\0") if statuses else []
+    return [(found[1], found[2] and int(found[2]), int(found[3])) for found in map(_STATUS.search, described)]
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -45,6 +55,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new small file that readers see either whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, content)
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} could not be written; is there a second writer?")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read one small file."""
     file_system, location = _locate(spark, path)
@@ -62,7 +81,7 @@ def output_writer(df: DataFrame, path: str) -> DataFrameWriter:
     """
     file_system, location = _locate(df.sparkSession, path)
     occupied = file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
-    if occupied and not matching_paths(df.sparkSession, path, "{_SUCCESS,_temporary}"):
+    if occupied and not matching_entries(df.sparkSession, path, "{_SUCCESS,_temporary}"):
         raise FileExistsError(f"{path} holds something other than an earlier output; choose another path")
     return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
