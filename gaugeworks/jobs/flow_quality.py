@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import utc_day
 from gaugeworks.functions.text import quoted
+from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.cleaning import dedup_keep_first, drop_junk_columns, reconcile_columns, require_columns
 from gaugeworks.operators.exports import (
     export_layouts,
@@ -30,10 +31,11 @@ from gaugeworks.operators.flows import (
     present,
     quality_report,
 )
+from gaugeworks.operators.joins import attach
 from gaugeworks.sources.csv import write_csv, write_csv_per_key
 from gaugeworks.sources.merge_table import MergeTable
 from gaugeworks.sources.tables import read_csv_or_parquet
-from gaugeworks.workspace import materialize, scratch_path, together
+from gaugeworks.workspace import materialize, scratch_path, store, together
 
 # How the log's second protocol column is named in a table and in a repaired CSV header.
 _SECOND_PROTOCOL = ("protocol_1", "protocol.1")
@@ -81,7 +83,7 @@ def clean_flows(raw: DataFrame) -> CleanedFlows:
     values = [name for name in repaired.columns if name != "row_id"]
     # The second protocol column is only a check on the first, so it cannot keep a blank record alive.
     normalized = normalize_flows(repaired.select("row_id", *map(quoted, values)), values, ["protocol_dup"])
-    judged = materialize(judge_first_records(normalized))
+    judged = store(judge_first_records(normalized), "judged-flows")
     return CleanedFlows(raw, judged, clip_flows(judged))
 
 
@@ -102,9 +104,9 @@ def run_export_cleaning(files: DataFrame, clean_folder: str, model_folder: str)
     Returns one summary row per file. Files that are unreadable or lack an endpoint column are reported
     there and skipped. Both folders are replaced on a rerun.
     """
-    parsed = materialize(parse_exports(files))
+    parsed = store(parse_exports(files), "parsed-exports")
     layouts = materialize(export_layouts(parsed))
-    judged = materialize(judge_exports(parsed, layouts))
+    judged = store(judge_exports(parsed, layouts), "judged-exports")
     clean = clip_flows(judged, by=["filepath"])
     model = model_table(clean)
 
@@ -126,29 +128,49 @@ def _fold_first_records(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return dedup_keep_first(rows, [*by, *FLOW_KEY], "row_id", **totals)
 
 
+def _unmerged(named: DataFrame, table: MergeTable) -> tuple[list[tuple[str, dict]], DataFrame]:
+    """The name and note of each change still to merge, and those changes' records by ``change_no``.
+
+    A delivery that has grown since it was merged gets a further change, with the records beyond its last one.
+    """
+    extents = named.groupBy("delivery").agg(F.count("*"), F.max("row_id")).orderBy("delivery")
+    changes, wanted = [], []
+    for delivery, rows, last_row_id in extents.toLocalIterator():
+        part, merged = 0, {"rows": 0, "last_row_id": None}
+        while note := table.note(f"{part}:{delivery}"):
+            part, merged = part + 1, note["extent"]
+        if rows > merged["rows"] or last_row_id > merged["last_row_id"]:
+            wanted.append((delivery, len(changes), merged["last_row_id"], merged["rows"]))
+            changes.append((f"{part}:{delivery}", {"rows": rows, "last_row_id": last_row_id}))
+    fields = "delivery string, change_no int, merged_through bigint, merged_rows bigint"
+    records = attach(named, small_table(named.sparkSession, wanted, fields), ["delivery"])
+    if any(merged_rows for *_, merged_rows in wanted):
+        earlier = records.where("row_id <= merged_through").groupBy("delivery", "merged_rows").count()
+        if changed := earlier.where("count > merged_rows").first():
+            raise ValueError(f"Delivery {changed.delivery} has new records among those that were merged already")
+    return changes, records.where("merged_through IS NULL OR row_id > merged_through")
+
+
 def merge_deliveries(raw: DataFrame, path: str, delivery: Column | None = None) -> DataFrame:
     """Upsert deliveries, in order of name, into the table of first records at ``path``, and return it.
 
     A record with a lower ``row_id`` takes over its flow; ``n_seen`` and ``last_loaded_at`` cover all
-    deliveries. ``delivery`` names each record's delivery, by default its UTC day of loading. A name is
-    merged only once, so a rerun goes on where the last one stopped, and a delivery must be complete.
+    deliveries. ``delivery`` names each record's delivery, by default its UTC day of loading. A record is merged
+    only once, so a rerun goes on where the last one stopped. A merged delivery may grow by records with higher
+    ids; if it gains others, the job refuses it.
     """
     spark = raw.sparkSession
     table = MergeTable(spark, path, _fold_first_records)
     name = (utc_day("loaded_at") if delivery is None else delivery).cast("string")
-    pending = sorted(row[0] for row in raw.select(name).distinct().collect() if not table.has(row[0]))
-    records = raw.withColumn("delivery_no", F.array_position(F.lit(pending).cast("array<string>"), name))
+    changes, records = _unmerged(raw.withColumn("delivery", name), table)
     sightings = normalize_flows(
-        records.where("delivery_no > 0").selectExpr(
-            "row_id", *FLOW_COLUMNS, "1L AS n_seen", "loaded_at AS last_loaded_at", "delivery_no"
-        )
+        records.selectExpr("row_id", *FLOW_COLUMNS, "1L AS n_seen", "loaded_at AS last_loaded_at", "change_no")
     )
-    if pending:
+    if changes:
         # One pass reduces and files all deliveries, so that no merge reads another one's records.
         inbox = scratch_path(spark, "deliveries")
-        _fold_first_records(sightings, ["delivery_no"]).write.partitionBy("delivery_no").parquet(inbox)
+        _fold_first_records(sightings, ["change_no"]).write.partitionBy("change_no").parquet(inbox)
         filed = spark.read.schema(sightings.schema).parquet(inbox)
-        for number, pending_name in enumerate(pending, 1):
-            table.merge(pending_name, filed.where(f"delivery_no = {number}").drop("delivery_no"))
-    table.compact()
-    return sightings.drop("delivery_no") if table.is_empty() else table.read()
+        for number, (change, extent) in enumerate(changes):
+            table.merge(change, filed.where(f"change_no = {number}").drop("change_no"), extent=extent)
+    return sightings.drop("change_no") if table.is_empty() else table.read()

@@ -11,7 +11,7 @@ from gaugeworks.sources.csv import read_written_csv, write_csv
 from gaugeworks.sources.files import report_unreadable
 from gaugeworks.sources.storage import write_table
 from gaugeworks.sources.tables import read_table, table_path
-from gaugeworks.workspace import materialize, scratch_path
+from gaugeworks.workspace import materialize, scratch_path, store
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def flow_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readable exports as one typed flow table in file order; the unreadable ones are listed."""
-    parsed = materialize(exports.parse_exports(_exports(spark, data_dir)))
+    parsed = store(exports.parse_exports(_exports(spark, data_dir)), "parsed-exports")
     report_unreadable(parsed, scratch_path(spark, "unreadable-exports"))
     return exports.export_records(parsed)
 

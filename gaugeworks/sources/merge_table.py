@@ -1,16 +1,18 @@
 """Idempotent appends and upserts on plain Parquet folders."""
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gaugeworks.sources.storage import literal, matching_paths
+from gaugeworks.sources.storage import exists, literal, publish_bytes, read_bytes, write_bytes
 
 VERSION = "_version"
-_SNAPSHOT = "snapshot"
 
 
 def latest_per_key(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -25,12 +27,12 @@ def latest_per_key(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A table that one writer changes in named steps, each stored in a numbered subfolder.
+    """A table that one writer changes in named steps, each stored in a folder of its own.
 
-    A change costs only its own rows: ``fold`` combines the rows of one key when the table is read, and
-    every ``compact_after`` changes a snapshot takes their place. Without ``fold``, changes are appends.
-    A folder counts once Spark has marked it complete, so an interrupted change leaves no trace. Nothing
-    is ever deleted; older folders stay as the table's history.
+    ``fold`` combines the rows of one key when the table is read; without it, changes are appends. A numbered log
+    entry commits each step and lists the live folders, so nothing is ever listed and an interrupted step leaves no
+    trace. ``compact_after`` folders of one tier are merged into one of the next. The live folders, and the times
+    that a row is rewritten, thus grow only with the logarithm of the number of steps. Nothing is deleted.
     """
 
     spark: SparkSession
@@ -38,53 +40,80 @@ class MergeTable:
     fold: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 16
 
+    def note(self, name: str) -> dict | None:
+        """What was noted with the change of this name, or None if it has not been merged."""
+        if not exists(self.spark, self._claim(name)):
+            return None
+        entry = self._entry(int(read_bytes(self.spark, self._claim(name)) or 0))
+        return entry["note"] if entry["name"] == name else None
+
     def has(self, name: str) -> bool:
         """Whether the change of this name has been merged."""
-        return bool(matching_paths(self.spark, self.path, f"{'?' * 9}-{self._label(name)}/_SUCCESS"))
+        return self.note(name) is not None
 
     def is_empty(self) -> bool:
         """Whether no change has been merged yet."""
-        return not self._live_folders()
+        return not exists(self.spark, self._log(1))
 
-    def merge(self, name: str, rows: DataFrame) -> bool:
+    def merge(self, name: str, rows: DataFrame, **note: object) -> bool:
         """Merge a change that has at most one row per key. A name seen before is skipped, giving False."""
         if self.has(name):
             return False
-        self._write(self._label(name), rows)
-        if self.fold and len(self._live_folders()) > self.compact_after:
-            self.compact()
+        head = self._commit(self._head(), rows, name=name, note=note)
+        while len(head["live"]) >= self.compact_after and head["live"][-self.compact_after][1] == head["live"][-1][1]:
+            head = self._commit(head, self._rows(head, self.compact_after), self.compact_after)
         return True
 
     def compact(self) -> None:
-        """Store the folded table as a snapshot, so that readers no longer fold the changes before it."""
-        if len(self._live_folders()) > 1:
-            self._write(_SNAPSHOT, self.read())
+        """Merge all live folders into one, so that readers have nothing to fold."""
+        head = self._head()
+        if len(head["live"]) > 1:
+            self._commit(head, self._rows(head, len(head["live"])), len(head["live"]))
 
     def read(self) -> DataFrame:
         """The table as of its last complete change."""
-        folders = self._live_folders()
-        if not folders:
+        head = self._head()
+        if not head["live"]:
             raise FileNotFoundError(f"Nothing has been merged into {self.path}")
-        rows = self.spark.read.option("mergeSchema", len(folders) > 1).parquet(*map(literal, folders))
-        return (self.fold(rows) if self.fold and len(folders) > 1 else rows).drop(VERSION)
-
-    @staticmethod
-    def _label(name: str) -> str:
-        return f"change-{quote(name, safe='')}"
-
-    def _live_folders(self) -> list[str]:
-        """The last snapshot and the complete changes after it."""
-        live: list[str] = []
-        for marker in matching_paths(self.spark, self.path, "*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            label = folder.rpartition("/")[2].partition("-")[2]
-            live = [folder] if label == _SNAPSHOT else [*live, folder]
-        return live
-
-    def _write(self, label: str, rows: DataFrame) -> None:
-        started = matching_paths(self.spark, self.path, "[0-9]*")
-        version = int(started[-1].rpartition("/")[2].partition("-")[0]) + 1 if started else 1
-        writer = rows.withColumn(VERSION, F.lit(version)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/{version:09d}-{label}"
-        )
+        return self._rows(head, len(head["live"]))
+
+    def _log(self, version: int) -> str:
+        return f"{self.path}/log/{version:09d}.json"
+
+    def _claim(self, name: str) -> str:
+        """The file that says in which log entry to look for a name."""
+        return f"{self.path}/names/change-{quote(name, safe='')}"
+
+    def _entry(self, version: int) -> dict:
+        if not exists(self.spark, self._log(version)):
+            return {"version": 0, "name": None, "live": [], "fields": []}
+        return json.loads(read_bytes(self.spark, self._log(version)))
+
+    def _head(self) -> dict:
+        """The last log entry, found by doubling and halving a stride."""
+        version, stride = 0, 1
+        while stride:
+            found = exists(self.spark, self._log(version + stride))
+            version, stride = (version + stride, 2 * stride) if found else (version, stride // 2)
+        return self._entry(version)
+
+    def _rows(self, head: dict, newest: int) -> DataFrame:
+        schema = StructType.fromJson({"fields": head["fields"]}).add(VERSION, "integer")
+        folders = (literal(f"{self.path}/{folder}") for folder, _ in head["live"][-newest:])
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return (self.fold(rows) if self.fold and newest > 1 else rows).drop(VERSION)
+
+    def _commit(
+        self, head: dict, rows: DataFrame, replaced: int = 0, name: str | None = None, note: dict | None = None
+    ) -> dict:
+        """Store rows in place of the ``replaced`` newest folders, one tier above them, and return the new head."""
+        version = head["version"] + 1
+        folder, kept = f"{version:09d}-{uuid.uuid4().hex}", len(head["live"]) - replaced
+        rows.withColumn(VERSION, F.lit(version)).write.parquet(f"{self.path}/{folder}")
+        fields = {field["name"]: field for field in [*head["fields"], *rows.schema.jsonValue()["fields"]]}
+        live = [*head["live"][:kept], (folder, head["live"][kept][1] + 1 if replaced else 0)]
+        entry = {"version": version, "name": name, "note": note, "live": live, "fields": list(fields.values())}
+        if name is not None:
+            write_bytes(self.spark, self._claim(name), str(version).encode())
+        publish_bytes(self.spark, self._log(version), json.dumps(entry).encode())
+        return entry

@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.sources.merge_table import MergeTable, latest_per_key
-from gaugeworks.workspace import materialize
+from gaugeworks.workspace import materialize, prefer
 
 Shape = Callable[[DataFrame], DataFrame]
 
+# Streams remember every id they have seen, which outgrows the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The shape of a table that takes a stream's rows as they are."""
@@ -33,6 +41,7 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. It runs a batch ``every`` so often, or else stops once it has caught up."""
+        prefer(self.rows.sparkSession, _STATE_ON_DISK)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.rows.writeStream.outputMode("update" if self.keys else "append")

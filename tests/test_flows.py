@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs.flow_quality import clean_flows, merge_deliveries, run_flow_quality
-from gaugeworks.operators.flows import FLOW_COLUMNS, rejected_records
+from gaugeworks.operators.flows import CAPPED, FLOW_COLUMNS, rejected_records, survivors
+from gaugeworks.operators.quantiles import fit_caps
 from gaugeworks.plans import flows, flows_sql
 from gaugeworks.sources.merge_table import MergeTable
 from gaugeworks.sources.tables import read_table, table_path
@@ -129,8 +130,9 @@ def test_merging_resumes_after_a_stop_and_lets_late_records_take_over(spark, tmp
     raw = read_table(spark, add_rows(tmp_path, "flow_records", days), "flow_records")
     path, merge = str(tmp_path / "table"), MergeTable.merge
 
-    def fail_on_the_second_day(table, name, rows):
-        return merge(table, name, rows.withColumn("n_seen", F.expr("n_seen DIV 0")) if name.endswith("04") else rows)
+    def fail_on_the_second_day(table, name, rows, **note):
+        failing = rows.withColumn("n_seen", F.expr("n_seen DIV 0"))
+        return merge(table, name, failing if name.endswith("04") else rows, **note)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         patch.setattr(MergeTable, "merge", fail_on_the_second_day)
@@ -141,6 +143,23 @@ def test_merging_resumes_after_a_stop_and_lets_late_records_take_over(spark, tmp
         assert (row["row_id"], row["sent_data"], row["n_seen"], row["last_loaded_at"]) == (2, 7, 3, at(2e5))
 
 
+def test_a_day_that_grows_after_its_merge_is_merged_on_or_refused(spark, tmp_path):
+    def merged(*records):
+        raw = read_table(spark, add_rows(tmp_path, "flow_records", records), "flow_records")
+        return sorted(merge_deliveries(raw, str(tmp_path / "table")).select("row_id", "n_seen").collect())
+
+    assert merged(flow(5)) == [(5, 1)]
+    assert merged(flow(6), flow(7, sport="1005")) == [(5, 2), (6, 1)]
+    with pytest.raises(ValueError, match="2025-03-03 has new records"):
+        merged(flow(1))
+
+
+def test_caps_are_fitted_without_reading_the_text_columns(spark, log_dir):
+    caps = fit_caps(survivors(clean_flows(read_table(spark, log_dir, "flow_records")).judged), CAPPED)
+    [schema] = [line for line in plan_of(caps).splitlines() if line.startswith("ReadSchema")]
+    assert schema == "ReadSchema: struct<duration:double,sent_data:bigint,rcvd_data:bigint,stage:string>"
+
+
 def test_sketched_caps_are_within_their_rank_tolerance(spark, data_dir):
     exact = run_sql(flows_sql.UNCLIPPED_VALUES, data_dir)
     estimates = flows.flow_caps_approx(spark, data_dir).collect()

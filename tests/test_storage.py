@@ -1,11 +1,17 @@
 """CSV scanning, guarded outputs, merge tables and the shared folder."""
 
+import csv
+import io
+import random
 from types import SimpleNamespace
 
 import pytest
 
 from gaugeworks.operators.batches import small_table
+from gaugeworks.sources import storage
 from gaugeworks.sources.csv import repair_header, scan_csv, write_csv
+from gaugeworks.sources.exports import parse_csv_files
+from gaugeworks.sources.files import read_folder
 from gaugeworks.sources.merge_table import MergeTable, latest_per_key
 from gaugeworks.workspace import CHECKPOINT_DIR, scratch_path, shared_folder
 from tests.media import write_files
@@ -27,10 +33,49 @@ def test_scan_numbers_records_in_file_order_across_files_and_splits(spark, tmp_p
     files = {"a.csv": range(1, 20), "b.csv": range(20, 500)}
     folder = write_files(tmp_path, {name: "\n".join(["n", *map(str, rows)]).encode() for name, rows in files.items()})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = scan_csv(spark, folder, {"n": "bigint"}, order="row_id", multi_line=False).collect()
+        numbered = scan_csv(spark, folder, {"n": "bigint"}, order="row_id").collect()
     assert sorted(numbered) == [(n, n) for n in range(1, 500)]
 
 
+def test_scan_reads_each_file_by_its_own_header(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": b"sip,dip\n1,2\n", "b.csv": b"\ndip,note,sip\r\n4,x,3\r\n6\r\n"})
+    table = scan_csv(spark, folder, {}, order="row_id")
+    assert table.columns == ["row_id", "sip", "dip", "note"]
+    assert sorted(table.collect()) == [(1, "1", "2", None), (2, "3", "4", "x"), (3, None, "6", None)]
+
+
+@pytest.mark.parametrize(
+    ("text", "problem"), [(b"a,b\n1,2,\n", "bad.csv has a record of 3"), (b'a\n"1\n2', "left open")]
+)
+def test_scan_reports_what_it_cannot_read_whole(spark, tmp_path, text, problem):
+    # The files are made up, and deliberately corrupt.
+    with pytest.raises(ValueError, match=problem):
+        scan_csv(spark, write_files(tmp_path, {"bad.csv": text}))
+
+
+def test_both_readers_agree_with_pythons_on_awkward_quotes_and_one_file_fills_many_tasks(spark, tmp_path):
+    chooser = random.Random(0)
+    cells = ["é", "", '""', '"a,b"', '"a\nb\r\n\nc"', '"""\n"",x"', '5" pipe', '"a"b""c', '"\n,"', ' "x']
+    text = "a,b,c\n" + "".join(f"{n},{','.join(chooser.choices(cells, k=2))}\r\n" for n in range(400))
+    expected = [[cell or None for cell in record] for record in csv.reader(io.StringIO(text, newline=""))][1:]
+    folder = write_files(tmp_path, {"log.csv": text.encode()})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+        scanned = scan_csv(spark, f"{folder}/log.csv", {}).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((list(row[:3]) for row in scanned), key=lambda row: int(row[0])) == expected
+    assert len({row.task for row in scanned}) > 4
+    parsed = parse_csv_files(read_folder(spark, folder), []).where("record_no > 0").orderBy("record_no")
+    assert [row.cells for row in parsed.collect()] == expected
+
+
+def test_a_folder_loses_neither_empty_files_nor_names_with_an_underscore(spark, tmp_path):
+    files = {"a.png": b"a", "_b.png": b"b", "e.png": b"", "x/_y z/é 1%.png": b"c", "x/_k=1.png": b"d", "x/y/_.png": b""}
+    others = {".hidden.png": b"", "x/.git/_a.png": b"h", "_other.txt": b"o"}
+    folder = write_files(tmp_path / "odd [name]", files | others)
+    found = read_folder(spark, folder, "*.png").collect()
+    assert sorted((row.filepath, bytes(row.content)) for row in found) == sorted(files.items())
+    assert (max(row.modified_at for row in found) - min(row.modified_at for row in found)).total_seconds() < 60
+
+
 def test_an_output_never_replaces_someone_elses_files(spark, tmp_path):
     write_files(tmp_path, {"notes.txt": b"keep me"})
     for path in (tmp_path, tmp_path / "notes.txt"):
@@ -46,7 +91,21 @@ def test_merge_table_upserts_compacts_and_remembers_names(spark, tmp_path):
         for name, rows in changes.items():
             assert table.merge(name, small_table(spark, rows, "key int, value string")) == expected
         assert sorted(table.read().collect()) == [(1, "newest"), (2, "kept"), (3, "late")]
-    assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) == 2
+    assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) == 1
+
+
+def test_a_merge_after_a_hundred_changes_lists_nothing_and_writes_only_its_own_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(storage, "matching_entries")
+    table = MergeTable(spark, str(tmp_path), latest_per_key(["id"]))
+    written = []
+    for number in range(101):
+        before = set(tmp_path.glob("0*"))
+        table.merge(str(number), spark.range(number, number + 1, numPartitions=1))
+        written.append(set(tmp_path.glob("0*")) - before)
+    assert [spark.read.parquet(*map(str, written[number])).count() for number in (10, 100)] == [1, 1]
+    assert spark.read.parquet(f"{tmp_path}/0*").count() < 2 * 101
+    assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) == 6 + 5
+    assert sorted(row.id for row in table.read().collect()) == list(range(101))
 
 
 def test_scratch_lies_under_the_configured_folder(spark):

@@ -73,6 +73,7 @@ def test_late_polls_raise_and_withdraw_alerts_unless_a_lateness_is_set(spark, tm
         polls = stream_table(spark, add_rows(tmp_path, "device_polls", delivery), "device_polls")
         job = devices.processor_alerts(polls, f"{tmp_path}/out", lateness).catch_up()
     assert sorted(row[2:5] for row in job.read("alerts").where("active").collect()) == expected
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
 
 
 def test_only_a_line_feed_interrupts_a_pattern(spark, tmp_path):
