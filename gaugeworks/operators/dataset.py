@@ -1,18 +1,24 @@
 """The modelling table: every run with the same, complete vector of signal features."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.numeric import finite_or_null
 from gaugeworks.functions.text import quoted
 from gaugeworks.operators.joins import shuffle_join
-from gaugeworks.operators.signals import feature_columns, feature_of
+from gaugeworks.operators.signals import RARE_FEATURES, feature_columns, feature_of
 from gaugeworks.operators.vectors import fit_medians, impute, pack_finite, pick, select_features
 from gaugeworks.workspace import materialize
 
 
+def _constant_array(values: Sequence, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 @dataclass(frozen=True)
 class RunDataset:
     """Runs with the vector of features as ``measured``, and as ``features`` with its gaps filled.
@@ -31,14 +37,32 @@ class RunDataset:
     def long(self) -> DataFrame:
         """One row per run and ``feature``, with its ``position``, ``feature_value`` and ``imputed``."""
         cells = self.runs.selectExpr("*", "posexplode(features) AS (position, feature_value)")
-        names = F.lit(list(self.medians)).cast("array<string>")
+        names = _constant_array(self.medians, "string")
         return cells.withColumns({"feature": F.get(names, "position"), "imputed": F.expr("measured[position] IS NULL")})
 
 
+def _vectors(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each file's named features as ``measured``, whether the wide table has them as columns, in its map or not."""
+    columns = {feature_of(column): column for column in wide.columns}
+    places = {name: place for place, name in enumerate(name for name in names if name in columns)}
+    in_columns = pack_finite([columns[name] for name in places])
+    if len(places) == len(names):
+        return wide.select("filename", in_columns.alias("measured"))
+
+    def value(source: Column) -> Column:
+        return F.coalesce(F.get("common", source.place), finite_or_null(F.try_element_at("rare", source.feature)))
+
+    rare = F.col(RARE_FEATURES) if RARE_FEATURES in wide.columns else F.lit(None).cast("map<string, double>")
+    sources = [{"feature": name, "place": places.get(name)} for name in names]
+    measured = F.transform(_constant_array(sources, "struct<feature: string, place: int>"), value)
+    # Exploding an array of one stops Spark from packing the columns again for every feature.
+    both = wide.select("filename", rare.alias("rare"), F.explode(F.array(in_columns)).alias("common"))
+    return both.select("filename", measured.alias("measured"))
+
+
 def _attach_features(runs: DataFrame, wide: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named features as ``measured``. Runs without signals stay; signals without a run do not."""
-    columns = {feature_of(column): column for column in wide.columns}
-    packed = wide.select("filename", pack_finite([columns.get(name) for name in names]).alias("measured"))
+    packed = _vectors(wide, names)
     nothing = F.array_repeat(F.lit(None).cast("double"), len(names))
     return shuffle_join(runs, packed, ["filename"], "left").withColumn("measured", F.coalesce("measured", nothing))
 
@@ -52,7 +76,9 @@ def build_dataset(runs: DataFrame, wide: DataFrame) -> RunDataset:
 
     Features are ordered by name. One that no run has is left out.
     """
-    names = sorted(map(feature_of, select_features(wide, exclude=runs.columns)))
+    has_rare = RARE_FEATURES in wide.columns
+    rare = wide.select(F.explode(F.map_keys(RARE_FEATURES))).distinct().collect() if has_rare else []
+    names = sorted({*map(feature_of, select_features(wide, exclude=runs.columns)), *(row[0] for row in rare)})
     measured = materialize(_attach_features(runs, wide, names))
     medians = fit_medians(measured, "measured")
     known = measured.withColumn("measured", pick("measured", medians)) if len(medians) < len(names) else measured

@@ -17,8 +17,10 @@ from gaugeworks.functions.numeric import is_finite
 from gaugeworks.functions.spectra import spectral_statistics, time_statistics
 from gaugeworks.functions.text import quoted
 from gaugeworks.operators.batches import map_batches
+from gaugeworks.operators.joins import attach, shuffle_join
 from gaugeworks.operators.quantiles import SKETCH_ACCURACY
 from gaugeworks.sources.signals import SIGNAL_GROUPS
+from gaugeworks.workspace import materialize
 
 # Features describe this many samples from the start of a recording; pass ``limit=None`` for all of it.
 SAMPLE_LIMIT = 10_000
@@ -29,8 +31,9 @@ STATISTICS = (*TIME_STATISTICS, *SPECTRAL_STATISTICS)
 
 SIGNAL_KEY = ("filename", "grp", "channel")
 
-# More channel names than this cannot be the columns of one table.
-MAX_CHANNELS = 2000
+# A wide table has columns for its commonest channels, and holds the features of any others in one map.
+COLUMN_CHANNELS = 100
+RARE_FEATURES = "rare_features"
 
 _STEM = "concat('ch_', translate(channel, ' /-', '___')) AS stem"
 # Where channels of one file share a stem, the sensor group wins, and then the greatest name.
@@ -53,12 +56,18 @@ def measurements(signals: DataFrame, limit: int | None = SAMPLE_LIMIT) -> DataFr
 
 
 def clean_signals(signals: DataFrame, limit: int | None = SAMPLE_LIMIT) -> DataFrame:
-    """Each measurement's finite samples within the limit, with counts of those kept and removed."""
-    kept = measurements(signals, limit).select(
-        *SIGNAL_KEY, F.size("samples").alias("n_read"), F.filter("samples", lambda v: is_finite(v)).alias("samples")
-    )
+    """Each measurement's finite samples within the limit, with counts of those kept and removed.
+
+    Copies are found from the key columns, so only the samples of repeated rows are shuffled.
+    """
+    rows = measurements(signals, limit).select(*SIGNAL_KEY, "samples")
+    repeated = materialize(rows.groupBy(*SIGNAL_KEY).count().where("count > 1").drop("count"))
+    one_each = attach(rows, repeated, SIGNAL_KEY, "left_semi").dropDuplicates(list(SIGNAL_KEY))
+    finite = F.filter("samples", lambda value: is_finite(value)).alias("samples")
     return (
-        kept.dropDuplicates(list(SIGNAL_KEY))
+        attach(rows, repeated, SIGNAL_KEY, "left_anti")
+        .union(one_each)
+        .select(*SIGNAL_KEY, F.size("samples").alias("n_read"), finite)
         .where("size(samples) > 0")
         .selectExpr(*SIGNAL_KEY, "size(samples) AS n_samples", "n_read - size(samples) AS n_removed", "samples")
     )
@@ -109,12 +118,17 @@ def named_features(statistics: DataFrame, keys: Sequence[str] = ("filename",)) -
     return winners.selectExpr(*keys, f"stack({len(STATISTICS)}, {pairs}) AS (feature, feature_value)")
 
 
-def channel_stems(signals: DataFrame) -> list[str]:
-    """The ``ch_<channel>`` prefixes of all measurements. It reads no samples."""
-    stems = signals.where(_is_measurement()).selectExpr(_STEM).distinct().orderBy("stem").take(MAX_CHANNELS + 1)
-    if len(stems) > MAX_CHANNELS:
-        raise ValueError(f"Over {MAX_CHANNELS} channel names do not fit a wide table; use named_features")
-    return [row.stem for row in stems]
+def channel_stems(signals: DataFrame, existing: Sequence[str] = ()) -> tuple[list[str], bool]:
+    """The ``ch_<channel>`` prefixes that get columns, and whether there are rarer ones. It reads no samples.
+
+    Channels that have ``existing`` columns in a stored table keep them.
+    """
+    known = [feature.removesuffix("_rms") for feature in map(feature_of, existing) if feature.endswith("_rms")]
+    counted = signals.where(_is_measurement()).groupBy(F.expr(_STEM)).count()
+    ranked = counted.orderBy(~F.col("stem").isin(known), F.desc("count"), "stem")
+    found = [row.stem for row in ranked.take(COLUMN_CHANNELS + 1)]
+    room = COLUMN_CHANNELS - len(set(known) - set(found))
+    return sorted(found[:room]), len(found) > room
 
 
 def feature_of(column: str) -> str:
@@ -134,12 +148,7 @@ def feature_columns(features: Iterable[str], existing: Sequence[str] = ()) -> di
     return columns
 
 
-def pivot_features(statistics: DataFrame, stems: Sequence[str], existing: Sequence[str] = ()) -> DataFrame:
-    """:func:`row_statistics` as one row per file and one column per feature, in a single shuffle.
-
-    A file without a usable channel keeps a row of nulls. ``existing`` are the columns of a stored table
-    that the result has to line up with.
-    """
+def _in_columns(statistics: DataFrame, stems: Sequence[str], existing: Sequence[str]) -> DataFrame:
     if not stems:
         return statistics.select("filename").distinct()
     slot = F.when(F.col("n_samples") > 0, F.array_position(F.lit(list(stems)), F.expr(_STEM)))
@@ -150,21 +159,39 @@ def pivot_features(statistics: DataFrame, stems: Sequence[str], existing: Sequen
     return winners.selectExpr("filename", *(f"{cell} AS {quoted(columns[f])}" for f, cell in cells.items()))
 
 
+def pivot_features(
+    statistics: DataFrame, stems: Sequence[str], has_rare: bool = False, existing: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`row_statistics` as one row per file and one column per feature of ``stems``, in a single shuffle.
+
+    With ``has_rare``, all other features are in the map ``RARE_FEATURES``. A file without a usable channel keeps a
+    row of nulls. ``existing`` are the columns of a stored table that the result has to line up with.
+    """
+    if not has_rare:
+        return _in_columns(statistics, stems, existing)
+    statistics = materialize(statistics)
+    rare = named_features(statistics.where(~F.expr(_STEM).isin(list(stems))))
+    entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("feature", "feature_value"))))
+    maps = rare.groupBy("filename").agg(entries.alias(RARE_FEATURES))
+    return shuffle_join(_in_columns(statistics, stems, existing), maps, ["filename"], "left")
+
+
 def feature_table(signals: DataFrame, limit: int | None = SAMPLE_LIMIT, existing: Sequence[str] = ()) -> DataFrame:
     """The wide table of six features per channel, straight from signal rows."""
     statistics = row_statistics(signals.select(*SIGNAL_KEY, "samples"), limit)
-    return pivot_features(statistics, channel_stems(signals), existing)
+    return pivot_features(statistics, *channel_stems(signals, existing), existing)
 
 
 def unpivot_features(wide: DataFrame, keys: Sequence[str] = ("filename",)) -> DataFrame:
     """A wide table as one row of ``feature`` and ``feature_value`` per file and feature that it has."""
-    columns = [name for name in wide.columns if name not in keys]
+    columns = [name for name in wide.columns if name not in (*keys, RARE_FEATURES)]
     values = f"CAST(array({', '.join(map(quoted, columns))}) AS array<double>)"
     names = F.lit([feature_of(column) for column in columns]).cast("array<string>")
     cells = wide.selectExpr(*keys, f"posexplode({values}) AS (position, feature_value)")
-    return cells.where("feature_value IS NOT NULL").select(
+    long = cells.where("feature_value IS NOT NULL").select(
         *keys, F.get(names, "position").alias("feature"), "feature_value"
     )
+    return long.union(wide.select(*keys, F.explode(RARE_FEATURES))) if RARE_FEATURES in wide.columns else long
 
 
 def approximate_medians(features: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import io
 import math
+import sys
 import zipfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeworks.jobs.feature_cache import FeatureCache
+from gaugeworks.operators.dataset import build_dataset
 from gaugeworks.operators.signals import unpivot_features
 from gaugeworks.plans import signals, streams
 from gaugeworks.sources.files import read_folder
@@ -141,6 +144,46 @@ def test_hdf5_files_are_read_where_h5py_is_installed():
     np.testing.assert_equal(read_signal_file(buffer.getvalue(), (MACHINE, SENSOR)), {(SENSOR, "force"): [1, 2]})
 
 
+def test_a_missing_library_stops_the_job_instead_of_blaming_the_file(spark, tmp_path):
+    def without_h5py(content, groups):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setitem(sys.modules, "h5py", None)
+            return read_signal_file(content, groups)
+
+    with pytest.raises(Exception, match="ModuleNotFoundError"):
+        ingest_signals(read_folder(spark, write_files(tmp_path, {"a.h5": b"\x89HDF\r\n"})), without_h5py).collect()
+
+
+def test_any_number_of_channels_reaches_the_cache_and_the_dataset(spark, tmp_path):
+    rows = [("odd", SENSOR, f"c{n}", [n]) for n in range(2500)] + [(name, SENSOR, "z", [7]) for name in "ab"]
+    folder = add_rows(tmp_path, "run_signals", rows)
+    cached = FeatureCache(spark, f"{folder}/cache").fill(read_table(spark, folder, "run_signals")).drop("origin")
+    assert "ch_z_rms" in cached.columns
+    expected = brute_force.named(brute_force.stored_signals(folder))
+    assert len(expected) == 6 * 2502
+    assert_close(values(unpivot_features(cached)), expected)
+    dataset = build_dataset(cached.select("filename"), cached)
+    assert dataset.medians == {key[1]: value for key, value in expected.items()}
+
+
+def test_instalments_of_unsorted_signals_read_each_sample_once(spark, tmp_path):
+    rows = [(name, SENSOR, channel, [1.0]) for channel in "xy" for name in "fadbec"]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda samples: reads.add(1) or samples, "array<double>")
+    source = read_table(spark, add_rows(tmp_path, "run_signals", rows), "run_signals")
+    cache = FeatureCache(spark, f"{tmp_path}/cache")
+    assert cache.fill(source.withColumn("samples", counted("samples")), files_per_update=2).count() == 6
+    assert (len(list(tmp_path.glob("cache/*/features/0*"))), reads.value) == (3, len(rows))
+
+
+def test_cleaning_shuffles_the_samples_of_repeated_rows_only(spark, tmp_path):
+    cleaned = signals.signal_clean_samples(spark, add_rows(tmp_path, "run_signals", ODD_SIGNALS))
+    unique, repeated = plan_of(cleaned).split("\n\n")[0].split("SortAggregate", 1)
+    assert "LeftAnti" in unique and "- Exchange" not in unique
+    assert repeated.index("- Exchange") < repeated.index("LeftSemi")
+    assert described(cleaned)["a", SENSOR, "quarter"] == [8, 0, [1, 0, -1, 0] * 2]
+
+
 def test_a_stopped_extraction_keeps_its_finished_instalments(spark, tmp_path):
     files = {name: npz_bytes({f"{SENSOR}/x": [1.0]}) for name in "abcd"} | {"e": b"stop"}
     delivered = read_table(spark, add_files(tmp_path, "signal_files", files), "signal_files")
