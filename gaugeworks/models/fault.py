@@ -1,11 +1,13 @@
 """The fault classifier: a small class-weighted network over standardised sensor vectors.
 
-MLlib's perceptron can neither weigh classes nor show its progress by epoch, so this one is trained
-across shards with :mod:`gaugeworks.models.training`.
+MLlib's perceptron can neither weigh classes nor show its progress by epoch. Here an epoch is one pass that sums the
+gradient and two small curvature matrices per layer over all rows, followed by one step (Martens and Grosse, 2015).
+Sums do not depend on partitioning, so neither does the model, and a task's work is that of its own rows.
 """
 
 import itertools
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,26 +16,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import sigmoid
-from gaugeworks.models.layers import dense, initial_weights, logistic
-from gaugeworks.models.sums import Arrays, pack, unpack
-from gaugeworks.models.training import Learner, Progress, run_epoch, shard
+from gaugeworks.models.sums import Arrays, collect_sums, pack, unpack
 from gaugeworks.operators.batches import map_batches, to_matrix
 from gaugeworks.operators.metrics import threshold_label
 from gaugeworks.operators.vectors import Scaling, fit_scaling, is_complete
 from gaugeworks.sources.storage import read_bytes, write_bytes
+from gaugeworks.workspace import materialize_measuring
 
 HIDDEN_UNITS = (32, 16)
-DROPOUT = 0.3
 EPOCHS = 30
-LEARNING_RATE = 5e-3
+
+# The weights have a normal prior of this precision, which matters less the more rows there are.
+PRIOR_PRECISION = 3.0
 
 # A fault weighs this much in the loss against 1 for a normal row, and is reported from this probability.
 FAULT_WEIGHT = 0.8
 FAULT_THRESHOLD = 0.92
 
-# Inputs are cut off at this many deviations, so that no finite reading overflows the network.
-_INPUT_LIMIT = 1e6
-_SMALLEST_SHARD = 2048
+# Curvature is raised by the damping, and a step is shortened until the loss it expects to gain is trusted.
+_DAMPING = 1e-3
+_TRUSTED_GAIN = 0.1
 
 
 def predicted_fault(logit: str = "logit") -> Column:
@@ -41,31 +43,25 @@ def predicted_fault(logit: str = "logit") -> Column:
     return threshold_label(sigmoid(F.col(logit)), FAULT_THRESHOLD)
 
 
-def _forward(
-    weights: Arrays, z: np.ndarray, random: np.random.Generator | None = None
-) -> tuple[np.ndarray, Callable[[np.ndarray], Arrays]]:
-    """The logits and their backward step. With ``random``, hidden units drop out as in training."""
-    values, trail = z.clip(-_INPUT_LIMIT, _INPUT_LIMIT), []
-    for depth in range(len(weights)):
-        hidden = depth < len(weights) - 1
-        values, through = dense(weights, f"layer_{depth}", values, relu=hidden)
-        kept = (random.random(values.shape) >= DROPOUT) / (1 - DROPOUT) if hidden and random else 1.0
-        values = values * kept
-        trail.append((through, kept))
-
-    def gradient(slope: np.ndarray) -> Arrays:
-        found: Arrays = {}
-        for through, kept in reversed(trail):
-            slope = through(slope * kept, found)
-        return found
-
-    return values[:, 0], gradient
+def _forward(weights: Arrays, z: np.ndarray, unit: np.ndarray | float = 1.0) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The logits, and each layer's inputs, the last of which is the ``unit`` that its bias multiplies."""
+    inputs = []
+    for matrix in weights.values():
+        inputs.append(np.column_stack([np.maximum(z, 0) if inputs else z, np.broadcast_to(unit, len(z))]))
+        z = inputs[-1] @ matrix
+    return z[:, 0], inputs
 
 
-def loss_gradient(weights: Arrays, random: np.random.Generator | None, z: np.ndarray, labels: np.ndarray) -> Arrays:
-    """The gradient of a minibatch's mean class-weighted cross-entropy."""
-    logits, gradient = _forward(weights, z, random)
-    return gradient(np.where(labels == 1, FAULT_WEIGHT, 1.0) * (logistic(logits) - labels) / len(labels))
+def layer_sums(weights: Arrays, z: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, Arrays]]:
+    """Per layer, the ``gradient`` of the summed class-weighted cross-entropy, and the two factors of its curvature."""
+    logits, inputs = _forward(weights, z)
+    chance, weight = 0.5 + 0.5 * np.tanh(logits / 2), np.where(labels == 1, FAULT_WEIGHT, 1.0)
+    slope, bend = (weight * (chance - labels))[:, None], (weight * chance * (1 - chance))[:, None]
+    effect = np.ones((len(z), 1))
+    for depth, (seen, matrix) in reversed(list(enumerate(zip(inputs, weights.values())))):
+        curvature = {"before": seen.T @ seen, "after": effect.T @ (effect * bend)}
+        yield depth, curvature | {"gradient": seen.T @ (effect * slope)}
+        effect = (effect @ matrix[:-1].T) * (seen[:, :-1] > 0)
 
 
 @dataclass(frozen=True)
@@ -102,33 +98,47 @@ def with_logits(vectors: DataFrame, models: Sequence[FaultModel]) -> DataFrame:
     width = len(scaling.mean)
 
     def compute(batch: pa.RecordBatch) -> list[np.ndarray]:
-        z = to_matrix(batch["features"])
-        return [np.column_stack([_forward(weights, z)[0] for weights in networks])]
+        values = to_matrix(batch["features"])
+        # Shrinking a row and the biases alike shrinks its logit by the same factor, so no reading can overflow.
+        unit = 1 / np.maximum(np.abs(values).max(axis=1), 1)
+        z = (values * unit[:, None] - scaling.mean * unit[:, None]) / scaling.deviation
+        with np.errstate(over="ignore"):
+            return [np.column_stack([_forward(weights, z, unit)[0] / unit for weights in networks])]
+
+    complete = F.when(F.col("usable"), F.col("features")).otherwise(F.array_repeat(F.lit(0.0), width))
+    checked = vectors.withColumn("usable", is_complete("features", width)).withColumn("features", complete)
+    return map_batches(checked, compute, "logits array<double>", checked.drop("features").columns)
+
 
-    z = F.when(F.col("usable"), scaling.standardize("features")).otherwise(F.array_repeat(F.lit(0.0), width))
-    scaled = vectors.withColumn("usable", is_complete("features", width)).withColumn("features", z)
-    return map_batches(scaled, compute, "logits array<double>", scaled.drop("features").columns)
+def _after_epoch(weights: Arrays, scaled: DataFrame, rows: int, rate: float) -> Arrays:
+    totals = collect_sums(scaled, lambda batch: layer_sums(weights, to_matrix(batch["z"]), batch["label"].to_numpy()))
+    decay, steps, gain = PRIOR_PRECISION / rows, {}, 0.0
+
+    def inverse(factor: np.ndarray) -> np.ndarray:
+        return np.linalg.inv(factor / rows + math.sqrt(_DAMPING + decay) * np.eye(len(factor)))
+
+    for depth, (name, matrix) in enumerate(weights.items()):
+        gradient = totals[depth]["gradient"] / rows + decay * matrix
+        steps[name] = inverse(totals[depth]["before"]) @ gradient @ inverse(totals[depth]["after"])
+        gain += np.sum(steps[name] * gradient)
+    rate *= math.sqrt(_TRUSTED_GAIN / max(gain, _TRUSTED_GAIN))
+    return {name: matrix - rate * steps[name] for name, matrix in weights.items()}
 
 
 def train_fault_classifier(training: DataFrame, epochs: int = EPOCHS, seed: int = 42) -> list[FaultModel]:
-    """The model after each epoch, from distinct rows of ``sample_id``, complete ``features`` and ``label``."""
-    rows = training.count()
+    """The model after each epoch, from rows of complete ``features`` and a ``label``."""
+    scaling = fit_scaling(training, "features")
+    scaled = training.select("label", scaling.standardize("features").alias("z"))
+    scaled, rows = materialize_measuring(scaled, F.count("*"))
     if not rows:
         raise ValueError("There are no usable training vectors")
-    scaling = fit_scaling(training, "features")
-    scaled = training.select("sample_id", "label", scaling.standardize("features").alias("z"))
-    shards = shard(scaled, "sample_id", rows, _SMALLEST_SHARD, seed)
-    units = itertools.pairwise([len(scaling.mean), *HIDDEN_UNITS, 1])
-    run = Progress.start(
-        Learner(
-            initial_weights({f"layer_{depth}": shape for depth, shape in enumerate(units)}, seed),
-            examples=lambda batch: (to_matrix(batch["z"]), batch["label"].to_numpy()),
-            gradient=loss_gradient,
-            learning_rate=LEARNING_RATE,
-        )
-    )
+    random, shapes = np.random.default_rng(seed), itertools.pairwise([len(scaling.mean), *HIDDEN_UNITS, 1])
+    weights = {
+        f"layer_{depth}": random.uniform(-1, 1, (inputs + 1, outputs)) / math.sqrt(inputs)
+        for depth, (inputs, outputs) in enumerate(shapes)
+    }
     models = []
     for epoch in range(epochs):
-        run_epoch(shards, [run], [seed, epoch])
-        models.append(FaultModel(run.weights, scaling))
+        weights = _after_epoch(weights, scaled, rows, rate=1 - epoch / epochs)
+        models.append(FaultModel(weights, scaling))
     return models
