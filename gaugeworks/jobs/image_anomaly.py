@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.models.appearance import CODE_SIZE, fit_appearance, score_images
-from gaugeworks.operators.images import image_catalog, with_heat_map
+from gaugeworks.operators.images import image_catalog, photo_catalog, with_heat_map
 from gaugeworks.operators.joins import attach, filter_by_entities
 from gaugeworks.operators.metrics import detector_summary, threshold_counts
 from gaugeworks.operators.ranking import first_rows
 from gaugeworks.sources.files import report_unreadable, unreadable_files
-from gaugeworks.sources.storage import write_table
+from gaugeworks.sources.storage import literal, write_table
 from gaugeworks.workspace import materialize, together
 
 DEFECT_SAMPLES = 3
@@ -76,8 +76,8 @@ def run_image_anomaly(
 ) -> DataFrame:
     """Learn each category from its training images and augmented variants, and judge its test images.
 
-    Returns the verdicts. ``folder`` receives them, the ``models``, ``heat_maps`` of the first defects and
-    the list of ``unreadable`` images.
+    Returns the verdicts. ``folder`` receives them, the ``models`` with their ``thresholds``, ``heat_maps`` of the
+    first defects and the list of ``unreadable`` images.
     """
     catalog = image_catalog(files)
     models, unreadable = fit_appearance(catalog, code_size, variants, seed)
@@ -85,7 +85,27 @@ def run_image_anomaly(
     verdicts, *_ = together(
         files.sparkSession,
         lambda: write_table(inspection.verdicts(), f"{folder}/verdicts"),
+        lambda: write_table(inspection.quality.select("category", "threshold"), f"{folder}/thresholds"),
         lambda: write_table(inspection.heat_maps(), f"{folder}/heat_maps"),
         lambda: report_unreadable(unreadable.union(unreadable_files(inspection.scores)), f"{folder}/unreadable"),
     )
     return verdicts
+
+
+def judge_photos(files: DataFrame, model_folder: str, folder: str) -> DataFrame:
+    """Judge photos by the models and thresholds that :func:`run_image_anomaly` saved. No label is used.
+
+    A photo's ``status`` is 'unreadable', 'no_model' or 'scored'. ``folder`` receives all as ``verdicts``, which
+    are returned, and those that were not scored as ``skipped``.
+    """
+    saved = literal(model_folder)
+    models, thresholds = (files.sparkSession.read.parquet(f"{saved}/{table}") for table in ("models", "thresholds"))
+    scores = attach(score_images(photo_catalog(files), models), thresholds, ["category"], "left")
+    status = "CASE WHEN error IS NOT NULL THEN 'unreadable' WHEN threshold IS NULL THEN 'no_model' ELSE 'scored' END"
+    details = {"score": "score", "threshold": "threshold", "verdict": "IF(score >= threshold, 'NG', 'OK')"}
+    if_scored = (f"IF(status = 'scored', {value}, NULL) AS {name}" for name, value in details.items())
+    judged = scores.withColumn("status", F.expr(status))
+    judged = judged.selectExpr("filepath", "category", "status", *if_scored, "error")
+    verdicts = write_table(judged, f"{folder}/verdicts")
+    write_table(verdicts.where("status != 'scored'").select("filepath", "status", "error"), f"{folder}/skipped")
+    return verdicts.drop("error")

@@ -1,15 +1,16 @@
 """What defect-free products look like: one linear autoencoder per category, fitted in a single pass.
 
 A model is the category's mean image and the main ways in which its images vary around it. Those are found
-by a randomised range finder (Halko, Martinsson and Tropp, 2011) among an image's lower spatial frequencies.
+by a randomised range finder (Halko, Martinsson and Tropp, 2011) over all pixels and colours.
 A defect is no such variation, so it stays in the residual. With a code of size 0 the model is the mean.
 
 Models are a table with one row per ``category``. A few are broadcast to the images. Otherwise images meet
 their model in shards of bounded size, so that neither a huge category nor very many burden any one machine.
 """
 
+import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +20,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaugeworks.functions.pixels import IMAGE_SIZE, augment, blur_matrix, error_map, resize, top_fraction_mean
-from gaugeworks.functions.spectra import cosine_basis
 from gaugeworks.models.sums import Arrays, merge_partials, pack, unpack
 from gaugeworks.operators.images import augmentation_draws, colour_planes
 from gaugeworks.operators.joins import attach, measure_lookup
 from gaugeworks.sources.files import UnreadableFile, decode_files, decoded, decoded_schema
 from gaugeworks.workspace import hot_group_rows, materialize
 
-CODE_SIZE = 32
-
-# Variation is modelled in this many cosine frequencies along each axis.
-FREQUENCIES = 64
+CODE_SIZE = 16
 
+# The range finder looks in half as many directions again as it keeps.
+_OVERSAMPLING = 1.5
+_PIXELS = 3 * IMAGE_SIZE**2
+_IMAGES_AT_ONCE = 32
 _SHARD_IMAGES = (16, 512)
 _SHARD_BYTES = 128 << 20
 _FAN_OUT = 256
-_RANK_TOLERANCE = 1e-11
+_RANK_TOLERANCE = 1e-6
 
 
 class _Shards:
@@ -47,7 +48,7 @@ class _Shards:
         totals = self.sizes.selectExpr("sum(_images)", "sum(_bytes)", "max(_images)", "max(_bytes)").first()
         count, size, largest_count, largest_size = (value or 1 for value in totals)
         cores, (fewest, most) = spark.sparkContext.defaultParallelism, _SHARD_IMAGES
-        per_part = min(max(fewest, count // (2 * cores)), most, hot_group_rows(spark))
+        per_part = min(max(fewest, count // cores), most, hot_group_rows(spark))
         self.parts = f"ceil(greatest(_images / {per_part}, _bytes / {_SHARD_BYTES}))"
         self.most_parts = math.ceil(max(largest_count / per_part, largest_size / _SHARD_BYTES))
         self.tasks = math.ceil(max(count / per_part, size / _SHARD_BYTES))
@@ -71,12 +72,8 @@ class _Shards:
         return placed.repartitionById(self.tasks, "task").groupBy("task", "category", "part")
 
 
-def _low_frequencies(image: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-    return (cosines @ image @ cosines.T).ravel()
-
-
 def _probes(code_size: int, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).uniform(-1, 1, (code_size, 3 * FREQUENCIES**2))
+    return np.random.default_rng(seed).uniform(-1, 1, (math.ceil(_OVERSAMPLING * code_size), _PIXELS))
 
 
 def fit_appearance(
@@ -91,32 +88,34 @@ def fit_appearance(
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def summarize(shard: pa.Table) -> pa.Table:
-        cosines = cosine_basis(FREQUENCIES, IMAGE_SIZE)
-        count, total, points, unreadable = 0, np.zeros((3, IMAGE_SIZE, IMAGE_SIZE)), [], []
+    def points(shard: pa.Table, unreadable: list) -> Iterator[np.ndarray]:
         for file in shard.sort_by("filepath").to_pylist():
             try:
                 image = resize(colour_planes(file["content"]))
             except UnreadableFile as problem:
                 unreadable.append((file["filepath"], str(problem)))
                 continue
-            for variant in (image, *(augment(image, **file[f"draws_{k}"]) for k in range(variants))):
-                count += 1
-                total += variant
-                if code_size:
-                    points.append(_low_frequencies(variant, cosines) / 255)
-        stacked = np.reshape(points, (-1, 3 * FREQUENCIES**2))
-        sums = {"n": count, "total": total / 255, "sketch": (_probes(code_size, seed) @ stacked.T) @ stacked}
-        row = {"key": file["category"], "part": file["part"], "unreadable": unreadable}
+            yield image.ravel()
+            yield from (augment(image, **file[f"draws_{k}"]).ravel() for k in range(variants))
+
+    def summarize(shard: pa.Table) -> pa.Table:
+        probes, unreadable = _probes(code_size, seed), []
+        count, total, sketch = 0, np.zeros(_PIXELS), np.zeros_like(probes)
+        for stacked in map(np.array, itertools.batched(points(shard, unreadable), _IMAGES_AT_ONCE)):
+            count += len(stacked)
+            total += stacked.sum(axis=0)
+            sketch += (probes @ stacked.T) @ stacked
+        sums = {"n": count, "total": total / 255, "sketch": (sketch / 255**2).astype(np.float32)}
+        row = {"key": shard["category"][0].as_py(), "part": shard["part"][0].as_py(), "unreadable": unreadable}
         return pa.Table.from_pylist([row | {"arrays": pack(sums) if count else None}], arrow_schema)
 
     def finish(_: str, sums: Arrays) -> Arrays:
         mean = sums["total"] / sums["n"]
-        centre = _low_frequencies(mean, cosine_basis(FREQUENCIES, IMAGE_SIZE))
-        variation = sums["sketch"] / sums["n"] - np.outer(_probes(code_size, seed) @ centre, centre)
-        directions, strengths, _ = np.linalg.svd(variation.T, full_matrices=False)
-        basis = directions.T[strengths > _RANK_TOLERANCE * (1 + centre @ centre)]
-        return {"mean": mean, "basis": basis.astype(np.float32)}
+        variation = sums["sketch"] / sums["n"] - np.outer(_probes(code_size, seed) @ mean, mean)
+        energies, mixtures = np.linalg.eigh(variation @ variation.T)
+        kept = np.flatnonzero(energies > (_RANK_TOLERANCE * (1 + mean @ mean)) ** 2)[::-1][:code_size]
+        basis = (mixtures[:, kept] / np.sqrt(energies[kept])).T @ variation
+        return {"mean": mean.reshape(3, IMAGE_SIZE, IMAGE_SIZE), "basis": basis.astype(np.float16)}
 
     training = catalog.where("side = 'train'")
     shards = _Shards(training)
@@ -137,19 +136,18 @@ class _Scorer:
     def _model(self, category: str) -> Arrays | None:
         if category not in self.models and (packed := self.packed_model(category)):
             arrays = {name: values.astype(np.float64) for name, values in unpack(packed).items()}
-            self.models[category] = arrays | {"cosines": cosine_basis(FREQUENCIES, IMAGE_SIZE), "blur": blur_matrix()}
+            self.models[category] = arrays | {"blur": blur_matrix()}
         return self.models.get(category)
 
     def __call__(self, file: dict) -> list[dict]:
         planes, model = colour_planes(file["content"]), self._model(file["category"])
         if model is None:
             return []
-        basis, cosines, blur = model["basis"], model["cosines"], model["blur"]
+        basis, blur = model["basis"], model["blur"]
         residual = resize(planes / 255)
         residual -= model["mean"]
         if len(basis):
-            explained = (basis @ _low_frequencies(residual, cosines)) @ basis
-            residual -= cosines.T @ explained.reshape(3, FREQUENCIES, FREQUENCIES) @ cosines
+            residual -= ((basis @ residual.ravel()) @ basis).reshape(residual.shape)
         errors = error_map(residual)
         smoothed = (blur @ errors @ blur.T).ravel()
         measures = {
@@ -168,7 +166,8 @@ def score_images(catalog: DataFrame, models: DataFrame, with_maps: bool = False)
     smoothed error map and ``max_error`` its maximum; ``with_maps`` adds that map as ``error_map``. All are
     null if the category has no model or the image is unreadable, in which case ``error`` says why.
     """
-    files = catalog.select("filepath", "category", "side", "label", "content")
+    labels = (name for name in ("side", "label") if name in catalog.columns)
+    files = catalog.select("filepath", "category", *labels, "content")
     fields = "mse double, mae double, max_error double, score double"
     if with_maps:
         fields += ", error_map array<double>"

@@ -36,6 +36,14 @@ def image_catalog(files: DataFrame) -> DataFrame:
     return listed.selectExpr("*", "int(folder <> 'good') AS label", "bigint(length(content)) AS n_bytes")
 
 
+def photo_catalog(files: DataFrame) -> DataFrame:
+    """The PNG files in any folder, labelled or not, whose ``category`` is the first part of their path."""
+    photos = files.where(F.col("filepath").rlike(r"(\A|/)[^/.][^/]*\.png\z"))
+    return photos.selectExpr(
+        "filepath", "split_part(filepath, '/', 1) AS category", "content", "bigint(length(content)) AS n_bytes"
+    )
+
+
 def colour_planes(content: bytes) -> np.ndarray:
     """A PNG file as bytes shaped (3, height, width)."""
     return read_png(content).transpose(2, 0, 1)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.jobs.image_anomaly import Inspection, run_image_anomaly
+from gaugeworks.jobs.image_anomaly import Inspection, judge_photos, run_image_anomaly
 from gaugeworks.models.appearance import fit_appearance, score_images
 from gaugeworks.operators import images
 from gaugeworks.sources.files import report_unreadable
@@ -25,6 +25,13 @@ def image_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_image_anomaly(read_table(spark, data_dir, "product_images"), scratch_path(spark, "inspection"))
 
 
+def image_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each category's model and threshold, then judge every photo, labelled or not, from the saved files."""
+    files, folder = read_table(spark, data_dir, "product_images"), scratch_path(spark, "inspection")
+    run_image_anomaly(files, folder)
+    return judge_photos(files, folder, f"{folder}/judged")
+
+
 def image_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image files, labelled by the folder they lie in. Nothing is decoded."""
     return _catalog(spark, data_dir).drop("content")

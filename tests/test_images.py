@@ -7,15 +7,15 @@ import numpy as np
 import pytest
 
 from gaugeworks.functions.pixels import rotate, top_fraction_mean
-from gaugeworks.jobs.image_anomaly import Inspection, run_image_anomaly
+from gaugeworks.jobs.image_anomaly import Inspection, judge_photos, run_image_anomaly
 from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.images import AUGMENTATION_RANGES, augmentation_draws, image_catalog, with_heat_map
 from gaugeworks.plans import images
-from gaugeworks.sources.files import UnreadableFile
+from gaugeworks.sources.files import UnreadableFile, read_folder
 from gaugeworks.sources.png import read_png
 from gaugeworks.sources.tables import read_table
-from tests.media import png_bytes
-from tests.support import add_files, pair_auc, rows_by
+from tests.media import png_bytes, write_files
+from tests.support import add_files, pair_auc, rows_by, stored_rows
 
 
 def noise(*shape, top=256, seed=0):
@@ -87,6 +87,11 @@ def test_palettes_and_other_depths(depth):
     np.testing.assert_array_equal(read_png(png_bytes(deep, filters=(4,), depth=16)), deep >> 8)
 
 
+def test_a_very_tall_image_decodes_exactly():
+    values = noise(24_000, 8, 1)
+    np.testing.assert_array_equal(read_png(png_bytes(values, 0, (4,)))[:, :, :1], values)
+
+
 def test_any_cut_or_changed_byte_makes_a_file_unreadable():
     content = png_bytes(noise(3, 3, 3))
     damaged = [content[:end] for end in range(len(content))]
@@ -180,6 +185,16 @@ def test_job_finds_defects_and_its_saved_models_score_alike_in_small_shards(spar
     listed = spark.read.parquet(f"{tmp_path}/unreadable")
     assert rows_by(listed, "filepath").keys() == rows_by(unreadable, "filepath").keys()
 
+    contents = {row["filepath"]: row["content"] for row in stored_rows(data_dir, "product_images")}
+    known = {f"{row.category}/new/_{row.Index}.png": row for row in verdicts.itertuples()}
+    others = {"unknown/a.png": png_bytes(noise(3, 3, 3)), "unknown/empty.png": b""}
+    photos = write_files(tmp_path / "photos", {path: contents[row.filepath] for path, row in known.items()} | others)
+    judged = rows_by(judge_photos(read_folder(spark, photos), str(tmp_path), f"{tmp_path}/judged"), "filepath")
+    assert [judged.pop(path)[2:] for path in others] == [(why, None, None, None) for why in ("no_model", "unreadable")]
+    assert {path: row[2:] for path, row in judged.items()} == {
+        path: ("scored", row.score, row.threshold, row.verdict) for path, row in known.items()
+    }
+
     request.getfixturevalue("large_scale")
     again = Inspection.of(image_catalog(files), spark.read.parquet(f"{tmp_path}/models")).verdicts()
     assert again.toPandas().sort_values("filepath").values.tolist() == verdicts.values.tolist()
@@ -191,3 +206,10 @@ def test_defective_images_are_reconstructed_worse(spark, data_dir):
     for _, category in rows.groupby("category"):
         typical = category.groupby(["side", "label"]).mse.median()
         assert typical["train", 0] < typical["test", 0] < typical["test", 1]
+
+
+def test_variation_from_one_pixel_to_the_next_is_learned(spark, tmp_path):
+    board = np.indices((256, 256, 1)).sum(axis=0) % 2 * 2 - 1
+    paths = {"cloth/train/good/a.png": -40, "cloth/train/good/b.png": 10, "cloth/test/good/c.png": 60}
+    folder = add_files(tmp_path, "product_images", {path: png_bytes(128 + k * board, 0) for path, k in paths.items()})
+    assert max(row.mse for row in images.image_reconstruction_model(spark, folder).collect()) < 1e-6
