@@ -7,11 +7,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.jobs import fan_sound, fault_diagnosis, flow_quality, image_anomaly, tool_dataset, tool_life
+from gaugeworks.jobs import (
+    fan_sound,
+    fault_diagnosis,
+    flow_quality,
+    image_anomaly,
+    tool_advice,
+    tool_dataset,
+    tool_life,
+    tool_validation,
+)
+from gaugeworks.jobs.feature_cache import FeatureCache
 from gaugeworks.models.fault import EPOCHS
 from gaugeworks.models.life import FAMILIES
 from gaugeworks.models.settings import DEFAULT_TRAINING, Training
+from gaugeworks.operators.policy import DEFAULT_COSTS, Costs
 from gaugeworks.operators.runs import profile_runs
+from gaugeworks.operators.signals import SAMPLE_LIMIT
 from gaugeworks.operators.sound import label_by_folder
 from gaugeworks.operators.windows import WINDOW_SIZE
 from gaugeworks.plans import fans, faults, flows, forecasts, images, life, runs, signals, streams, windows
@@ -56,19 +68,78 @@ def train_tool_life(
     regressor_epochs: int = DEFAULT_TRAINING.regressor_epochs,
     trials: int = tool_life.TRIALS,
     seed: int = DEFAULT_TRAINING.seed,
+    action_cost: float = DEFAULT_COSTS.action,
+    early_cost: float = DEFAULT_COSTS.early,
+    late_cost: float = DEFAULT_COSTS.late,
+    sample_limit: int = SAMPLE_LIMIT,
+    manifest_features: bool = False,
 ) -> DataFrame:
     """Tune, fit and save five remaining-life models (family 'linear' or 'recurrent'), and show their results."""
-    training = Training(family, anomaly_epochs, regressor_epochs, seed=seed)
-    results, _ = tool_life.run_tool_life(spark, data_dir, model_dir, window, training, trials)
+    training = Training(family, anomaly_epochs, regressor_epochs, seed)
+    costs = Costs(action_cost, early_cost, late_cost)
+    results, _ = tool_life.run_tool_life(
+        spark, data_dir, model_dir, window, training, trials, costs, sample_limit or None, manifest_features
+    )
     return results.orderBy("experiment_no")
 
 
-def score_tool_life(spark: SparkSession, data_dir: str, model_dir: str, experiment: str, output: str) -> DataFrame:
+def validate_tool_life(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    seed: int = DEFAULT_TRAINING.seed,
+    action_cost: float = DEFAULT_COSTS.action,
+    early_cost: float = DEFAULT_COSTS.early,
+    late_cost: float = DEFAULT_COSTS.late,
+    sample_limit: int = SAMPLE_LIMIT,
+    manifest_features: bool = False,
+) -> DataFrame:
+    """Choose settings, winner and thresholds on validation tools, and show how all five models do on test tools."""
+    costs = Costs(action_cost, early_cost, late_cost)
+    results, _ = tool_validation.run_validated_tool_life(
+        spark, data_dir, model_dir, seed, costs, sample_limit or None, manifest_features
+    )
+    return results.orderBy("side", "experiment")
+
+
+def score_tool_life(
+    spark: SparkSession, data_dir: str, model_dir: str, experiment: str, output: str, sample_limit: int = SAMPLE_LIMIT
+) -> DataFrame:
     """Estimate the life left of every tool with one experiment's saved model."""
-    manifest, features = tool_life.read_tool_data(spark, data_dir, f"{model_dir}/feature_cache")
+    cache_dir, limit = f"{model_dir}/feature_cache", sample_limit or None
+    manifest, features = tool_life.read_tool_data(spark, data_dir, cache_dir, limit, manifest_features=True)
     return tool_life.score_fleet(manifest, features, f"{model_dir}/{experiment}", output).where("is_latest")
 
 
+def train_tool_advisor(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    action_cost: float = DEFAULT_COSTS.action,
+    early_cost: float = DEFAULT_COSTS.early,
+    late_cost: float = DEFAULT_COSTS.late,
+    sample_limit: int = SAMPLE_LIMIT,
+) -> DataFrame:
+    """Save a life model with the cheapest replacement thresholds, and show the manifest's profile."""
+    manifest, features = tool_life.read_tool_data(spark, data_dir, f"{model_dir}/feature_cache", sample_limit or None)
+    tool_advice.train_advisor(manifest, features, model_dir, Costs(action_cost, early_cost, late_cost))
+    return profile_runs(manifest)
+
+
+def advise_on_tools(
+    spark: SparkSession,
+    model_dir: str,
+    manifest: str,
+    cache_dir: str,
+    delivery: str,
+    output: str,
+    sample_limit: int = SAMPLE_LIMIT,
+) -> DataFrame:
+    """Say for each signal file in a delivery folder whether to replace or keep its tool."""
+    cache, files = FeatureCache(spark, cache_dir, sample_limit or None), tool_life.read_signal_folder(spark, delivery)
+    return tool_advice.advise(model_dir, tool_dataset.read_manifest(spark, manifest), cache, files, output)
+
+
 def train_fan_sound(spark: SparkSession, normal_dir: str, faulty_dir: str, output: str) -> DataFrame:
     """Compare four classifiers on two folders of WAV recordings, and save the best."""
     return fan_sound.run_fan_sound(fan_sound.read_labelled_folders(spark, normal_dir, faulty_dir), output)
@@ -99,6 +170,11 @@ def inspect_images(spark: SparkSession, image_root: str, output: str, variants:
     return image_anomaly.run_image_anomaly(files, output, variants=variants, seed=seed)
 
 
+def judge_photos(spark: SparkSession, photos: str, model_dir: str, output: str) -> DataFrame:
+    """Judge the unlabelled photos under <category>/ with the models and thresholds that inspect-images saved."""
+    return image_anomaly.judge_photos(read_folder(spark, photos, "*.png"), model_dir, output)
+
+
 def watch(spark: SparkSession, stream: str, data_dir: str, output: str, every: str = "") -> DataFrame:
     """Run or resume a streaming job until it has caught up, or for good with --every '1 minute'."""
     table, build = STREAMS[stream]
@@ -118,11 +194,15 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     clean_flow_exports,
     build_tool_dataset,
     train_tool_life,
+    validate_tool_life,
     score_tool_life,
+    train_tool_advisor,
+    advise_on_tools,
     train_fan_sound,
     score_fan_sound,
     diagnose_faults,
     inspect_images,
+    judge_photos,
     watch,
     query,
 )
@@ -137,10 +217,12 @@ def _parser() -> argparse.ArgumentParser:
         arguments = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         arguments.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            if parameter.default is parameter.empty:
+            option, default = f"--{name.replace('_', '-')}", parameter.default
+            if default is parameter.empty:
                 arguments.add_argument(name, metavar=name, choices=_CHOICES.get(name))
+            elif default is False:
+                arguments.add_argument(option, action="store_true")
             else:
-                option, default = f"--{name.replace('_', '-')}", parameter.default
                 arguments.add_argument(option, type=type(default), default=default, choices=_CHOICES.get(name))
     commands.add_parser("list-queries", help="Show what each named query computes.").set_defaults(command=None)
     return parser

@@ -4,8 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeworks.functions.text import quoted
 from gaugeworks.operators.batches import small_table
-from gaugeworks.operators.cleaning import conform_schema
+from gaugeworks.operators.cleaning import conform_schema, drop_junk_columns
 from gaugeworks.operators.dataset import RunDataset, build_dataset
 from gaugeworks.operators.runs import (
     MANIFEST_COLUMNS,
@@ -15,6 +16,7 @@ from gaugeworks.operators.runs import (
     with_remaining_life,
     with_step_no,
 )
+from gaugeworks.operators.vectors import select_features
 from gaugeworks.sources.csv import write_csv
 from gaugeworks.sources.storage import output_writer, write_table
 from gaugeworks.sources.tables import read_csv_or_parquet
@@ -23,10 +25,24 @@ from gaugeworks.workspace import materialize, together
 _log = logging.getLogger(__name__)
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """The run manifest from Parquet or from CSV with a header. Fails, naming them, if columns are absent."""
-    manifest = read_csv_or_parquet(spark, path)
-    return conform_schema(manifest, {header: (header, kind) for header, (_, kind) in MANIFEST_COLUMNS.items()})
+def read_manifest(spark: SparkSession, path: str, with_extras: bool = False) -> DataFrame:
+    """The run manifest from Parquet or from CSV with a header. Fails, naming them, if columns are absent.
+
+    ``with_extras`` keeps its further numeric columns, such as feed or depth of cut.
+    """
+    manifest = drop_junk_columns(read_csv_or_parquet(spark, path))
+    kinds = {header: kind for header, (_, kind) in MANIFEST_COLUMNS.items()}
+    for header in select_features(manifest) if with_extras else ():
+        kinds.setdefault(header.strip().lower(), "double")
+    return conform_schema(manifest, {header: (quoted(header), kind) for header, kind in kinds.items()})
+
+
+def with_manifest_features(features: DataFrame, manifest: DataFrame) -> DataFrame:
+    """A wide feature table with the manifest's further columns, if it has any."""
+    extras = [quoted(name) for name in manifest.columns if name not in MANIFEST_COLUMNS]
+    if not extras:
+        return features
+    return features.join(manifest.select("filename", *extras).distinct().hint("merge"), "filename", "full")
 
 
 def labelled_runs(manifest: DataFrame) -> DataFrame:

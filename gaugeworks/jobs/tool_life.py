@@ -1,6 +1,5 @@
 """Predicting how much life cutting tools have left, and choosing when to replace them."""
 
-import functools
 import itertools
 import json
 import math
@@ -12,30 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs.feature_cache import FeatureCache
-from gaugeworks.jobs.tool_dataset import ordered_runs, read_manifest
-from gaugeworks.models.life import LifeModel, Preprocessing, fit_life_models, load_life_model, save_life_model
+from gaugeworks.jobs.tool_dataset import ordered_runs, read_manifest, with_manifest_features
+from gaugeworks.models.life import (
+    LifeModel,
+    Preprocessing,
+    fit_life_models,
+    load_life_model,
+    predict_all,
+    save_life_model,
+)
 from gaugeworks.models.settings import DEFAULT_TRAINING, ROBUST, ROBUST_WEIGHT_DECAY, LifeSettings, Training
 from gaugeworks.models.window_set import WindowSet
 from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.dataset import apply_medians, build_dataset
-from gaugeworks.operators.joins import attach, shuffle_join
+from gaugeworks.operators.joins import shuffle_join
 from gaugeworks.operators.metrics import regression_metrics
-from gaugeworks.operators.policy import experiment_table, threshold_search
+from gaugeworks.operators.policy import DEFAULT_COSTS, Costs, experiment_table, threshold_search
 from gaugeworks.operators.ranking import mark_best
+from gaugeworks.operators.signals import SAMPLE_LIMIT
 from gaugeworks.operators.vectors import fit_scaling
 from gaugeworks.operators.windows import WINDOW_SIZE, sliding_windows, window_sides
 from gaugeworks.sources.csv import write_reports
 from gaugeworks.sources.files import read_folder
-from gaugeworks.sources.storage import matching_paths, write_bytes, write_table
+from gaugeworks.sources.storage import exists, read_bytes, write_bytes, write_table
 from gaugeworks.sources.tables import read_table, table_path
 from gaugeworks.workspace import materialize, together
 
 # The values and ranges that the search for settings draws from.
 WINDOW_SIZES = (5, 10, 15, 20)
 LATENT_SIZES = (16, 32, 64)
-HIDDEN_SIZES = (32, 64, 128)
 WEIGHT_DECAYS = (1e-6, 1e-3)
-LEARNING_RATES = (1e-4, 1e-2)
 
 TRIALS = 50
 
@@ -46,13 +51,14 @@ class LifeData:
 
     windows: WindowSet
     preprocessing: Preprocessing
+    needed_sides: Sequence[str] = ("fit", "test")
 
     def usable_sizes(self, sizes: Sequence[int]) -> list[int]:
-        """Those of ``sizes`` at which both training and test tools have windows. Fails if there is none."""
-        counts = self.windows.counts
-        usable = [size for size in sizes if counts[size].fit and counts[size].test]
+        """Those of ``sizes`` at which all needed sides have windows. Fails if there is none."""
+        usable = [size for size in sizes if all(getattr(self.windows.counts[size], side) for side in self.needed_sides)]
         if not usable:
-            raise ValueError(f"The training or the test tools give no window of {' or '.join(map(str, sizes))} runs")
+            sides, runs = " or ".join(self.needed_sides), " or ".join(map(str, sizes))
+            raise ValueError(f"The {sides} tools give no window of {runs} runs")
         return usable
 
     def fit_and_save(
@@ -65,14 +71,23 @@ class LifeData:
         """Fit the named designs together, and save each in the subfolder of its name."""
         models = dict(zip(designs, fit_life_models(self.windows, list(designs.values()), training, earlier)))
         for name, model in models.items():
-            save_life_model(self.windows.rows.sparkSession, f"{folder}/{name}", model, self.preprocessing)
+            save_life_model(self.windows.blocks.sparkSession, f"{folder}/{name}", model, self.preprocessing)
         return models
 
-    def test_forecasts(self, model: LifeModel) -> DataFrame:
-        """The model's forecasts for the test windows; ``pred_rul`` is ``pred_share`` of the tool's lifetime."""
-        scored = model.predict(self.windows.of_size(model.settings.window_size).where("side = 'test'"))
+    def forecasts(self, models: Mapping[str, LifeModel], *sides: str) -> DataFrame:
+        """All models' forecasts on some sides, from one pass; ``pred_rul`` is ``pred_share`` of the tool's lifetime."""
+        scored = predict_all(self.windows, models, sides)
         return scored.withColumnRenamed("rul", "true_rul").withColumn("pred_rul", F.expr("pred_share * lifetime"))
 
+    def test_forecasts(self, model: LifeModel) -> DataFrame:
+        """One model's forecasts for the test windows."""
+        return self.forecasts({"model": model}, "test")
+
+    def mean_lifetime(self, size: int) -> float:
+        """The mean lifetime of the training tools that have a window of this size."""
+        runs = self.windows.blocks.selectExpr("inline(runs)")
+        return runs.where(f"step_no = {size} AND side_{size} <> 'test'").agg(F.avg("lifetime")).first()[0]
+
 
 def _side_columns(runs: DataFrame, sizes: Sequence[int], seed: int) -> DataFrame:
     sides = (F.expr(f"max(side) FILTER (WHERE window_size = {size}) AS side_{size}") for size in sizes)
@@ -104,32 +119,22 @@ class Search:
 def draw_trials(sizes: Sequence[int], count: int, seed: int) -> list[LifeSettings]:
     """Settings that cover every pair of window and code size evenly, each with its own weight penalty.
 
-    Trials of one pair share their network shape, and so one anomaly model serves them all.
+    One anomaly model serves all trials of a pair.
     """
     random = np.random.default_rng(seed)
-
-    def log_uniform(bounds: tuple[float, float]) -> float:
-        return math.exp(random.uniform(*np.log(bounds)))
-
-    shapes = [
-        replace(
-            ROBUST,
-            window_size=size,
-            latent_size=latent,
-            hidden_size=int(random.choice(HIDDEN_SIZES)),
-            learning_rate=log_uniform(LEARNING_RATES),
-        )
-        for size, latent in itertools.product(sizes, LATENT_SIZES)
+    shapes = itertools.islice(itertools.cycle(itertools.product(sizes, LATENT_SIZES)), count)
+    decays = np.exp(random.uniform(*np.log(WEIGHT_DECAYS), count)).tolist()
+    return [
+        replace(ROBUST, window_size=size, latent_size=latent, weight_decay=decay)
+        for (size, latent), decay in zip(shapes, decays)
     ]
-    chosen = itertools.islice(itertools.cycle(shapes), count)
-    return [replace(shape, weight_decay=log_uniform(WEIGHT_DECAYS)) for shape in chosen]
 
 
 def search_settings(
     data: LifeData, folder: str, training: Training = DEFAULT_TRAINING, trials: int = TRIALS
 ) -> Search:
     """Try settings on the training tools, and save those with the lowest validation error as JSON."""
-    spark = data.windows.rows.sparkSession
+    spark = data.windows.blocks.sparkSession
     designs = draw_trials(data.usable_sizes(WINDOW_SIZES), trials, training.seed)
     models = fit_life_models(data.windows, designs, training)
     errors = [model.validation_rmse for model in models]
@@ -167,15 +172,11 @@ def experiment_designs(window_size: int, best: LifeSettings) -> dict[str, LifeSe
     }
 
 
-def compare_experiments(data: LifeData, models: Mapping[str, LifeModel]) -> tuple[DataFrame, DataFrame]:
+def compare_experiments(
+    data: LifeData, models: Mapping[str, LifeModel], costs: Costs = DEFAULT_COSTS
+) -> tuple[DataFrame, DataFrame]:
     """One result row per model, with thresholds where it has anomaly errors, and the best one's forecasts."""
-    labelled = (
-        data.test_forecasts(model).withColumns(
-            {"experiment": F.lit(name), "window_size": F.lit(model.settings.window_size)}
-        )
-        for name, model in models.items()
-    )
-    forecasts = materialize(functools.reduce(DataFrame.union, labelled).hint("rebalance"))
+    forecasts = materialize(data.forecasts(models, "test").hint("rebalance"))
     designs = small_table(
         forecasts.sparkSession,
         [
@@ -185,7 +186,7 @@ def compare_experiments(data: LifeData, models: Mapping[str, LifeModel]) -> tupl
         "experiment_no int, experiment string, use_ae_error boolean, use_huber boolean, window_size int",
     )
     with_errors = F.col("experiment").isin([name for name, model in models.items() if model.settings.anomaly])
-    measured = experiment_table(forecasts, threshold_search(forecasts.where(with_errors), ["experiment"]))
+    measured = experiment_table(forecasts, threshold_search(forecasts.where(with_errors), ["experiment"], costs=costs))
     joined = designs.join(measured.withColumnRenamed("n", "n_test"), "experiment")
     results = materialize(joined.select("experiment_no", *joined.drop("experiment_no").columns))
     results = mark_best(results, "experiment", [F.desc("r2"), "experiment_no"])
@@ -200,27 +201,37 @@ def compare_lifetime_scales(data: LifeData, model: LifeModel) -> DataFrame:
     'true_lifetime' uses hindsight and flatters the model. 'training_mean' uses the mean lifetime of the
     tools that it learned from, which is all that is known about a tool still in service.
     """
-    learned = data.windows.of_size(model.settings.window_size).where("side <> 'test'")
-    typical = learned.select("tool_key", "lifetime").distinct().agg(F.avg("lifetime").alias("typical"))
-    scaled = attach(data.test_forecasts(model), typical, ()).selectExpr(
+    typical = F.lit(data.mean_lifetime(model.settings.window_size))
+    scaled = data.test_forecasts(model).withColumn("typical", typical).selectExpr(
         "true_rul", "stack(2, 'true_lifetime', pred_rul, 'training_mean', pred_share * typical) AS (scale, pred_rul)"
     )
     return regression_metrics(scaled, "true_rul", "pred_rul", ["scale"]).select("scale", "n", "mae", "rmse", "r2")
 
 
-def read_tool_data(spark: SparkSession, data_dir: str, cache_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_signal_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The NPZ and HDF5 files under a folder, by ``filename``."""
+    return read_folder(spark, folder, "*.{npz,h5,hdf5}").withColumnRenamed("filepath", "filename")
+
+
+def read_tool_data(
+    spark: SparkSession,
+    data_dir: str,
+    cache_dir: str,
+    limit: int | None = SAMPLE_LIMIT,
+    manifest_features: bool = False,
+) -> tuple[DataFrame, DataFrame]:
     """The manifest and the wide feature table of a data folder, extracting only what the cache lacks.
 
     The folder holds either the ``milling_runs`` and ``run_signals`` tables, or ``filelist.csv`` beside
-    one NPZ or HDF5 file per run.
+    one NPZ or HDF5 file per run. Features describe the first ``limit`` samples, or all. With
+    ``manifest_features``, the manifest's further numeric columns are features too.
     """
-    cache = FeatureCache(spark, cache_dir)
-    if not matching_paths(spark, data_dir, "filelist.csv"):
-        manifest = read_manifest(spark, table_path(data_dir, "milling_runs"))
-        return manifest, cache.fill(read_table(spark, data_dir, "run_signals"))
-    manifest = read_manifest(spark, f"{data_dir}/filelist.csv")
-    files = read_folder(spark, data_dir, "*.{npz,h5,hdf5}").withColumnRenamed("filepath", "filename")
-    return manifest, cache.fill(files)
+    if exists(spark, f"{data_dir}/filelist.csv"):
+        path, signals = f"{data_dir}/filelist.csv", read_signal_folder(spark, data_dir)
+    else:
+        path, signals = table_path(data_dir, "milling_runs"), read_table(spark, data_dir, "run_signals")
+    manifest = read_manifest(spark, path, with_extras=manifest_features)
+    return manifest, with_manifest_features(FeatureCache(spark, cache_dir, limit).fill(signals), manifest)
 
 
 def run_tool_life(
@@ -230,30 +241,48 @@ def run_tool_life(
     window_size: int = WINDOW_SIZE,
     training: Training = DEFAULT_TRAINING,
     trials: int = TRIALS,
+    costs: Costs = DEFAULT_COSTS,
+    limit: int | None = SAMPLE_LIMIT,
+    manifest_features: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Tune on the training tools, then fit and compare five experiments on the held-out tools.
 
     Returns the experiment results and the best experiment's forecasts. ``model_dir`` receives both as
     CSV, the trials, one saved model per experiment, and the feature cache that a rerun reuses.
     """
-    manifest, features = read_tool_data(spark, data_dir, f"{model_dir}/feature_cache")
+    manifest, features = read_tool_data(spark, data_dir, f"{model_dir}/feature_cache", limit, manifest_features)
     data = prepare_life_data(manifest, features, sorted({window_size, *WINDOW_SIZES}), training.seed)
     data.usable_sizes([window_size])
     search = search_settings(data, model_dir, training, trials)
     models = data.fit_and_save(experiment_designs(window_size, search.best), model_dir, training, search.models)
-    results, forecasts = compare_experiments(data, models)
+    results, forecasts = compare_experiments(data, models, costs)
     write_reports(model_dir, trials=search.trials, experiment_results=results, best_predictions=forecasts)
     return results, forecasts
 
 
-def score_fleet(manifest: DataFrame, features: DataFrame, model_folder: str, path: str) -> DataFrame:
-    """Score every window of every tool with a saved model and its preprocessing, and write the scores.
+def save_policy(spark: SparkSession, model_folder: str, policy: dict) -> None:
+    """Save, beside a model, the thresholds and assumptions under which its forecasts become decisions."""
+    write_bytes(spark, f"{model_folder}/policy.json", json.dumps(policy, indent=1).encode())
+
+
+def load_policy(spark: SparkSession, model_folder: str) -> dict:
+    """Load what :func:`save_policy` saved."""
+    return json.loads(read_bytes(spark, f"{model_folder}/policy.json"))
+
+
+def score_runs(runs: DataFrame, features: DataFrame, model_folder: str) -> DataFrame:
+    """The ordered runs that end a window, scored by a saved model with its preprocessing.
 
     Nothing is fitted and no lifetime is used, so it also serves tools that are still cutting.
     """
-    model, preprocessing = load_life_model(manifest.sparkSession, model_folder)
-    runs = ordered_runs(manifest).selectExpr("filename", "tool_key", "c", "step_no", "step_no = n_runs AS is_latest")
+    model, preprocessing = load_life_model(runs.sparkSession, model_folder)
     filled = apply_medians(runs, features, preprocessing.medians).runs.drop("measured")
     scaled = filled.withColumn("features", preprocessing.scaling.standardize("features"))
-    scores = model.predict(sliding_windows(scaled, size=model.settings.window_size))
+    return model.predict(sliding_windows(scaled, size=model.settings.window_size))
+
+
+def score_fleet(manifest: DataFrame, features: DataFrame, model_folder: str, path: str) -> DataFrame:
+    """Score every window of every tool with a saved model, and write the scores."""
+    runs = ordered_runs(manifest).selectExpr("filename", "tool_key", "c", "step_no", "step_no = n_runs AS is_latest")
+    scores = score_runs(runs, features, model_folder)
     return write_table(scores.select("filename", "tool_key", "c", "pred_share", "is_latest"), path)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.models.sums import Arrays, collect_sums
+from gaugeworks.models.sums import Arrays
 from gaugeworks.models.window_set import Selection, WindowSet, window_tensor
 from gaugeworks.operators.batches import map_batches
 
@@ -69,7 +69,7 @@ def scaled_encoders(
             code = np.column_stack([error, latent])
             yield index, {"n": np.array(len(code)), "sum": code.sum(axis=0), "squares": (code**2).sum(axis=0)}
 
-    totals = collect_sums(windows.rows, summarize)
+    totals = windows.sums(summarize)
     encoders = []
     for index, (size, weights) in enumerate(detectors):
         mean = totals[index]["sum"] / totals[index]["n"]

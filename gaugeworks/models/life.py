@@ -1,44 +1,41 @@
 """Remaining-life models of either family: fitting many at once, scoring, saving and loading."""
 
+import itertools
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugeworks.models import linear, recurrent
 from gaugeworks.models.encoding import Encoder, Reconstruct, scaled_encoders
-from gaugeworks.models.settings import DEFAULT_TRAINING, LifeSettings, Training
+from gaugeworks.models.settings import DEFAULT_TRAINING, Fit, LifeSettings, Training
 from gaugeworks.models.sums import Arrays, pack, unpack
-from gaugeworks.models.training import Fit
-from gaugeworks.models.window_set import WindowSet, window_tensor
+from gaugeworks.models.window_set import DESCRIPTION, Selection, WindowSet, few_blocks, window_tensor
 from gaugeworks.operators.batches import map_batches
 from gaugeworks.operators.vectors import Scaling
 from gaugeworks.sources.storage import read_bytes, write_bytes
 
+_SCORES = "pred_share double, ae_error double"
+
 
 @dataclass(frozen=True)
 class Family:
-    """The functions that make a family of models, and which further settings its anomaly model depends on."""
+    """The functions that make a family of models."""
 
     fit_detectors: Callable[[WindowSet, Sequence[LifeSettings], Training], list[Fit]]
     reconstruct: Reconstruct
     fit_regressors: Callable[[WindowSet, Sequence[tuple[LifeSettings, Encoder]], Training], list[Fit]]
     predict: Callable[[Arrays, np.ndarray, np.ndarray], np.ndarray]
-    detector_settings: Sequence[str] = ()
 
 
 FAMILIES = {
     "linear": Family(linear.fit_detectors, linear.reconstruct, linear.fit_regressors, linear.predict),
-    "recurrent": Family(
-        recurrent.fit_detectors,
-        recurrent.reconstruct,
-        recurrent.fit_regressors,
-        recurrent.predict,
-        detector_settings=("hidden_size", "learning_rate"),
-    ),
+    "recurrent": Family(recurrent.fit_detectors, recurrent.reconstruct, recurrent.fit_regressors, recurrent.predict),
 }
 
 
@@ -65,22 +62,44 @@ class LifeModel:
         """The kept regressor's error in the share of life left, on the validation windows."""
         return self.regressor.losses[self.regressor.best_epoch - 1]
 
-    def predict(self, windows: DataFrame) -> DataFrame:
-        """Replace ``x`` by ``pred_share``, the share of life left, and ``ae_error`` (0 without a detector)."""
+    def scorer(self) -> Callable[[np.ndarray], list[np.ndarray]]:
+        """What a task needs to turn windows, shaped (windows, runs, features), into shares of life and errors."""
         encoder, weights, predict = self.encoder, self.regressor.weights, FAMILIES[self.family].predict
 
-        def compute(batch: pa.RecordBatch) -> list[np.ndarray]:
-            encoded = encoder.encode(window_tensor(batch["x"], encoder.window_size))
+        def score(x: np.ndarray) -> list[np.ndarray]:
+            encoded = encoder.encode(x)
             return [predict(weights, *encoded.inputs()), encoded.error]
 
+        return score
+
+    def predict(self, windows: DataFrame) -> DataFrame:
+        """Replace ``x`` by ``pred_share``, the share of life left, and ``ae_error`` (0 without a detector)."""
+        size, score = self.settings.window_size, self.scorer()
         keep = [name for name in windows.columns if name != "x"]
-        return map_batches(windows, compute, "pred_share double, ae_error double", keep)
+        return map_batches(windows, lambda batch: score(window_tensor(batch["x"], size)), _SCORES, keep)
+
+
+def predict_all(windows: WindowSet, models: Mapping[str, LifeModel], sides: Sequence[str]) -> DataFrame:
+    """The scores of every named model, as ``experiment``, for its windows on some sides, from a single pass."""
+    schema = StructType.fromDDL(f"{DESCRIPTION}, experiment string, window_size int, side string, {_SCORES}")
+    arrow_schema, described = to_arrow_schema(schema), StructType.fromDDL(DESCRIPTION).names
+    scorers = [(name, model.settings.window_size, model.scorer()) for name, model in models.items()]
+
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in itertools.chain.from_iterable(map(few_blocks, batches)):
+            for (name, size, score), side in itertools.product(scorers, sides):
+                selection = Selection(size, side)
+                if len(ends := selection.last_runs(blocks)):
+                    about = [blocks["runs"].flatten().field(column).take(ends) for column in described]
+                    labels = [[label] * len(ends) for label in (name, size, side)]
+                    yield pa.record_batch([*about, *labels, *score(selection.take(blocks)[0])], arrow_schema)
+
+    return windows.on_sides(*sides).mapInArrow(score_all, schema)
 
 
-def _anomaly_part(design: LifeSettings, family: Family) -> LifeSettings:
+def _anomaly_part(design: LifeSettings) -> LifeSettings:
     """The design without the settings that play no part in its anomaly model."""
-    kept = ("window_size", "anomaly", "latent_size", *family.detector_settings)
-    return LifeSettings(**{name: getattr(design, name) for name in kept})
+    return LifeSettings(design.window_size, design.anomaly, design.latent_size)
 
 
 def fit_anomaly_models(
@@ -96,9 +115,9 @@ def fit_anomaly_models(
     if empty := {design.window_size for design in designs if not windows.counts[design.window_size].fit}:
         raise ValueError(f"The training tools give no window of {min(empty)} runs to fit on")
     family = FAMILIES[training.family]
-    parts = [_anomaly_part(design, family) for design in designs]
+    parts = [_anomaly_part(design) for design in designs]
     fitted = {part: (Encoder(part.window_size), None) for part in parts if not part.anomaly}
-    fitted |= {_anomaly_part(model.settings, family): (model.encoder, model.detector) for model in earlier}
+    fitted |= {_anomaly_part(model.settings): (model.encoder, model.detector) for model in earlier}
     if wanted := [part for part in dict.fromkeys(parts) if part not in fitted]:
         fits = family.fit_detectors(windows, wanted, training)
         detectors = [(part.window_size, fit.weights) for part, fit in zip(wanted, fits)]

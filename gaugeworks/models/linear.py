@@ -4,15 +4,15 @@ The anomaly model is the optimal linear autoencoder: the principal subspace of h
 Hornik, 1989). The regressor is linear in fading-memory summaries of a window.
 """
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from gaugeworks.models.encoding import Encoder
-from gaugeworks.models.settings import HUBER_DELTA, LifeSettings, Training
-from gaugeworks.models.sums import Arrays, collect_sums, moment_matrix
-from gaugeworks.models.training import Fit
+from gaugeworks.models.settings import HUBER_DELTA, Fit, LifeSettings, Training
+from gaugeworks.models.sums import Arrays, moment_matrix
 from gaugeworks.models.window_set import WindowSet
 
 # Each summary multiplies a run's weight by this per step back: the last run, recent runs, and all runs.
@@ -23,8 +23,12 @@ _RANK_TOLERANCE = 1e-14
 # A window that lies in the subspace gets an error of exactly 0 instead of such noise.
 _EXACT_FIT = 1e-24
 
-_MAX_HUBER_PASSES = 25
 _HUBER_TOLERANCE = 1e-7
+# After so many refinements a Huber fit keeps its epoch, so that it cannot go back and forth between two.
+_EPOCH_CHOICES = 10
+
+# From a model's fixed weights, its windows and their codes to the terms in which the regressor is linear.
+Summaries = Callable[[Arrays, np.ndarray, np.ndarray], np.ndarray]
 
 
 def principal_subspace(moments: np.ndarray, dimensions: int) -> Arrays:
@@ -57,28 +61,32 @@ def fit_detectors(windows: WindowSet, designs: Sequence[LifeSettings], _: Traini
             if len(x):
                 yield size, {"moments": moment_matrix(x.reshape(len(x), -1))}
 
-    found = collect_sums(windows.rows, summarize, lambda _, total: principal_subspace(total["moments"], largest))
+    found = windows.sums(summarize, lambda _, total: principal_subspace(total["moments"], largest))
     return [Fit(found[d.window_size] | {"basis": found[d.window_size]["basis"][: d.latent_size]}) for d in designs]
 
 
-def summaries(x: np.ndarray, latent: np.ndarray, attention: bool) -> np.ndarray:
+def attend(x: np.ndarray) -> np.ndarray:
+    """A mean over each window's runs in which those near its median count most, discounting glitches and gaps."""
+    distance = np.mean((x - np.median(x, axis=1, keepdims=True)) ** 2, axis=2)
+    weights = np.exp(-distance / (np.median(distance, axis=1, keepdims=True) + 1e-12))
+    return np.einsum("wr,wrf->wf", weights / weights.sum(axis=1, keepdims=True), x)
+
+
+def summaries(weights: Arrays, x: np.ndarray, latent: np.ndarray) -> np.ndarray:
     """The regressor's terms per window. Inputs are squashed first, so one wild feature cannot dominate."""
     x, latent = 2 * np.tanh(x / 2), 2 * np.tanh(latent / 2)
-    memory = np.array(MEMORY_DECAYS)[:, None] ** np.arange(x.shape[1])[::-1]
-    terms = [weights @ x / weights.sum() for weights in memory]
-    if attention:
-        # Runs that resemble the window's median count most, which discounts glitches and filled-in runs.
-        distance = np.mean((x - np.median(x, axis=1, keepdims=True)) ** 2, axis=2)
-        weights = np.exp(-distance / (np.median(distance, axis=1, keepdims=True) + 1e-12))
-        context = np.einsum("wr,wrf->wf", weights / weights.sum(axis=1, keepdims=True), x)
+    memories = np.array(MEMORY_DECAYS)[:, None] ** np.arange(x.shape[1])[::-1]
+    terms = [memory @ x / memory.sum() for memory in memories]
+    if weights["attention"]:
+        context = attend(x)
         terms += [context, context**2]
     return np.hstack([*terms, latent])
 
 
-def predict(weights: Arrays, x: np.ndarray, latent: np.ndarray) -> np.ndarray:
+def predict(weights: Arrays, x: np.ndarray, latent: np.ndarray, terms_of: Summaries = summaries) -> np.ndarray:
     """The predicted share of life left for each window."""
     coefficients = weights["coefficients"]
-    return coefficients[0] + summaries(x, latent, bool(weights["attention"])) @ coefficients[1:]
+    return coefficients[0] + terms_of(weights, x, latent) @ coefficients[1:]
 
 
 def _with_curvature(_: int, total: Arrays) -> Arrays:
@@ -87,8 +95,8 @@ def _with_curvature(_: int, total: Arrays) -> Arrays:
     return total | {"mean": mean, "curvature": curvature, "axes": axes}
 
 
-def _descend(moments: Arrays, excess: np.ndarray | float, design: LifeSettings, epochs: int) -> Fit:
-    """Take ever less damped Newton steps on the penalised loss, and keep the best fit on validation.
+def _descend(moments: Arrays, excess: np.ndarray | float, design: LifeSettings, epochs: int, kept: int) -> Fit:
+    """Take ever less damped Newton steps on the penalised loss, and keep epoch ``kept``, or the best if 0.
 
     ``excess`` is the pull of residuals beyond the Huber limit, which that loss takes off the targets.
     """
@@ -104,31 +112,35 @@ def _descend(moments: Arrays, excess: np.ndarray | float, design: LifeSettings,
         path.append(np.append(target[0] - slopes @ mean, slopes))
         residual = np.append(path[-1], -1)
         errors.append(float(np.sqrt(max(residual @ judge @ residual, 0) / judge[0, 0])))
-    best = int(np.argmin(errors))
-    return Fit({"coefficients": path[best], "attention": np.array(design.attention)}, errors, best + 1)
+    kept = kept or int(np.argmin(errors)) + 1
+    return Fit({"coefficients": path[kept - 1]}, errors, kept)
 
 
 def fit_regressors(
-    windows: WindowSet, models: Sequence[tuple[LifeSettings, Encoder]], training: Training
+    windows: WindowSet,
+    models: Sequence[tuple[LifeSettings, Encoder]],
+    training: Training,
+    terms_of: Summaries = summaries,
+    fixed_weights: Callable[[LifeSettings], Arrays] = lambda design: {},
 ) -> list[Fit]:
     """Fit all models from one pass for moments, plus one per refinement while a Huber fit still moves."""
     inputs = list(dict.fromkeys((encoder, design.attention) for design, encoder in models))
     source = [inputs.index((encoder, design.attention)) for design, encoder in models]
+    fixed = [fixed_weights(design) | {"attention": np.array(design.attention)} for design, _ in models]
 
     def terms(batch: pa.RecordBatch, index: int, side: str) -> np.ndarray:
-        encoder, attention = inputs[index]
-        x, latent, shares = encoder.examples(batch, side)
-        return np.column_stack([summaries(x, latent, attention), shares])
+        x, latent, shares = inputs[index][0].examples(batch, side)
+        return np.column_stack([terms_of(fixed[source.index(index)], x, latent), shares])
 
     def summarize(batch: pa.RecordBatch) -> Iterator[tuple[int, Arrays]]:
         for index in range(len(inputs)):
             yield index, {side: moment_matrix(terms(batch, index, side)) for side in ("fit", "validation")}
 
-    moments = collect_sums(windows.rows, summarize, _with_curvature)
+    moments = windows.sums(summarize, _with_curvature)
     excess: list[np.ndarray | float] = [0.0] * len(models)
 
-    def descend(model: int) -> Fit:
-        return _descend(moments[source[model]], excess[model], models[model][0], training.regressor_epochs)
+    def descend(model: int, kept: int = 0) -> Fit:
+        return _descend(moments[source[model]], excess[model], models[model][0], training.regressor_epochs, kept)
 
     fits = [descend(model) for model in range(len(models))]
     moving = [model for model, (design, _) in enumerate(models) if design.huber]
@@ -140,14 +152,14 @@ def fit_regressors(
                 residuals = rows[:, -1] - rows[:, :-1] @ fits[model].weights["coefficients"]
                 yield model, {"excess": (residuals - residuals.clip(-HUBER_DELTA, HUBER_DELTA)) @ rows[:, :-1]}
 
-    for _ in range(_MAX_HUBER_PASSES):
+    for refinement in itertools.count():
         if not moving:
             break
-        for model, total in collect_sums(windows.rows, summarize_excess).items():
+        for model, total in windows.sums(summarize_excess).items():
             change = np.abs(total["excess"] - excess[model]).max() / moments[source[model]]["fit"][0, 0]
             if change > _HUBER_TOLERANCE:
                 excess[model] = total["excess"]
-                fits[model] = descend(model)
+                fits[model] = descend(model, fits[model].best_epoch if refinement >= _EPOCH_CHOICES else 0)
             else:
                 moving.remove(model)
-    return fits
+    return [Fit(own | fit.weights, fit.losses, fit.best_epoch) for own, fit in zip(fixed, fits)]

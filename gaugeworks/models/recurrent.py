@@ -1,171 +1,98 @@
-"""The recurrent family of life models: an LSTM autoencoder and an LSTM regressor, trained across shards.
+"""The recurrent family of life models: echo state networks (Jaeger, 2001).
 
-With attention the regressor reads a window in both directions and weighs its runs by learned scores;
-without, it uses the state after the last run.
+The recurrent weights are random and stay fixed. Only the linear read-outs are trained, from the same summed moments
+as the linear family, so a fit takes a few passes and is the same however the windows are partitioned.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from gaugeworks.models.encoding import Encoder
-from gaugeworks.models.layers import Backward, dense, initial_weights, lstm
-from gaugeworks.models.settings import HUBER_DELTA, LifeSettings, Training
-from gaugeworks.models.sums import Arrays
-from gaugeworks.models.training import Fit, Learner, shard, train_with_early_stopping
-from gaugeworks.models.window_set import Selection, WindowSet
+from gaugeworks.models.linear import attend
+from gaugeworks.models.linear import fit_regressors as fit_readouts
+from gaugeworks.models.linear import predict as read_out
+from gaugeworks.models.settings import Fit, LifeSettings, Training
+from gaugeworks.models.sums import Arrays, moment_matrix
+from gaugeworks.models.window_set import WindowSet
 
-# The robust regressors also limit the length of each gradient.
-MAX_GRADIENT_NORM = 1.0
+REGRESSOR_UNITS = 64
 
-_SMALLEST_SHARD = 256
+_INPUT_GAIN = 0.5
+_ECHO_GAIN = 0.5
+_SLOWEST_UPDATE = 0.15
 
 
-def _by_step(weights: Arrays, x: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(x.swapaxes(0, 1), weights["output"].dtype)
-
-
-def _autoencode(weights: Arrays, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, Callable[[], Arrays]]:
-    """The codes, the reconstruction's residuals, and a function giving the gradient of their mean square."""
-    x = _by_step(weights, x)
-    states, through_encoder = lstm(weights, "encoder", x)
-    latent, through_code = dense(weights, "code", states[-1])
-    expanded, through_expansion = dense(weights, "expansion", latent)
-    decoded, through_decoder = lstm(weights, "decoder", np.broadcast_to(expanded, states.shape))
-    output, through_output = dense(weights, "output", decoded)
+def _reservoir(inputs: int, units: int, seed: int) -> Arrays:
+    random = np.random.default_rng([seed, inputs, units])
+    return {
+        "feed": random.normal(0, _INPUT_GAIN / inputs**0.5, (inputs, units)),
+        "echo": _ECHO_GAIN * np.linalg.qr(random.normal(size=(units, units)))[0],
+    }
 
-    def gradient() -> Arrays:
-        found: Arrays = {}
-        at_expanded = through_decoder(through_output(2 * (output - x) / x.size, found), found).sum(axis=0)
-        at_states = np.zeros_like(states)
-        at_states[-1] = through_code(through_expansion(at_expanded, found), found)
-        through_encoder(at_states, found)
-        return found
 
-    return latent, output - x, gradient
+def _states(weights: Arrays, x: np.ndarray) -> np.ndarray:
+    """The units' values after each run, shaped (windows, runs, units). Units differ in how long they remember."""
+    states = 2 * np.tanh(x / 2) @ weights["feed"]
+    state, update = np.zeros_like(states[:, 0]), np.linspace(_SLOWEST_UPDATE, 1, states.shape[2])
+    for run in range(x.shape[1]):
+        state = states[:, run] = state + update * (np.tanh(states[:, run] + state @ weights["echo"]) - state)
+    return states
 
 
 def reconstruct(weights: Arrays, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's code and mean squared reconstruction error."""
-    latent, residuals, _ = _autoencode(weights, x)
-    return latent.astype(np.float64), np.mean(residuals.astype(np.float64) ** 2, axis=(0, 2))
-
-
-def _last_state(weights: Arrays, x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    states, through_states = lstm(weights, "onward", x)
-    is_last = (np.arange(len(x)) == len(x) - 1)[:, None, None]
-    return states[-1], lambda slope, found: through_states(is_last * slope, found)
-
-
-def _attended_states(weights: Arrays, x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    onward, through_onward = lstm(weights, "onward", x)
-    reverse, through_reverse = lstm(weights, "reverse", x[::-1])
-    states = np.concatenate([onward, reverse[::-1]], axis=2)
-    squashed = np.tanh(states)
-    scores, through_scores = dense(weights, "attention", squashed)
-    shares = np.exp(scores - scores.max(axis=0))
-    shares /= shares.sum(axis=0)
-    context = (shares * states).sum(axis=0)
-
-    def backward(slope: np.ndarray, found: Arrays) -> np.ndarray:
-        at_scores = shares * ((states - context) * slope).sum(axis=2, keepdims=True)
-        at_states = shares * slope + through_scores(at_scores, found) * (1 - squashed**2)
-        at_onward, at_reverse = np.split(at_states, 2, axis=2)
-        return through_onward(at_onward, found) + through_reverse(at_reverse[::-1], found)[::-1]
+    """Each window's code, which is the last state, and the mean squared error of reading the window out of it."""
+    latent, readout = _states(weights, x)[:, -1], weights["readout"]
+    residuals = x.reshape(len(x), readout.shape[1]) - readout[0] - latent @ readout[1:]
+    return latent, np.mean(residuals**2, axis=1)
 
-    return context, backward
 
-
-def _regress(weights: Arrays, x: np.ndarray, latent: np.ndarray) -> tuple[np.ndarray, Callable[..., Arrays]]:
-    """The predictions, and a function from the loss's gradient at them to that at the weights."""
-    summarize = _attended_states if "attention" in weights else _last_state
-    summary, through_summary = summarize(weights, _by_step(weights, x))
-    hidden, through_hidden = dense(weights, "hidden", np.hstack([summary, latent.astype(summary.dtype)]), relu=True)
-    output, through_output = dense(weights, "output", hidden)
-
-    def gradient(slope: np.ndarray) -> Arrays:
-        found: Arrays = {}
-        at_joined = through_hidden(through_output(slope.astype(output.dtype), found), found)
-        through_summary(at_joined[:, : summary.shape[1]], found)
-        return found
-
-    return output[:, 0].astype(np.float64), gradient
+def fit_detectors(windows: WindowSet, designs: Sequence[LifeSettings], training: Training) -> list[Fit]:
+    """Autoencoders of healthy windows from one pass. Each epoch fits the read-out under less damping."""
+    selections = [windows.healthy(design.window_size) for design in designs]
+    reservoirs = [_reservoir(windows.width, design.latent_size, training.seed) for design in designs]
+
+    def summarize(blocks: pa.RecordBatch) -> Iterator[tuple[int, Arrays]]:
+        for index, (selection, reservoir) in enumerate(zip(selections, reservoirs)):
+            x, _ = selection.take(blocks)
+            if len(x):
+                codes, flat = _states(reservoir, x)[:, -1], x.reshape(len(x), -1)
+                products = np.insert(codes, 0, 1.0, axis=1).T @ flat
+                yield index, {"moments": moment_matrix(codes), "products": products, "squares": np.sum(flat**2)}
+
+    def fit(reservoir: Arrays, total: Arrays) -> Fit:
+        count = total["moments"][0, 0]
+        moments, products, squares = (total[name] / count for name in ("moments", "products", "squares"))
+        dampings = np.geomspace(1, 1e-5, training.anomaly_epochs)
+        path = [np.linalg.solve(moments + damping * np.eye(len(moments)), products) for damping in dampings]
+        left = [max(squares + np.sum(readout * (moments @ readout - 2 * products)), 0) for readout in path]
+        errors = np.sqrt(np.divide(left, products.shape[1])).tolist()
+        return Fit(reservoir | {"readout": path[np.argmin(errors)]}, errors, int(np.argmin(errors)) + 1)
+
+    totals = windows.sums(summarize)
+    return [fit(reservoir, totals[index]) for index, reservoir in enumerate(reservoirs)]
+
+
+def summaries(weights: Arrays, x: np.ndarray, latent: np.ndarray) -> np.ndarray:
+    """The last state and the code; with attention, also a backward pass and a weighted mean of all states."""
+    forward = _states(weights, x)
+    terms = [forward[:, -1], 2 * np.tanh(latent / 2)]
+    if weights["attention"]:
+        backward = _states(weights, x[:, ::-1])
+        terms += [backward[:, -1], attend(np.concatenate([forward, backward[:, ::-1]], axis=2))]
+    return np.hstack(terms)
 
 
 def predict(weights: Arrays, x: np.ndarray, latent: np.ndarray) -> np.ndarray:
     """The predicted share of life left for each window."""
-    return _regress(weights, x, latent)[0]
-
-
-def autoencoder_learner(design: LifeSettings, width: int, healthy: Selection, seed: int) -> Learner:
-    """An autoencoder that learns the healthy windows, and stops when their error no longer falls."""
-    hidden = design.hidden_size
-    shapes = {
-        "encoder": (width + hidden, 4 * hidden),
-        "code": (hidden, design.latent_size),
-        "expansion": (design.latent_size, hidden),
-        "decoder": (2 * hidden, 4 * hidden),
-        "output": (hidden, width),
-    }
-    return Learner(
-        initial_weights(shapes, seed, np.float32),
-        examples=lambda batch: healthy.take(batch)[:1],
-        gradient=lambda weights, _, x: _autoencode(weights, x)[2](),
-        learning_rate=design.learning_rate,
-        check=lambda weights, batch: reconstruct(weights, healthy.take(batch)[0])[1],
-    )
-
-
-def regressor_learner(design: LifeSettings, width: int, encoder: Encoder, seed: int) -> Learner:
-    """A regressor that learns the 'fit' windows, and stops by its squared error on the validation ones."""
-    hidden = design.hidden_size
-    memory = (width + design.anomaly + hidden, 4 * hidden)
-    joined = (2 if design.attention else 1) * hidden + (design.latent_size if design.anomaly else 0)
-    shapes = {"onward": memory, "hidden": (joined, joined // 2), "output": (joined // 2, 1)}
-    if design.attention:
-        shapes |= {"reverse": memory, "attention": (2 * hidden, 1)}
-    limit = HUBER_DELTA if design.huber else math.inf
-
-    def gradient(weights: Arrays, _, x: np.ndarray, latent: np.ndarray, shares: np.ndarray) -> Arrays:
-        predictions, to_weights = _regress(weights, x, latent)
-        return to_weights((predictions - shares).clip(-limit, limit) / len(shares))
-
-    def check(weights: Arrays, batch: pa.RecordBatch) -> np.ndarray:
-        x, latent, shares = encoder.examples(batch, "validation")
-        return (predict(weights, x, latent) - shares) ** 2
-
-    return Learner(
-        initial_weights(shapes, seed, np.float32),
-        examples=lambda batch: encoder.examples(batch, "fit"),
-        gradient=gradient,
-        learning_rate=design.learning_rate,
-        check=check,
-        weight_decay=design.weight_decay,
-        max_gradient_norm=MAX_GRADIENT_NORM if design.huber else math.inf,
-    )
-
-
-def _train(windows: WindowSet, learners: Sequence[Learner], epochs: int, training: Training) -> list[Fit]:
-    rows = windows.rows.where(" OR ".join(f"side_{size} <> 'test'" for size in windows.counts))
-    count = max(counts.training for counts in windows.counts.values())
-    shards = shard(rows, "filename", count, _SMALLEST_SHARD, training.seed)
-    return train_with_early_stopping(shards, learners, epochs, training.patience, training.seed)
+    return read_out(weights, x, latent, summaries)
 
 
-def fit_detectors(windows: WindowSet, designs: Sequence[LifeSettings], training: Training) -> list[Fit]:
-    """Train an autoencoder for each design, all in the same passes."""
-    learners = [
-        autoencoder_learner(design, windows.width, windows.healthy(design.window_size), training.seed)
-        for design in designs
-    ]
-    return _train(windows, learners, training.anomaly_epochs, training)
-
-
-def fit_regressors(
-    windows: WindowSet, models: Sequence[tuple[LifeSettings, Encoder]], training: Training
-) -> list[Fit]:
-    """Train a regressor for each design and its encoder, all in the same passes."""
-    learners = [regressor_learner(design, windows.width, encoder, training.seed) for design, encoder in models]
-    return _train(windows, learners, training.regressor_epochs, training)
+def fit_regressors(windows: WindowSet, models: Sequence[tuple[LifeSettings, Encoder]], training: Training) -> list[Fit]:
+    """Read-outs of the recurrent summaries, each stopped at its best epoch on the validation windows."""
+
+    def reservoir(design: LifeSettings) -> Arrays:
+        return _reservoir(windows.width + design.anomaly, REGRESSOR_UNITS, training.seed)
+
+    return fit_readouts(windows, models, training, summaries, reservoir)

@@ -1,13 +1,15 @@
 """What a remaining-life model looks like, and how long it trains."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from gaugeworks.models.sums import Arrays
 from gaugeworks.operators.windows import WINDOW_SIZE
 
 
 @dataclass(frozen=True)
 class LifeSettings:
-    """One model's design. ``hidden_size`` and ``learning_rate`` matter only to the recurrent family.
+    """One model's design.
 
     ``anomaly`` feeds the regressor the error and code of an anomaly model. ``attention`` adds a summary
     that weighs all runs of a window by their content.
@@ -19,25 +21,27 @@ class LifeSettings:
     huber: bool = False
     weight_decay: float = 0.0
     attention: bool = False
-    hidden_size: int = 64
-    learning_rate: float = 3e-3
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a group of models is fitted.
-
-    The 'linear' family needs a handful of passes over the windows however many epochs it is given, and its
-    anomaly model is exact, needing none. The 'recurrent' family makes one pass per epoch.
-    """
+    """How a group of models is fitted. Epochs work on summed moments, so they cost no passes over the windows."""
 
     family: str = "linear"
     anomaly_epochs: int = 25
     regressor_epochs: int = 35
-    patience: int = 5
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class Fit:
+    """Fitted weights and, for an iterative fit, the checked RMS error after each epoch and the epoch kept."""
+
+    weights: Arrays
+    losses: Sequence[float] = ()
+    best_epoch: int = 0
+
+
 HUBER_DELTA = 1.0
 ROBUST_WEIGHT_DECAY = 1e-4
 

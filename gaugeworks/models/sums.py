@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 Arrays = dict[str, np.ndarray]
 Summarize = Callable[[pa.RecordBatch], Iterable[tuple[int, Arrays]]]
-SummarizeTask = Callable[[Iterator[pa.RecordBatch]], dict[int, Arrays]]
 Finish = Callable[[int | str, Arrays], Arrays]
 
 # The most partial sums of one key that are ever added in one place.
@@ -63,15 +62,17 @@ def merge_partials(partials: DataFrame, parts: int, finish: Finish) -> DataFrame
     return _merge_level(_merge_to_few(partials, parts), finish)
 
 
-def collect_task_sums(stored: DataFrame, summarize: SummarizeTask, finish: Finish | None = None) -> dict:
-    """Per key, the total of what ``summarize`` makes of each partition of a materialised table.
+def collect_sums(stored: DataFrame, summarize: Summarize, finish: Finish | None = None) -> dict:
+    """Per key, the total of the ``(key, arrays)`` that ``summarize`` yields for each batch of a materialised table.
 
     ``finish`` turns a key's total into its result inside a task, so that keys are finished in parallel.
     """
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        for key, arrays in summarize(batches).items():
+        part, own = TaskContext.get().partitionId(), {}
+        for key, term in (term for batch in batches for term in summarize(batch)):
+            own[key] = add(own.get(key, {}), term)
+        for key, arrays in own.items():
             yield pa.record_batch({"key": [key], "part": [part], "arrays": [pack(arrays)]})
 
     partials = stored.mapInArrow(partial_sums, "key bigint, part bigint, arrays binary")
@@ -83,19 +84,6 @@ def collect_task_sums(stored: DataFrame, summarize: SummarizeTask, finish: Finis
     return totals
 
 
-def collect_sums(stored: DataFrame, summarize: Summarize, finish: Finish | None = None) -> dict:
-    """:func:`collect_task_sums` for a ``summarize`` that yields ``(key, arrays)`` terms batch by batch."""
-
-    def summarize_task(batches: Iterator[pa.RecordBatch]) -> dict[int, Arrays]:
-        totals: dict[int, Arrays] = {}
-        for batch in batches:
-            for key, term in summarize(batch):
-                totals[key] = add(totals.get(key, {}), term)
-        return totals
-
-    return collect_task_sums(stored, summarize_task, finish)
-
-
 def moment_matrix(points: np.ndarray) -> np.ndarray:
     """The Gram matrix of the points with a leading 1: their count, sums and sums of products in one array."""
     padded = np.column_stack([np.ones(len(points)), points])

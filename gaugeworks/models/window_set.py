@@ -1,25 +1,39 @@
-"""Stored windows of standardised run features, as the life models read them."""
+"""Standardised run features, stored once in blocks from which tasks form windows of any size."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.models.sums import Finish, Summarize, collect_sums
 from gaugeworks.operators.batches import to_matrix
-from gaugeworks.operators.windows import HEALTHY_SHARE, TOO_FEW_HEALTHY, trailing_rows
+from gaugeworks.operators.windows import HEALTHY_SHARE, TOO_FEW_HEALTHY, in_blocks
 from gaugeworks.workspace import materialize
 
-_DESCRIPTION = ("filename", "tool_key", "c", "rul", "lifetime", "rul_share")
+# What is known of the run with which a window ends.
+DESCRIPTION = (
+    "filename string, tool_key string, step_no bigint, c double, rul double, lifetime double, rul_share double"
+)
 
+_DESCRIBED = [field.split()[0] for field in DESCRIPTION.split(", ")]
+_RUNS_AT_ONCE = 4096
 
-def window_tensor(x: pa.ListArray, size: int, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
-    """The last ``size`` runs of the chosen rows, shaped (windows, runs, features)."""
-    ends = np.cumsum(x.value_lengths())[rows]
-    return to_matrix(x.flatten())[ends[:, None] + np.arange(-size, 0)]
+
+def window_tensor(x: pa.ListArray, size: int) -> np.ndarray:
+    """Rows of ``size`` runs each, shaped (windows, runs, features)."""
+    return to_matrix(x.flatten()).reshape(len(x), size, -1)
+
+
+def few_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch of blocks in slices whose windows are small enough to be formed at once."""
+    slices = np.cumsum(batch["runs"].value_lengths()) // _RUNS_AT_ONCE
+    for first, end in pairwise([*np.flatnonzero(np.diff(slices, prepend=-1)), len(batch)]):
+        yield batch.slice(first, end - first)
 
 
 @dataclass(frozen=True)
@@ -30,12 +44,17 @@ class Selection:
     side: str
     above: float = -np.inf
 
-    def take(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The selected windows of a batch and their targets."""
-        shares = batch["rul_share"].to_numpy()
-        on_side = pc.equal(batch[f"side_{self.size}"], self.side).fill_null(False)
-        rows = on_side.to_numpy(zero_copy_only=False) & (shares > self.above)
-        return window_tensor(batch["x"], self.size, rows), shares[rows]
+    def last_runs(self, blocks: pa.RecordBatch) -> np.ndarray:
+        """The places, among all runs of the blocks, at which a selected window ends."""
+        runs = blocks["runs"].flatten()
+        on_side = pc.equal(runs.field(f"side_{self.size}"), self.side).fill_null(False)
+        return np.flatnonzero(on_side.to_numpy(False) & (runs.field("rul_share").to_numpy() > self.above))
+
+    def take(self, blocks: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The selected windows, shaped (windows, runs, features), and their targets."""
+        runs, ends = blocks["runs"].flatten(), self.last_runs(blocks)
+        x = to_matrix(runs.field("features"))[ends[:, None] + np.arange(1 - self.size, 1)]
+        return x, runs.field("rul_share").to_numpy()[ends]
 
 
 @dataclass(frozen=True)
@@ -57,31 +76,56 @@ class WindowCounts:
 class WindowSet:
     """Windows of several sizes that share storage.
 
-    A row holds a run and the runs before it, up to the largest size, as ``x``. ``side_<size>`` is the side
-    of the window of that size which ends there, or null if the tool has too few runs so far.
+    A row of ``blocks`` holds consecutive ``runs`` of one tool, beginning with a few of the block before. A run's
+    ``side_<size>`` is the side of the window of that size which ends with it, or null if none does in this block.
     """
 
-    rows: DataFrame
+    blocks: DataFrame
     counts: dict[int, WindowCounts]
     width: int
 
     @classmethod
     def build(cls, runs: DataFrame, sizes: Sequence[int], width: int) -> "WindowSet":
-        """Window runs that have ``step_no``, ``width`` ``features`` and a ``side_<size>`` for each size."""
+        """Store runs that have ``step_no``, ``width`` ``features`` and a ``side_<size>`` for each size."""
         if not width:
             raise ValueError("No run has any signal feature")
         sides = [f"side_{size}" for size in sizes]
-        narrow = runs.select(*_DESCRIPTION, *sides, "step_no", "features")
-        framed = trailing_rows(narrow, "tool_key", "step_no", "features", max(sizes), "x")
-        rows = materialize(framed.where(f"step_no >= {min(sizes)}").drop("step_no", "features"))
-        tallies = rows.selectExpr(
+        own_sides = (F.when(~F.col("_lent"), F.col(side)).alias(side) for side in sides)
+        run = F.struct("step_no", F.struct(*_DESCRIBED, *own_sides, "features").alias("run"))
+        blocks = in_blocks(runs, "step_no", max(sizes)).groupBy("tool_key", "_block")
+        blocks = materialize(blocks.agg(F.sort_array(F.collect_list(run)).run.alias("runs")).select("runs"))
+        tallies = blocks.selectExpr("inline(runs)").selectExpr(
             *(
                 f"""array(count_if({side} = 'fit'), count_if({side} = 'validation'), count_if({side} = 'test'),
                     count_if({side} = 'fit' AND rul_share > {HEALTHY_SHARE}))"""
                 for side in sides
             )
         )
-        return cls(rows, {size: WindowCounts(*tally) for size, tally in zip(sizes, tallies.first())}, width)
+        return cls(blocks, {size: WindowCounts(*tally) for size, tally in zip(sizes, tallies.first())}, width)
+
+    def on_sides(self, *sides: str) -> DataFrame:
+        """The blocks that hold a window of one of these sides."""
+        held = F.concat(*(f"runs.side_{size}" for size in self.counts))
+        return self.blocks.where(F.arrays_overlap(held, F.lit(list(sides))))
+
+    def sums(self, summarize: Summarize, finish: Finish | None = None) -> dict:
+        """:func:`collect_sums` over the blocks of the training tools. Test tools never reach Python."""
+        return collect_sums(
+            self.on_sides("fit", "validation"),
+            lambda batch: (term for blocks in few_blocks(batch) for term in summarize(blocks)),
+            finish,
+        )
+
+    def validating_from(self, step_no: int) -> "WindowSet":
+        """The same windows, but for those of the 'validation' side that end before a tool's run ``step_no``."""
+
+        def trimmed(run: Column) -> Column:
+            sides = {f"side_{size}": run[f"side_{size}"] for size in self.counts}
+            is_late = run.step_no >= step_no
+            kept = (F.when((side != "validation") | is_late, side).alias(name) for name, side in sides.items())
+            return F.struct(*(run[name].alias(name) for name in (*_DESCRIBED, "features")), *kept)
+
+        return replace(self, blocks=self.blocks.select(F.transform("runs", trimmed).alias("runs")))
 
     def healthy(self, size: int) -> Selection:
         """The early-life 'fit' windows, or all 'fit' windows if those are too few."""
@@ -89,7 +133,8 @@ class WindowSet:
         return Selection(size, "fit", HEALTHY_SHARE) if enough else Selection(size, "fit")
 
     def of_size(self, size: int) -> DataFrame:
-        """The windows of one size, with their ``side`` and exactly that many runs in ``x``."""
-        return self.rows.where(f"side_{size} IS NOT NULL").select(
-            *_DESCRIPTION, F.col(f"side_{size}").alias("side"), F.slice("x", -size, size).alias("x")
-        )
+        """The windows of one size as rows, with their ``side`` and exactly that many runs in ``x``."""
+        window = f"""struct({", ".join(f"run.{name}" for name in _DESCRIBED)}, run.side_{size} AS side,
+            slice(runs, place + {2 - size}, {size}).features AS x)"""
+        windows = f"transform(runs, (run, place) -> IF(run.side_{size} IS NULL, NULL, {window}))"
+        return self.blocks.selectExpr(f"inline(array_compact({windows}))")

@@ -52,7 +52,9 @@ class Costs:
 DEFAULT_COSTS = Costs()
 
 
-def replacement_cause(rul_threshold: float = RUL_THRESHOLD, error_threshold: float = ERROR_THRESHOLD) -> Column:
+def replacement_cause(
+    rul_threshold: float | Column = RUL_THRESHOLD, error_threshold: float | Column = ERROR_THRESHOLD
+) -> Column:
     """Why a forecast calls for replacement: 'life', 'anomaly', 'both' or null. Only finite values count."""
     life = finite_or_null("pred_rul") <= rul_threshold
     anomaly = finite_or_null("ae_error") >= error_threshold
@@ -60,7 +62,9 @@ def replacement_cause(rul_threshold: float = RUL_THRESHOLD, error_threshold: flo
 
 
 def with_decisions(
-    forecasts: DataFrame, rul_threshold: float = RUL_THRESHOLD, error_threshold: float = ERROR_THRESHOLD
+    forecasts: DataFrame,
+    rul_threshold: float | Column = RUL_THRESHOLD,
+    error_threshold: float | Column = ERROR_THRESHOLD,
 ) -> DataFrame:
     """Add ``replaced``, ``needed`` and the ``outcome``: 'timely', 'early', 'late' or 'wait'."""
     decided = forecasts.withColumns(

@@ -17,21 +17,25 @@ WINDOW_SIZE = 10
 HEALTHY_SHARE = 0.5
 TOO_FEW_HEALTHY = 10
 
-_BLOCK_ROWS = 1024
+_BLOCK_ROWS = 256
 
 
-def trailing_rows(df: DataFrame, entity: str, step: str, column: str, size: int, name: str) -> DataFrame:
-    """Add ``name``: ``column`` of this row and up to ``size - 1`` rows before it, oldest first.
+def in_blocks(df: DataFrame, step: str, size: int) -> DataFrame:
+    """Cut each entity, whose rows ``step`` numbers from 1, into blocks that many tasks can window.
 
-    ``step`` must number each entity's rows from 1. An entity is cut into blocks, and the last rows of a
-    block are also lent to the next, so a very long entity is windowed by many tasks.
+    Adds ``_block``. The last ``size - 1`` rows of a block are repeated in the next, where they are ``_lent``.
     """
     length = max(min(_BLOCK_ROWS, hot_group_rows(df.sparkSession)), size)
     own_block = f"({step} - 1) DIV {length}"
     blocks = df.withColumn("_block", F.expr(f"explode(sequence({own_block}, ({step} + {size - 2}) DIV {length}))"))
+    return blocks.withColumn("_lent", F.expr(f"_block != {own_block}"))
+
+
+def trailing_rows(df: DataFrame, entity: str, step: str, column: str, size: int, name: str) -> DataFrame:
+    """Add ``name``: ``column`` of this row and up to ``size - 1`` rows before it, oldest first."""
     frame = Window.partitionBy(entity, "_block").orderBy(step).rowsBetween(1 - size, Window.currentRow)
-    framed = blocks.withColumn(name, F.collect_list(column).over(frame))
-    return framed.where(f"_block = {own_block}").drop("_block")
+    framed = in_blocks(df, step, size).withColumn(name, F.collect_list(column).over(frame))
+    return framed.where("NOT _lent").drop("_block", "_lent")
 
 
 def sliding_windows(runs: DataFrame, column: str = "features", size: int = WINDOW_SIZE) -> DataFrame:

@@ -4,6 +4,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeworks.jobs.feature_cache import FeatureCache
+from gaugeworks.jobs.tool_advice import advise, train_advisor
 from gaugeworks.jobs.tool_life import (
     WINDOW_SIZES,
     compare_lifetime_scales,
@@ -12,10 +14,12 @@ from gaugeworks.jobs.tool_life import (
     score_fleet,
     search_settings,
 )
+from gaugeworks.jobs.tool_validation import run_validated_tool_life
 from gaugeworks.models.settings import BASELINE, ROBUST, LifeSettings, Training
 from gaugeworks.operators.batches import small_table
 from gaugeworks.plans.inputs import run_features, run_manifest
 from gaugeworks.sources.storage import write_table
+from gaugeworks.sources.tables import read_table
 from gaugeworks.workspace import materialize, scratch_path
 
 
@@ -31,6 +35,20 @@ def tool_life_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts
 
 
+def tool_life_validated_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five life models' forecasts for the same runs, with settings and winner chosen on whole validation tools."""
+    _, forecasts = run_validated_tool_life(spark, data_dir, scratch_path(spark, "life"))
+    return forecasts
+
+
+def tool_replacement_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a life model and its thresholds, then advise for each delivered signal file whether to replace the tool."""
+    folder, manifest = scratch_path(spark, "advice"), run_manifest(spark, data_dir)
+    cache = FeatureCache(spark, f"{folder}/feature_cache")
+    train_advisor(manifest, cache.fill(read_table(spark, data_dir, "run_signals")), folder)
+    return advise(folder, manifest, cache, read_table(spark, data_dir, "signal_files"), f"{folder}/advice")
+
+
 def rul_experiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five life models' accuracy on the same held-out tools, and their cheapest replacement thresholds."""
     results, _ = run_tool_life(spark, data_dir, scratch_path(spark, "life"))
@@ -68,7 +86,7 @@ def rul_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rul_recurrent_network_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the LSTM autoencoder and the bidirectional attention regressor, and save their best weights.
+    """Train the recurrent autoencoder and the bidirectional attention regressor, and save their best weights.
 
     Returns one row per network and epoch with the RMS error that early stopping watches: on the healthy
     windows for the autoencoder and on the validation windows for the regressor. ``is_best`` marks the

@@ -8,17 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs.tool_life import compare_lifetime_scales, prepare_life_data, run_tool_life, score_fleet
-from gaugeworks.models import linear, recurrent
-from gaugeworks.models.encoding import Encoder, with_anomaly_features
-from gaugeworks.models.life import fit_anomaly_models, fit_life_models
+from gaugeworks.models import linear
+from gaugeworks.models.encoding import with_anomaly_features
+from gaugeworks.models.life import fit_anomaly_models, fit_life_models, predict_all
 from gaugeworks.models.settings import BASELINE, ROBUST, WITH_ANOMALY, LifeSettings, Training
 from gaugeworks.models.sums import collect_sums
-from gaugeworks.models.window_set import Selection, WindowSet
+from gaugeworks.models.window_set import WindowSet
 from gaugeworks.operators.batches import small_table
+from gaugeworks.plans import life
+from gaugeworks.plans import windows as window_queries
 from gaugeworks.plans.inputs import run_features, run_manifest
 from gaugeworks.workspace import materialize
 from tests import brute_force
-from tests.support import assert_gradient, csv_rows, rows_by
+from tests.support import csv_rows, plan_of, rows_by
 
 
 @pytest.fixture(scope="module")
@@ -59,10 +61,12 @@ def test_anomaly_errors_rise_with_wear_and_are_standardised_on_fit_windows(data)
 
 
 def test_test_windows_never_affect_a_fit(data):
-    spoiled = data.windows.rows.withColumns(
-        {"x": F.expr("IF(side_10 = 'test', reverse(x), x)"), "rul_share": F.expr("IF(side_10 = 'test', 9D, rul_share)")}
-    )
-    fits = [fit_life_models(windows, [ROBUST])[0] for windows in (data.windows, replace(data.windows, rows=spoiled))]
+    def spoil(run):
+        changed = run.withField("features", F.reverse(run.features)).withField("rul_share", F.lit(9.0))
+        return F.when(run.side_10 == "test", changed).otherwise(run)
+
+    spoiled = replace(data.windows, blocks=data.windows.blocks.withColumn("runs", F.transform("runs", spoil)))
+    fits = [fit_life_models(windows, [ROBUST])[0] for windows in (data.windows, spoiled)]
     np.testing.assert_equal(*(model.regressor.weights for model in fits))
 
 
@@ -92,24 +96,41 @@ def test_huber_loss_shrugs_off_wild_targets(spark):
     assert huber.validation_rmse == pytest.approx(np.sqrt(np.mean(errors**2)))
 
 
-@pytest.mark.parametrize("attention", [False, True])
-def test_recurrent_gradients_match_finite_differences(attention):
-    random = np.random.default_rng(0)
-    design = LifeSettings(4, anomaly=True, latent_size=2, huber=True, attention=attention, hidden_size=5)
-    x, latent, shares = random.normal(size=(6, 4, 3)), random.normal(size=(6, 2)), 2 * random.normal(size=6)
+def test_the_recurrent_autoencoder_reports_the_error_that_it_makes(data):
+    [model] = fit_anomaly_models(data.windows, [WITH_ANOMALY], Training("recurrent"))
+    healthy = data.windows.of_size(10).where("side = 'fit' AND rul_share > 0.5")
+    [mean_error] = with_anomaly_features(healthy, model.encoder, []).agg(F.avg("recon_error")).first()
+    losses = model.detector.losses
+    assert losses[0] > losses[model.detector.best_epoch - 1] == pytest.approx(mean_error**0.5)
 
-    def huber_loss(weights):
-        size = np.abs(recurrent.predict(weights, x, latent) - shares)
-        return np.where(size <= 1, size**2 / 2, size - 0.5).mean()
 
-    regressor = recurrent.regressor_learner(design, 2, Encoder(4), seed=1)
-    assert_gradient(huber_loss, lambda weights: regressor.gradient(weights, None, x, latent, shares), regressor.weights)
-    autoencoder = recurrent.autoencoder_learner(design, 3, Selection(4, "fit"), seed=1)
-    assert_gradient(
-        lambda weights: recurrent.reconstruct(weights, x)[1].mean(),
-        lambda weights: autoencoder.gradient(weights, None, x),
-        autoencoder.weights,
+def test_a_long_tool_is_stored_about_once_and_scored_for_all_models_in_one_pass(spark):
+    runs = spark.range(1, 1001).selectExpr(
+        *("string(id) AS filename", "'t' AS tool_key", "id AS step_no", "0D AS c", "0D AS rul", "1D AS lifetime"),
+        *("id / 1000 AS rul_share", "array(id / 1000) AS features"),
+        *(f"IF(id >= {size}, 'fit', NULL) AS side_{size}" for size in (3, 20)),
     )
+    windows = WindowSet.build(runs, [3, 20], 1)
+    assert windows.blocks.agg(F.sum(F.size("runs"))).first()[0] == 1000 + 3 * 19
+    found = {row.step_no: row.x for row in windows.of_size(3).collect()}
+    assert found == {end: [[step / 1000] for step in range(end - 2, end + 1)] for end in range(3, 1001)}
+    models = dict(zip("ab", fit_life_models(windows, [LifeSettings(3), LifeSettings(20)])))
+    scores = predict_all(windows, models, ["fit"])
+    assert plan_of(scores).count(") Scan ExistingRDD") == 1
+    together = scores.where("experiment = 'b'").toPandas().sort_values("step_no")
+    alone = models["b"].predict(windows.of_size(20)).toPandas().sort_values("step_no")
+    np.testing.assert_allclose(together[["step_no", "pred_share"]], alone[["step_no", "pred_share"]])
+
+
+def test_named_model_queries_cover_the_held_out_windows(spark, tiny_dir):
+    scored = rows_by(window_queries.window_anomaly_scores(spark, tiny_dir), "filename")
+    assert all(len(row.latent) == 32 and row.recon_error >= 0 for row in scored.values())
+    forecasts = rows_by(life.rul_robust_regression(spark, tiny_dir), "filename")
+    assert forecasts.keys() == {name for name, row in scored.items() if row.side == "test"}
+    assert all(row.pred_rul == row.pred_share * row.lifetime for row in forecasts.values())
+    trials = sorted(life.rul_hyperparameter_search(spark, tiny_dir).collect(), key=lambda trial: trial.validation_rmse)
+    assert [trial.is_best for trial in trials] == [True] + [False] * 49
+    assert {trial.n_windows for trial in trials if trial.window_size == 10} == {len(scored) - len(forecasts)}
 
 
 def test_array_sums_are_complete_across_several_merge_levels(spark):
@@ -139,6 +160,7 @@ def test_job_compares_five_experiments_and_delivers_its_outputs(spark, data_dir,
     [best] = [trial for trial in trials if trial["is_best"] == "true"]
     assert float(best["validation_rmse"]) == min(float(trial["validation_rmse"]) for trial in trials) < 0.2
     saved = json.loads((tmp_path / "best_settings.json").read_text())
+    assert saved.keys() == {"window_size", "latent_size", "weight_decay", "anomaly", "huber", "attention"}
     assert list(results.window_size) == [10, 10] + [saved["window_size"]] * 3
     assert len(csv_rows(tmp_path / "experiment_results")) == 5
     assert len(csv_rows(tmp_path / "best_predictions")) == len(forecasts)
