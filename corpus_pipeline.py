@@ -9,13 +9,14 @@ table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import read_corpus_table, read_documents, store
+from gaugeworks.llm.corpus import read_corpus_table, read_documents
 from gaugeworks.llm.decontamination import drop_contaminated
 from gaugeworks.llm.near_duplicates import drop_near_duplicates
 from gaugeworks.llm.packing import pack_documents
 from gaugeworks.llm.queries import with_checksum
 from gaugeworks.llm.secrets import redact_secrets
 from gaugeworks.llm.toxicity import drop_toxic, fit_toxicity
+from gaugeworks.workspace import store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def _blocks(conversations: DataFrame, block_turns: int) -> DataFrame:
         {"turns": F.lit(1), "end": F.length(formatted).cast("long")},
         ["conv_id"],
     )
-    start, trainable, last = F.col("end") - F.length(formatted), F.col("role") == ASSISTANT, F.expr("turns = turns_total")
+    start, trainable = F.col("end") - F.length(formatted), F.col("role") == ASSISTANT
+    last = F.expr("turns = turns_total")
     target = F.struct(
         (F.col("turns") - 1).alias("example_no"),
         trainable.alias("trainable"),
@@ -135,7 +136,8 @@ def read_back(examples: DataFrame) -> DataFrame:
             n_turns, loss_chars = n_turns + (row["n_turns"] or 0), loss_chars + len(row["reply"] or "")
             turns_hash.update((row["transcript"] or "").encode())
             loss_hash.update((row["reply"] or "").encode())
-        return dict(zip(arrow_schema.names, (conv_id, n_turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest())))
+        values = conv_id, n_turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest()
+        return dict(zip(arrow_schema.names, values))
 
     def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())

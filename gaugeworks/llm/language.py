@@ -70,7 +70,8 @@ def feature_frequencies(labelled: DataFrame, longest_ngram: int = 4) -> DataFram
     )
     counts = counts.unionByName(materialize(ngrams))
     totals = counts.groupBy("lang", "length").agg(F.sum("count").alias("total"))
-    return attach(counts, totals, ["lang", "length"]).selectExpr("lang", "length", "feature", "count / total AS frequency")
+    with_totals = attach(counts, totals, ["lang", "length"])
+    return with_totals.selectExpr("lang", "length", "feature", "count / total AS frequency")
 
 
 def fit_languages(labelled: DataFrame, longest_ngram: int = 4, min_frequency: float = 2e-6) -> LanguageModel:

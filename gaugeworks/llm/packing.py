@@ -13,11 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import map_chunks, store
+from gaugeworks.llm.corpus import map_chunks
 from gaugeworks.llm.offsets import with_chunk_offset
 from gaugeworks.llm.tokens import ID_BYTES, TextEncoder
 from gaugeworks.llm.words import boundaries, flat_bytes
 from gaugeworks.operators.batches import map_batches
+from gaugeworks.workspace import store
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1

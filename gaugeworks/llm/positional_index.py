@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import map_chunks, store
+from gaugeworks.llm.corpus import map_chunks
 from gaugeworks.llm.words import (
     NOT_ALPHANUMERIC,
     binary_array,
@@ -25,7 +25,7 @@ from gaugeworks.llm.words import (
     weighed_ranges,
 )
 from gaugeworks.operators.joins import attach
-from gaugeworks.workspace import materialize
+from gaugeworks.workspace import materialize, store
 
 SEGMENT_BYTES = 8 << 20
 

@@ -90,7 +90,8 @@ def _mean_log_ratio(singles: Column, pairs: Column, model: QualityModel) -> Colu
     def add(so_far: Column, ngram: Column) -> Column:
         return so_far + log_ratios[_bucket(ngram, len(model.log_ratios))]
 
-    return F.aggregate(F.concat(singles, pairs), F.lit(0.0), add) / F.greatest(F.size(singles) + F.size(pairs), F.lit(1))
+    total = F.aggregate(F.concat(singles, pairs), F.lit(0.0), add)
+    return total / F.greatest(F.size(singles) + F.size(pairs), F.lit(1))
 
 
 def _surplus(values: Column) -> Column:

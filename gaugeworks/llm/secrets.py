@@ -28,7 +28,9 @@ class Rule(NamedTuple):
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -79,7 +81,8 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None, spans
 
     name = unused_name(docs, "_proposed")
     candidates = find_candidates(build_index(docs) if index is None else index, queries)
-    proposals = attach(docs, candidates.groupBy("doc_id").agg(F.collect_set("query_no").alias(name)), ["doc_id"], "left")
+    by_document = candidates.groupBy("doc_id").agg(F.collect_set("query_no").alias(name))
+    proposals = attach(docs, by_document, ["doc_id"], "left")
     fields = f"{spans} array<struct<kind: string, start: bigint, end: bigint>>, {masked} string"
     return with_computed(proposals, verify, fields, F.col(name).alias("proposed")).drop(name)
 

@@ -45,7 +45,7 @@ def _cuts_after_pair() -> np.ndarray:
 def _can_be_cut(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        [splitter.get(name) for name in ("type", "add_prefix_space", "use_regex")] == ["ByteLevel", False, True]
         and not definition["normalizer"]
         and not any(
             token["lstrip"] or token["rstrip"] or set(token["content"].encode()) & set(_BLANKS + _PUNCTUATION)

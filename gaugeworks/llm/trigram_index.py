@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import map_chunks, store
+from gaugeworks.llm.corpus import map_chunks
 from gaugeworks.llm.words import boundaries, flat_bytes
+from gaugeworks.workspace import store
 
 _SEGMENT_DOCS = 64
 

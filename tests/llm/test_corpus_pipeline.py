@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from gaugeworks.llm.corpus import read_corpus_table, store
+from gaugeworks.llm.corpus import read_corpus_table
 from gaugeworks.llm.packing import default_tokenizer_file
+from gaugeworks.workspace import store
 from tests.llm.texts import ODD_TEXTS, sentence, write_corpus
 
 ITEM = sentence(25, "item")

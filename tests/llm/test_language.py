@@ -49,7 +49,8 @@ def test_frequencies_count_every_ngram_of_the_padded_words(spark):
 
 def test_a_known_word_outranks_its_letters_and_unknown_words_back_off(spark):
     model = fit_languages(labelled(spark, ("aa", "kokoko " * 50), ("bb", "koko " + "mimimi " * 500)))
-    rows = rows_by(identify_languages(documents(spark, ["KOKO", "kokokokoko", "xmix", "xxixx", "한국어"]), model), "doc_id")
+    unseen = documents(spark, ["KOKO", "kokokokoko", "xmix", "xxixx", "한국어"])
+    rows = rows_by(identify_languages(unseen, model), "doc_id")
     assert [rows[key].lang_pred for key in range(5)] == ["bb", "aa", "bb", "bb", "aa"]
     assert rows[4].score == 0.5
 
