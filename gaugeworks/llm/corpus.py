@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from gaugeworks.llm.words import weighed_ranges
 from gaugeworks.operators.batches import spread
 from gaugeworks.sources.tables import table_path
-from gaugeworks.workspace import materialize_narrow
+from gaugeworks.workspace import materialize_narrow, prefer
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -24,9 +24,13 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-# Tasks work on about this much text at a time. A longer text is still taken whole.
+# Tasks receive, and work on, about this much text at a time. A longer text is still taken whole.
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 2 << 20
 
+# Spark's far larger default batches are buffered several times over, outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+
 Compute = Callable[[pa.RecordBatch], Sequence]
 
 
@@ -58,6 +62,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Record
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() if has_text else np.zeros(len(batch), int)
         for first, end in weighed_ranges(sizes, limit):
             yield batch.slice(first, end - first)
+        # A worker goes on to other operators, and Arrow would keep what this one has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
@@ -70,6 +76,7 @@ def map_chunks(rows: DataFrame, compute: Compute, fields: str, chunk_bytes: int
     A chunk is an Arrow batch, cut further if its ``text`` outweighs ``chunk_bytes``. A last column, ``chunk``,
     numbers the chunks: the partition in its high 32 bits, and a count in the others.
     """
+    prefer(rows.sparkSession, _SMALL_BATCHES)
     schema = StructType.fromDDL(f"{fields}, chunk bigint")
     arrow_schema = to_arrow_schema(schema)
 
@@ -86,6 +93,7 @@ def with_computed(rows: DataFrame, compute: Compute, fields: str, *inputs: Colum
 
     The other columns stay in the JVM. Those named like a new column are replaced.
     """
+    prefer(rows.sparkSession, _SMALL_BATCHES)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import map_chunks, with_computed
+from gaugeworks.llm.corpus import BATCH_BYTES, map_chunks, with_computed
 from gaugeworks.llm.words import NOT_LETTER, Words, hash_spans, hash_strings, letter_words, ragged, split_words
 from gaugeworks.operators.joins import attach
 from gaugeworks.workspace import materialize
@@ -21,7 +21,6 @@ from gaugeworks.workspace import materialize
 UNDETERMINED = "und"
 
 _WORD = 0
-_COUNTING_CHUNK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,7 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
         return [languages.dictionary.take(keys >> 32), terms.take(keys & 0xFFFFFFFF), counts]
 
     fields = "lang string, feature string, count bigint"
-    partial = map_chunks(labelled.select("lang", "text").dropna(), count, fields, _COUNTING_CHUNK_BYTES)
+    partial = map_chunks(labelled.select("lang", "text").dropna(), count, fields, BATCH_BYTES)
     return partial.groupBy("lang", "feature").agg(F.sum("count").alias("count"))
 
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import map_chunks
+from gaugeworks.llm.corpus import BATCH_BYTES, map_chunks
 from gaugeworks.llm.offsets import with_chunk_offset
 from gaugeworks.llm.tokens import ID_BYTES, TextEncoder
 from gaugeworks.llm.words import boundaries, flat_bytes
@@ -23,8 +23,6 @@ from gaugeworks.workspace import store
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 
-_TOKENIZING_CHUNK_BYTES = 6 << 20
-
 
 def default_tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that the variable ``TOKENIZER_DIR`` names."""
@@ -62,7 +60,7 @@ def pack_documents(
         return [chunk["doc_id"], ids, counts, boundaries(counts)[:-1]]
 
     fields = "doc_id bigint, ids binary, doc_tokens bigint, offset_in_chunk bigint"
-    tokens = store(map_chunks(docs.select("doc_id", "text"), tokenize, fields, _TOKENIZING_CHUNK_BYTES), "tokens")
+    tokens = store(map_chunks(docs.select("doc_id", "text"), tokenize, fields, BATCH_BYTES), "tokens")
 
     first = F.col("chunk_offset") + F.col("offset_in_chunk")
     placed = with_chunk_offset(tokens, F.col("doc_tokens")).withColumn("first", first)

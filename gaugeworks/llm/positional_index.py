@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import map_chunks
+from gaugeworks.llm.corpus import BATCH_BYTES, map_chunks
 from gaugeworks.llm.words import (
     NOT_ALPHANUMERIC,
     binary_array,
@@ -27,8 +27,6 @@ from gaugeworks.llm.words import (
 from gaugeworks.operators.joins import attach
 from gaugeworks.workspace import materialize, store
 
-SEGMENT_BYTES = 8 << 20
-
 # No word is empty, so this term is free to mark the row that lists a segment's documents.
 _DIRECTORY = ""
 
@@ -38,7 +36,7 @@ _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
-def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+def build_index(docs: DataFrame, segment_bytes: int = BATCH_BYTES) -> DataFrame:
     """Store the postings of every word of ``docs``: ``segment``, ``term``, ``frequency`` and ``positions``.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case. Positions count

@@ -20,7 +20,7 @@ from gaugeworks.llm.words import binary_array, flat_bytes
 ID_BYTES = 4
 
 # Once an encoder remembers this much, it encodes further pieces once per batch in which it meets them.
-_REMEMBERED_BYTES = 40 << 20
+_REMEMBERED_BYTES = 8 << 20
 
 _BLANKS = b" \n"
 _PUNCTUATION = b",.!?;:"

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import map_chunks, with_computed
+from gaugeworks.llm.corpus import BATCH_BYTES, map_chunks, with_computed
 from gaugeworks.llm.words import letter_words
 from gaugeworks.operators.joins import attach
 from gaugeworks.workspace import materialize
@@ -140,7 +140,7 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
         cells = 2 * (keys & 0xFFFFFFFF) + chunk["toxic"].to_numpy(False)[keys >> 32]
         return [terms, *np.bincount(cells, np.minimum(counts, _BURST), 2 * len(terms)).reshape(-1, 2).T]
 
-    partial = map_chunks(labelled, count, "token string, clean bigint, toxic bigint", 8 << 20)
+    partial = map_chunks(labelled, count, "token string, clean bigint, toxic bigint", BATCH_BYTES)
     return _summed(partial, F.col("token"))
 
 
