@@ -90,7 +90,7 @@ class WindowSet:
         if not width:
             raise ValueError("No run has any signal feature")
         sides = [f"side_{size}" for size in sizes]
-        own_sides = (F.when(~F.col("_lent"), F.col(side)).alias(side) for side in sides)
+        own_sides = (F.expr(f"IF(_lent OR step_no < {size}, NULL, side_{size}) AS side_{size}") for size in sizes)
         run = F.struct("step_no", F.struct(*_DESCRIBED, *own_sides, "features").alias("run"))
         blocks = in_blocks(runs, "step_no", max(sizes)).groupBy("tool_key", "_block")
         blocks = materialize(blocks.agg(F.sort_array(F.collect_list(run)).run.alias("runs")).select("runs"))
