@@ -18,7 +18,7 @@ from gaugeworks.operators.runs import (
 )
 from gaugeworks.operators.vectors import select_features
 from gaugeworks.sources.csv import write_csv
-from gaugeworks.sources.storage import output_writer, write_table
+from gaugeworks.sources.storage import write_output, write_table
 from gaugeworks.sources.tables import read_csv_or_parquet
 from gaugeworks.workspace import materialize, together
 
@@ -74,7 +74,7 @@ def run_tool_holdout(manifest: DataFrame, path: str, seed: int = 42) -> DataFram
     """Write the runs to ``side=train`` and ``side=test`` under ``path``, and return each tool's side."""
     runs = materialize(usable_runs(manifest))
     tools = materialize(split_tools(runs, seed))
-    output_writer(with_remaining_life(runs, tools), path).partitionBy("side").parquet(path)
+    write_output(with_remaining_life(runs, tools), path, "parquet", ["side"])
     return tools
 
 

@@ -13,7 +13,7 @@ from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.joins import attach, shuffle_join
 from gaugeworks.operators.ranking import with_rank
 from gaugeworks.sources.csv_records import read_records
-from gaugeworks.sources.storage import literal, output_writer
+from gaugeworks.sources.storage import literal, write_output
 from gaugeworks.workspace import hot_group_rows, materialize, shuffle_tasks, store, together
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -95,7 +95,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     """Write a folder of UTF-8 CSV files with headers; ``bom`` adds the mark that spreadsheets look for."""
     if bom:
         df = df.toDF(BYTE_ORDER_MARK + df.columns[0], *df.columns[1:])
-    output_writer(df, path).options(**_DIALECT, header=True, lineSep="\n").csv(path)
+    write_output(df, path, "csv", **_DIALECT, header=True, lineSep="\n")
 
 
 def write_reports(folder: str, **tables: DataFrame) -> None:
@@ -129,4 +129,4 @@ def write_csv_per_key(records: DataFrame, headers: DataFrame, key: str, path: st
     files = body.select(key, "task").union(headers.select(key, task)).distinct()
     lines = body.unionByName(shuffle_join(files, headers, [key])).repartitionById(tasks, "task")
     ordered = lines.sortWithinPartitions(key, "record_no").select(key, "line")
-    output_writer(ordered, path).option("partitionOverwriteMode", "static").partitionBy(key).text(path)
+    write_output(ordered, path, "text", [key])

@@ -2,8 +2,13 @@
 
 import re
 import uuid
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Beside each output, this hidden folder keeps the versions that reruns have replaced.
+EARLIER_OUTPUTS = ".earlier"
 
 _STATUS = re.compile(r"(?s)\{path=(.*); isDirectory=\w+(?:; length=(\d+))?.*?; modification_time=(-?\d+)")
 
@@ -55,13 +60,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"{source} could not be moved to {target}; is there a second writer?")
+
+
 def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new small file that readers see either whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}"
     write_bytes(spark, draft, content)
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"{path} could not be written; is there a second writer?")
+    _move(spark, draft, path)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -74,19 +83,30 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def output_writer(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at ``path``, and refuses to replace anything else.
+def write_output(df: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options) -> None:
+    """Write a folder that takes the place of an earlier output at ``path``. Anything else there is refused.
 
-    Overwriting empties the folder first, so a mistyped path must not cost anyone their files.
+    Nothing is ever deleted. The earlier output stays readable until the new one is complete, and then moves to
+    ``EARLIER_OUTPUTS``. So neither a failed rerun nor a mistyped path costs anyone their files.
     """
-    file_system, location = _locate(df.sparkSession, path)
-    occupied = file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
-    if occupied and not matching_entries(df.sparkSession, path, "{_SUCCESS,_temporary}"):
+    spark = df.sparkSession
+    writer = df.write.format(file_format).mode("append").partitionBy(*partition_by).options(**options)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    file_system, location = _locate(spark, path)
+    if not (file_system.exists(location) and file_system.listStatusIterator(location).hasNext()):
+        writer.save(path)
+        return
+    if not matching_entries(spark, path, "{_SUCCESS,_temporary}"):
         raise FileExistsError(f"{path} holds something other than an earlier output; choose another path")
-    return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    parent, _, name = qualified(spark, path).rpartition("/")
+    kept = f"{parent}/{EARLIER_OUTPUTS}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    draft = f"{kept}-unfinished"
+    writer.save(draft)
+    _move(spark, path, kept)
+    _move(spark, draft, path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet output and return it as read back, so that later steps do not compute it again."""
-    output_writer(df, path).parquet(path)
+    write_output(df, path, "parquet")
     return df.sparkSession.read.schema(df.schema).parquet(literal(path))

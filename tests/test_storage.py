@@ -84,6 +84,19 @@ def test_an_output_never_replaces_someone_elses_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_bytes() == b"keep me"
 
 
+def test_a_rerun_keeps_the_earlier_output_aside_and_a_failed_one_leaves_it_in_place(spark, tmp_path):
+    output = tmp_path / "odd [name] 100%"
+    output.mkdir()
+    first = storage.write_table(spark.range(3), str(output))
+    files = {file.name: file.read_bytes() for file in output.iterdir()}
+    with pytest.raises(Exception, match="lost input"):
+        storage.write_table(spark.range(1).selectExpr("bigint(raise_error('lost input')) AS id"), str(output))
+    doubled = storage.write_table(first.selectExpr("2 * id AS id"), str(output))
+    assert sorted(doubled.collect()) == [(0,), (2,), (4,)]
+    [kept] = (tmp_path / storage.EARLIER_OUTPUTS).glob("*[0-9]")
+    assert {file.name: file.read_bytes() for file in kept.iterdir()} == files
+
+
 def test_merge_table_upserts_compacts_and_remembers_names(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path / "odd [name] 100%"), latest_per_key(["key"]), compact_after=2)
     changes = {"a/1": [(1, "old"), (2, "kept")], "snapshot": [(1, "new")], "*": [], "1": [(3, "late"), (1, "newest")]}
