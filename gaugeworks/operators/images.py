@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.numeric import seeded_uniform
 from gaugeworks.functions.pixels import IMAGE_SIZE, augment, resize, to_bytes
 from gaugeworks.sources.files import decode_files
-from gaugeworks.sources.png import read_png
+from gaugeworks.sources.png import png_size, read_png
 
 # The ranges from which a training variant's angle, in degrees, and colour factors are drawn.
 AUGMENTATION_RANGES = {
@@ -50,9 +50,9 @@ def colour_planes(content: bytes) -> np.ndarray:
 
 
 def image_sizes(files: DataFrame) -> DataFrame:
-    """Each file's ``height`` and ``width``, or an ``error``. It checks the whole file but keeps no pixels."""
+    """Each file's ``height`` and ``width``, or an ``error``. It checks the whole file but makes no pixels."""
     return decode_files(
-        files, lambda file: [dict(zip(("height", "width"), read_png(file["content"]).shape))], "height int, width int"
+        files, lambda file: [dict(zip(("height", "width"), png_size(file["content"])))], "height int, width int"
     )
 
 

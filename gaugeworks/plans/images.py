@@ -41,7 +41,7 @@ def image_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed photo as an RGB tensor at its own size; unreadable ones are kept as such and listed."""
     described = ["filepath", "category", "side", "label"]
     files = _catalog(spark, data_dir).select(*described, "content")
-    # Decoding twice costs less than storing tensors that are many times the size of their files.
+    # A quick check of its own costs less than storing tensors that are many times the size of their files.
     report_unreadable(images.image_sizes(files), scratch_path(spark, "unreadable-images"))
     return images.ingest_images(files).selectExpr(*described, "error IS NULL AS readable", "height", "width", "pixels")
 

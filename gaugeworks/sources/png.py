@@ -3,6 +3,9 @@
 import struct
 import sys
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 
@@ -79,7 +82,16 @@ def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
     return pixels.reshape(len(lines), -1)
 
 
-def _pixels(chunks: dict[bytes, bytes]) -> np.ndarray:
+class _Image(NamedTuple):
+    """A checked file. Each of its ``passes`` is a part of the image and the lines, still filtered, that fill it."""
+
+    shape: tuple[int, int, int]
+    depth: int
+    palette: np.ndarray | None
+    passes: list[tuple[tuple[slice, slice], np.ndarray]]
+
+
+def _inflate(chunks: dict[bytes, bytes]) -> _Image:
     width, height, depth, colour, compression, filtering, interlace = struct.unpack(">2I5B", chunks[b"IHDR"])
     channels, depths = _COLOUR_TYPES[colour]
     if depth not in depths or compression or filtering or not width * height:
@@ -88,26 +100,52 @@ def _pixels(chunks: dict[bytes, bytes]) -> np.ndarray:
     data = inflater.decompress(chunks[b"IDAT"], min((width * channels + 8) * (height + 8) * 2, sys.maxsize))
     if not inflater.eof or 8 * len(data) < width * height * channels * depth:
         raise ValueError("the pixel data does not end where it should")
-    values, start = np.zeros((height, width, channels), np.uint8), 0
+    passes, start = [], 0
     for top, left, row_step, column_step in _PASSES[interlace]:
-        target = values[top::row_step, left::column_step]
-        if target.size:
-            line = 1 + (target[0].size * depth + 7) // 8
-            lines = np.frombuffer(data, np.uint8, len(target) * line, start).reshape(-1, line)
-            stored = _unfilter(lines, max(1, channels * depth // 8))[:, :: max(1, depth // 8)]
-            if depth < 8:
-                stored = (stored[:, :, None] >> np.arange(8 - depth, -1, -depth)) & (2**depth - 1)
-            target[:] = stored.reshape(len(target), -1)[:, : target[0].size].reshape(target.shape)
+        rows, columns = len(range(top, height, row_step)), len(range(left, width, column_step))
+        if rows and columns:
+            line = 1 + (columns * channels * depth + 7) // 8
+            lines = np.frombuffer(data, np.uint8, rows * line, start).reshape(-1, line)
+            if lines[:, 0].max() >= len(_FILTERS):
+                raise ValueError("unknown row filter")
+            passes.append((np.s_[top::row_step, left::column_step], lines))
             start += lines.size
-    if colour == _PALETTE:
-        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[values[:, :, 0]]
+    palette = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3) if colour == _PALETTE else None
+    return _Image((height, width, channels), depth, palette, passes)
+
+
+def _pixels(image: _Image) -> np.ndarray:
+    values, depth, channels = np.zeros(image.shape, np.uint8), image.depth, image.shape[2]
+    for part, lines in image.passes:
+        target = values[part]
+        stored = _unfilter(lines, max(1, channels * depth // 8))[:, :: max(1, depth // 8)]
+        if depth < 8:
+            stored = (stored[:, :, None] >> np.arange(8 - depth, -1, -depth)) & (2**depth - 1)
+        target[:] = stored.reshape(len(target), -1)[:, : target[0].size].reshape(target.shape)
+    if image.palette is not None:
+        return image.palette[values[:, :, 0]]
     values *= 255 // (2 ** min(depth, 8) - 1)
     return values[:, :, [0, 0, 0] if channels < 3 else [0, 1, 2]]
 
 
-def read_png(content: bytes) -> np.ndarray:
-    """An image as (height, width, 3) bytes: grey fills all colours, and alpha is dropped without blending."""
+@contextmanager
+def _opened(content: bytes) -> Iterator[_Image]:
     try:
-        return _pixels(_chunks(content))
+        yield _inflate(_chunks(content))
     except (ValueError, LookupError, struct.error, zlib.error) as problem:
         raise UnreadableFile(f"not a complete, valid PNG file: {problem}") from problem
+
+
+def read_png(content: bytes) -> np.ndarray:
+    """An image as (height, width, 3) bytes: grey fills all colours, and alpha is dropped without blending."""
+    with _opened(content) as image:
+        return _pixels(image)
+
+
+def png_size(content: bytes) -> tuple[int, int]:
+    """Height and width of exactly those files that :func:`read_png` accepts, at a fraction of its cost.
+
+    Only an image with a palette is decoded, because only there can a pixel be invalid.
+    """
+    with _opened(content) as image:
+        return (image if image.palette is None else _pixels(image)).shape[:2]

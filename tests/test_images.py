@@ -12,7 +12,7 @@ from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.images import AUGMENTATION_RANGES, augmentation_draws, image_catalog, with_heat_map
 from gaugeworks.plans import images
 from gaugeworks.sources.files import UnreadableFile, read_folder
-from gaugeworks.sources.png import read_png
+from gaugeworks.sources.png import png_size, read_png
 from gaugeworks.sources.tables import read_table
 from tests.media import png_bytes, write_files
 from tests.support import add_files, pair_auc, rows_by, stored_rows
@@ -92,6 +92,18 @@ def test_a_very_tall_image_decodes_exactly():
     np.testing.assert_array_equal(read_png(png_bytes(values, 0, (4,)))[:, :, :1], values)
 
 
+def test_the_quick_size_check_accepts_what_decodes_and_nothing_else():
+    indices = noise(5, 11, 1, top=16)
+    valid = [png_bytes(noise(5, 11, 3), filters=(4,), interlaced=True), png_bytes(indices, 3, palette=noise(16, 3))]
+    assert [png_size(content) for content in valid] == [(5, 11), (5, 11)]
+    # Made-up broken files: cut short, an unknown row filter, no palette, and pixels beyond the palette.
+    broken = [valid[0][:-1], png_bytes(indices, 0, (0, 5)), png_bytes(indices, 3)]
+    for content in [*broken, png_bytes(indices, 3, palette=noise(2, 3))]:
+        for read in (png_size, read_png):
+            with pytest.raises(UnreadableFile):
+                read(content)
+
+
 def test_any_cut_or_changed_byte_makes_a_file_unreadable():
     content = png_bytes(noise(3, 3, 3))
     damaged = [content[:end] for end in range(len(content))]
