@@ -2,6 +2,7 @@
 
 import weakref
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,12 +14,23 @@ from gaugeworks.workspace import broadcast_bytes, hot_group_rows, materialize, m
 # A hot key is cut into pieces no smaller than this fraction of what a task gets on average.
 _PIECES_PER_TASK = 4
 
+# A Bloom filter is a table of numbered 64-bit words, and an id sets this many bits in one of them.
+_BITS_PER_ID = 3
+_WORD_BYTES = 16
+
 _measured_bytes: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    while name in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null, keeping the left side's key columns."""
-    aliases = {key: f"_right_{position}" for position, key in enumerate(keys)}
+    aliases = {key: unused_name(left, f"_right_{position}") for position, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
@@ -76,17 +88,47 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """
     limit, pieces = hot_group_rows(rows.sparkSession), _PIECES_PER_TASK * shuffle_tasks(rows.sparkSession)
     largest = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}").orderBy(F.desc("_rows"))
-    hot = materialize(largest.limit(pieces).selectExpr(*keys, f"least(ceil(_rows / {limit}), {pieces}) AS _salts"))
-    salts = F.coalesce("_salts", F.lit(1))
+    salt_no, n_salts = unused_name(rows, "_salt"), unused_name(rows, "_salts")
+    hot = materialize(largest.limit(pieces).selectExpr(*keys, f"least(ceil(_rows / {limit}), {pieces}) AS {n_salts}"))
+    salts = F.coalesce(n_salts, F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
-        return broadcast_join(df, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+        return broadcast_join(df, hot, keys, "left").withColumn(salt_no, salt).drop(n_salts)
 
     # Identical rows are told apart by their partition. Unlike a random number, that is the same when a task is rerun.
     scalars = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
     spread_rows = salted(rows, F.when(salts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), salts)))
     copied_lookup = salted(lookup, F.explode_outer(F.when(salts > 1, F.sequence(F.lit(0), salts - 1))))
-    return shuffle_join(spread_rows, copied_lookup, [*keys, "_salt"], how).drop("_salt")
+    return shuffle_join(spread_rows, copied_lookup, [*keys, salt_no], how).drop(salt_no)
+
+
+def _sift(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may be in the lookup, and those whose id surely is not."""
+    n_words = max(broadcast_bytes(rows.sparkSession) // _WORD_BYTES, 1)
+    word_hash, *bit_hashes = (F.xxhash64(F.col(key).cast("long"), F.lit(seed)) for seed in range(1 + _BITS_PER_ID))
+    word = F.pmod(word_hash, F.lit(n_words))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(each, F.lit(64))) for each in bit_hashes)
+    mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+    word_no, set_bits = unused_name(rows, "_word_no"), unused_name(rows, "_set_bits")
+    words = materialize(lookup.groupBy(word.alias(word_no)).agg(F.bit_or(mask).alias(set_bits)))
+    probed = rows.join(F.broadcast(words), word == F.col(word_no), "left")
+    passes = F.col(set_bits).bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes).drop(word_no, set_bits), probed.where(~passes).drop(word_no, set_bits)
+
+
+def attach_sparse(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`attach` on an integer id, for wide ``rows`` of which most have no match and should not be shuffled.
+
+    A lookup that is too large to broadcast is reduced to a Bloom filter within the broadcast limit, and rows that
+    fail the filter bypass the join. Results are exact at any size. By default the filter stops nine in ten rows
+    without a match at 25 million ids, and ever fewer beyond.
+    """
+    lookup, is_small = measure_lookup(lookup)
+    if is_small:
+        return attach(rows, lookup, [key], how)
+    possible, unmatched = _sift(rows, lookup, key)
+    joined = attach(possible, lookup, [key], how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def filter_by_entities(rows: DataFrame, entities: DataFrame, keep: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import ratio_or_zero, softplus
 from gaugeworks.operators.joins import attach, shuffle_join
-from gaugeworks.operators.quantiles import SKETCH_ACCURACY
+from gaugeworks.operators.quantiles import sketch_points
 from gaugeworks.operators.ranking import running_sums, window_sums
 from gaugeworks.workspace import materialize
 
@@ -180,22 +180,13 @@ def approximate_auc(
     1 / (2 * points) plus the sketch's error, whatever the ties or the scale, so the area is off by at
     most twice that: 0.0022 by default.
     """
-    levels = f"array({', '.join(f'{(k + 0.5) / points}D' for k in range(points))})"
-    classes = df.groupBy(*by, label).agg(
-        F.count("*").alias("n"), F.expr(f"percentile_approx({score}, {levels}, {SKETCH_ACCURACY}) AS scores")
-    )
     tallies = (
-        classes.selectExpr(*by, label, "n", "explode(scores) AS threshold")
-        .groupBy(*by, "threshold")
+        sketch_points(df, score, points, [*by, label])
+        .groupBy(*by, F.col("point").alias("threshold"))
         .agg(
-            F.expr(f"count_if({label} = 1) AS positives"),
-            F.expr(f"count_if({label} = 0) AS negatives"),
-            F.expr(f"max(IF({label} = 1, n, 0)) AS n_positive"),
-            F.expr(f"max(IF({label} = 0, n, 0)) AS n_negative"),
+            F.expr(f"sum(IF({label} = 1, weight, 0)) AS positives"),
+            F.expr(f"sum(IF({label} = 0, weight, 0)) AS negatives"),
         )
     )
-    return (
-        window_sums(tallies, *_descending_sums(), by)
-        .groupBy(*by)
-        .agg(F.max("n_positive").alias("n_positive"), F.max("n_negative").alias("n_negative"), F.expr(_AUC))
-    )
+    counts = (F.expr(f"sum({name}s) DIV {points} AS n_{name}") for name in ("positive", "negative"))
+    return window_sums(tallies, *_descending_sums(), by).groupBy(*by).agg(*counts, F.expr(_AUC))

@@ -20,6 +20,7 @@ from gaugeworks.workspace import materialize
 SKETCH_ACCURACY = 10_000
 _BRACKET_MARGIN = 3 / SKETCH_ACCURACY
 _TASKS_PER_BAND = 1000
+_CAP_POINTS = 2000
 
 Levels = Mapping[str, Fraction | float]
 
@@ -130,17 +131,34 @@ def column_quantiles(
     )
 
 
+def sketch_points(df: DataFrame, value: str, points: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's values reduced, in one pass, to weighted points whose distribution is nearly the same.
+
+    Every band of tasks gives ``points`` evenly spaced quantiles as ``point``, and its number of values as their
+    ``weight``, so no task merges all sketches of a group. A share of the values moves by at most 1 / (2 * points)
+    plus the sketch's error, and a group's weights add up to ``points`` times its exact count.
+    """
+    levels = f"array({', '.join(f'{(k + 0.5) / points}D' for k in range(points))})"
+    return (
+        df.withColumn("_band", F.expr(f"spark_partition_id() DIV {_TASKS_PER_BAND}"))
+        .groupBy(*by, "_band")
+        .agg(F.count(value).alias("weight"), F.expr(f"percentile_approx({value}, {levels}, {SKETCH_ACCURACY}) AS _all"))
+        .select(*by, "weight", F.explode_outer("_all").alias("point"))
+    )
+
+
 def fit_caps(
     df: DataFrame, columns: Sequence[str], level: float = 0.995, by: Sequence[str] = (), exact: bool = True
 ) -> DataFrame:
     """One row per group with ``<column>_cap``, the upper limit for each column.
 
-    With ``exact=False`` the caps come from a single pass of a sketch, within 0.01% in rank.
+    With ``exact=False`` the caps come from a single pass of a sketch, within 0.04% in rank.
     """
     if exact:
         return column_quantiles(df, {f"{name}_cap": (name, level) for name in columns}, by)
-    sketches = (f"percentile_approx(double({c}), {level}, {SKETCH_ACCURACY}) AS {c}_cap" for c in columns)
-    return df.groupBy(*by).agg(*map(F.expr, sketches))
+    points = sketch_points(stack_columns(df, columns, by), "value", _CAP_POINTS, [*by, "column_name"])
+    caps = (f"percentile(point, {level}, weight) FILTER (WHERE column_name = '{c}') AS {c}_cap" for c in columns)
+    return points.groupBy(*by).agg(*map(F.expr, caps))
 
 
 def cap_outliers(

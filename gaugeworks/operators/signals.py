@@ -18,7 +18,7 @@ from gaugeworks.functions.spectra import spectral_statistics, time_statistics
 from gaugeworks.functions.text import quoted
 from gaugeworks.operators.batches import map_batches
 from gaugeworks.operators.joins import attach, shuffle_join
-from gaugeworks.operators.quantiles import SKETCH_ACCURACY
+from gaugeworks.operators.quantiles import sketch_points
 from gaugeworks.sources.signals import SIGNAL_GROUPS
 from gaugeworks.workspace import materialize
 
@@ -194,10 +194,11 @@ def unpivot_features(wide: DataFrame, keys: Sequence[str] = ("filename",)) -> Da
     return long.union(wide.select(*keys, F.explode(RARE_FEATURES))) if RARE_FEATURES in wide.columns else long
 
 
-def approximate_medians(features: DataFrame) -> DataFrame:
+def approximate_medians(features: DataFrame, points: int = 500) -> DataFrame:
     """Per feature of :func:`named_features`, the exact count of finite values and their sketched median."""
-    return features.where(is_finite("feature_value")).groupBy("feature").agg(
-        F.count("*").alias("n"), F.percentile_approx("feature_value", 0.5, SKETCH_ACCURACY).alias("median_value")
+    sketched = sketch_points(features.where(is_finite("feature_value")), "feature_value", points, ["feature"])
+    return sketched.groupBy("feature").agg(
+        F.expr(f"sum(weight) DIV {points} AS n"), F.expr("percentile(point, 0.5, weight) AS median_value")
     )
 
 

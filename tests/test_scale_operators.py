@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.batches import small_table
-from gaugeworks.operators.joins import attach, filter_by_entities
-from gaugeworks.operators.quantiles import cap_outliers, quantile_bins, quantiles
+from gaugeworks.operators.joins import attach, attach_sparse, filter_by_entities
+from gaugeworks.operators.metrics import approximate_auc
+from gaugeworks.operators.quantiles import cap_outliers, fit_caps, quantile_bins, quantiles
 from gaugeworks.operators.ranking import first_rows, mark_best, running_sums, with_rank
+from gaugeworks.operators.signals import approximate_medians
 from gaugeworks.operators.windows import trailing_rows
+from gaugeworks.workspace import BROADCAST_BYTES
 from tests.support import plan_of, rows_by, session_settings
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -72,6 +75,27 @@ def test_attach_matches_null_keys_and_keeps_every_row(skewed):
     assert filter_by_entities(skewed, hot, keep=False).count() == 1000
 
 
+@pytest.mark.usefixtures("any_scale")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_attach_equals_a_plain_join_whatever_the_columns_are_called(spark, how):
+    own = {name: F.lit("mine") for name in ("_right_0", "_salt", "_SALTS", "_word_no", "_set_bits", "a.b")}
+    rows = spark.range(300).selectExpr("int(IF(id < 100, 7, nullif(id % 150, 0))) AS key", "id").withColumns(own)
+    keys = (None, 1 << 40, *range(7, 150, 12))
+    lookup = small_table(spark, [(key, str(key)) for key in keys], "key bigint, value string")
+    expected = rows.join(lookup, rows.key.eqNullSafe(lookup.key), how).drop(lookup.key)
+    joined = attach_sparse(rows, lookup, "key", how)
+    assert joined.dtypes == expected.dtypes
+    assert sorted(joined.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_a_sparse_attach_shuffles_few_rows_without_a_match(spark, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr("gaugeworks.operators.joins._salted_join", lambda rows, *_: shuffled.append(rows.count()))
+    with session_settings(spark, {BROADCAST_BYTES: str(32 << 10)}):
+        attach_sparse(spark.range(1_000_000), spark.range(0, 1_000_000, 40), "id")
+    assert 25_000 <= shuffled[0] < 25_000 + 975_000 / 10
+
+
 def test_only_a_small_lookup_is_broadcast(request, skewed):
     assert "BroadcastHashJoin" in plan_of(attach(skewed, skewed.groupBy("grp").count(), ["grp"]))
     request.getfixturevalue("large_scale")
@@ -94,6 +118,24 @@ def test_quantiles_are_exact_in_groups_large_enough_to_be_bracketed(spark, monke
         )
 
 
+def test_sketches_keep_their_bounds_over_unlike_bands_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr("gaugeworks.operators.quantiles._TASKS_PER_BAND", 2)
+    ids = spark.range(70_000, numPartitions=7).where("id < 20000 OR id % 9 = 0")
+    values = ids.selectExpr("'f' AS feature", "exp(id / 1e3) AS feature_value", "int(hash(id) % 50000 < id) AS label")
+    known = values.toPandas()
+    [caps] = fit_caps(values, ["feature_value"], exact=False).collect()
+    assert np.mean(known.feature_value <= caps.feature_value_cap) == pytest.approx(0.995, abs=0.0004)
+    [medians] = approximate_medians(values).collect()
+    assert medians.n == len(known)
+    assert np.mean(known.feature_value <= medians.median_value) == pytest.approx(0.5, abs=0.0012)
+    positives, negatives = (np.sort(known.feature_value[known.label == label]) for label in (1, 0))
+    area = np.searchsorted(negatives, positives).mean() / len(negatives)
+    assert approximate_auc(values, "label", "feature_value").collect() == [
+        (len(positives), len(negatives), pytest.approx(area, abs=0.0022))
+    ]
+    assert fit_caps(values.limit(0), ["feature_value"], exact=False).collect() == [(None,)]
+
+
 def test_clipping_interpolates_and_leaves_nulls(spark):
     values = small_table(spark, zip([1, 2, 3, 100, None]), "v bigint")
     capped = cap_outliers(values, ["v"]).collect()
