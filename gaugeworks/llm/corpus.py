@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from gaugeworks.llm.words import weighed_ranges
 from gaugeworks.operators.batches import spread
+from gaugeworks.operators.joins import unused_name
 from gaugeworks.sources.tables import table_path
 from gaugeworks.workspace import materialize_narrow, prefer
 
@@ -49,13 +50,6 @@ def store_ids(df: DataFrame) -> DataFrame:
     return materialize_narrow(df)[0]
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    while name in map(str.lower, df.columns):
-        name += "_"
-    return name
-
-
 def _chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         has_text = "text" in batch.schema.names

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.positional_index import build_index, find_phrases, indexed_documents
 from gaugeworks.llm.words import NOT_ALPHANUMERIC, lower_ascii, word_array
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach, attach_sparse, unused_name
 from gaugeworks.workspace import materialize
 
 WINDOW_WORDS = 10
@@ -80,7 +80,9 @@ def contamination_report(index: DataFrame, benchmark: DataFrame, width: int = WI
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which no window of an item occurs within ``slop``.
 
-    Rows that share an id, or lack one, go together. Null and empty texts stay.
+    Rows that share an id go together, and a row without one is judged by its own text. Null and empty texts stay.
     """
-    matches = find_phrases(build_index(docs), item_windows(benchmark, width), slop)
-    return attach(docs, matches.select("doc_id").distinct(), ["doc_id"], "left_anti")
+    identity, key = F.coalesce("doc_id", F.xxhash64("text")), unused_name(docs, "_identity")
+    index = build_index(docs.select(identity.alias("doc_id"), "text"))
+    quoting = find_phrases(index, item_windows(benchmark, width), slop).select(F.col("doc_id").alias(key)).distinct()
+    return attach_sparse(docs.withColumn(key, identity), quoting, key, "left_anti").drop(key)

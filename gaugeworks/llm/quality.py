@@ -14,9 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import unused_name
 from gaugeworks.llm.words import WHITE_SPACE, word_array
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach_sparse, unused_name
 
 SYMBOL = r"[#*$%&|<>]"
 MIN_WORDS = 10
@@ -67,7 +66,7 @@ def fit_quality(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 16,
     pair = F.when(F.isnotnull("follower"), _extended(single, F.xxhash64("follower"), 1))
     # Spark compiles no lambdas, so the n-grams are made as rows on their way into the aggregation.
     counts = (
-        attach(docs.select("doc_id", "text"), trusted, ["doc_id"], "left")
+        attach_sparse(docs.select("doc_id", "text"), trusted, "doc_id", "left")
         .select("trusted", word_array(F.col("text"), WHITE_SPACE).alias("words"))
         .selectExpr("trusted", "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, follower)")
         .select("trusted", F.explode(F.array(_bucket(single, buckets), _bucket(pair, buckets))).alias("bucket"))

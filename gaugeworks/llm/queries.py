@@ -1,17 +1,18 @@
-"""The text operators applied to the whole corpus tables of a folder, with results reduced to flat columns."""
+"""The text operators applied to the whole corpus tables of a folder: flat reports, and data to train on."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.llm.chat import expand_examples
 from gaugeworks.llm.corpus import read_corpus_table, read_documents
 from gaugeworks.llm.decontamination import contamination_report
 from gaugeworks.llm.language import fit_languages, identify_languages
 from gaugeworks.llm.licenses import BASE_PHRASES, labels_of, scan_licenses
 from gaugeworks.llm.near_duplicates import near_duplicate_groups
-from gaugeworks.llm.packing import pack_documents
+from gaugeworks.llm.packing import assemble_sequences, pack_documents
 from gaugeworks.llm.positional_index import build_index
 from gaugeworks.llm.quality import MEASURES, fit_quality, judge_quality
-from gaugeworks.llm.secrets import BASE_RULES, scan_secrets
+from gaugeworks.llm.secrets import BASE_RULES, redact_secrets, scan_secrets
 from gaugeworks.llm.toxicity import fit_toxicity, score_toxicity
 from gaugeworks.llm.urls import filter_urls, rule_table
 
@@ -113,6 +114,16 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its secrets taken out, and ``n_chars`` counted anew."""
+    return redact_secrets(read_documents(spark, data_dir)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One formatted example per assistant turn, with all earlier turns and a loss mask on the reply."""
+    return expand_examples(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def with_checksum(pieces: DataFrame) -> DataFrame:
     """Packed pieces with ``ids_crc32``, the CRC-32 of their ids, and the ids themselves last."""
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -122,3 +133,8 @@ def with_checksum(pieces: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens, with a checksum of its ids."""
     return with_checksum(pack_documents(read_documents(spark, data_dir))).drop("ids")
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as sequences of 2,048 token ids, with the boundaries of the pieces in each."""
+    return assemble_sequences(pack_documents(read_documents(spark, data_dir)))

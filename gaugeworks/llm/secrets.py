@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import unused_name, with_computed
+from gaugeworks.llm.corpus import with_computed
 from gaugeworks.llm.trigram_index import ANY_TEXT, build_index, find_candidates, trigram_query
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach_sparse, unused_name
 
 REDACTED = "[REDACTED]"
 
@@ -82,7 +82,7 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None, spans
     name = unused_name(docs, "_proposed")
     candidates = find_candidates(build_index(docs) if index is None else index, queries)
     by_document = candidates.groupBy("doc_id").agg(F.collect_set("query_no").alias(name))
-    proposals = attach(docs, by_document, ["doc_id"], "left")
+    proposals = attach_sparse(docs, by_document, "doc_id", "left")
     fields = f"{spans} array<struct<kind: string, start: bigint, end: bigint>>, {masked} string"
     return with_computed(proposals, verify, fields, F.col(name).alias("proposed")).drop(name)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.corpus import BATCH_BYTES, map_chunks, with_computed
 from gaugeworks.llm.words import letter_words
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach_sparse
 from gaugeworks.workspace import materialize
 
 # A document is toxic if chance would give evidence as strong to at most this share of clean ones.
@@ -169,7 +169,7 @@ def fit_toxicity(
     """
     marks = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id")
     marks = marks.agg((F.max("toxic") == 1).alias("toxic"))
-    labelled = attach(docs.select("doc_id", "text"), marks, ["doc_id"]).select("text", "toxic")
+    labelled = attach_sparse(docs.select("doc_id", "text"), marks, "doc_id").select("text", "toxic")
     counts = materialize(_word_counts(labelled))
     vocabulary, clean_total, toxic_total = counts.agg(F.count("*"), F.sum("clean"), F.sum("toxic")).first()
     if not (clean_total and toxic_total):

@@ -9,9 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import unused_name
 from gaugeworks.llm.words import lower_ascii
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach, unused_name
 from gaugeworks.workspace import materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"

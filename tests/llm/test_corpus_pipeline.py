@@ -38,7 +38,9 @@ def test_exactly_the_clean_texts_come_out_as_tokens(spark, tmp_path):
 
 def test_each_stage_takes_its_own_cases_and_keeps_all_columns(spark, tmp_path):
     folder = planted_corpus(spark, tmp_path, (3, CLEAN[3]), (None, "no id"))
-    clashing = {name: F.lit("mine") for name in ("score", "predicted", "kept", "segment", "spans", "ids", "a.b")}
+    results = ("score", "predicted", "kept", "segment", "spans", "ids", "a.b")
+    working = ("row", "count", "chunk", "_right_0", "_computed", "_identity", "_proposed", "_masked")
+    clashing = {name: F.lit("mine") for name in results + working}
     docs = read_corpus_table(spark, folder, "documents").withColumns(clashing)
     columns, left = docs.dtypes, {None, *CLEAN, *TOXIC, *COPIES, *QUOTING, *LEAKING}
     for (name, stage), dropped in zip(corpus_pipeline.STAGES, [TOXIC, COPIES, QUOTING, {}]):

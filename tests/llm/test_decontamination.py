@@ -11,7 +11,7 @@ from gaugeworks.llm.corpus import SCHEMAS
 from gaugeworks.llm.decontamination import contamination_report, drop_contaminated
 from gaugeworks.llm.positional_index import build_index, find_phrases
 from gaugeworks.llm.queries import benchmark_contamination
-from tests.llm.texts import documents, table
+from tests.llm.texts import documents, sentence, table
 from tests.support import rows_by
 
 ITEM = "one two three four five six seven eight nine ten eleven"
@@ -100,3 +100,11 @@ def test_empty_tables(spark):
     benchmark = table(spark, [(1, ITEM)], SCHEMAS["benchmark"])
     assert contamination_report(build_index(documents(spark, [])), benchmark).collect() == []
     assert drop_contaminated(documents(spark, [ITEM]), benchmark.limit(0)).count() == 1
+
+
+def test_a_clean_row_without_an_id_stays_when_another_one_quotes_an_item(spark, any_scale):
+    item = sentence(12, "item")
+    clean = [(None, sentence(30, 1)), (None, None), (1, sentence(30, 2)), (2, "")]
+    docs = documents(spark, [*clean, (None, f"see {item}"), (3, f"{item} again")])
+    kept = drop_contaminated(docs, table(spark, [(1, item)], "item_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(clean, key=str)
