@@ -4,7 +4,9 @@ import re
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 # Beside each output, this hidden folder keeps the versions that reruns have replaced.
@@ -24,6 +26,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_location(qualified_path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a :func:`qualified` path, and the path there. This is how Python tasks reach files."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", qualified_path), safe="/:@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
