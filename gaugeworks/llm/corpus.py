@@ -50,6 +50,20 @@ def store_ids(df: DataFrame) -> DataFrame:
     return materialize_narrow(df)[0]
 
 
+def once_per_worker[Tool](spark: SparkSession, build: Callable[..., Tool], *plain_values: object) -> Callable[[], Tool]:
+    """A function for tasks that gives ``build(*plain_values)``, built only once in each Python worker."""
+    # A worker keeps a broadcast value from task to task, and with it whatever was put into it.
+    shared = spark.sparkContext.broadcast({"values": plain_values})
+
+    def tool() -> Tool:
+        kept = shared.value
+        if "tool" not in kept:
+            kept["tool"] = build(*kept["values"])
+        return kept["tool"]
+
+    return tool
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         has_text = "text" in batch.schema.names
@@ -64,22 +78,36 @@ def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema)
 
 
+def stream_chunks(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]],
+    fields: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """The rows that ``compute`` yields, as lots of the columns ``fields`` (DDL), from the chunks of each partition."""
+    prefer(rows.sparkSession, _SMALL_BATCHES)
+    schema = StructType.fromDDL(fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def compute_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_batch(columns, arrow_schema) for columns in compute(_chunks(batches, chunk_bytes)))
+
+    return rows.mapInArrow(compute_partition, schema)
+
+
 def map_chunks(rows: DataFrame, compute: Compute, fields: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The rows that ``compute`` returns, as the columns ``fields`` (DDL), for each chunk of a table.
 
     A chunk is an Arrow batch, cut further if its ``text`` outweighs ``chunk_bytes``. A last column, ``chunk``,
     numbers the chunks: the partition in its high 32 bits, and a count in the others.
     """
-    prefer(rows.sparkSession, _SMALL_BATCHES)
-    schema = StructType.fromDDL(f"{fields}, chunk bigint")
-    arrow_schema = to_arrow_schema(schema)
 
-    def compute_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, chunk in enumerate(_chunks(batches, chunk_bytes), TaskContext.get().partitionId() << 32):
+    def compute_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
             columns = compute(chunk)
-            yield _batch([*columns, np.full(len(columns[0]), number)], arrow_schema)
+            yield [*columns, np.full(len(columns[0]), number)]
 
-    return rows.mapInArrow(compute_chunks, schema)
+    return stream_chunks(rows, compute_chunks, f"{fields}, chunk bigint", chunk_bytes)
 
 
 def with_computed(rows: DataFrame, compute: Compute, fields: str, *inputs: Column) -> DataFrame:

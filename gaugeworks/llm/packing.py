@@ -4,7 +4,6 @@ Documents are tokenized where they are read and stored once. Prefix sums over th
 give each its place in the stream, so cutting shuffles no tokens. Only the last sequence can need padding.
 """
 
-import os
 from pathlib import Path
 
 import numpy as np
@@ -13,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import BATCH_BYTES, map_chunks
+from gaugeworks.llm.corpus import BATCH_BYTES, map_chunks, once_per_worker
 from gaugeworks.llm.offsets import with_chunk_offset
-from gaugeworks.llm.tokens import ID_BYTES, TextEncoder
+from gaugeworks.llm.tokens import ID_BYTES, TextEncoder, vocabulary_path
 from gaugeworks.llm.words import boundaries, flat_bytes
 from gaugeworks.operators.batches import map_batches
 from gaugeworks.workspace import store
@@ -26,7 +25,7 @@ END_OF_DOCUMENT = 1
 
 def default_tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that the variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return vocabulary_path("byte_bpe_50k.json")
 
 
 def pack_documents(
@@ -47,15 +46,11 @@ def pack_documents(
     packed, whether its id is null or repeated. An empty table has no pieces. Other columns are ignored.
     """
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text("utf-8")
-    # A Python worker keeps a broadcast value from task to task, and with it the encoder and the words it has met.
-    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    encoder = once_per_worker(docs.sparkSession, TextEncoder, definition, special_as_text)
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def tokenize(chunk: pa.RecordBatch) -> list:
-        kept = per_worker.value
-        if "encoder" not in kept:
-            kept["encoder"] = TextEncoder(kept["definition"], special_as_text)
-        ids = pc.binary_join_element_wise(kept["encoder"].encode(chunk["text"]), end, b"")
+        ids = pc.binary_join_element_wise(encoder().encode(chunk["text"]), end, b"")
         counts = pc.binary_length(ids).to_numpy() // ID_BYTES
         return [chunk["doc_id"], ids, counts, boundaries(counts)[:-1]]
 

@@ -1,35 +1,50 @@
-"""Token ids for batches of texts, exactly as the ``tokenizers`` library gives them, encoding each word once.
+"""Token ids for batches of texts, exactly as the tokenizer libraries give them, encoding each word once.
 
 A byte-level BPE tokenizer never merges across the start of a run of white space, or across the end of a word
 before punctuation. Texts are cut there, and only pieces that the encoder has not met yet go to the tokenizer.
+A SentencePiece model is treated alike, with cuts before runs of spaces.
 """
 
 import json
 import os
-import re
-from array import array
+from abc import ABC, abstractmethod
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from gaugeworks.llm.words import binary_array, flat_bytes
+from gaugeworks.llm.words import binary_array, boundaries, flat_bytes
 
 ID_BYTES = 4
 
 # Once an encoder remembers this much, it encodes further pieces once per batch in which it meets them.
 _REMEMBERED_BYTES = 8 << 20
+_PIECES_PER_CALL = 128
 
 _BLANKS = b" \n"
 _PUNCTUATION = b",.!?;:"
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the n-th other byte as code point 256 + n.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
+# How SentencePiece spells a space.
+_SPACE_MARK = "\u2581"
+
+
+def vocabulary_path(name: str) -> str:
+    """A vocabulary file in the folder that the variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def flat_ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of encoded texts, end to end, and the boundaries of the texts among them."""
+    joined, bounds = flat_bytes(encoded)
+    return np.frombuffer(joined, "<u4"), bounds // ID_BYTES
+
 
 def _cuts_after_pair() -> np.ndarray:
     """Per pair of bytes, whether a cut may follow it: 0 never, 1 before a blank, 2 before punctuation too."""
@@ -54,14 +69,70 @@ def _can_be_cut(definition: dict) -> bool:
     )
 
 
-class TextEncoder:
+class PiecewiseEncoder(ABC):
+    """Encodes texts by cutting them where no token can reach across, and remembers the pieces it has met."""
+
+    def __init__(self):
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
+
+    @property
+    @abstractmethod
+    def token_bytes(self) -> pa.Array:
+        """The bytes of text that each id stands for."""
+
+    @cached_property
+    def token_sizes(self) -> np.ndarray:
+        """How many bytes each id stands for."""
+        return pc.binary_length(self.token_bytes).to_numpy()
+
+    @abstractmethod
+    def _cut_places(self, data: np.ndarray) -> np.ndarray:
+        """The bytes before which a text may be cut."""
+
+    @abstractmethod
+    def _ids(self, piece: str) -> list[int]:
+        """What the tokenizer makes of a piece, or of several in a row."""
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        found = (self._ids(piece.decode(errors="replace")) for piece in pieces.to_numpy(False))
+        return pa.array([np.array(ids, "<u4").tobytes() for ids in found], pa.binary())
+
+    def _encode_together(self, pieces: pa.Array) -> pa.Array:
+        """:meth:`_encode_each` in fewer calls: pieces are joined at cuts, and their ids parted again by size."""
+        joined, bounds = flat_bytes(pieces)
+        data = np.frombuffer(joined, np.uint8)
+        is_joint = np.isin(bounds, self._cut_places(data)) & (np.arange(len(bounds)) % _PIECES_PER_CALL > 0)
+        if is_joint.any():
+            ids, calls = flat_ids(self._encode_each(binary_array(data, bounds[~is_joint])))
+            offsets = boundaries(self.token_sizes[ids])
+            # Sizes add up unless the tokenizer has replaced something that it cannot spell.
+            if np.array_equal(offsets[calls], bounds[~is_joint]):
+                return binary_array(ids, np.searchsorted(offsets, bounds))
+        return self._encode_each(pieces)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as little-endian unsigned 32-bit numbers. A null text has none."""
+        joined, text_bounds = flat_bytes(texts.fill_null(""))
+        data, is_bound = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
+        is_bound[self._cut_places(data)] = is_bound[text_bounds] = True
+        bounds, known = np.flatnonzero(is_bound), len(self._known_pieces)
+        # A dictionary lists values as they first appear, so the known pieces keep their numbers.
+        pieces = pa.concat_arrays([self._known_pieces, binary_array(data, bounds)]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_together(pieces.dictionary[known:])])
+        if pieces.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_pieces, self._known_ids = pieces.dictionary, ids
+        in_order = ids.take(pieces.indices[known:])
+        return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(bounds, text_bounds), in_order), b"")
+
+
+class TextEncoder(PiecewiseEncoder):
     """Encodes by a tokenizer's JSON definition. A tokenizer of another kind is given whole texts."""
 
     def __init__(self, definition: str, special_as_text: bool = False):
+        super().__init__()
         self._definition = definition
         self._special_as_text = special_as_text
         self._cuts = _cuts_after_pair() if _can_be_cut(json.loads(definition)) else None
-        self._known_pieces = self._known_ids = pa.array([], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -74,38 +145,58 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _merge(self):
-        return self._tokenizer.model.tokenize
-
-    def _encode_piece(self, piece: bytes) -> bytes:
-        text = piece.decode(errors="replace")
-        if self._cuts is not None and _LATIN_WORD.fullmatch(text):
-            ids = [token.id for token in self._merge(piece.decode("latin-1").translate(_BYTE_SPELLING))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
-
-    def _piece_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        is_bound = np.zeros(len(data) + 1, bool)
-        if self._cuts is not None:
-            needs = np.zeros(256, np.uint8)
-            needs[list(_BLANKS)], needs[list(_PUNCTUATION)] = 1, 2
-            places = np.flatnonzero(needs[data[2:]] > 0) + 2
-            is_bound[places] = self._cuts[data[places - 2], data[places - 1]] >= needs[data[places]]
-        is_bound[text_bounds] = True
-        return np.flatnonzero(is_bound)
+    def token_bytes(self) -> pa.Array:
+        """The bytes that each entry of a byte-level vocabulary spells. An added token stands for its own text."""
+        values = {letter: byte for byte, letter in enumerate(_BYTE_SPELLING)}
+        added = self._tokenizer.get_added_tokens_decoder()
+        spelled = [b""] * (max(self._tokenizer.get_vocab().values()) + 1)
+        for entry, number in self._tokenizer.get_vocab().items():
+            spelled[number] = entry.encode() if number in added else bytes(map(values.__getitem__, entry))
+        return pa.array(spelled, pa.binary())
+
+    def _ids(self, piece: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+
+    def _cut_places(self, data: np.ndarray) -> np.ndarray:
+        if self._cuts is None:
+            return np.arange(0)
+        needs = np.zeros(256, np.uint8)
+        needs[list(_BLANKS)], needs[list(_PUNCTUATION)] = 1, 2
+        places = np.flatnonzero(needs[data[2:]] > 0) + 2
+        return places[self._cuts[data[places - 2], data[places - 1]] >= needs[data[places]]]
+
+
+class SentencePieceEncoder(PiecewiseEncoder):
+    """Encodes by the bytes of a SentencePiece model. One that normalises text or joins words is given whole texts."""
+
+    def __init__(self, model: bytes):
+        super().__init__()
+        self._model = SentencePieceProcessor(model_proto=model)
+        self._entries = self._model.id_to_piece(list(range(len(self._model))))
+        odd_text = "A  \t\ufb01 "
+        only_adds_a_space = self._model.normalize(odd_text) == f" {odd_text}".replace(" ", _SPACE_MARK)
+        joins_words = any(_SPACE_MARK in entry.lstrip(_SPACE_MARK) for entry in self._entries)
+        self._can_be_cut = only_adds_a_space and not joins_words
+
+    @cached_property
+    def token_bytes(self) -> pa.Array:
+        """Each piece in UTF-8 with its space marks as spaces, and ``<0xHH>`` as that byte."""
+        spelled = [
+            bytes.fromhex(entry[3:5]) if self._model.is_byte(number) else entry.replace(_SPACE_MARK, " ").encode()
+            for number, entry in enumerate(self._entries)
+        ]
+        return pa.array(spelled, pa.binary())
+
+    def _cut_places(self, data: np.ndarray) -> np.ndarray:
+        if not self._can_be_cut:
+            return np.arange(0)
+        spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
+        return spaces[~np.isin(data[spaces - 1], [ord(" "), _SPACE_MARK.encode()[-1]])]
+
+    def _ids(self, piece: str) -> list[int]:
+        # The model puts the leading space back, unless nothing follows it.
+        return [self._model.piece_to_id(_SPACE_MARK)] if piece == " " else self._model.encode(piece[1:])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's ids as little-endian unsigned 32-bit numbers. A null text has none."""
-        joined, text_bounds = flat_bytes(texts.fill_null(""))
-        data = np.frombuffer(joined, np.uint8)
-        bounds = self._piece_bounds(data, text_bounds)
-        known = len(self._known_pieces)
-        # A dictionary lists values as they first appear, so the known pieces keep their numbers.
-        pieces = pa.concat_arrays([self._known_pieces, binary_array(data, bounds)]).dictionary_encode()
-        fresh = [self._encode_piece(piece) for piece in pieces.dictionary[known:].to_numpy(False)]
-        ids = pa.concat_arrays([self._known_ids, pa.array(fresh, pa.binary())])
-        if pieces.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known_pieces, self._known_ids = pieces.dictionary, ids
-        in_order = ids.take(pieces.indices[known:])
-        return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(bounds, text_bounds), in_order), b"")
+        """Each text's ids, those of the space that the model adds included. A null or empty text has none."""
+        return super().encode(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
