@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.llm.alignment import align_tokens, vocabulary_map, with_link_support
 from gaugeworks.llm.chat import expand_examples
 from gaugeworks.llm.corpus import read_corpus_table, read_documents
 from gaugeworks.llm.decontamination import contamination_report
@@ -13,8 +14,10 @@ from gaugeworks.llm.packing import assemble_sequences, pack_documents
 from gaugeworks.llm.positional_index import build_index
 from gaugeworks.llm.quality import MEASURES, fit_quality, judge_quality
 from gaugeworks.llm.secrets import BASE_RULES, redact_secrets, scan_secrets
+from gaugeworks.llm.token_store import write_token_store
 from gaugeworks.llm.toxicity import fit_toxicity, score_toxicity
 from gaugeworks.llm.urls import filter_urls, rule_table
+from gaugeworks.workspace import scratch_path
 
 # The crawl policy: verdict, host and path.
 URL_RULES = (
@@ -138,3 +141,30 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as sequences of 2,048 token ids, with the boundaries of the pieces in each."""
     return assemble_sequences(pack_documents(read_documents(spark, data_dir)))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as binary files of token ids, and give each one's place and checksum as read back."""
+    store = write_token_store(read_corpus_table(spark, data_dir, "documents"), scratch_path(spark, "token-store"))
+    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers correspond, and how typical of the corpus its links are."""
+    aligned = align_tokens(read_documents(spark, data_dir))
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    supported = with_link_support(aligned.select(*counts, digest, "pairs", "pair_links"))
+    return supported.select(*counts, "n_best", "count_sum", "groups_sha256")
+
+
+def linked_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each id of one tokenizer overlaps each id of the other, and the best match for the latter."""
+    return vocabulary_map(align_tokens(read_documents(spark, data_dir))).select("a_id", "b_id", "count", "is_best")
+
+
+def with_proof_digest(audited: DataFrame) -> DataFrame:
+    """An audit with ``proof_sha256``, the digest of all siblings from the leaf up, in place of each proof."""
+    siblings = F.array_join(F.transform("proof", lambda others: F.concat(others.before, others.after)), "")
+    digest = F.sha2(siblings, 256).alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
