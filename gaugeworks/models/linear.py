@@ -1,9 +1,11 @@
 """The linear family of life models, fitted from moments so that many models share a few passes.
 
 The anomaly model is the optimal linear autoencoder: the principal subspace of healthy windows (Baldi and
-Hornik, 1989). The regressor is linear in fading-memory summaries of a window.
+Hornik, 1989). The regressor is linear in fading-memory summaries of a window and, given a capacity, in a hidden layer
+of random units over those (Huang, Zhu and Siew, 2006).
 """
 
+import functools
 import itertools
 from collections.abc import Callable, Iterator, Sequence
 
@@ -27,15 +29,12 @@ _HUBER_TOLERANCE = 1e-7
 # After so many refinements a Huber fit keeps its epoch, so that it cannot go back and forth between two.
 _EPOCH_CHOICES = 10
 
-# From a model's fixed weights, its windows and their codes to the terms in which the regressor is linear.
-Summaries = Callable[[Arrays, np.ndarray, np.ndarray], np.ndarray]
 
-
-def principal_subspace(moments: np.ndarray, dimensions: int) -> Arrays:
+def principal_subspace(moments: np.ndarray, dimensions: int, tolerance: float = _RANK_TOLERANCE) -> Arrays:
     """The ``mean`` and ``basis`` of the closest affine subspace; unneeded directions are rows of zeros."""
     mean, second = moments[0, 1:] / moments[0, 0], moments[1:, 1:] / moments[0, 0]
     variances, directions = np.linalg.eigh(second - np.outer(mean, mean))
-    leading = directions.T[variances > _RANK_TOLERANCE * np.trace(second)][::-1][:dimensions]
+    leading = directions.T[variances > tolerance * np.trace(second)][::-1][:dimensions]
     basis = np.zeros((dimensions, len(mean)))
     # An eigenvector's sign is arbitrary; fixing it keeps codes the same from run to run.
     basis[: len(leading)] = leading * np.copysign(1, leading @ np.linspace(1, 2, len(mean)))[:, None]
@@ -80,13 +79,27 @@ def summaries(weights: Arrays, x: np.ndarray, latent: np.ndarray) -> np.ndarray:
     if weights["attention"]:
         context = attend(x)
         terms += [context, context**2]
-    return np.hstack([*terms, latent])
+    plain = np.hstack([*terms, latent])
+    if "hidden" not in weights:
+        return plain
+    return np.hstack([plain, np.tanh(weights["hidden"][0] + plain @ weights["hidden"][1:])])
+
 
+def _fixed_weights(design: LifeSettings, features: int, seed: int) -> Arrays:
+    """What :func:`summaries` needs of a design."""
+    weights = {"attention": np.array(design.attention)}
+    if design.capacity:
+        per_feature = len(MEMORY_DECAYS) + 2 * design.attention
+        terms = per_feature * features + design.anomaly * (per_feature + design.latent_size)
+        units = np.random.default_rng(seed).normal(size=(design.capacity, 1 + terms))
+        weights["hidden"] = np.vstack([units[:, 0], units[:, 1:].T * 2 / terms**0.5])
+    return weights
 
-def predict(weights: Arrays, x: np.ndarray, latent: np.ndarray, terms_of: Summaries = summaries) -> np.ndarray:
+
+def predict(weights: Arrays, x: np.ndarray, latent: np.ndarray) -> np.ndarray:
     """The predicted share of life left for each window."""
     coefficients = weights["coefficients"]
-    return coefficients[0] + terms_of(weights, x, latent) @ coefficients[1:]
+    return coefficients[0] + summaries(weights, x, latent) @ coefficients[1:]
 
 
 def _with_curvature(_: int, total: Arrays) -> Arrays:
@@ -101,7 +114,7 @@ def _descend(moments: Arrays, excess: np.ndarray | float, design: LifeSettings,
     ``excess`` is the pull of residuals beyond the Huber limit, which that loss takes off the targets.
     """
     fit, mean, axes = moments["fit"], moments["mean"], moments["axes"]
-    judge = moments["validation"] if moments["validation"][0, 0] else fit
+    judge = moments.get("validation", fit)
     target = (fit[:-1, -1] - excess) / fit[0, 0]
     pull = axes.T @ (target[1:] - target[0] * mean)
     curvature = moments["curvature"] + design.weight_decay
@@ -116,25 +129,32 @@ def _descend(moments: Arrays, excess: np.ndarray | float, design: LifeSettings,
     return Fit({"coefficients": path[kept - 1]}, errors, kept)
 
 
-def fit_regressors(
-    windows: WindowSet,
-    models: Sequence[tuple[LifeSettings, Encoder]],
-    training: Training,
-    terms_of: Summaries = summaries,
-    fixed_weights: Callable[[LifeSettings], Arrays] = lambda design: {},
-) -> list[Fit]:
-    """Fit all models from one pass for moments, plus one per refinement while a Huber fit still moves."""
-    inputs = list(dict.fromkeys((encoder, design.attention) for design, encoder in models))
-    source = [inputs.index((encoder, design.attention)) for design, encoder in models]
-    fixed = [fixed_weights(design) | {"attention": np.array(design.attention)} for design, _ in models]
+def fit_regressors(windows: WindowSet, models: Sequence[tuple[LifeSettings, Encoder]], training: Training) -> list[Fit]:
+    """Fit all models from one pass for moments, plus one per refinement while a Huber fit still moves.
+
+    Each model keeps its best epoch on the 'validation' windows, or without any on the 'fit' windows. A Huber fit
+    chooses that epoch anew in its first ten refinements and then keeps it, which makes sure that it settles.
+    """
+    keys = [(encoder, design.attention, design.capacity) for design, encoder in models]
+    encoders = list(dict.fromkeys(encoder for _, encoder in models))
+    inputs = sorted(dict.fromkeys(keys), key=lambda key: encoders.index(key[0]))
+    source = [inputs.index(key) for key in keys]
+    fixed = [_fixed_weights(design, windows.width, training.seed) for design, _ in models]
+
+    def terms_in(batch: pa.RecordBatch) -> Callable[[int, str], np.ndarray]:
+        examples = functools.lru_cache(2)(lambda encoder, side: encoder.examples(batch, side))
+
+        def terms(index: int, side: str) -> np.ndarray:
+            x, latent, shares = examples(inputs[index][0], side)
+            return np.column_stack([summaries(fixed[source.index(index)], x, latent), shares])
 
-    def terms(batch: pa.RecordBatch, index: int, side: str) -> np.ndarray:
-        x, latent, shares = inputs[index][0].examples(batch, side)
-        return np.column_stack([terms_of(fixed[source.index(index)], x, latent), shares])
+        return terms
 
     def summarize(batch: pa.RecordBatch) -> Iterator[tuple[int, Arrays]]:
+        terms = terms_in(batch)
         for index in range(len(inputs)):
-            yield index, {side: moment_matrix(terms(batch, index, side)) for side in ("fit", "validation")}
+            sides = {side: terms(index, side) for side in ("fit", "validation")}
+            yield index, {side: moment_matrix(rows) for side, rows in sides.items() if len(rows)}
 
     moments = windows.sums(summarize, _with_curvature)
     excess: list[np.ndarray | float] = [0.0] * len(models)
@@ -146,8 +166,9 @@ def fit_regressors(
     moving = [model for model, (design, _) in enumerate(models) if design.huber]
 
     def summarize_excess(batch: pa.RecordBatch) -> Iterator[tuple[int, Arrays]]:
-        for index in {source[model] for model in moving}:
-            rows = np.insert(terms(batch, index, "fit"), 0, 1.0, axis=1)
+        terms = terms_in(batch)
+        for index in sorted({source[model] for model in moving}):
+            rows = np.insert(terms(index, "fit"), 0, 1.0, axis=1)
             for model in (model for model in moving if source[model] == index):
                 residuals = rows[:, -1] - rows[:, :-1] @ fits[model].weights["coefficients"]
                 yield model, {"excess": (residuals - residuals.clip(-HUBER_DELTA, HUBER_DELTA)) @ rows[:, :-1]}

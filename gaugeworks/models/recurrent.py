@@ -1,34 +1,42 @@
-"""The recurrent family of life models: echo state networks (Jaeger, 2001).
+"""The recurrent family of life models: echo state networks (Jaeger, 2001) with learned heads.
 
-The recurrent weights are random and stay fixed. Only the linear read-outs are trained, from the same summed moments
-as the linear family, so a fit takes a few passes and is the same however the windows are partitioned.
+The recurrent weights are random and stay fixed, so nothing is propagated back through time. What lies on top of the
+states is learned: the autoencoder's code and read-out, and the regressor's attention and read-out. In an epoch,
+tasks sum the normal equations over all windows at the present weights, and one task per model takes a damped
+Gauss-Newton step. A fit is therefore the same however the windows are partitioned.
 """
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
 from gaugeworks.models.encoding import Encoder
-from gaugeworks.models.linear import attend
-from gaugeworks.models.linear import fit_regressors as fit_readouts
-from gaugeworks.models.linear import predict as read_out
-from gaugeworks.models.settings import Fit, LifeSettings, Training
-from gaugeworks.models.sums import Arrays, moment_matrix
-from gaugeworks.models.window_set import WindowSet
+from gaugeworks.models.settings import HUBER_DELTA, Fit, LifeSettings, Training
+from gaugeworks.models.sums import Arrays
+from gaugeworks.models.window_set import Selection, WindowSet
 
-REGRESSOR_UNITS = 64
+STATE_SIZE = 64
+
+# Training stops after so many epochs in a row that undercut the best loss by no more than this gain.
+PATIENCE = 5
+MIN_GAIN = 1e-4
 
 _INPUT_GAIN = 0.5
 _ECHO_GAIN = 0.5
 _SLOWEST_UPDATE = 0.15
+_LEAST_DAMPING = 1e-4
+# Longer steps than this allows would saturate the code.
+_CODING_DAMPING = 3e-3
 
 
 def _reservoir(inputs: int, units: int, seed: int) -> Arrays:
     random = np.random.default_rng([seed, inputs, units])
     return {
         "feed": random.normal(0, _INPUT_GAIN / inputs**0.5, (inputs, units)),
-        "echo": _ECHO_GAIN * np.linalg.qr(random.normal(size=(units, units)))[0],
+        "echo": random.normal(0, _ECHO_GAIN / units**0.5, (units, units)),
     }
 
 
@@ -41,58 +49,165 @@ def _states(weights: Arrays, x: np.ndarray) -> np.ndarray:
     return states
 
 
+def _with_one(terms: np.ndarray) -> np.ndarray:
+    return np.insert(terms, 0, 1.0, axis=1)
+
+
+def _damped_inverse(curvature: np.ndarray, damping: np.ndarray | float) -> np.ndarray:
+    return np.linalg.pinv(curvature + damping * np.eye(len(curvature)), hermitian=True)
+
+
+def _autoencode(weights: Arrays, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's last state and its code, both after a constant 1, and what the read-out misses."""
+    state = _with_one(_states(weights, x)[:, -1])
+    code = _with_one(np.tanh(state @ weights["coding"]))
+    return state, code, x.reshape(len(x), weights["readout"].shape[1]) - code @ weights["readout"]
+
+
 def reconstruct(weights: Arrays, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's code, which is the last state, and the mean squared error of reading the window out of it."""
-    latent, readout = _states(weights, x)[:, -1], weights["readout"]
-    residuals = x.reshape(len(x), readout.shape[1]) - readout[0] - latent @ readout[1:]
-    return latent, np.mean(residuals**2, axis=1)
+    """Each window's code, and the mean squared error of reading the window out of it."""
+    _, code, residuals = _autoencode(weights, x)
+    return code[:, 1:], np.mean(residuals**2, axis=1)
 
 
-def fit_detectors(windows: WindowSet, designs: Sequence[LifeSettings], training: Training) -> list[Fit]:
-    """Autoencoders of healthy windows from one pass. Each epoch fits the read-out under less damping."""
-    selections = [windows.healthy(design.window_size) for design in designs]
-    reservoirs = [_reservoir(windows.width, design.latent_size, training.seed) for design in designs]
+@dataclass(frozen=True)
+class _Autoencoder:
+    """Learns the selected windows, and is judged by its mean squared error on them."""
 
-    def summarize(blocks: pa.RecordBatch) -> Iterator[tuple[int, Arrays]]:
-        for index, (selection, reservoir) in enumerate(zip(selections, reservoirs)):
-            x, _ = selection.take(blocks)
-            if len(x):
-                codes, flat = _states(reservoir, x)[:, -1], x.reshape(len(x), -1)
-                products = np.insert(codes, 0, 1.0, axis=1).T @ flat
-                yield index, {"moments": moment_matrix(codes), "products": products, "squares": np.sum(flat**2)}
-
-    def fit(reservoir: Arrays, total: Arrays) -> Fit:
-        count = total["moments"][0, 0]
-        moments, products, squares = (total[name] / count for name in ("moments", "products", "squares"))
-        dampings = np.geomspace(1, 1e-5, training.anomaly_epochs)
-        path = [np.linalg.solve(moments + damping * np.eye(len(moments)), products) for damping in dampings]
-        left = [max(squares + np.sum(readout * (moments @ readout - 2 * products)), 0) for readout in path]
-        errors = np.sqrt(np.divide(left, products.shape[1])).tolist()
-        return Fit(reservoir | {"readout": path[np.argmin(errors)]}, errors, int(np.argmin(errors)) + 1)
-
-    totals = windows.sums(summarize)
-    return [fit(reservoir, totals[index]) for index, reservoir in enumerate(reservoirs)]
-
-
-def summaries(weights: Arrays, x: np.ndarray, latent: np.ndarray) -> np.ndarray:
-    """The last state and the code; with attention, also a backward pass and a weighted mean of all states."""
+    selection: Selection
+
+    def loss(self, rmse: float) -> float:
+        return rmse**2
+
+    def sums(self, weights: Arrays, blocks: pa.RecordBatch) -> Arrays:
+        state, code, residuals = _autoencode(weights, self.selection.take(blocks)[0])
+        return {
+            "states": state.T @ state,
+            "codes": code.T @ code,
+            "readout_pull": code.T @ residuals,
+            "coding_pull": state.T @ (residuals @ weights["readout"].T * (1 - code**2))[:, 1:],
+            "judged": np.array([np.sum(residuals**2), residuals.size]),
+        }
+
+    def step(self, weights: Arrays, total: Arrays, epoch: int) -> Arrays:
+        mean = {name: values / total["states"][0, 0] for name, values in total.items()}
+        readout = _damped_inverse(mean["codes"], _LEAST_DAMPING) @ mean["readout_pull"]
+        reach = _damped_inverse(weights["readout"][1:] @ weights["readout"][1:].T, 1.0)
+        coding = _damped_inverse(mean["states"], _CODING_DAMPING) @ mean["coding_pull"] @ reach
+        # Both layers answer the same residuals, so together they would overshoot with full steps.
+        return {"readout": weights["readout"] + readout, "coding": weights["coding"] + coding / 2}
+
+
+def _terms(weights: Arrays, x: np.ndarray, latent: np.ndarray) -> np.ndarray:
+    """Per window, the slope of the prediction in each coefficient of the read-out, and then in each of ``focus``.
+
+    The read-out sees the code and the last state. With attention it also sees the last state of a backward pass, and
+    a mean of the states of both passes in which each run weighs by how well it matches ``focus``.
+    """
     forward = _states(weights, x)
-    terms = [forward[:, -1], 2 * np.tanh(latent / 2)]
-    if weights["attention"]:
-        backward = _states(weights, x[:, ::-1])
-        terms += [backward[:, -1], attend(np.concatenate([forward, backward[:, ::-1]], axis=2))]
+    terms = [_with_one(2 * np.tanh(latent / 2)), forward[:, -1]]
+    if len(weights["focus"]):
+        states = np.concatenate([forward, _states(weights, x[:, ::-1])[:, ::-1]], axis=2)
+        matches = states @ weights["focus"]
+        shares = np.exp(matches - np.logaddexp.reduce(matches, axis=1, keepdims=True))
+        votes = states @ weights["coefficients"][-states.shape[2] :]
+        sway = shares * (votes - np.sum(shares * votes, axis=1, keepdims=True))
+        terms += [states[:, 0, forward.shape[2] :], *(np.einsum("wr,wru->wu", by, states) for by in (shares, sway))]
     return np.hstack(terms)
 
 
+def _read_out(weights: Arrays, terms: np.ndarray) -> np.ndarray:
+    return terms[:, : len(weights["coefficients"])] @ weights["coefficients"]
+
+
 def predict(weights: Arrays, x: np.ndarray, latent: np.ndarray) -> np.ndarray:
     """The predicted share of life left for each window."""
-    return read_out(weights, x, latent, summaries)
+    return _read_out(weights, _terms(weights, x, latent))
 
 
-def fit_regressors(windows: WindowSet, models: Sequence[tuple[LifeSettings, Encoder]], training: Training) -> list[Fit]:
-    """Read-outs of the recurrent summaries, each stopped at its best epoch on the validation windows."""
+@dataclass(frozen=True)
+class _Regressor:
+    """Learns the 'fit' windows, and is judged by its RMS error on the 'validation' windows."""
+
+    design: LifeSettings
+    encoder: Encoder
 
-    def reservoir(design: LifeSettings) -> Arrays:
-        return _reservoir(windows.width + design.anomaly, REGRESSOR_UNITS, training.seed)
+    def loss(self, rmse: float) -> float:
+        return rmse
 
-    return fit_readouts(windows, models, training, summaries, reservoir)
+    def sums(self, weights: Arrays, blocks: pa.RecordBatch) -> Arrays:
+        *inputs, shares = self.encoder.examples(blocks, "fit")
+        terms = _terms(weights, *inputs)
+        residuals = shares - _read_out(weights, terms)
+        trust = HUBER_DELTA / np.maximum(np.abs(residuals), HUBER_DELTA) if self.design.huber else 1.0
+        *inputs, shares = self.encoder.examples(blocks, "validation")
+        return {
+            "curvature": (trust * terms.T) @ terms,
+            "pull": (trust * residuals) @ terms,
+            "n": np.array(len(terms)),
+            "judged": np.array([np.sum((shares - predict(weights, *inputs)) ** 2), len(shares)]),
+        }
+
+    def step(self, weights: Arrays, total: Arrays, epoch: int) -> Arrays:
+        learned = np.concatenate([weights["coefficients"], weights["focus"]])
+        is_slope, decay = np.arange(len(learned)) > 0, self.design.weight_decay
+        inverse = _damped_inverse(total["curvature"] / total["n"], is_slope * (decay + max(0.5**epoch, _LEAST_DAMPING)))
+        learned += inverse @ (total["pull"] / total["n"] - is_slope * decay * learned)
+        return dict(zip(("coefficients", "focus"), np.split(learned, [len(weights["coefficients"])])))
+
+
+Network = _Autoencoder | _Regressor
+
+
+def _epoch(windows: WindowSet, networks: Sequence[Network], weights: Mapping[int, Arrays], epoch: int) -> dict:
+    """One pass for the numbered networks: the ``rmse`` of their present weights, and what changes in the next."""
+
+    def summarize(blocks: pa.RecordBatch) -> Iterator[tuple[int, Arrays]]:
+        return ((number, networks[number].sums(own, blocks)) for number, own in weights.items())
+
+    def finish(number: int, total: Arrays) -> Arrays:
+        return networks[number].step(weights[number], total, epoch) | {"rmse": np.sqrt(np.divide(*total["judged"]))}
+
+    return windows.sums(summarize, finish)
+
+
+def _train(windows: WindowSet, networks: Sequence[Network], starts: Sequence[Arrays], epochs: int) -> list[Fit]:
+    """Train all networks in shared passes until each has stopped, and restore each one's best weights."""
+    windows, learning, fits = windows.for_training(), dict(enumerate(starts)), [Fit(start) for start in starts]
+    for done in itertools.takewhile(lambda _: learning, itertools.count()):
+        for number, changes in _epoch(windows, networks, learning, done + 1).items():
+            rmse, fit, loss = float(changes.pop("rmse")), fits[number], networks[number].loss
+            if done == 1 or done and loss(fit.losses[fit.best_epoch - 1]) - loss(rmse) > MIN_GAIN:
+                fit = Fit(learning[number], fit.losses, done)
+            fits[number] = replace(fit, losses=[*fit.losses, rmse]) if done else fit
+            learning[number] = learning[number] | changes
+            if done in (epochs, fit.best_epoch + PATIENCE):
+                del learning[number]
+    return fits
+
+
+def fit_detectors(windows: WindowSet, designs: Sequence[LifeSettings], training: Training) -> list[Fit]:
+    """Autoencoders of healthy windows, whose code is a learned squeeze of the last state."""
+
+    def start(design: LifeSettings) -> Arrays:
+        coding = np.random.default_rng(training.seed).normal(0, STATE_SIZE**-0.5, (1 + STATE_SIZE, design.latent_size))
+        readout = np.zeros((1 + design.latent_size, design.window_size * windows.width))
+        return _reservoir(windows.width, STATE_SIZE, training.seed) | {"coding": coding, "readout": readout}
+
+    networks = [_Autoencoder(windows.healthy(design.window_size)) for design in designs]
+    return _train(windows, networks, [start(design) for design in designs], training.anomaly_epochs)
+
+
+def fit_regressors(windows: WindowSet, models: Sequence[tuple[LifeSettings, Encoder]], training: Training) -> list[Fit]:
+    """Regressors that each stop by the validation windows. Fails without any."""
+    if unjudged := [design.window_size for design, _ in models if not windows.counts[design.window_size].validation]:
+        raise ValueError(f"There is no validation window of {min(unjudged)} runs to stop by")
+
+    def start(design: LifeSettings) -> Arrays:
+        units = design.capacity or STATE_SIZE
+        terms = 1 + design.anomaly * design.latent_size + (4 if design.attention else 1) * units
+        heads = {"coefficients": np.zeros(terms), "focus": np.zeros(2 * units * design.attention)}
+        return _reservoir(windows.width + design.anomaly, units, training.seed) | heads
+
+    networks = list(itertools.starmap(_Regressor, models))
+    return _train(windows, networks, [start(design) for design, _ in models], training.regressor_epochs)

@@ -12,7 +12,8 @@ class LifeSettings:
     """One model's design.
 
     ``anomaly`` feeds the regressor the error and code of an anomaly model. ``attention`` adds a summary
-    that weighs all runs of a window by their content.
+    that weighs all runs of a window by their content. ``capacity`` is the number of the regressor's non-linear
+    units; at 0 a linear model has none, and a recurrent one its usual number.
     """
 
     window_size: int = WINDOW_SIZE
@@ -21,11 +22,12 @@ class LifeSettings:
     huber: bool = False
     weight_decay: float = 0.0
     attention: bool = False
+    capacity: int = 0
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a group of models is fitted. Epochs work on summed moments, so they cost no passes over the windows."""
+    """How a group of models is fitted. A recurrent epoch is a pass over the windows; linear ones share their sums."""
 
     family: str = "linear"
     anomaly_epochs: int = 25

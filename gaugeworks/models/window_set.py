@@ -22,6 +22,7 @@ DESCRIPTION = (
 
 _DESCRIBED = [field.split()[0] for field in DESCRIPTION.split(", ")]
 _RUNS_AT_ONCE = 4096
+_VALUES_AT_ONCE = 1 << 22
 
 
 def window_tensor(x: pa.ListArray, size: int) -> np.ndarray:
@@ -56,6 +57,14 @@ class Selection:
         x = to_matrix(runs.field("features"))[ends[:, None] + np.arange(1 - self.size, 1)]
         return x, runs.field("rul_share").to_numpy()[ends]
 
+    def flat_lots(self, blocks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """:meth:`last_runs` and their windows as rows of a matrix, in lots of bounded size however wide they are."""
+        if len(ends := self.last_runs(blocks)):
+            runs = to_matrix(blocks["runs"].flatten().field("features"))
+            count = max(_VALUES_AT_ONCE // (self.size * runs.shape[1]), 1)
+            for lot in np.split(ends, range(count, len(ends), count)):
+                yield lot, runs[lot[:, None] + np.arange(1 - self.size, 1)].reshape(len(lot), -1)
+
 
 @dataclass(frozen=True)
 class WindowCounts:
@@ -108,6 +117,10 @@ class WindowSet:
         held = F.concat(*(f"runs.side_{size}" for size in self.counts))
         return self.blocks.where(F.arrays_overlap(held, F.lit(list(sides))))
 
+    def for_training(self) -> "WindowSet":
+        """The blocks of the training tools stored apart, for a fit that passes over them many times."""
+        return replace(self, blocks=materialize(self.on_sides("fit", "validation")))
+
     def sums(self, summarize: Summarize, finish: Finish | None = None) -> dict:
         """:func:`collect_sums` over the blocks of the training tools. Test tools never reach Python."""
         return collect_sums(
@@ -116,13 +129,13 @@ class WindowSet:
             finish,
         )
 
-    def validating_from(self, step_no: int) -> "WindowSet":
-        """The same windows, but for those of the 'validation' side that end before a tool's run ``step_no``."""
+    def validating_from(self, step_no: int, held_out: str = "validation") -> "WindowSet":
+        """The same windows, but for those of the ``held_out`` side that end before a tool's run ``step_no``."""
 
         def trimmed(run: Column) -> Column:
             sides = {f"side_{size}": run[f"side_{size}"] for size in self.counts}
             is_late = run.step_no >= step_no
-            kept = (F.when((side != "validation") | is_late, side).alias(name) for name, side in sides.items())
+            kept = (F.when((side != held_out) | is_late, side).alias(name) for name, side in sides.items())
             return F.struct(*(run[name].alias(name) for name in (*_DESCRIBED, "features")), *kept)
 
         return replace(self, blocks=self.blocks.select(F.transform("runs", trimmed).alias("runs")))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs.tool_life import compare_lifetime_scales, prepare_life_data, run_tool_life, score_fleet
-from gaugeworks.models import linear
+from gaugeworks.models import linear, recurrent
 from gaugeworks.models.encoding import with_anomaly_features
 from gaugeworks.models.life import fit_anomaly_models, fit_life_models, predict_all
 from gaugeworks.models.settings import BASELINE, ROBUST, WITH_ANOMALY, LifeSettings, Training
@@ -20,7 +20,7 @@ from gaugeworks.plans import windows as window_queries
 from gaugeworks.plans.inputs import run_features, run_manifest
 from gaugeworks.workspace import materialize
 from tests import brute_force
-from tests.support import csv_rows, plan_of, rows_by
+from tests.support import assert_gradient, csv_rows, plan_of, rows_by
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +104,34 @@ def test_the_recurrent_autoencoder_reports_the_error_that_it_makes(data):
     assert losses[0] > losses[model.detector.best_epoch - 1] == pytest.approx(mean_error**0.5)
 
 
+def test_recurrent_networks_stop_five_epochs_after_their_last_gain_and_keep_that_epoch(data):
+    training = Training("recurrent", anomaly_epochs=3, regressor_epochs=100)
+    [model] = fit_life_models(data.windows, [replace(ROBUST, attention=True, capacity=8)], training)
+    losses, best = model.regressor.losses, 1
+    for epoch, loss in enumerate(losses, 1):
+        assert epoch <= best + 5
+        best = epoch if losses[best - 1] - loss > 1e-4 else best
+    assert (len(model.detector.losses), model.regressor.best_epoch, len(losses)) == (3, best, best + 5)
+    validated = data.forecasts({"model": model}, "validation").toPandas()
+    assert np.sqrt(np.mean((validated.pred_share - validated.rul_share) ** 2)) == pytest.approx(losses[best - 1])
+    assert model.regressor.weights["focus"].any() and model.detector.weights["coding"].shape == (65, 32)
+
+    unvalidated = replace(data.windows, counts={10: replace(data.windows.counts[10], validation=0)})
+    with pytest.raises(ValueError, match="no validation window"):
+        fit_life_models(unvalidated, [BASELINE], training)
+
+
+def test_the_recurrent_regressor_steps_along_its_true_slopes():
+    random = np.random.default_rng(0)
+    x, latent, fixed = random.normal(size=(4, 6, 3)), random.normal(size=(4, 2)), recurrent._reservoir(3, 5, 0)
+
+    def slopes(learned):
+        return dict(zip(learned, np.split(recurrent._terms(fixed | learned, x, latent).sum(axis=0), [23])))
+
+    learned = {"coefficients": random.normal(size=23), "focus": random.normal(size=10)}
+    assert_gradient(lambda weights: recurrent.predict(fixed | weights, x, latent).sum(), slopes, learned)
+
+
 def test_a_long_tool_is_stored_about_once_and_scored_for_all_models_in_one_pass(spark):
     runs = spark.range(1, 1001).selectExpr(
         *("string(id) AS filename", "'t' AS tool_key", "id AS step_no", "0D AS c", "0D AS rul", "1D AS lifetime"),
@@ -160,7 +188,7 @@ def test_job_compares_five_experiments_and_delivers_its_outputs(spark, data_dir,
     [best] = [trial for trial in trials if trial["is_best"] == "true"]
     assert float(best["validation_rmse"]) == min(float(trial["validation_rmse"]) for trial in trials) < 0.2
     saved = json.loads((tmp_path / "best_settings.json").read_text())
-    assert saved.keys() == {"window_size", "latent_size", "weight_decay", "anomaly", "huber", "attention"}
+    assert saved.keys() == {"window_size", "latent_size", "weight_decay", "anomaly", "huber", "attention", "capacity"}
     assert list(results.window_size) == [10, 10] + [saved["window_size"]] * 3
     assert len(csv_rows(tmp_path / "experiment_results")) == 5
     assert len(csv_rows(tmp_path / "best_predictions")) == len(forecasts)
