@@ -6,6 +6,9 @@ import numpy as np
 MIN_SPECTRUM_SAMPLES = 8
 PEAK_TOLERANCE = 1e-9
 
+# Spectra of any length are compared at so many frequencies, evenly spaced up to half the sampling rate.
+SPECTRUM_POINTS = 256
+
 
 def time_statistics(signals: np.ndarray) -> np.ndarray:
     """Root mean square, population deviation and range of each row."""
@@ -27,6 +30,16 @@ def spectral_statistics(signals: np.ndarray) -> np.ndarray:
     return statistics
 
 
+def amplitude_spectra(signals: np.ndarray) -> np.ndarray:
+    """Each row's magnitudes per sample, without its mean, interpolated at the common frequencies; 0 for flat rows."""
+    length = signals.shape[1]
+    moving = (signals - signals.mean(axis=1, keepdims=True)) * (np.ptp(signals, axis=1, keepdims=True) > 0)
+    magnitudes = np.abs(np.fft.rfft(moving)) / length
+    below, beyond = np.divmod(np.arange(1, SPECTRUM_POINTS + 1) * length, 2 * SPECTRUM_POINTS)
+    lower, upper = magnitudes[:, below], magnitudes[:, np.minimum(below + 1, length // 2)]
+    return lower + (upper - lower) * (beyond / (2 * SPECTRUM_POINTS))
+
+
 def resample(samples: np.ndarray, length: int) -> np.ndarray:
     """One period of a signal at ``length`` points, keeping the frequencies that both lengths can hold."""
     if length == len(samples):

@@ -11,16 +11,17 @@ from pyspark.sql.types import StructType
 _SMALL_SPLIT_BYTES = 4 << 20
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal a small input out to every core before costly per-row work, as it may lie in a single split.
+def fills_cores(df: DataFrame) -> bool:
+    """Whether an input is large enough, by Spark's estimate, to keep all cores busy as it lies."""
+    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes >= df.sparkSession.sparkContext.defaultParallelism * _SMALL_SPLIT_BYTES
 
-    An input that is large enough to keep the cores busy as it lies is not shuffled.
-    """
-    if df.isStreaming:
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal a small input out to every core before costly per-row work. A large one is not shuffled."""
+    if df.isStreaming or fills_cores(df):
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores, key) if estimated_bytes < cores * _SMALL_SPLIT_BYTES else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def to_matrix(lists: pa.Array) -> np.ndarray:

@@ -6,7 +6,7 @@ dropped afterwards, when only a few numbers per row are left to shuffle.
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import is_finite
-from gaugeworks.functions.spectra import spectral_statistics, time_statistics
+from gaugeworks.functions.spectra import SPECTRUM_POINTS, amplitude_spectra, spectral_statistics, time_statistics
 from gaugeworks.functions.text import quoted
 from gaugeworks.operators.batches import map_batches
 from gaugeworks.operators.joins import attach, shuffle_join
 from gaugeworks.operators.quantiles import sketch_points
-from gaugeworks.sources.signals import SIGNAL_GROUPS
+from gaugeworks.sources.signals import SIGNAL_GROUPS, TIME_AXIS
 from gaugeworks.workspace import materialize
 
 # Features describe this many samples from the start of a recording; pass ``limit=None`` for all of it.
@@ -31,8 +31,7 @@ STATISTICS = (*TIME_STATISTICS, *SPECTRAL_STATISTICS)
 
 SIGNAL_KEY = ("filename", "grp", "channel")
 
-# A wide table has columns for its commonest channels, and holds the features of any others in one map.
-COLUMN_CHANNELS = 100
+# Where a caller limits the channels that get columns in a wide table, this map holds the features of the others.
 RARE_FEATURES = "rare_features"
 
 _STEM = "concat('ch_', translate(channel, ' /-', '___')) AS stem"
@@ -41,7 +40,7 @@ _WINNER = f"max_by(struct({', '.join(STATISTICS)}), struct(grp = 'signals_sensor
 
 
 def _is_measurement() -> Column:
-    return F.col("grp").isin(*SIGNAL_GROUPS) & ~F.col("channel").startswith("time_")
+    return F.col("grp").isin(*SIGNAL_GROUPS) & ~F.col("channel").startswith(TIME_AXIS)
 
 
 def _limited(limit: int | None) -> Column:
@@ -73,21 +72,23 @@ def clean_signals(signals: DataFrame, limit: int | None = SAMPLE_LIMIT) -> DataF
     )
 
 
-def _describe(lists: pa.ListArray, spectral: bool) -> list[np.ndarray]:
-    """The finite length and the statistics of every list, with lists of one length computed together."""
+def _describe(lists: pa.ListArray, kernels: Sequence[Callable], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The finite length of every list and the ``width`` values that the kernels give for it, side by side.
+
+    Lists of one length are computed together.
+    """
     values = lists.flatten().to_numpy(zero_copy_only=False)
     finite = np.isfinite(values)
     bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
     bounds -= np.searchsorted(np.flatnonzero(~finite), bounds)
     values, lengths = values[finite], np.diff(bounds)
-    kernels = [time_statistics, spectral_statistics] if spectral else [time_statistics]
-    statistics = np.zeros((len(lists), 3 * len(kernels)))
+    described = np.zeros((len(lists), width))
     with np.errstate(all="ignore"):
         for length in np.unique(lengths[lengths > 0]):
             rows = np.flatnonzero(lengths == length)
             stacked = np.lib.stride_tricks.sliding_window_view(values, length)[bounds[rows]]
-            statistics[rows] = np.hstack([kernel(stacked) for kernel in kernels])
-    return [lengths, *statistics.T]
+            described[rows] = np.hstack([kernel(stacked) for kernel in kernels])
+    return lengths, described
 
 
 def row_statistics(signals: DataFrame, limit: int | None = SAMPLE_LIMIT, spectral: bool = True) -> DataFrame:
@@ -95,10 +96,17 @@ def row_statistics(signals: DataFrame, limit: int | None = SAMPLE_LIMIT, spectra
 
     ``n_samples`` counts finite samples within the limit, and is 0 for a row that is no measurement.
     """
-    fields = ", ".join(f"{name} double" for name in (STATISTICS if spectral else TIME_STATISTICS))
+    names = STATISTICS if spectral else TIME_STATISTICS
+    kernels = [time_statistics, spectral_statistics] if spectral else [time_statistics]
+
+    def describe(batch: pa.RecordBatch) -> list[np.ndarray]:
+        lengths, statistics = _describe(batch["samples"], kernels, len(names))
+        return [lengths, *statistics.T]
+
+    fields = ", ".join(f"{name} double" for name in names)
     return map_batches(
         signals.withColumn("samples", F.when(_is_measurement(), _limited(limit))),
-        lambda batch: _describe(batch["samples"], spectral),
+        describe,
         f"n_samples int, {fields}",
         keep=[name for name in signals.columns if name != "samples"],
     )
@@ -111,6 +119,17 @@ def signal_statistics(signals: DataFrame, limit: int | None = SAMPLE_LIMIT, spec
     return distinct.withColumn("fft_peak_bin", F.expr("int(fft_peak_bin)")) if spectral else distinct
 
 
+def signal_spectra(signals: DataFrame) -> DataFrame:
+    """Each measurement's ``spectrum`` at the common frequencies, over all its finite samples and without a shuffle."""
+    described = map_batches(
+        measurements(signals, limit=None).select(*SIGNAL_KEY, "samples"),
+        lambda batch: _describe(batch["samples"], [amplitude_spectra], SPECTRUM_POINTS),
+        "n_samples int, spectrum array<double>",
+        SIGNAL_KEY,
+    )
+    return described.where("n_samples > 0")
+
+
 def named_features(statistics: DataFrame, keys: Sequence[str] = ("filename",)) -> DataFrame:
     """:func:`row_statistics` as one row per file and ``feature``, named ``ch_<channel>_<statistic>``."""
     winners = statistics.where("n_samples > 0").groupBy(*keys, F.expr(_STEM)).agg(F.expr(f"{_WINNER} AS winner"))
@@ -118,16 +137,22 @@ def named_features(statistics: DataFrame, keys: Sequence[str] = ("filename",)) -
     return winners.selectExpr(*keys, f"stack({len(STATISTICS)}, {pairs}) AS (feature, feature_value)")
 
 
-def channel_stems(signals: DataFrame, existing: Sequence[str] = ()) -> tuple[list[str], bool]:
-    """The ``ch_<channel>`` prefixes that get columns, and whether there are rarer ones. It reads no samples.
+def channel_stems(
+    signals: DataFrame, existing: Sequence[str] = (), column_channels: int | None = None
+) -> tuple[list[str], bool]:
+    """The ``ch_<channel>`` prefixes that get columns, and whether there are others. It reads no samples.
 
-    Channels that have ``existing`` columns in a stored table keep them.
+    All get columns, unless ``column_channels`` limits them to the commonest. Even then, channels that have
+    ``existing`` columns in a stored table keep them.
     """
-    known = [feature.removesuffix("_rms") for feature in map(feature_of, existing) if feature.endswith("_rms")]
     counted = signals.where(_is_measurement()).groupBy(F.expr(_STEM)).count()
+    if column_channels is None:
+        return sorted(row.stem for row in counted.collect()), False
+    known = [feature.removesuffix("_rms") for feature in map(feature_of, existing) if feature.endswith("_rms")]
     ranked = counted.orderBy(~F.col("stem").isin(known), F.desc("count"), "stem")
-    found = [row.stem for row in ranked.take(COLUMN_CHANNELS + 1)]
-    room = COLUMN_CHANNELS - len(set(known) - set(found))
+    room = max(column_channels, len(known))
+    found = [row.stem for row in ranked.take(room + 1)]
+    room -= len(set(known) - set(found))
     return sorted(found[:room]), len(found) > room
 
 
@@ -176,10 +201,18 @@ def pivot_features(
     return shuffle_join(_in_columns(statistics, stems, existing), maps, ["filename"], "left")
 
 
-def feature_table(signals: DataFrame, limit: int | None = SAMPLE_LIMIT, existing: Sequence[str] = ()) -> DataFrame:
-    """The wide table of six features per channel, straight from signal rows."""
+def feature_table(
+    signals: DataFrame,
+    limit: int | None = SAMPLE_LIMIT,
+    existing: Sequence[str] = (),
+    column_channels: int | None = None,
+) -> DataFrame:
+    """The wide table with a column for each of the six features of every channel, straight from signal rows.
+
+    For thousands of sparse channels, ``column_channels`` keeps only so many as columns and the rest in a map.
+    """
     statistics = row_statistics(signals.select(*SIGNAL_KEY, "samples"), limit)
-    return pivot_features(statistics, *channel_stems(signals, existing), existing)
+    return pivot_features(statistics, *channel_stems(signals, existing, column_channels), existing)
 
 
 def unpivot_features(wide: DataFrame, keys: Sequence[str] = ("filename",)) -> DataFrame:

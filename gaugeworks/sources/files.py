@@ -1,21 +1,18 @@
 """Folders as tables of files, and decoding that survives broken files."""
 
-import itertools
 import logging
-import re
 from collections.abc import Callable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeworks.operators.batches import small_table, spread
-from gaugeworks.sources.storage import literal, matching_entries, qualified, write_table
-from gaugeworks.workspace import shuffle_tasks
+from gaugeworks.operators.batches import spread
+from gaugeworks.sources.listing import list_folder
+from gaugeworks.sources.storage import arrow_location, glob_regex, literal, qualified, write_table
+from gaugeworks.workspace import materialize_measuring, shuffle_tasks
 
 _log = logging.getLogger(__name__)
 
@@ -23,6 +20,9 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _OUTPUT_BATCH_BYTES = 8 << 20
 _OUTPUT_BATCH_ROWS = 5000
 
+# The paths that Spark's readers pass over for a leading '_'.
+_UNDERSCORED = r"(\A|/)_(?!metadata|common_metadata)[^/=]*(/|\z)"
+
 Decode = Callable[[dict], list[dict]]
 
 
@@ -30,55 +30,50 @@ class UnreadableFile(ValueError):
     """A file is empty, cut short or not of the expected format."""
 
 
-def _overlooked_entries(spark: SparkSession, root: str, pattern: str) -> Iterator[tuple[str, int, int]]:
-    """Relative path, size and time of the files that Spark's listing drops for being empty or named with a '_'."""
-    for depth in itertools.count():
-        for path, size, changed in matching_entries(spark, root, "[^.]*/" * depth + pattern):
-            relative = path[len(root) :]
-            if size is not None and "/." not in relative and (size == 0 or re.search("/_[^/=]*(/|$)", relative)):
-                yield relative[1:], size, changed
-        if all(size is not None for _, size, _ in matching_entries(spark, root, "[^.]*/" * depth + "[^.]*")):
-            return
-
-
-def _read_overlooked(spark: SparkSession, root: str, entries: list[tuple[str, int, int]]) -> DataFrame:
-    """No reader of Spark's opens these files, so tasks read them through Arrow's file systems."""
-    uri = quote(re.sub("^s3a:", "s3:", root), safe="/:@")
+def _overlooked_files(spark: SparkSession, root: str, pattern: str) -> DataFrame | None:
+    """The files that Spark's readers drop for being empty or named with a '_'. Tasks list and read them by Arrow."""
+    try:
+        file_system, folder = arrow_location(root)
+    except (OSError, pa.ArrowException) as problem:
+        _log.warning("Empty files and names with a leading '_' under %s cannot be read: %s", root, problem)
+        return None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            content = b""
-            if entry.pop("size"):
-                file_system, folder = FileSystem.from_uri(uri)
-                with file_system.open_input_stream(f"{folder}/{entry['filepath']}", compression=None) as stream:
-                    content = stream.readall()
-            yield pa.RecordBatch.from_pylist([entry | {"content": content}])
-
-    listed = small_table(spark, entries, "filepath string, size bigint, changed bigint")
-    dealt = listed.repartition(min(len(entries), shuffle_tasks(spark)), "filepath")
-    files = dealt.mapInArrow(read, "filepath string, changed bigint, content binary")
-    return files.selectExpr("filepath", "timestamp_millis(changed) AS modified_at", "content")
-
-
-def read_folder(spark: SparkSession, root: str, pattern: str = "*", stream: bool = False) -> DataFrame:
+        for batch in batches:
+            for place, path in enumerate(batch["filepath"].to_pylist()):
+                with file_system.open_input_stream(f"{folder}/{path}", compression=None) as stream:
+                    yield batch.slice(place, 1).append_column("content", pa.array([stream.readall()]))
+
+    path, name = F.col("filepath"), F.substring_index("filepath", "/", -1)
+    wanted = name.rlike(rf"(?s)\A(?:{glob_regex(spark, pattern)})\z") & ~path.rlike(r"(\A|/)\.")
+    listed = list_folder(spark, root).where(wanted & ((F.col("n_bytes") == 0) | path.rlike(_UNDERSCORED)))
+    listed, count = materialize_measuring(listed.drop("n_bytes"), F.count("*"))
+    if not count:
+        return None
+    dealt = listed.repartition(min(count, shuffle_tasks(spark)), "filepath")
+    return dealt.mapInArrow(read, "filepath string, modified_at timestamp, content binary")
+
+
+def read_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """Every file under ``root`` whose name matches: ``filepath`` (relative), ``modified_at``, ``content``.
 
-    Only names that start with a dot are hidden. A ``stream`` also waits with files that are still empty or named
-    with a leading '_', as writers do until they have finished.
+    Only names that start with a dot are hidden. To follow a folder as files land, use a ``FolderJob``.
     """
-    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     root = qualified(spark, root).rstrip("/")
     files = reader.load(literal(root), recursiveFileLookup=True, pathGlobFilter=pattern).select(
         F.substr("path", F.lit(len(root) + 2)).alias("filepath"),
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
-    overlooked = [] if stream else list(_overlooked_entries(spark, root, pattern))
-    return files.union(_read_overlooked(spark, root, overlooked)) if overlooked else files
+    overlooked = _overlooked_files(spark, root, pattern)
+    return files if overlooked is None else files.union(overlooked)
 
 
-def _size(row: dict) -> int:
-    return sum(len(v) if isinstance(v, bytes | str) else getattr(v, "nbytes", 8) for v in row.values())
+def _size(value: object) -> int:
+    if isinstance(value, list):
+        return sum(map(_size, value))
+    return len(value) if isinstance(value, bytes | str) else getattr(value, "nbytes", 8)
 
 
 def decoded_schema(files: DataFrame, fields: str) -> StructType:
@@ -96,12 +91,12 @@ def decoded(file: dict, decode: Decode) -> list[dict]:
     return [about | result for result in results]
 
 
-def decode_files(files: DataFrame, decode: Decode, fields: str) -> DataFrame:
+def decode_files(files: DataFrame, decode: Decode, fields: str, deal: bool = True) -> DataFrame:
     """Replace ``content`` by the ``fields`` (DDL) of each result that ``decode`` gives for the file's row.
 
     The first column must identify the file. A file for which ``decode`` raises :class:`UnreadableFile` gives
     one row with null fields and the reason in ``error``. A readable file without results gives one row with
-    null fields and no error.
+    null fields and no error. Files that are too few to fill the cores are dealt out first, unless ``deal`` is off.
     """
     schema = decoded_schema(files, fields)
     arrow_schema = to_arrow_schema(schema)
@@ -110,14 +105,14 @@ def decode_files(files: DataFrame, decode: Decode, fields: str) -> DataFrame:
         pending, pending_bytes = [], 0
         for row in (row for batch in batches for file in batch.to_pylist() for row in decoded(file, decode)):
             pending.append(row)
-            pending_bytes += _size(row)
+            pending_bytes += _size(list(row.values()))
             if pending_bytes >= _OUTPUT_BATCH_BYTES or len(pending) >= _OUTPUT_BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                 pending, pending_bytes = [], 0
         if pending:
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    return spread(files, files.columns[0]).mapInArrow(decode_batches, schema)
+    return (spread(files, files.columns[0]) if deal else files).mapInArrow(decode_batches, schema)
 
 
 def unreadable_files(results: DataFrame) -> DataFrame:

@@ -4,51 +4,86 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Sequence
+from typing import BinaryIO
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from gaugeworks.sources.files import UnreadableFile, decode_files
 
-# The groups of a signal file that hold measurements.
+# The groups of a signal file that hold measurements, and how the names of their time axes begin.
 SIGNAL_GROUPS = ("signals_machine", "signals_sensor")
+TIME_AXIS = "time_"
+
+_HDF5_SIGNATURE = b"\x89HDF\r\n"
 
 Channels = dict[tuple[str, str], np.ndarray]
 Decoder = Callable[[bytes, Sequence[str]], Channels]
 
 
-def _npy_array(member: bytes) -> np.ndarray:
-    """A view of the member's bytes, so that a false shape in its header allocates nothing."""
-    stream = io.BytesIO(member)
-    first_version = np.lib.format.read_magic(stream) == (1, 0)
+def _npy_array(member: BinaryIO, size: int, limit: int | None) -> np.ndarray:
+    """The array in a member of ``size`` bytes. Under a limit, only as much is unpacked as its first values need."""
+    first_version = np.lib.format.read_magic(member) == (1, 0)
     read_header = np.lib.format.read_array_header_1_0 if first_version else np.lib.format.read_array_header_2_0
-    shape, by_column, dtype = read_header(stream)
-    values = np.frombuffer(member, dtype, math.prod(shape), stream.tell())
-    return values.reshape(shape, order="F" if by_column else "C")
+    shape, by_column, dtype = read_header(member)
+    count = math.prod(shape)
+    if count * dtype.itemsize > size - member.tell():
+        raise ValueError(f"an array of shape {shape} is cut short")
+    if limit is not None and limit < count and not by_column:
+        return np.frombuffer(member.read(limit * dtype.itemsize), dtype, limit)
+    return np.frombuffer(member.read(), dtype, count).reshape(shape, order="F" if by_column else "C")
 
 
-def read_npz(content: bytes, groups: Sequence[str]) -> Channels:
+def _read_npz(file: BinaryIO, groups: Sequence[str], wanted: Callable[[str], bool], limit: int | None) -> Channels:
     """The arrays of an NPZ archive whose members are named ``<group>/<channel>.npy``."""
     channels = {}
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for name in archive.namelist():
-            group, _, member = name.partition("/")
-            if group in groups and member.endswith(".npy"):
-                channels[group, member.removesuffix(".npy")] = _npy_array(archive.read(name))
+    with zipfile.ZipFile(file) as archive:
+        for entry in archive.infolist():
+            group, _, name = entry.filename.partition("/")
+            if group in groups and name.endswith(".npy") and wanted(name):
+                with archive.open(entry) as member:
+                    channels[group, name.removesuffix(".npy")] = _npy_array(member, entry.file_size, limit)
     return channels
 
 
-def read_hdf5(content: bytes, groups: Sequence[str]) -> Channels:
+def _read_hdf5(file: BinaryIO, groups: Sequence[str], wanted: Callable[[str], bool], limit: int | None) -> Channels:
     """The datasets directly under the groups of an HDF5 file. It needs ``h5py``."""
     import h5py
 
-    with h5py.File(io.BytesIO(content), "r") as file:
-        return {(g, name): np.asarray(data) for g in groups if g in file for name, data in file[g].items()}
+    with h5py.File(file, "r") as tree:
+        datasets = {(g, name): tree[g][name] for g in groups if g in tree for name in tree[g] if wanted(name)}
+        return {key: np.asarray(data[:limit] if data.ndim else data) for key, data in datasets.items()}
+
+
+def read_signal_file(
+    content: bytes | BinaryIO, groups: Sequence[str], time_axes: bool = True, limit: int | None = None
+) -> Channels:
+    """The channels of an HDF5 file if the content starts like one, and otherwise of an NPZ archive.
+
+    With a ``limit`` each channel is flattened and cut to it. What is not asked for is not unpacked, and of an open
+    file not even read, so damage there goes unnoticed, as does the checksum of a channel that is cut.
+    """
+    file = io.BytesIO(content) if isinstance(content, bytes) else content
+    read = _read_hdf5 if file.read(len(_HDF5_SIGNATURE)) == _HDF5_SIGNATURE else _read_npz
+    channels = read(file, groups, lambda name: time_axes or not name.startswith(TIME_AXIS), limit)
+    return channels if limit is None else {key: values.ravel()[:limit] for key, values in channels.items()}
+
 
+def numeric_channels(decoder: Decoder, content: bytes | BinaryIO, groups: Sequence[str]) -> Channels:
+    """What the decoder finds in a file, or :class:`UnreadableFile` if it fails anywhere or finds other than numbers.
 
-def read_signal_file(content: bytes, groups: Sequence[str]) -> Channels:
-    """The channels of an HDF5 file if the content starts like one, and otherwise of an NPZ archive."""
-    return (read_hdf5 if content.startswith(b"\x89HDF\r\n") else read_npz)(content, groups)
+    A lack of memory or of a library is no fault of the file, and stops the job.
+    """
+    try:
+        channels = decoder(content, groups)
+    except (ImportError, MemoryError):
+        raise
+    except Exception as problem:
+        # Archive readers answer damaged bytes with exceptions of many kinds.
+        raise UnreadableFile(f"{type(problem).__name__}: {problem}") from problem
+    if any(values.dtype.kind not in "iuf" for values in channels.values()):
+        raise UnreadableFile("a channel is not numeric")
+    return channels
 
 
 def ingest_signals(
@@ -56,23 +91,13 @@ def ingest_signals(
 ) -> DataFrame:
     """One row of ``grp``, ``channel``, ``n_dims`` and flattened ``samples`` per channel of each file.
 
-    A file that fails anywhere gives only an ``error`` row, and one without channels a row of nulls. A lack of
-    memory or of a library is no fault of the file, and stops the job.
+    A file that fails anywhere gives only an ``error`` row, and one without channels a row of nulls.
     """
 
     def decode(file: dict) -> list[dict]:
-        try:
-            channels = decoder(file["content"], groups)
-        except (ImportError, MemoryError):
-            raise
-        except Exception as problem:
-            # Archive readers answer damaged bytes with exceptions of many kinds.
-            raise UnreadableFile(f"{type(problem).__name__}: {problem}") from problem
-        if any(values.dtype.kind not in "iuf" for values in channels.values()):
-            raise UnreadableFile("a channel is not numeric")
         return [
             {"grp": group, "channel": name, "n_dims": values.ndim, "samples": values.ravel().astype(np.float64)}
-            for (group, name), values in channels.items()
+            for (group, name), values in numeric_channels(decoder, file["content"], groups).items()
         ]
 
     return decode_files(files, decode, "grp string, channel string, n_dims int, samples array<double>")

@@ -43,6 +43,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def glob_regex(spark: SparkSession, pattern: str) -> str:
+    """The regular expression for the names that Spark's readers would select with a wildcard pattern."""
+    return spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()
+
+
 def literal(path: str) -> str:
     """The path with wildcard characters escaped, since Spark's readers take every path as a pattern."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -1,7 +1,7 @@
 """Exactly-once table sinks: every micro-batch is merged under its id, so a replayed one changes nothing."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -29,15 +29,16 @@ def unchanged(rows: DataFrame) -> DataFrame:
 class StreamJob:
     """A stream, and the tables under ``folder`` that each take their own shape of every batch.
 
-    With ``keys`` the stream is an aggregation whose changed rows are upserted; otherwise rows are appended.
-    ``prepare`` is work that several tables need, and is done once per batch.
+    With ``keys``, for all tables or by table, changed rows are upserted; otherwise rows are appended. ``prepare`` is
+    work that is done once per batch for all tables. ``views`` finish a table's stored rows whenever it is read.
     """
 
     rows: DataFrame
     folder: str
     tables: Mapping[str, Shape]
-    keys: Sequence[str] = ()
+    keys: Sequence[str] | Mapping[str, Sequence[str]] = ()
     prepare: Shape = unchanged
+    views: Mapping[str, Shape] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. It runs a batch ``every`` so often, or else stops once it has caught up."""
@@ -58,13 +59,14 @@ class StreamJob:
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
-        table = self._table(name)
+        table, view = self._table(name), self.views.get(name, unchanged)
         if table.is_empty():
-            return self.tables[name](self.prepare(table.spark.createDataFrame([], self.rows.schema)))
-        return table.read()
+            return view(self.tables[name](self.prepare(table.spark.createDataFrame([], self.rows.schema))))
+        return view(table.read())
 
     def _table(self, name: str) -> MergeTable:
-        fold = latest_per_key(self.keys) if self.keys else None
+        keys = self.keys[name] if isinstance(self.keys, Mapping) else self.keys
+        fold = latest_per_key(keys) if keys else None
         return MergeTable(self.rows.sparkSession, f"{self.folder}/{name}", fold)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:

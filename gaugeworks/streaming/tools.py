@@ -1,12 +1,16 @@
 """Cutting tools watched live: their wear, their signal features and their replacement alerts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugeworks.jobs.delivery import load_signals
 from gaugeworks.operators.alerts import replacement_alerts
 from gaugeworks.operators.runs import usable_runs, wear_status
-from gaugeworks.operators.signals import named_features, row_statistics
+from gaugeworks.operators.signals import SAMPLE_LIMIT, named_features, row_statistics
 from gaugeworks.sources.files import unreadable_files
+from gaugeworks.sources.listing import list_folder
 from gaugeworks.sources.signals import ingest_signals
+from gaugeworks.streaming.folders import FolderJob
 from gaugeworks.streaming.sinks import StreamJob, unchanged
 
 
@@ -26,6 +30,37 @@ def signal_features(files: DataFrame, folder: str) -> StreamJob:
     return StreamJob(files, folder, tables, prepare=lambda batch: row_statistics(ingest_signals(batch)))
 
 
+def delivered_signals(spark: SparkSession, root: str, folder: str, limit: int | None = SAMPLE_LIMIT) -> StreamJob:
+    """Upsert into ``signals`` a row of ``load_signals`` for every file that is, or lands, under ``root``."""
+    listings, tables = list_folder(spark, root, stream=True), {"signals": unchanged}
+    return FolderJob(listings, folder, tables, ["filename"], prepare=lambda lot: load_signals(lot, root, limit))
+
+
+def delivered_features(spark: SparkSession, root: str, folder: str, limit: int | None = SAMPLE_LIMIT) -> StreamJob:
+    """Keep the ``features`` of every file under ``root`` up to date, and the list of ``unreadable`` files."""
+
+    def statistics(lot: DataFrame) -> DataFrame:
+        loaded = load_signals(lot, root, limit).selectExpr(
+            "filename", "error", "inline_outer(arrays_zip(channels, samples)) AS (name, samples)"
+        )
+        names = ("split(name, '/', 2)[0] AS grp", "split(name, '/', 2)[1] AS channel")
+        return row_statistics(loaded.selectExpr("filename", "error", *names, "samples"), limit=None)
+
+    def by_file(described: DataFrame) -> DataFrame:
+        rows = named_features(described).unionByName(described.select("filename"), allowMissingColumns=True)
+        entries = F.expr("collect_list(struct(feature, feature_value)) FILTER (WHERE feature IS NOT NULL) AS entries")
+        return rows.groupBy("filename").agg(entries)
+
+    return FolderJob(
+        list_folder(spark, root, stream=True),
+        folder,
+        tables={"features": by_file, "unreadable": lambda described: described.select("filename", "error").distinct()},
+        keys=["filename"],
+        prepare=statistics,
+        views={"features": lambda rows: rows.selectExpr("filename", "inline(entries)"), "unreadable": unreadable_files},
+    )
+
+
 def tool_replacements(forecasts: DataFrame, folder: str) -> StreamJob:
     """Upsert into ``alerts`` one alert per model and tool; a late but earlier forecast takes it over."""
     return StreamJob(replacement_alerts(forecasts), folder, {"alerts": unchanged}, keys=["experiment", "tool_serial"])

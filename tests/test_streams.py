@@ -7,7 +7,6 @@ import pytest
 
 from gaugeworks.operators.alerts import pattern_alerts
 from gaugeworks.plans import faults_sql, flows_sql, forecasts_sql, runs_sql, streams_sql
-from gaugeworks.sources.files import read_folder
 from gaugeworks.sources.tables import read_table, stream_table
 from gaugeworks.streaming import devices, faults, flows, tools
 from tests.media import npz_bytes, write_files
@@ -86,13 +85,12 @@ def test_only_a_line_feed_interrupts_a_pattern(spark, tmp_path):
 
 def test_signal_files_are_picked_up_from_a_real_folder(spark, tmp_path):
     def catch_up():
-        files = read_folder(spark, f"{tmp_path}/in", stream=True).withColumnRenamed("filepath", "filename")
-        job = tools.signal_features(files, f"{tmp_path}/out").catch_up()
+        job = tools.delivered_features(spark, f"{tmp_path}/in", f"{tmp_path}/out").catch_up()
         return [sorted(row.filename for row in job.read(name).collect()) for name in ("features", "unreadable")]
 
     (tmp_path / "in").mkdir()
     assert catch_up() == [[], []]
-    write_files(tmp_path / "in", {"broken.npz": b"made up to be unreadable"})
-    assert catch_up() == [[], ["broken.npz"]]
-    write_files(tmp_path / "in", {"good.npz": npz_bytes({"signals_sensor/x": [1.0]})})
-    assert catch_up() == [["good.npz"] * 6, ["broken.npz"]]
+    write_files(tmp_path / "in", {"broken.npz": b"made up to be unreadable", "good.npz": b""})
+    assert catch_up() == [[], ["broken.npz", "good.npz"]]
+    write_files(tmp_path / "in", dict.fromkeys(["good.npz", "_x.npz"], npz_bytes({"signals_sensor/x": [1.0]})))
+    assert catch_up() == [["_x.npz"] * 6 + ["good.npz"] * 6, ["broken.npz"]]
