@@ -130,6 +130,16 @@ def draw_trials(sizes: Sequence[int], count: int, seed: int) -> list[LifeSetting
     ]
 
 
+def save_settings(spark: SparkSession, folder: str, best: LifeSettings) -> None:
+    """Save the winner of a search as ``best_settings.json``."""
+    write_bytes(spark, f"{folder}/best_settings.json", json.dumps(asdict(best), indent=1).encode())
+
+
+def load_settings(spark: SparkSession, folder: str) -> LifeSettings:
+    """Load what :func:`save_settings` saved."""
+    return LifeSettings(**json.loads(read_bytes(spark, f"{folder}/best_settings.json")))
+
+
 def search_settings(
     data: LifeData, folder: str, training: Training = DEFAULT_TRAINING, trials: int = TRIALS
 ) -> Search:
@@ -139,7 +149,7 @@ def search_settings(
     models = fit_life_models(data.windows, designs, training)
     errors = [model.validation_rmse for model in models]
     best = int(np.nanargmin(errors))
-    write_bytes(spark, f"{folder}/best_settings.json", json.dumps(asdict(designs[best]), indent=1).encode())
+    save_settings(spark, folder, designs[best])
     rows = [
         (
             trial,
@@ -219,19 +229,23 @@ def read_tool_data(
     cache_dir: str,
     limit: int | None = SAMPLE_LIMIT,
     manifest_features: bool = False,
+    buckets: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """The manifest and the wide feature table of a data folder, extracting only what the cache lacks.
 
     The folder holds either the ``milling_runs`` and ``run_signals`` tables, or ``filelist.csv`` beside
     one NPZ or HDF5 file per run. Features describe the first ``limit`` samples, or all. With
-    ``manifest_features``, the manifest's further numeric columns are features too.
+    ``manifest_features``, the manifest's further numeric columns are features too. With ``buckets``, the cache keeps
+    a copy in so many, which later jobs join without shuffling it.
     """
     if exists(spark, f"{data_dir}/filelist.csv"):
         path, signals = f"{data_dir}/filelist.csv", read_signal_folder(spark, data_dir)
     else:
         path, signals = table_path(data_dir, "milling_runs"), read_table(spark, data_dir, "run_signals")
     manifest = read_manifest(spark, path, with_extras=manifest_features)
-    return manifest, with_manifest_features(FeatureCache(spark, cache_dir, limit).fill(signals), manifest)
+    cache = FeatureCache(spark, cache_dir, limit)
+    features = cache.fill(signals)
+    return manifest, with_manifest_features(cache.colocated(buckets) if buckets else features, manifest)
 
 
 def run_tool_life(

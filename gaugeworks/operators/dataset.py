@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.numeric import finite_or_null
 from gaugeworks.functions.text import quoted
-from gaugeworks.operators.joins import shuffle_join
 from gaugeworks.operators.signals import RARE_FEATURES, feature_columns, feature_of
 from gaugeworks.operators.vectors import fit_medians, impute, pack_finite, pick, select_features
 from gaugeworks.workspace import materialize
@@ -46,7 +45,7 @@ def _vectors(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     columns = {feature_of(column): column for column in wide.columns}
     places = {name: place for place, name in enumerate(name for name in names if name in columns)}
     in_columns = pack_finite([columns[name] for name in places])
-    if len(places) == len(names):
+    if len(places) == len(names) and RARE_FEATURES not in wide.columns:
         return wide.select("filename", in_columns.alias("measured"))
 
     def value(source: Column) -> Column:
@@ -61,10 +60,13 @@ def _vectors(wide: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _attach_features(runs: DataFrame, wide: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the named features as ``measured``. Runs without signals stay; signals without a run do not."""
-    packed = _vectors(wide, names)
+    """Add the named features as ``measured``. Runs without signals stay; signals without a run do not.
+
+    A wide table that is bucketed by ``filename`` is joined where it lies, and only the runs are shuffled.
+    """
+    joined = runs.join(_vectors(wide, names).hint("merge"), "filename", "left")
     nothing = F.array_repeat(F.lit(None).cast("double"), len(names))
-    return shuffle_join(runs, packed, ["filename"], "left").withColumn("measured", F.coalesce("measured", nothing))
+    return joined.withColumn("measured", F.coalesce("measured", nothing))
 
 
 def _filled(measured: DataFrame, medians: dict[str, float]) -> RunDataset:

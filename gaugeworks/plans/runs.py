@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.jobs.tool_dataset import run_tool_dataset, run_tool_holdout
+from gaugeworks.jobs.feature_cache import FeatureCache
+from gaugeworks.jobs.tool_dataset import labelled_runs, run_tool_dataset, run_tool_holdout
 from gaugeworks.operators import runs
+from gaugeworks.operators.dataset import build_dataset
 from gaugeworks.operators.signals import signal_coverage
 from gaugeworks.plans.inputs import run_features, run_manifest
 from gaugeworks.sources.tables import read_table
@@ -49,3 +51,12 @@ def tool_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     features = run_features(spark, data_dir)
     dataset = run_tool_dataset(run_manifest(spark, data_dir), features, scratch_path(spark, "tool-dataset"))
     return dataset.long().select("filename", "feature", "tool_key", "c", "rul", "feature_value", "imputed")
+
+
+def run_features_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run with its filled feature vector, from a cache in buckets that the join does not shuffle."""
+    cache = FeatureCache(spark, scratch_path(spark, "feature-cache"))
+    cache.fill(read_table(spark, data_dir, "run_signals"))
+    dataset = build_dataset(labelled_runs(run_manifest(spark, data_dir)), cache.colocated())
+    n_imputed = "size(measured) - size(array_compact(measured)) AS n_imputed"
+    return dataset.runs.selectExpr("filename", "tool_key", "c", "rul", "features", n_imputed)

@@ -55,6 +55,10 @@ class MergeTable:
         """Whether no change has been merged yet."""
         return not exists(self.spark, self._log(1))
 
+    def version(self) -> int:
+        """A number that grows with every step, so that a copy of the table can tell whether it is out of date."""
+        return self._head()["version"]
+
     def merge(self, name: str, rows: DataFrame, **note: object) -> bool:
         """Merge a change that has at most one row per key. A name seen before is skipped, giving False."""
         if self.has(name):

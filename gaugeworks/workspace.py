@@ -79,6 +79,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
+def as_stored(table: DataFrame) -> DataFrame:
+    """Declare that a table is cheap to read again as it lies, so that :func:`materialize` makes no copy of it."""
+    _materialized.add(table)
+    return table
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write a large intermediate table to the shared folder as Parquet, so that readers can prune it."""
     path = scratch_path(df.sparkSession, label)

@@ -154,11 +154,20 @@ def test_a_missing_library_stops_the_job_instead_of_blaming_the_file(spark, tmp_
         ingest_signals(read_folder(spark, write_files(tmp_path, {"a.h5": b"\x89HDF\r\n"})), without_h5py).collect()
 
 
+def test_every_feature_has_a_column_unless_the_caller_sets_a_limit(spark, tmp_path):
+    folder = add_rows(tmp_path, "run_signals", [("a", SENSOR, f"c{n}", [n]) for n in range(101)])
+    cached = FeatureCache(spark, f"{folder}/cache").fill(read_table(spark, folder, "run_signals")).drop("origin")
+    [row] = signals.signal_feature_matrix(spark, folder).collect()
+    assert row.asDict() == cached.first().asDict()
+    assert len(row) == 1 + 606 and [row[f"ch_c{n}_rms"] for n in range(101)] == list(range(101))
+
+
 def test_any_number_of_channels_reaches_the_cache_and_the_dataset(spark, tmp_path):
     rows = [("odd", SENSOR, f"c{n}", [n]) for n in range(2500)] + [(name, SENSOR, "z", [7]) for name in "ab"]
     folder = add_rows(tmp_path, "run_signals", rows)
-    cached = FeatureCache(spark, f"{folder}/cache").fill(read_table(spark, folder, "run_signals")).drop("origin")
-    assert "ch_z_rms" in cached.columns
+    cache = FeatureCache(spark, f"{folder}/cache", column_channels=100)
+    cached = cache.fill(read_table(spark, folder, "run_signals")).drop("origin")
+    assert "ch_z_rms" in cached.columns and len(cached.columns) == 602
     expected = brute_force.named(brute_force.stored_signals(folder))
     assert len(expected) == 6 * 2502
     assert_close(values(unpivot_features(cached)), expected)
