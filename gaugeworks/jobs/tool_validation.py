@@ -34,7 +34,7 @@ from gaugeworks.operators.windows import WINDOW_SIZE
 from gaugeworks.sources.csv import write_reports
 from gaugeworks.workspace import materialize, together
 
-_SIDES = ("fit", "validation", "test")
+SIDES = ("fit", "validation", "test")
 
 
 def split_three_ways(manifest: DataFrame, seed: int = 42) -> DataFrame:
@@ -46,7 +46,7 @@ def split_three_ways(manifest: DataFrame, seed: int = 42) -> DataFrame:
     return attach(runs, drawn, ["tool_key"], "left").withColumn("side", side).drop("drawn")
 
 
-def _prepare(runs: DataFrame, features: DataFrame, sizes: Sequence[int]) -> LifeData:
+def prepare_sides(runs: DataFrame, features: DataFrame, sizes: Sequence[int]) -> LifeData:
     """Windows of all sides, with features chosen, filled and scaled by the 'fit' tools alone."""
     fitting = build_dataset(runs.where("side = 'fit'"), features)
     scaling = fit_scaling(fitting.runs, "features")
@@ -54,7 +54,7 @@ def _prepare(runs: DataFrame, features: DataFrame, sizes: Sequence[int]) -> Life
     filled = apply_medians(runs, features, fitting.medians).runs
     scaled = filled.withColumns(sides | {"features": scaling.standardize("features")})
     windows = WindowSet.build(scaled, sizes, len(fitting.medians))
-    return LifeData(windows, Preprocessing(fitting.medians, scaling), _SIDES)
+    return LifeData(windows, Preprocessing(fitting.medians, scaling), SIDES)
 
 
 def compare_fairly(
@@ -70,7 +70,7 @@ def compare_fairly(
     Returns the metrics, thresholds and cost per experiment and side, and the forecasts behind them. ``is_best``
     marks the best validation R-squared. ``folder`` receives the metrics, the trials, and each model and policy.
     """
-    data = _prepare(runs, features, WINDOW_SIZES)
+    data = prepare_sides(runs, features, WINDOW_SIZES)
     data.usable_sizes([WINDOW_SIZE])
 
     def common_to(sizes: Sequence[int]) -> LifeData:

@@ -1,7 +1,7 @@
 """Random splits with exact sizes.
 
 Rows are ranked by a seeded hash of their key, so a split never changes with reruns, row order or
-partitioning. Each operator adds ``side`` and reads its input more than once.
+partitioning. Each operator adds ``side`` or ``fold`` and reads its input more than once.
 """
 
 import math
@@ -40,6 +40,12 @@ def split_random(
     return _draw(df, key, seed, by).withColumn("side", F.expr(side)).drop("_draw", "_draw_total")
 
 
+def split_into_folds(df: DataFrame, key: str, folds: int, seed: int = 42) -> DataFrame:
+    """Deal the rows into folds, numbered from 0, whose sizes differ by one at most."""
+    dealt = _draw(df, key, seed, ()).withColumn("fold", F.expr(f"int((_draw - 1) % {folds})"))
+    return dealt.drop("_draw", "_draw_total")
+
+
 def split_stratified(df: DataFrame, key: str, label: str, share: float = 0.3, seed: int = 34) -> DataFrame:
     """Hold out ``ceil(n * share)`` rows as 'test', shared among the labels by largest remainder."""
     sizes = dict(df.groupBy(label).count().orderBy(label).take(MAX_CLASSES + 1))

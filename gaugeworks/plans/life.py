@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.jobs.feature_cache import FeatureCache
 from gaugeworks.jobs.tool_advice import advise, train_advisor
+from gaugeworks.jobs.tool_boosting import boost_tool_life
+from gaugeworks.jobs.tool_cross_validation import cross_validate, deal_folds
 from gaugeworks.jobs.tool_life import (
     WINDOW_SIZES,
     compare_lifetime_scales,
@@ -14,7 +16,7 @@ from gaugeworks.jobs.tool_life import (
     score_fleet,
     search_settings,
 )
-from gaugeworks.jobs.tool_validation import run_validated_tool_life
+from gaugeworks.jobs.tool_validation import run_validated_tool_life, split_three_ways
 from gaugeworks.models.settings import BASELINE, ROBUST, LifeSettings, Training
 from gaugeworks.operators.batches import small_table
 from gaugeworks.plans.inputs import run_features, run_manifest
@@ -41,6 +43,19 @@ def tool_life_validated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts
 
 
+def tool_life_boosted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window's remaining life by boosted trees, which stop on whole validation tools."""
+    runs = split_three_ways(run_manifest(spark, data_dir))
+    _, forecasts = boost_tool_life(runs, run_features(spark, data_dir), scratch_path(spark, "boosted-life"))
+    return forecasts
+
+
+def rul_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of 50 settings on each training tool while its fold is held out, with each trial's mean and spread."""
+    runs = deal_folds(run_manifest(spark, data_dir))
+    return cross_validate(runs, run_features(spark, data_dir), scratch_path(spark, "cross-validation")).by_tool
+
+
 def tool_replacement_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a life model and its thresholds, then advise for each delivered signal file whether to replace the tool."""
     folder, manifest = scratch_path(spark, "advice"), run_manifest(spark, data_dir)
