@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.models.appearance import CODE_SIZE, fit_appearance, score_images
+from gaugeworks.models.patches import PATCH_CODE_SIZE, PATCH_SIZE, fit_patch_models
 from gaugeworks.operators.images import image_catalog, photo_catalog, with_heat_map
 from gaugeworks.operators.joins import attach, filter_by_entities
 from gaugeworks.operators.metrics import detector_summary, threshold_counts
@@ -71,6 +72,18 @@ class Inspection:
         )
 
 
+def _deliver(catalog: DataFrame, models: DataFrame, unreadable: DataFrame, folder: str) -> DataFrame:
+    inspection = Inspection.of(catalog, write_table(models, f"{folder}/models"))
+    verdicts, *_ = together(
+        catalog.sparkSession,
+        lambda: write_table(inspection.verdicts(), f"{folder}/verdicts"),
+        lambda: write_table(inspection.quality.select("category", "threshold"), f"{folder}/thresholds"),
+        lambda: write_table(inspection.heat_maps(), f"{folder}/heat_maps"),
+        lambda: report_unreadable(unreadable.union(unreadable_files(inspection.scores)), f"{folder}/unreadable"),
+    )
+    return verdicts
+
+
 def run_image_anomaly(
     files: DataFrame, folder: str, code_size: int = CODE_SIZE, variants: int = 1, seed: int = 42
 ) -> DataFrame:
@@ -80,20 +93,24 @@ def run_image_anomaly(
     first defects and the list of ``unreadable`` images.
     """
     catalog = image_catalog(files)
-    models, unreadable = fit_appearance(catalog, code_size, variants, seed)
-    inspection = Inspection.of(catalog, write_table(models, f"{folder}/models"))
-    verdicts, *_ = together(
-        files.sparkSession,
-        lambda: write_table(inspection.verdicts(), f"{folder}/verdicts"),
-        lambda: write_table(inspection.quality.select("category", "threshold"), f"{folder}/thresholds"),
-        lambda: write_table(inspection.heat_maps(), f"{folder}/heat_maps"),
-        lambda: report_unreadable(unreadable.union(unreadable_files(inspection.scores)), f"{folder}/unreadable"),
-    )
-    return verdicts
+    return _deliver(catalog, *fit_appearance(catalog, code_size, variants, seed), folder)
+
+
+def run_patch_anomaly(
+    files: DataFrame,
+    folder: str,
+    patch_size: int = PATCH_SIZE,
+    code_size: int = PATCH_CODE_SIZE,
+    variants: int = 0,
+    seed: int = 42,
+) -> DataFrame:
+    """:func:`run_image_anomaly` with models of small patches, for textures and for parts that are not fixed in place."""
+    catalog = image_catalog(files)
+    return _deliver(catalog, *fit_patch_models(catalog, patch_size, code_size, variants, seed), folder)
 
 
 def judge_photos(files: DataFrame, model_folder: str, folder: str) -> DataFrame:
-    """Judge photos by the models and thresholds that :func:`run_image_anomaly` saved. No label is used.
+    """Judge photos by the models and thresholds that either of the two jobs saved. No label is used.
 
     A photo's ``status`` is 'unreadable', 'no_model' or 'scored'. ``folder`` receives all as ``verdicts``, which
     are returned, and those that were not scored as ``skipped``.

@@ -4,26 +4,27 @@ A model is the category's mean image and the main ways in which its images vary
 by a randomised range finder (Halko, Martinsson and Tropp, 2011) over all pixels and colours.
 A defect is no such variation, so it stays in the residual. With a code of size 0 the model is the mean.
 
-Models are a table with one row per ``category``. A few are broadcast to the images. Otherwise images meet
-their model in shards of bounded size, so that neither a huge category nor very many burden any one machine.
+Models, of this kind or of patches, are a table with one row per ``category``. For scoring, a few are broadcast to
+the images. Otherwise images meet their model in shards of bounded size, so that neither a huge category nor very
+many burden any one machine.
 """
 
-import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from gaugeworks.functions.pixels import IMAGE_SIZE, augment, blur_matrix, error_map, resize, top_fraction_mean
-from gaugeworks.models.sums import Arrays, merge_partials, pack, unpack
-from gaugeworks.operators.images import augmentation_draws, colour_planes
+from gaugeworks.functions.pixels import IMAGE_SIZE, blur_matrix, error_map, resize, top_fraction_mean
+from gaugeworks.models.image_sums import fit_by_category
+from gaugeworks.models.patches import patch_residual
+from gaugeworks.models.sums import Arrays, unpack
+from gaugeworks.operators.images import colour_planes
 from gaugeworks.operators.joins import attach, measure_lookup
-from gaugeworks.sources.files import UnreadableFile, decode_files, decoded, decoded_schema
+from gaugeworks.sources.files import decode_files, decoded, decoded_schema
 from gaugeworks.workspace import hot_group_rows, materialize
 
 CODE_SIZE = 16
@@ -31,11 +32,12 @@ CODE_SIZE = 16
 # The range finder looks in half as many directions again as it keeps.
 _OVERSAMPLING = 1.5
 _PIXELS = 3 * IMAGE_SIZE**2
-_IMAGES_AT_ONCE = 32
 _SHARD_IMAGES = (16, 512)
 _SHARD_BYTES = 128 << 20
 _FAN_OUT = 256
 _RANK_TOLERANCE = 1e-6
+# An image that its model reproduces scores exactly 0 instead of rounding noise below this.
+_EXACT_FIT = 1e-15
 
 
 class _Shards:
@@ -45,12 +47,10 @@ class _Shards:
         spark = images.sparkSession
         sizes = images.groupBy("category").agg(F.expr("count(*) AS _images"), F.expr("sum(n_bytes) AS _bytes"))
         self.sizes = materialize(sizes)
-        totals = self.sizes.selectExpr("sum(_images)", "sum(_bytes)", "max(_images)", "max(_bytes)").first()
-        count, size, largest_count, largest_size = (value or 1 for value in totals)
+        count, size = (total or 1 for total in self.sizes.selectExpr("sum(_images)", "sum(_bytes)").first())
         cores, (fewest, most) = spark.sparkContext.defaultParallelism, _SHARD_IMAGES
         per_part = min(max(fewest, count // cores), most, hot_group_rows(spark))
         self.parts = f"ceil(greatest(_images / {per_part}, _bytes / {_SHARD_BYTES}))"
-        self.most_parts = math.ceil(max(largest_count / per_part, largest_size / _SHARD_BYTES))
         self.tasks = math.ceil(max(count / per_part, size / _SHARD_BYTES))
 
     def divide(self, images: DataFrame) -> GroupedData:
@@ -83,31 +83,16 @@ def fit_appearance(
 
     Returns the models, and the ``filepath`` and ``error`` of the training images that could not be read.
     """
-    schema = StructType.fromDDL(
-        "key string, part bigint, arrays binary, unreadable array<struct<filepath: string, error: string>>"
-    )
-    arrow_schema = to_arrow_schema(schema)
 
-    def points(shard: pa.Table, unreadable: list) -> Iterator[np.ndarray]:
-        for file in shard.sort_by("filepath").to_pylist():
-            try:
-                image = resize(colour_planes(file["content"]))
-            except UnreadableFile as problem:
-                unreadable.append((file["filepath"], str(problem)))
-                continue
-            yield image.ravel()
-            yield from (augment(image, **file[f"draws_{k}"]).ravel() for k in range(variants))
-
-    def summarize(shard: pa.Table) -> pa.Table:
-        probes, unreadable = _probes(code_size, seed), []
-        count, total, sketch = 0, np.zeros(_PIXELS), np.zeros_like(probes)
-        for stacked in map(np.array, itertools.batched(points(shard, unreadable), _IMAGES_AT_ONCE)):
-            count += len(stacked)
-            total += stacked.sum(axis=0)
-            sketch += (probes @ stacked.T) @ stacked
-        sums = {"n": count, "total": total / 255, "sketch": (sketch / 255**2).astype(np.float32)}
-        row = {"key": shard["category"][0].as_py(), "part": shard["part"][0].as_py(), "unreadable": unreadable}
-        return pa.Table.from_pylist([row | {"arrays": pack(sums) if count else None}], arrow_schema)
+    def summarizer() -> Callable[[np.ndarray], Arrays]:
+        probes = _probes(code_size, seed)
+
+        def summarize(images: np.ndarray) -> Arrays:
+            points = images.reshape(len(images), _PIXELS)
+            sketch = (probes @ points.T / 255**2) @ points
+            return {"n": np.array(len(points)), "total": points.sum(axis=0) / 255, "sketch": sketch.astype(np.float32)}
+
+        return summarize
 
     def finish(_: str, sums: Arrays) -> Arrays:
         mean = sums["total"] / sums["n"]
@@ -117,13 +102,15 @@ def fit_appearance(
         basis = (mixtures[:, kept] / np.sqrt(energies[kept])).T @ variation
         return {"mean": mean.reshape(3, IMAGE_SIZE, IMAGE_SIZE), "basis": basis.astype(np.float16)}
 
-    training = catalog.where("side = 'train'")
-    shards = _Shards(training)
-    draws = (augmentation_draws(seed, epoch).alias(f"draws_{epoch}") for epoch in range(variants))
-    files = training.select("category", "filepath", "content", *draws)
-    partials = materialize(shards.divide(files).applyInArrow(summarize, schema))
-    models = merge_partials(partials.where("arrays IS NOT NULL").drop("unreadable"), shards.most_parts, finish)
-    return models.selectExpr("key AS category", "arrays AS model"), partials.selectExpr("inline(unreadable)")
+    sum_bytes = _PIXELS * (8 + 4 * math.ceil(_OVERSAMPLING * code_size))
+    return fit_by_category(catalog, summarizer, finish, sum_bytes, variants, seed)
+
+
+def _whole_residual(model: Arrays, image: np.ndarray) -> np.ndarray:
+    image -= model["mean"]
+    if len(basis := model["basis"]):
+        image -= ((basis @ image.ravel()) @ basis).reshape(image.shape)
+    return image
 
 
 class _Scorer:
@@ -143,18 +130,15 @@ class _Scorer:
         planes, model = colour_planes(file["content"]), self._model(file["category"])
         if model is None:
             return []
-        basis, blur = model["basis"], model["blur"]
-        residual = resize(planes / 255)
-        residual -= model["mean"]
-        if len(basis):
-            residual -= ((basis @ residual.ravel()) @ basis).reshape(residual.shape)
+        residual = (patch_residual if "patch_size" in model else _whole_residual)(model, resize(planes / 255))
         errors = error_map(residual)
-        smoothed = (blur @ errors @ blur.T).ravel()
+        smoothed = (model["blur"] @ errors @ model["blur"].T).ravel()
+        score = top_fraction_mean(smoothed)
         measures = {
             "mse": errors.mean(),
             "mae": np.abs(residual, out=residual).mean(),
             "max_error": smoothed.max(),
-            "score": top_fraction_mean(smoothed),
+            "score": score if score >= _EXACT_FIT else 0.0,
         }
         return [measures | {"error_map": smoothed} if self.with_maps else measures]
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.jobs.image_anomaly import Inspection, judge_photos, run_image_anomaly
+from gaugeworks.jobs.image_anomaly import Inspection, judge_photos, run_image_anomaly, run_patch_anomaly
 from gaugeworks.models.appearance import fit_appearance, score_images
 from gaugeworks.operators import images
 from gaugeworks.sources.files import report_unreadable
@@ -25,6 +25,11 @@ def image_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_image_anomaly(read_table(spark, data_dir, "product_images"), scratch_path(spark, "inspection"))
 
 
+def image_patch_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn each category's defect-free patches, wherever they lie, and give each test image a score and a verdict."""
+    return run_patch_anomaly(read_table(spark, data_dir, "product_images"), scratch_path(spark, "patch-inspection"))
+
+
 def image_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each category's model and threshold, then judge every photo, labelled or not, from the saved files."""
     files, folder = read_table(spark, data_dir, "product_images"), scratch_path(spark, "inspection")
