@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.jobs.spectrum_anomaly import run_spectrum_anomaly
 from gaugeworks.jobs.tool_dataset import ordered_dataset, ordered_runs
 from gaugeworks.jobs.tool_life import prepare_life_data
 from gaugeworks.models.encoding import with_anomaly_features
@@ -14,6 +15,7 @@ from gaugeworks.operators.vectors import fit_scaling
 from gaugeworks.operators.windows import WINDOW_SIZE, select_healthy, sliding_windows, window_sides
 from gaugeworks.plans.inputs import run_features, run_manifest
 from gaugeworks.sources.storage import write_table
+from gaugeworks.sources.tables import read_table
 from gaugeworks.workspace import scratch_path
 
 _SEED = 42
@@ -80,3 +82,9 @@ def window_linear_reconstruction(spark: SparkSession, data_dir: str) -> DataFram
     fitted = F.col("rul_share") > windows.healthy(WINDOW_SIZE).above
     scored = with_anomaly_features(windows.of_size(WINDOW_SIZE), model.encoder, described)
     return scored.select(*described, fitted.alias("fitted"), "recon_error")
+
+
+def window_spectrum_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's distance from the healthy ones, measured on the whole spectra of all its channels."""
+    runs, signals = ordered_runs(run_manifest(spark, data_dir)), read_table(spark, data_dir, "run_signals")
+    return run_spectrum_anomaly(runs, signals, scratch_path(spark, "spectrum-model"))
