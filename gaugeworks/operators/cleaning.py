@@ -86,6 +86,15 @@ def is_blank(df: DataFrame, columns: Sequence[str]) -> Column:
     return no_number & all_missing(F.expr(f"CAST(array({', '.join(map(quoted, texts))}) AS array<string>)"))
 
 
+def thin_out_copies(df: DataFrame, key: str) -> DataFrame:
+    """Drop the copies that lie close together. Spark shuffles a stream's every row to its state, even in a flood."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
+
+    return df.mapInArrow(thin_out, df.schema)
+
+
 def drop_copies(df: DataFrame, key: str, watermark: tuple[str, str] | None = None) -> DataFrame:
     """Keep one of the identical rows that share a key. Batch or stream.
 
@@ -94,12 +103,7 @@ def drop_copies(df: DataFrame, key: str, watermark: tuple[str, str] | None = Non
     """
     if not df.isStreaming:
         return df.distinct()
-
-    # Spark shuffles a stream's every row to its key's state, so a flood of copies is thinned out first.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
-
-    thinned = df.mapInArrow(thin_out, df.schema)
+    thinned = thin_out_copies(df, key)
     if watermark:
         return thinned.withWatermark(*watermark).dropDuplicates([key, watermark[0]])
     return thinned.dropDuplicates([key])

@@ -1,12 +1,25 @@
 """The streaming jobs, run over a whole table until they have caught up, and their final tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeworks.jobs.fault_diagnosis import train_and_save
+from gaugeworks.operators.alerts import INTERFACE_RULES
 from gaugeworks.sources.tables import read_table, stream_table
 from gaugeworks.streaming import devices, faults, flows, tools
+from gaugeworks.streaming.overload import overload_episodes
+from gaugeworks.streaming.replay import Replay
+from gaugeworks.streaming.rule_table import add_rules, rule_table_alerts
 from gaugeworks.workspace import scratch_path
 
+# The alert rules that join the interface rules later, and from when they apply.
+LATER_RULES = {"ANY_DOWN": "(?i)interface.*down", "LINK_CHANGE": "came up|flaps", "TRAY_HIGH": "runs at 9[0-9] percent"}
+LATER_RULES_FROM = datetime(2025, 3, 6, tzinfo=UTC)
+
+_REPLAYED_PERIODS = 3
+
 
 def flow_validation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route flow records to an accepted table or a quarantine, and return every record's verdict."""
@@ -36,6 +49,35 @@ def cpu_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.where("active").drop("active")
 
 
+def syslog_rule_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per log line and stored rule that matches it, three of the rules being added while the stream runs."""
+    folder = scratch_path(spark, "rule-alerts")
+    logs = Replay(read_table(spark, data_dir, "device_logs"), "received_at", f"{folder}/inbox")
+    add_rules(spark, f"{folder}/rules", INTERFACE_RULES)
+    job = rule_table_alerts(logs.stream(), f"{folder}/rules", folder)
+    logs.deliver(F.col("received_at") < LATER_RULES_FROM)
+    running = job.start(every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        add_rules(spark, f"{folder}/rules", LATER_RULES, LATER_RULES_FROM)
+        logs.deliver(F.col("received_at") >= LATER_RULES_FROM)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    return job.read("alerts")
+
+
+def cpu_overload_episode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch of a device's polls with a processor load above 80%, from polls in their order of arrival."""
+    folder = scratch_path(spark, "overload")
+    polls = Replay(read_table(spark, data_dir, "device_polls"), "received_at", f"{folder}/inbox")
+    job = overload_episodes(polls.stream(), folder)
+    for period in polls.periods(_REPLAYED_PERIODS):
+        polls.deliver(period)
+        job.catch_up()
+    return job.read("episodes").drop("status", "is_final")
+
+
 def tool_wear_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tool's latest wear, and when it reached the wear limit."""
     manifest = stream_table(spark, data_dir, "milling_runs")

@@ -1,12 +1,13 @@
 """The streaming jobs that need nothing but their input, by the standard table that each one reads."""
 
-from gaugeworks.streaming import devices, faults, flows, tools
+from gaugeworks.streaming import devices, faults, flows, overload, tools
 
 STREAMS = {
     "flow-validation": ("flow_records", flows.flow_validation),
     "flow-quality-monitor": ("flow_records", flows.flow_quality_monitor),
     "syslog-alerts": ("device_logs", devices.syslog_alerts),
     "processor-alerts": ("device_polls", devices.processor_alerts),
+    "overload-episodes": ("device_polls", overload.overload_episodes),
     "tool-wear": ("milling_runs", tools.tool_wear),
     "signal-features": ("signal_files", tools.signal_features),
     "tool-replacements": ("rul_forecasts", tools.tool_replacements),
