@@ -12,12 +12,15 @@ from gaugeworks.functions.text import csv_line, parse_decimal, quoted
 from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.joins import attach, shuffle_join
 from gaugeworks.operators.ranking import with_rank
-from gaugeworks.sources.csv_records import read_records
+from gaugeworks.sources.csv_records import read_records, split_cells
 from gaugeworks.sources.storage import literal, write_output
 from gaugeworks.workspace import hot_group_rows, materialize, shuffle_tasks, store, together
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# Files with more different first lines than this have no headers, or are not one table.
+MAX_HEADERS = 10_000
+
 # The cells that spreadsheets and data-frame libraries write for a missing value.
 MISSING_CELLS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
@@ -59,6 +62,24 @@ def _infer_types(raw: DataFrame, cells: list[str]) -> list[str]:
     return [("bigint", "double", "string")[widest or 0] for widest in raw.agg(*map(F.max, widths)).first()]
 
 
+def _named_cells(records: DataFrame, first_lines: DataFrame, path: str) -> tuple[DataFrame, list[str]]:
+    """The records under the headers, with a column ``cell_<n>`` for the n-th of all names, and those names."""
+    split = split_cells(F.col("text"))
+    headers = materialize(attach(records, first_lines, ["file", "line_no"]).withColumn("cells", split))
+    shapes = headers.groupBy("cells").agg(F.min("file").alias("file")).orderBy("file").take(MAX_HEADERS + 1)
+    if not 0 < len(shapes) <= MAX_HEADERS:
+        raise ValueError(f"{path} has over {MAX_HEADERS} different headers" if shapes else f"{path} has no header")
+
+    places = [{name: place for place, name in enumerate(repair_header(shape.cells))} for shape in shapes]
+    names = list(dict.fromkeys(name for own in places for name in own))
+    by_shape = ((shape.cells, [own.get(name) for name in names]) for shape, own in zip(shapes, places))
+    known = small_table(records.sparkSession, by_shape, "cells array<string>, places array<int>")
+    layouts = attach(headers, known, ["cells"]).selectExpr("file", "line_no AS header", "size(cells) AS room", "places")
+    body = attach(records, layouts, ["file"]).where("line_no > header").withColumn("cells", split)
+    cells = (f"get(cells, places[{position}]) AS cell_{position}" for position in range(len(names)))
+    return body.selectExpr("file", "line_no", "room", "size(cells) AS width", *cells), names
+
+
 def scan_csv(
     spark: SparkSession, path: str, types: dict[str, str] | None = None, order: str | None = None
 ) -> DataFrame:
@@ -66,26 +87,16 @@ def scan_csv(
 
     A column that a file lacks is null there. A record longer than its header fails the scan, naming the file.
     ``types`` gives the number columns, the rest being text; without it types are inferred in an extra pass.
-    ``order`` names an added column that counts records in file order.
+    ``order`` names an added column that counts records in file order. The cells are stored once, as Parquet columns
+    that later steps can prune.
     """
-    records = store(read_records(spark, path).withColumn("width", F.size("cells")), "records")
-    firsts = records.groupBy("file").agg(F.min("line_no").alias("line_no"), F.max("width").alias("widest"))
-    headers = materialize(attach(records, firsts, ["file", "line_no"]))
-    if too_wide := headers.where("widest > width").first():
-        raise ValueError(f"{too_wide.file} has a record of {too_wide.widest} cells under a header of {too_wide.width}")
-    shapes = [row.cells for row in headers.groupBy("cells").agg(F.min("file").alias("file")).orderBy("file").collect()]
-    if not shapes:
-        raise ValueError(f"{path} has no header")
-
-    places = [{name: place for place, name in enumerate(repair_header(shape))} for shape in shapes]
-    names = list(dict.fromkeys(name for own in places for name in own))
-    by_shape = ((shape, [own.get(name) for name in names]) for shape, own in zip(shapes, places))
-    layouts = attach(headers, small_table(spark, by_shape, "cells array<string>, places array<int>"), ["cells"])
-    body = attach(records, layouts.selectExpr("file", "line_no AS header_line", "places"), ["file"])
+    with read_records(spark, path) as (records, first_lines):
+        named, names = _named_cells(records, first_lines, path)
+        stored = store(named, "records")
+    if too_wide := stored.where("width > room").select("file", "width", "room").first():
+        raise ValueError(f"{too_wide.file} has a record of {too_wide.width} cells under a header of {too_wide.room}")
     cells = [f"cell_{position}" for position in range(len(names))]
-    raw = body.where("line_no > header_line").selectExpr(
-        "line_no", *(f"get(cells, places[{position}]) AS {cell}" for position, cell in enumerate(cells))
-    )
+    raw = stored.select("line_no", *cells)
     kinds = _infer_types(raw, cells) if types is None else [types.get(name, "string") for name in names]
     columns = [_typed_cell(F.col(cell), kind).alias(name) for cell, kind, name in zip(cells, kinds, names)]
     return with_rank(raw, ["line_no"], name=order).select(order, *columns) if order else raw.select(*columns)

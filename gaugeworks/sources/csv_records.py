@@ -1,14 +1,18 @@
 """CSV files of any size as rows of cells, read by as many tasks as their bytes call for.
 
 Spark's own reader gives a whole file to one task as soon as a cell may hold a line break. Here files are read as
-lines, running sums over the few lines that open or close a quote tell which belong together, and only those are
-joined up again. Records end with LF or CRLF.
+lines. A first pass keeps only each block's number of lines and the few lines that open or close a quote. Running
+sums over those tell which lines belong together, and only they are joined up again. No text is stored. Records end
+with LF or CRLF.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach, measure_lookup
 from gaugeworks.operators.ranking import running_sums
 from gaugeworks.workspace import materialize, materialize_measuring
 
@@ -16,30 +20,28 @@ _IN_QUOTES = '(?:[^"]++|"")*+'
 # A quote counts only at the start of a cell, and text after the closing one is kept as it is.
 _CELL = f'(?:"{_IN_QUOTES}"[^,]*+|[^",][^,]*+|)'
 
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file``, ``text`` and a ``line_no`` that counts through all files by name, found without sorting the lines."""
-    block = ["file", "file_block_start"]
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start", "monotonically_increasing_id() AS id", "value"
-    )
-    located = materialize(lines)
-    blocks = materialize(located.groupBy(*block).agg(F.count("*").alias("lines"), F.max("id").alias("last_id")))
-    shifts = running_sums(blocks, block, {"through": F.col("lines")}).selectExpr(*block, "through - last_id AS shift")
-    return attach(located, shifts, block).selectExpr("file", "id + shift AS line_no", "value AS text")
+_BLOCK = ["file", "file_block_start"]
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def _ends_in_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(rf'\A(?:{_CELL},)*+"{_IN_QUOTES}\z')
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record together under its first ``line_no``."""
+def _census(lines: DataFrame) -> DataFrame:
+    """One row for each line that may change the state of quoting, as its ``mark``, and one for the rest of a block."""
     opens, stays_open = (_ends_in_quotes(F.concat(F.lit(before), "text")) for before in ("", '"'))
-    marks = lines.select("file", "line_no", opens.alias("opens"), stays_open.alias("stays_open"))
-    marks, openings = materialize_measuring(marks.where("opens OR NOT stays_open"), F.count_if("opens"))
-    if not openings:
-        return lines
+    state = F.struct("id", opens.alias("opens"), stays_open.alias("stays_open"))
+    mark = F.when(F.col("text").contains('"') & (opens | ~stays_open), state)
+    return lines.groupBy(*_BLOCK, mark.alias("mark")).agg(
+        F.count("*").alias("lines"),
+        F.max("id").alias("last_id"),
+        F.min(F.when(F.rtrim("text", F.lit("\r")) != "", F.col("id"))).alias("first_filled_id"),
+    )
+
+
+def _spans(marks: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of every record that has several."""
     # A line that ends alike however it began starts a stretch. Every other mark turns the state around.
     marks = materialize(running_sums(marks, ["line_no"], {"stretch": F.expr("int(opens = stays_open)")}, ["file"]))
     marks = materialize(running_sums(marks, ["line_no"], {"turns": F.expr("int(opens)")}, ["file", "stretch"]))
@@ -50,6 +52,11 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     )
     if unclosed := spans.where("left_open = 1").first():
         raise ValueError(f"A quote is left open in {unclosed.file}")
+    return spans
+
+
+def _rejoined(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """Put the lines of each record together under its first ``line_no``."""
     members = spans.selectExpr("explode(sequence(first, last)) AS line_no", "first")
     marked = attach(lines, members, ["line_no"], "left")
     text = F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n')")
@@ -57,7 +64,9 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     return marked.where("first IS NULL").drop("first").union(joined)
 
 
-def _cells(record: Column) -> Column:
+def split_cells(record: Column) -> Column:
+    """The cells of a record, without their quotes."""
+
     def unquoted(cell: Column) -> Column:
         inside, after = (F.regexp_extract(cell, rf'(?s)\A"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
         return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
@@ -66,7 +75,35 @@ def _cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(record, ","))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """``file``, first ``line_no`` and ``cells`` of every record that is not an empty line. Fails on an open quote."""
-    records = _rejoined(_numbered_lines(spark, path)).withColumn("text", F.rtrim("text", F.lit("\r")))
-    return records.where("text != ''").select("file", "line_no", _cells(F.col("text")).alias("cells"))
+def _records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start", "monotonically_increasing_id() id", "value AS text"
+    )
+    census, openings = materialize_measuring(_census(lines), F.count_if("mark.opens"))
+    blocks = census.groupBy(_BLOCK).agg(F.sum("lines").alias("lines"), F.max("last_id").alias("last_id"))
+    counted = running_sums(blocks, _BLOCK, {"through": F.col("lines")})
+    shifts, _ = measure_lookup(counted.selectExpr(*_BLOCK, "through - last_id AS shift"))
+
+    census = attach(census, shifts, _BLOCK)
+    records = attach(lines, shifts, _BLOCK).selectExpr("file", "id + shift AS line_no", "text")
+    if openings:
+        marks = census.where("mark IS NOT NULL").selectExpr("file", "mark.id + shift AS line_no", "mark.*")
+        records = _rejoined(records, _spans(marks))
+    first_lines = census.groupBy("file").agg(F.expr("min(first_filled_id + shift) AS line_no"))
+    return records.withColumn("text", F.rtrim("text", F.lit("\r"))).where("text != ''"), first_lines
+
+
+@contextmanager
+def read_records(spark: SparkSession, path: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``file``, first ``line_no`` and ``text`` of every record but empty lines, and each file's first such line.
+
+    Lines count through all files by name. Their numbers hold only within the ``with`` block, in which the files are
+    split alike in every pass even if executors come and go. Fails on an open quote.
+    """
+    chosen = spark.conf.get(_LEAST_SPLITS, None)
+    spark.conf.set(_LEAST_SPLITS, chosen or spark.sparkContext.defaultParallelism)
+    try:
+        yield _records(spark, path)
+    finally:
+        if chosen is None:
+            spark.conf.unset(_LEAST_SPLITS)
