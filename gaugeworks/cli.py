@@ -4,20 +4,26 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.jobs import (
+    delivery,
     fan_sound,
     fault_diagnosis,
     flow_quality,
     image_anomaly,
+    spectrum_anomaly,
     tool_advice,
+    tool_boosting,
+    tool_cross_validation,
     tool_dataset,
     tool_life,
     tool_validation,
 )
 from gaugeworks.jobs.feature_cache import FeatureCache
+from gaugeworks.models.boosting import DEFAULT_BOOSTING, BoostedModel, Boosting
 from gaugeworks.models.fault import EPOCHS
 from gaugeworks.models.life import FAMILIES
 from gaugeworks.models.settings import DEFAULT_TRAINING, Training
@@ -30,8 +36,10 @@ from gaugeworks.plans import fans, faults, flows, forecasts, images, life, runs,
 from gaugeworks.session import build_session
 from gaugeworks.sources.files import read_folder
 from gaugeworks.sources.storage import write_table
-from gaugeworks.sources.tables import stream_table
+from gaugeworks.sources.tables import read_table, stream_table, table_path
+from gaugeworks.streaming import rule_table, tools
 from gaugeworks.streaming.catalog import STREAMS
+from gaugeworks.streaming.sinks import StreamJob
 
 QUERIES = {
     name: function
@@ -51,9 +59,9 @@ def clean_flow_exports(spark: SparkSession, exports: str, clean_output: str, mod
     return flow_quality.run_export_cleaning(read_folder(spark, exports, "*.csv"), clean_output, model_output)
 
 
-def build_tool_dataset(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+def build_tool_dataset(spark: SparkSession, data_dir: str, output: str, buckets: int = 0) -> DataFrame:
     """Join a run manifest with signal features into the modelling table, and show the manifest's profile."""
-    manifest, features = tool_life.read_tool_data(spark, data_dir, f"{output}/feature_cache")
+    manifest, features = tool_life.read_tool_data(spark, data_dir, f"{output}/feature_cache", buckets=buckets)
     tool_dataset.run_tool_dataset(manifest, features, output)
     return profile_runs(manifest)
 
@@ -102,6 +110,76 @@ def validate_tool_life(
     return results.orderBy("side", "experiment")
 
 
+def cross_validate_tool_life(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    folds: int = tool_cross_validation.FOLDS,
+    trials: int = tool_life.TRIALS,
+    seed: int = DEFAULT_TRAINING.seed,
+    buckets: int = 0,
+) -> DataFrame:
+    """Search settings on folds of whole tools, save a model with the best as experiment 'best', and show the trials."""
+    manifest, features = tool_life.read_tool_data(spark, data_dir, f"{model_dir}/feature_cache", buckets=buckets)
+    dealt = tool_cross_validation.deal_folds(manifest, folds, seed)
+    search = tool_cross_validation.cross_validate(dealt, features, model_dir, folds, trials, seed)
+    data = tool_life.prepare_life_data(manifest, features, [search.best.window_size], seed)
+    data.fit_and_save({"best": search.best}, model_dir, Training(seed=seed))
+    return search.trials.orderBy("mean_rmse")
+
+
+def boost_tool_life(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    window: int = WINDOW_SIZE,
+    max_trees: int = DEFAULT_BOOSTING.max_trees,
+    depth: int = DEFAULT_BOOSTING.depth,
+    step: float = DEFAULT_BOOSTING.step,
+    seed: int = DEFAULT_BOOSTING.seed,
+    buckets: int = 0,
+) -> DataFrame:
+    """Fit and save boosted trees that stop on validation tools, and show their accuracy on test tools."""
+    manifest, features = tool_life.read_tool_data(spark, data_dir, f"{model_dir}/feature_cache", buckets=buckets)
+    sided = tool_validation.split_three_ways(manifest, seed)
+    boosting = Boosting(window, max_trees, depth, step, seed=seed)
+    accuracy, _ = tool_boosting.boost_tool_life(sided, features, model_dir, boosting)
+    return accuracy
+
+
+def score_boosted_life(spark: SparkSession, data_dir: str, model_dir: str, output: str) -> DataFrame:
+    """Estimate the life left of every tool with the saved boosted trees."""
+    manifest, features = tool_life.read_tool_data(spark, data_dir, f"{model_dir}/feature_cache")
+    scores = BoostedModel.load(spark, f"{model_dir}/model").score(tool_dataset.ordered_runs(manifest), features)
+    columns = "filename", "tool_key", "c", "pred_share", "step_no = n_runs AS is_latest"
+    return write_table(scores.selectExpr(*columns), output).where("is_latest")
+
+
+def score_spectra(spark: SparkSession, data_dir: str, model_dir: str, output: str, saved: bool = False) -> DataFrame:
+    """Score windows by their whole spectra, with a new model or the --saved one, and show the oddest."""
+    ordered = tool_dataset.ordered_runs(tool_dataset.read_manifest(spark, table_path(data_dir, "milling_runs")))
+    samples = read_table(spark, data_dir, "run_signals")
+    if saved:
+        scores = spectrum_anomaly.SpectrumModel.load(spark, model_dir).score(ordered, samples)
+    else:
+        scores = spectrum_anomaly.run_spectrum_anomaly(ordered, samples, model_dir)
+    return write_table(scores, output).orderBy("recon_error", ascending=False)
+
+
+def scan_delivery(spark: SparkSession, folder: str, output: str, sample_limit: int = SAMPLE_LIMIT) -> DataFrame:
+    """Load the signals of every file under a delivery folder, and show how many files have each status."""
+    return delivery.scan_delivery(spark, folder, output, sample_limit or None).groupBy("status").count()
+
+
+def check_drift(
+    spark: SparkSession, cache_dir: str, folder: str, output: str, sample_limit: int = SAMPLE_LIMIT
+) -> DataFrame:
+    """Compare the features of a delivery folder with those of a feature cache, and show the most changed."""
+    stored = FeatureCache(spark, cache_dir, sample_limit or None).read().drop("origin")
+    drift = delivery.feature_drift(stored, tool_life.read_signal_folder(spark, folder), sample_limit or None)
+    return write_table(drift, output).orderBy("distance", ascending=False)
+
+
 def score_tool_life(
     spark: SparkSession, data_dir: str, model_dir: str, experiment: str, output: str, sample_limit: int = SAMPLE_LIMIT
 ) -> DataFrame:
@@ -170,17 +248,51 @@ def inspect_images(spark: SparkSession, image_root: str, output: str, variants:
     return image_anomaly.run_image_anomaly(files, output, variants=variants, seed=seed)
 
 
+def inspect_patches(spark: SparkSession, image_root: str, output: str, variants: int = 0, seed: int = 42) -> DataFrame:
+    """The same from small patches, for textures and for parts that are not fixed in place."""
+    files = read_folder(spark, image_root, "*.png")
+    return image_anomaly.run_patch_anomaly(files, output, variants=variants, seed=seed)
+
+
 def judge_photos(spark: SparkSession, photos: str, model_dir: str, output: str) -> DataFrame:
-    """Judge the unlabelled photos under <category>/ with the models and thresholds that inspect-images saved."""
+    """Judge the unlabelled photos under <category>/ with the models and thresholds that an inspection saved."""
     return image_anomaly.judge_photos(read_folder(spark, photos, "*.png"), model_dir, output)
 
 
+def _follow(job: StreamJob, every: str) -> DataFrame:
+    job.start(every).awaitTermination()
+    return job.read(next(iter(job.tables)))
+
+
 def watch(spark: SparkSession, stream: str, data_dir: str, output: str, every: str = "") -> DataFrame:
     """Run or resume a streaming job until it has caught up, or for good with --every '1 minute'."""
     table, build = STREAMS[stream]
-    job = build(stream_table(spark, data_dir, table), output)
-    job.start(every).awaitTermination()
-    return job.read(next(iter(job.tables)))
+    return _follow(build(stream_table(spark, data_dir, table), output), every)
+
+
+def watch_delivery(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    every: str = "",
+    sample_limit: int = SAMPLE_LIMIT,
+    features: bool = False,
+) -> DataFrame:
+    """Follow a delivery folder, keeping a table of every file's signals, or of its --features."""
+    build = tools.delivered_features if features else tools.delivered_signals
+    return _follow(build(spark, folder, output, sample_limit or None), every)
+
+
+def watch_alert_rules(spark: SparkSession, data_dir: str, rules: str, output: str, every: str = "") -> DataFrame:
+    """Match arriving log lines against a rule table, which add-alert-rule may change meanwhile."""
+    return _follow(rule_table.rule_table_alerts(stream_table(spark, data_dir, "device_logs"), rules, output), every)
+
+
+def add_alert_rule(spark: SparkSession, rules: str, rule_name: str, pattern: str, since: str = "") -> DataFrame:
+    """Add or replace a rule from now on, or --since an ISO time, and show the table. An empty pattern retires it."""
+    active_from = datetime.fromisoformat(since).astimezone(UTC) if since else datetime.now(UTC)
+    rule_table.add_rules(spark, rules, {rule_name: pattern or None}, active_from)
+    return rule_table.read_rules(spark, rules).orderBy("rule_name", "active_from")
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
@@ -195,15 +307,25 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     build_tool_dataset,
     train_tool_life,
     validate_tool_life,
+    cross_validate_tool_life,
     score_tool_life,
+    boost_tool_life,
+    score_boosted_life,
+    score_spectra,
+    scan_delivery,
+    check_drift,
     train_tool_advisor,
     advise_on_tools,
     train_fan_sound,
     score_fan_sound,
     diagnose_faults,
     inspect_images,
+    inspect_patches,
     judge_photos,
     watch,
+    watch_delivery,
+    watch_alert_rules,
+    add_alert_rule,
     query,
 )
 _CHOICES = {"name": QUERIES, "stream": STREAMS, "family": FAMILIES}
