@@ -85,10 +85,10 @@ def as_stored(table: DataFrame) -> DataFrame:
     return table
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
+def store(df: DataFrame, label: str, **options: object) -> DataFrame:
     """Write a large intermediate table to the shared folder as Parquet, so that readers can prune it."""
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
