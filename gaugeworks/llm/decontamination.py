@@ -57,7 +57,7 @@ def contamination_report(index: DataFrame, benchmark: DataFrame, width: int = WI
     benchmark contaminates nothing. Other columns are ignored.
     """
     windows = materialize(item_windows(benchmark, width).distinct())
-    matches = materialize(find_phrases(index, windows, slop))
+    matches = find_phrases(index, windows, slop)
     hits = _items_hit(matches, windows).join(_words_hit(matches).hint("merge"), _ROW, "left")
 
     def listed(items: Column) -> Column:

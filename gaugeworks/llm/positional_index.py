@@ -1,93 +1,108 @@
 """A positional inverted index over a corpus, and phrase and proximity search in it.
 
-The index is partitioned by document: a *segment* is a few megabytes of whole texts, and has one row per term
-with the term's positions in it. Building it shuffles nothing, and the list of even the commonest word is no
-longer than a segment. A search fetches the lists of each phrase's rarest terms first, and the other lists only
-from the segments in which those line up.
+The index is partitioned by document: a row is a *segment*, a few megabytes of whole texts with the positions of each
+of their terms. Building it shuffles nothing, and the list of even the commonest word is no longer than a segment.
+A search orders each phrase's terms by their rarity in the corpus and sends these plans to the segments, in batches of
+measured size. A segment looks up the plans of the terms that it has, and intersects their lists where it is read.
 """
 
-from collections.abc import Callable, Iterator
+import functools
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.llm.corpus import BATCH_BYTES, map_chunks
-from gaugeworks.llm.words import (
-    NOT_ALPHANUMERIC,
-    binary_array,
-    boundaries,
-    flat_bytes,
-    ragged,
-    split_words,
-    weighed_ranges,
-)
+from gaugeworks.llm.corpus import BATCH_BYTES, map_chunks, once_per_worker, stream_chunks
+from gaugeworks.llm.words import NOT_ALPHANUMERIC, boundaries, ragged, split_words, weighed_ranges
 from gaugeworks.operators.joins import attach
-from gaugeworks.workspace import materialize, store
+from gaugeworks.workspace import broadcast_bytes, materialize, materialize_measuring, store
 
-# No word is empty, so this term is free to mark the row that lists a segment's documents.
-_DIRECTORY = ""
-
-_RAREST_TERMS = 2
 _ANCHORS_AT_ONCE = 1 << 19
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
+_SMALLEST_BATCH_BYTES = 2 << 10
+
+# By default Parquet buffers a hundred rows before it looks at their size, and a reader holds a whole row group.
+_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
+
+_MATCH = "segment bigint, doc_no int, doc_id bigint, phrase string, start bigint, end bigint, gaps bigint"
 
 
 def build_index(docs: DataFrame, segment_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Store the postings of every word of ``docs``: ``segment``, ``term``, ``frequency`` and ``positions``.
+    """Store the postings of every word of ``docs``. The result can be kept and searched many times.
 
-    Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case. Positions count
-    through the segment and are packed as 32-bit numbers. The result can be kept and searched many times.
+    Each ``segment`` has its ``terms``, their ``frequencies``, and their ``positions`` end to end, which count through
+    the segment and are packed as 32-bit numbers. It also lists its ``doc_ids`` with their numbers of ``doc_words``.
+    Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case.
     """
 
     def invert(chunk: pa.RecordBatch) -> list:
         words = split_words(chunk["text"], NOT_ALPHANUMERIC)
         terms, indexes = words.vocabulary()
         positions = np.sort(indexes << _POSITION_BITS | np.arange(len(indexes))).astype("<u4")
-        frequencies = np.bincount(indexes, minlength=len(terms) + 1)
-        in_last_row = np.append(np.zeros(len(frequencies), np.int32), len(chunk))
-        return [
-            pa.concat_arrays([terms, pa.array([_DIRECTORY])]),
-            frequencies,
-            binary_array(positions, boundaries(frequencies)),
-            pa.ListArray.from_arrays(in_last_row, chunk["doc_id"]),
-            pa.ListArray.from_arrays(in_last_row, words.counts()),
-        ]
+        lists = terms, np.bincount(indexes, minlength=len(terms)).astype(np.int32), chunk["doc_id"], words.counts()
+        return [*(pa.ListArray.from_arrays([0, len(values)], values) for values in lists), [positions.tobytes()]]
 
-    fields = "term string, frequency bigint, positions binary, doc_ids array<bigint>, doc_words array<bigint>"
-    postings = map_chunks(docs.select("doc_id", "text"), invert, fields, segment_bytes)
-    return store(postings.withColumnRenamed("chunk", "segment"), "postings")
+    fields = "terms array<string>, frequencies array<int>, doc_ids array<bigint>, doc_words array<bigint>"
+    postings = map_chunks(docs.select("doc_id", "text"), invert, f"{fields}, positions binary", segment_bytes)
+    return store(postings.withColumnRenamed("chunk", "segment"), "postings", **_LARGE_ROWS)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
     """``segment``, ``doc_no`` within it, ``doc_id`` and ``n_words`` of every indexed row."""
-    entries = F.posexplode(F.arrays_zip("doc_ids", "doc_words")).alias("doc_no", "entry")
-    listed = index.where(F.col("term") == _DIRECTORY).select("segment", entries)
+    listed = index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "doc_words")).alias("doc_no", "entry"))
     return listed.selectExpr("segment", "doc_no", "entry.doc_ids AS doc_id", "entry.doc_words AS n_words")
 
 
+class _Plans:
+    """A batch of phrases, each with its terms from the rarest on and their offsets, and keyed by that rarest term."""
+
+    def __init__(self, plans: pa.Table):
+        lookups = plans["lookups"].combine_chunks()
+        terms, offsets = lookups.flatten().flatten()
+        numbered = terms.dictionary_encode()
+        self.phrases = plans["phrase"].combine_chunks()
+        self.numbers = {term: number for number, term in enumerate(numbered.dictionary.to_pylist())}
+        self.terms, self.offsets = numbered.indices.to_numpy(), offsets.to_numpy()
+        self.lengths = lookups.value_lengths().to_numpy()
+        self.firsts = boundaries(self.lengths)[:-1]
+        self.by_rarest = np.argsort(self.terms[self.firsts])
+        self.rarest_counts = np.bincount(self.terms[self.firsts], minlength=len(self.numbers))
+        self.rarest_starts = boundaries(self.rarest_counts)
+
+    def within(self, segment_terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases whose terms all occur in a segment, and for each term here its list there, or -1."""
+        numbers = np.array([self.numbers.get(term, -1) for term in segment_terms.to_numpy(False)], np.int64)
+        present, lists = numbers[numbers >= 0], np.full(len(self.numbers), -1)
+        lists[present] = np.flatnonzero(numbers >= 0)
+        owners, steps = ragged(self.rarest_counts[present])
+        phrases = self.by_rarest[self.rarest_starts[present[owners]] + steps]
+        for rank in range(1, self.lengths[phrases].max(initial=0)):
+            lookups = self.firsts[phrases] + np.minimum(rank, self.lengths[phrases] - 1)
+            phrases = phrases[lists[self.terms[lookups]] >= 0]
+        return phrases, lists
+
+
 class _Intersection:
     """The posting lists of one segment, intersected for many phrases at once."""
 
-    def __init__(self, postings: pa.Table, probes: pa.Table, slop: int):
-        self.slop, self.probes = slop, probes
-        self.directory = postings.filter(pc.equal(postings["term"], _DIRECTORY))
-        # An absent term is given the empty list after the last one.
-        self.frequencies = np.append(postings["frequency"].to_numpy(), 0)
+    def __init__(self, segment: pa.StructScalar, plans: _Plans, slop: int):
+        self.segment, self.slop = segment, slop
+        self.frequencies = segment["frequencies"].values.to_numpy().astype(np.int64)
         self.list_starts = boundaries(self.frequencies)
-        positions = np.frombuffer(flat_bytes(postings["positions"].combine_chunks())[0], "<u4")
+        positions = np.frombuffer(segment["positions"].as_py(), "<u4")
         lists = np.repeat(np.arange(len(self.frequencies)), self.frequencies)
         self.keys = np.append(lists << _POSITION_BITS | positions, (len(self.frequencies) + 1) << _POSITION_BITS)
 
-        lookups = probes["lookups"].combine_chunks()
-        self.lengths = lookups.value_lengths().to_numpy()
+        phrases, list_of_term = plans.within(segment["terms"].values)
+        self.phrases, self.lengths = plans.phrases.take(phrases), plans.lengths[phrases]
         self.firsts = boundaries(self.lengths)[:-1]
-        terms, offsets = lookups.flatten().flatten()
-        self.lists = pc.index_in(terms, postings["term"]).fill_null(len(postings)).to_numpy().astype(np.int64)
-        self.offsets = offsets.to_numpy()
+        owners, ranks = ragged(self.lengths)
+        lookups = plans.firsts[phrases[owners]] + ranks
+        self.lists, self.offsets = list_of_term[plans.terms[lookups]], plans.offsets[lookups]
 
     def _next_position(self, lists: np.ndarray, least: np.ndarray) -> np.ndarray:
         """Each list's first position from ``least`` on, or a number beyond all positions."""
@@ -95,7 +110,7 @@ class _Intersection:
         return self.keys[np.searchsorted(self.keys, bases + np.maximum(least, 0))] - bases
 
     def _origins(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Probes, and where each would begin if its rarest term is right, with all other terms near their place."""
+        """Phrases, and where each would begin if its rarest term is right, with all other terms near their place."""
         rarest = self.lists[self.firsts]
         for first, end in weighed_ranges(self.frequencies[rarest], _ANCHORS_AT_ONCE):
             probes, steps = ragged(self.frequencies[rarest[first:end]])
@@ -109,13 +124,8 @@ class _Intersection:
                 probes, origins = probes[near], origins[near]
             yield probes, origins
 
-    def survivors(self) -> pa.Table:
-        """The probes whose terms line up somewhere in the segment."""
-        found = np.concatenate([np.unique(probes) for probes, _ in self._origins()])
-        return self.probes.select(["segment", "phrase"]).take(found)
-
-    def _follow(self, probes: np.ndarray, origins: np.ndarray) -> np.ndarray:
-        """Probe, first and last position of each shortest occurrence of the terms, in order, near an origin."""
+    def _follow(self, probes: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Phrase, first and last position of each shortest occurrence of the terms, in order, near an origin."""
         in_order = np.empty_like(self.lists)
         in_order[np.repeat(self.firsts, self.lengths) + self.offsets] = self.lists
         nearby = np.maximum(origins[:, None] - np.arange(self.slop + 1), 0)
@@ -128,35 +138,50 @@ class _Intersection:
             lasts[going_on] = self._next_position(lists, lasts[going_on] + 1)
             tight = lasts - starts <= (offset + self.slop if offset else 0)
             probes, starts, lasts = probes[tight], starts[tight], lasts[tight]
-        return np.stack([probes, starts, lasts])
-
-    def matches(self) -> pa.Table:
-        """The occurrences that lie within one document."""
-        probes, starts, lasts = np.hstack([self._follow(*found) for found in self._origins()])
-        bounds = boundaries(self.directory["doc_words"][0].values.to_numpy())
-        docs = np.searchsorted(bounds, starts, "right") - 1
-        found = {
-            "segment": self.probes["segment"].take(probes),
-            "doc_no": docs.astype(np.int32),
-            "doc_id": self.directory["doc_ids"][0].values.take(docs),
-            "phrase": self.probes["phrase"].take(probes),
-            "start": starts - bounds[docs],
-            "end": lasts + 1 - bounds[docs],
-            "gaps": lasts + 1 - starts - self.lengths[probes],
-        }
-        return pa.table(found).filter(lasts < bounds[docs + 1])
+        return probes, starts, lasts
+
+    def matches(self) -> Iterator[list]:
+        """The occurrences that lie within one document, as lots of columns."""
+        bounds = boundaries(self.segment["doc_words"].values.to_numpy())
+        for found in self._origins():
+            probes, starts, lasts = self._follow(*found)
+            docs = np.searchsorted(bounds, starts, "right") - 1
+            probes, starts, lasts, docs = (each[lasts < bounds[docs + 1]] for each in (probes, starts, lasts, docs))
+            yield [
+                np.full(len(docs), self.segment["segment"].as_py()),
+                docs,
+                self.segment["doc_ids"].values.take(docs),
+                self.phrases.take(probes),
+                starts - bounds[docs],
+                lasts + 1 - bounds[docs],
+                lasts + 1 - starts - self.lengths[probes],
+            ]
+
+
+def _plan(index: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Each ``phrase`` whose terms all occur in the corpus, with ``lookups`` of term and offset from the rarest on."""
+    words = F.posexplode(F.split("phrase", " ")).alias("offset", "term")
+    terms = materialize(phrases.select("phrase").distinct()).select("phrase", words)
+    counts = index.selectExpr("inline(arrays_zip(terms, frequencies)) AS (term, frequency)")
+    wanted = attach(counts, terms.select("term").distinct(), ["term"], "left_semi")
+    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "term", "offset")))
+    return (
+        attach(terms, wanted.groupBy("term").agg(F.sum("frequency").alias("frequency")), ["term"])
+        .groupBy("phrase")
+        .agg(F.transform(by_rarity, lambda lookup: lookup.dropFields("frequency")).alias("lookups"))
+        .where("size(lookups) = size(split(phrase, ' '))")
+    )
 
 
-def _intersect(index: DataFrame, probes: DataFrame, slop: int, result: Callable, fields: str) -> DataFrame:
-    """Bring each segment's probes together with the lists they name, and take ``result`` of the intersection."""
-    terms = probes.select(F.explode(F.array_append("lookups.term", _DIRECTORY)).alias("term")).distinct()
-    postings = attach(index, probes.select("segment").distinct(), ["segment"], "left_semi")
-    postings = attach(postings, terms, ["term"], "left_semi").withColumnRenamed("segment", "indexed_segment")
+def _search(index: DataFrame, plans: DataFrame, slop: int) -> DataFrame:
+    """The stored matches of a batch of plans that is small enough to be sent to every worker."""
+    batch = once_per_worker(index.sparkSession, _Plans, plans.toArrow())
 
-    def intersect(lists: pa.Table, asked: pa.Table) -> pa.Table:
-        return result(_Intersection(lists, asked, slop))
+    def intersect(lots: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for segment in (segment for lot in lots for segment in lot.to_struct_array()):
+            yield from _Intersection(segment, batch(), slop).matches()
 
-    return postings.groupBy("indexed_segment").cogroup(probes.groupBy("segment")).applyInArrow(intersect, fields)
+    return materialize(stream_chunks(index, intersect, _MATCH))
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -164,22 +189,10 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
     An occurrence has the phrase's words in order, from word ``start`` of the document up to ``end``, with ``gaps``
     other words among them: 0 for an exact match, and at most ``slop``. The shortest one from each start is given.
+    The postings are never shuffled. They are read once for every batch of plans that fits the broadcast limit.
     """
-    words = F.posexplode(F.split("phrase", " ")).alias("offset", "term")
-    terms = materialize(phrases.select("phrase").distinct().select("phrase", words))
-    counts = index.select("segment", "term", "frequency")
-    present = materialize(attach(counts, terms.select("term").distinct(), ["term"], "left_semi"))
-    totals = present.groupBy("term").agg(F.sum("frequency").alias("frequency"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "term", "offset")))
-    plans = materialize(
-        attach(terms, totals, ["term"], "left")
-        .groupBy("phrase")
-        .agg(F.transform(by_rarity, lambda lookup: lookup.dropFields("frequency")).alias("lookups"))
-    )
-
-    rarest = plans.selectExpr("lookups[0].term AS term", "phrase", f"slice(lookups, 1, {_RAREST_TERMS}) AS lookups")
-    probes = attach(present, rarest, ["term"]).select("segment", "phrase", "lookups")
-    promising = materialize(_intersect(index, probes, slop, _Intersection.survivors, "segment bigint, phrase string"))
-
-    fields = "segment bigint, doc_no int, doc_id bigint, phrase string, start bigint, end bigint, gaps bigint"
-    return _intersect(index, attach(promising, plans, ["phrase"]), slop, _Intersection.matches, fields)
+    plan_bytes = 2 * F.octet_length("phrase") + 8 * F.size("lookups")
+    plans, size = materialize_measuring(_plan(index, phrases), F.sum(plan_bytes))
+    batches = max(math.ceil(size / max(broadcast_bytes(index.sparkSession), _SMALLEST_BATCH_BYTES)), 1)
+    batch_no = F.pmod(F.xxhash64("phrase"), F.lit(batches))
+    return functools.reduce(DataFrame.union, (_search(index, plans.where(batch_no == n), slop) for n in range(batches)))
