@@ -13,14 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.numeric import seeded_uniform
 from gaugeworks.llm.corpus import BATCH_BYTES, map_chunks, with_computed
 from gaugeworks.llm.words import NOT_LETTER, Words, hash_spans, hash_strings, letter_words, ragged, split_words
 from gaugeworks.operators.joins import attach
-from gaugeworks.workspace import materialize
+from gaugeworks.workspace import materialize, materialize_measuring
 
 UNDETERMINED = "und"
 
+# How much labelled text a model learns from by default.
+SAMPLE_BYTES = 64 << 20
+
 _WORD = 0
+# A feature that a language lacks counts as this frequent there, or as half the rarest feature if that is less.
+_UNSEEN_FREQUENCY = 2e-6
 
 
 @dataclass(frozen=True)
@@ -73,25 +79,40 @@ def feature_frequencies(labelled: DataFrame, longest_ngram: int = 4) -> DataFram
     return with_totals.selectExpr("lang", "length", "feature", "count / total AS frequency")
 
 
-def fit_languages(labelled: DataFrame, longest_ngram: int = 4, min_frequency: float = 2e-6) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of every row that has both.
+def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
+    """Whole rows of about ``sample_bytes`` in all, with an even allowance and at least one text for each language."""
+    rows = labelled.select("lang", "text").dropna().withColumn("draw", seeded_uniform(0, 1, 0, "text"))
+    sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"), F.min("draw").alias("first_draw"))
+    sizes, languages, total = materialize_measuring(sizes, F.count("*"), F.sum("size"))
+    if total <= sample_bytes:
+        return labelled
+    return attach(rows, sizes, ["lang"]).where(f"draw = first_draw OR draw * size < {sample_bytes // languages}")
+
+
+def fit_languages(
+    labelled: DataFrame, longest_ngram: int = 4, sample_bytes: int | None = SAMPLE_BYTES
+) -> LanguageModel:
+    """Learn from the ``text`` and ``lang`` of the rows that have both.
 
-    A feature gains the log of its frequency over ``min_frequency``, and rarer ones count as unseen. That bounds
-    the model, whatever the corpus, to ``1 / min_frequency`` features per language and table.
+    If those hold more than ``sample_bytes`` of text, a sample of whole rows of about that size is drawn by a hash of
+    their text; None takes all rows. That alone bounds the model: it knows every word and n-gram of the rows it learns
+    from, however rare. A feature gains the log of its frequency over that which is assumed for an unseen one.
     """
-    frequent = feature_frequencies(labelled, longest_ngram).where(F.col("frequency") > min_frequency)
+    frequencies = feature_frequencies(_sample(labelled, sample_bytes) if sample_bytes else labelled, longest_ngram)
 
     def hashed(batch: pa.RecordBatch) -> list:
-        gains = np.log(batch["frequency"].to_numpy() / min_frequency).astype(np.float32)
-        return [batch["lang"], batch["length"], hash_strings(batch["feature"]).view(np.int64), gains]
+        return [batch["lang"], batch["length"], hash_strings(batch["feature"]).view(np.int64), batch["frequency"]]
 
-    features = map_chunks(frequent, hashed, "lang string, length int, hash bigint, gain float").drop("chunk").toArrow()
+    features = map_chunks(frequencies, hashed, "lang string, length int, hash bigint, frequency double")
+    features = features.drop("chunk").toArrow()
+    unseen = np.min(features["frequency"].to_numpy() / 2, initial=_UNSEEN_FREQUENCY)
     languages = sorted(features["lang"].unique().to_pylist())
     tables = []
     for length in range(longest_ngram + 1):
         table = features.filter(pc.equal(features["length"], length)).sort_by("hash")
         numbers = pc.index_in(table["lang"], pa.array(languages, pa.string()))
-        tables.append((table["hash"].to_numpy(), numbers.to_numpy(), table["gain"].to_numpy()))
+        gains = np.log(table["frequency"].to_numpy() / unseen).astype(np.float32)
+        tables.append((table["hash"].to_numpy(), numbers.to_numpy(), gains))
     return LanguageModel(languages, tables)
 
 
@@ -125,7 +146,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was learned. A
     tie, as for a wholly unknown script, goes to the first language in alphabetical order. Each row is judged by
-    its text alone. Other columns are kept; those named like a result are replaced.
+    its text alone, and an empty table stays empty. Other columns are kept; those named like a result are replaced.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 

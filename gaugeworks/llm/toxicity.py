@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.numeric import seeded_uniform
 from gaugeworks.llm.corpus import BATCH_BYTES, map_chunks, with_computed
 from gaugeworks.llm.words import letter_words
 from gaugeworks.operators.joins import attach_sparse
-from gaugeworks.workspace import materialize
+from gaugeworks.workspace import materialize, materialize_measuring
 
 # A document is toxic if chance would give evidence as strong to at most this share of clean ones.
 SIGNIFICANCE = 0.05
@@ -28,9 +29,6 @@ SIGNIFICANCE = 0.05
 # A word without a score of its own shares that of its first letters, so that rare inflections are caught.
 STEM_LETTERS = 4
 
-# A word counts at most this often per training document, so that one repetitive text cannot make it toxic.
-_BURST = 3
-
 _STEPS_PER_NAT = 4
 
 
@@ -119,8 +117,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage runs over the code points from ``start`` up to ``end``, and ``e_value`` is the number of such
     passages that chance would give. Texts count whole. One without a telling word, such as a null or empty
-    text, scores 0. Each row is judged by its text alone. Other columns are kept; those named like a result are
-    replaced.
+    text, scores 0. Each row is judged by its text alone, and an empty table stays empty. Other columns are kept;
+    those named like a result are replaced.
     """
     scored = _with_evidence(docs, model).withColumn("score", 1 / (1 + F.exp(-F.col("evidence"))))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -132,13 +130,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.where("predicted = 0").select("row.*")
 
 
-def _word_counts(labelled: DataFrame) -> DataFrame:
+def _word_counts(labelled: DataFrame, max_repeats: int | None) -> DataFrame:
     def count(chunk: pa.RecordBatch) -> list:
         words = letter_words(chunk["text"])
         terms, indexes = words.vocabulary()
         keys, counts = np.unique(words.owners() << 32 | indexes, return_counts=True)
         cells = 2 * (keys & 0xFFFFFFFF) + chunk["toxic"].to_numpy(False)[keys >> 32]
-        return [terms, *np.bincount(cells, np.minimum(counts, _BURST), 2 * len(terms)).reshape(-1, 2).T]
+        return [terms, *np.bincount(cells, counts.clip(0, max_repeats), 2 * len(terms)).reshape(-1, 2).T]
 
     partial = map_chunks(labelled, count, "token string, clean bigint, toxic bigint", BATCH_BYTES)
     return _summed(partial, F.col("token"))
@@ -158,19 +156,29 @@ def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, prior: float = 1.0, min_odds: float = 10.0, max_tokens: int = 100_000
+    docs: DataFrame,
+    labels: DataFrame,
+    prior: float = 1.0,
+    min_odds: float = 10.0,
+    sample_rows: int | None = 1_000_000,
+    max_repeats: int | None = 3,
 ) -> ToxicityModel:
-    """Learn from every document that has a ``toxic`` of 0 or 1 in ``labels``; of several labels the highest counts.
+    """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``; of several labels the highest counts.
+
+    If more than ``sample_rows`` ids have one, about that many are drawn by a hash; None takes all. That alone bounds
+    the model. A word counts ``max_repeats`` times per document at most, so that one repetitive text cannot make it
+    toxic; None counts every occurrence.
 
-    ``prior`` pseudo-counts per token are shared between the classes in proportion to their sizes. A word, or else
+    ``prior`` pseudo-counts per token are shared between the classes in proportion to their sizes. Every word, or else
     its stem, gets a score of its own if it is ``min_odds`` times likelier in toxic text and no word of the
-    vocabulary should differ so much by chance. All other words are one ordinary token. The model holds the
-    ``max_tokens`` most significant words and as many stems. Without words of both classes it finds nothing toxic.
+    vocabulary should differ so much by chance. All other words are one ordinary token. Without words of both classes
+    the model finds nothing toxic.
     """
     marks = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id")
-    marks = marks.agg((F.max("toxic") == 1).alias("toxic"))
+    marks, n_marked = materialize_measuring(marks.agg((F.max("toxic") == 1).alias("toxic")), F.count("*"))
+    marks = marks.where(seeded_uniform(0, n_marked, 0, "doc_id") < (sample_rows or n_marked))
     labelled = attach_sparse(docs.select("doc_id", "text"), marks, "doc_id").select("text", "toxic")
-    counts = materialize(_word_counts(labelled))
+    counts = materialize(_word_counts(labelled, max_repeats))
     vocabulary, clean_total, toxic_total = counts.agg(F.count("*"), F.sum("clean"), F.sum("toxic")).first()
     if not (clean_total and toxic_total):
         return ToxicityModel({}, {}, 0.0, 0.0)
@@ -184,12 +192,11 @@ def fit_toxicity(
     )
     telling = (log_odds >= math.log(min_odds)) & (log_likelihood_ratio >= math.log(vocabulary))
 
-    def strongest(tokens: DataFrame) -> list:
-        ranked = tokens.where(telling).orderBy(log_likelihood_ratio.desc(), "token")
-        return ranked.limit(max_tokens).withColumn("log_odds", log_odds).collect()
+    def scored(tokens: DataFrame) -> list:
+        return sorted(tokens.where(telling).withColumn("log_odds", log_odds).collect())
 
-    words = strongest(counts)
-    stems = strongest(_summed(counts.where(~telling), F.left("token", F.lit(STEM_LETTERS))))
+    words = scored(counts)
+    stems = scored(_summed(counts.where(~telling), F.left("token", F.lit(STEM_LETTERS))))
     listed = words + stems
     ordinary_toxic = (toxic_total - sum(row.toxic for row in listed)) / share + prior
     ordinary_clean = (clean_total - sum(row.clean for row in listed)) / (1 - share) + prior

@@ -1,14 +1,16 @@
 """Language identification: held-out accuracy, and the order of backing off."""
 
+import functools
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.language import feature_frequencies, fit_languages, identify_languages
 from gaugeworks.llm.queries import language_id
-from tests.llm.texts import documents, table, write_corpus
+from tests.llm.texts import documents, letter_runs, table, write_corpus
 from tests.support import rows_by
 
 
@@ -30,6 +32,47 @@ def test_held_out_documents_are_identified(spark, corpus):
     assert all(0 <= row.score <= 1 for row in rows.values())
 
 
+def ngrams_of(word, length):
+    return [gram for at in range(len(word) + 3 - length) if (gram := f" {word} "[at : at + length]) != " "]
+
+
+def test_predictions_and_scores_agree_with_plain_python(spark, corpus, tmp_path):
+    rows = corpus.documents[:90]
+    languages, counts = sorted({row[2] for row in rows if not is_held_out(row[0])}), defaultdict(Counter)
+    for _, text, lang, *_ in (row for row in rows if not is_held_out(row[0])):
+        for length in range(5):
+            counts[lang, length].update(g for w in letter_runs(text) for g in (ngrams_of(w, length) if length else [w]))
+    totals = {key: tally.total() for key, tally in counts.items()}
+    unseen = min(2e-6, *(min(tally.values()) / totals[key] / 2 for key, tally in counts.items()))
+
+    @functools.cache
+    def gains(word):
+        for length in (0, 4, 3, 2, 1):
+            features = ngrams_of(word, length) if length else [word]
+            shares = [[counts[lang, length][each] / totals[lang, length] for lang in languages] for each in features]
+            if known := [own for own in shares if any(own)]:
+                return np.log(np.maximum(known, unseen) / unseen).mean(axis=0)
+        return np.zeros(len(languages))
+
+    found = rows_by(language_id(spark, write_corpus(spark, tmp_path, documents=rows)), "doc_id")
+    for key, text, *_ in (row for row in rows if letter_runs(row[1])):
+        odds = np.exp(np.mean([gains(word) for word in letter_runs(text)], axis=0))
+        assert found[key][2:] == (languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-5))
+
+
+def test_a_word_seen_once_among_millions_is_known(spark):
+    model = fit_languages(labelled(spark, ("aa", "kokoko " * 9), ("bb", "koko"), *[("bb", "mi " * 100_000)] * 20))
+    assert identify_languages(documents(spark, ["koko"]), model).first().lang_pred == "bb"
+
+
+def test_a_sample_bounds_the_model_and_keeps_every_language(spark):
+    words = ["".join(chr(97 + int(digit)) for digit in f"{number:04d}") for number in range(5000)]
+    rows = labelled(spark, ("rare", "zzz"), ("long", "y " * 9000), *(("common", word) for word in words))
+    bounded, whole = (fit_languages(rows, sample_bytes=bound) for bound in (6000, None))
+    assert bounded.languages == whole.languages == ["common", "long", "rare"]
+    assert 400 < len(bounded.tables[0][0]) < 600 and len(whole.tables[0][0]) == 5002
+
+
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     rows = [(key, "zzz", "secret") if is_held_out(key) else (key, "aaa", "open") for key in range(12)]
     predicted = language_id(spark, write_corpus(spark, tmp_path, documents=rows)).collect()

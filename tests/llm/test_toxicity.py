@@ -1,5 +1,6 @@
 """Toxicity: the segment search against its definition, and held-out accuracy. The insults are made up."""
 
+import math
 import zlib
 from collections import Counter
 from itertools import accumulate, combinations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.queries import toxicity_scores
 from gaugeworks.llm.toxicity import Segment, ToxicityModel, drop_toxic, fit_toxicity, maximal_segments, score_toxicity
-from tests.llm.texts import documents, sentence, table, write_corpus
+from tests.llm.texts import documents, letter_runs, sentence, table, write_corpus
 from tests.support import pair_auc, rows_by
 
 MODEL = ToxicityModel({"grax": 6.0}, {"zzor": 6.0}, ordinary=-0.5, log_k=-4.0)
@@ -53,6 +54,49 @@ def test_held_out_documents_are_told_apart_and_their_labels_are_not_used(spark,
     assert rows_by(toxicity_scores(spark, folder), "doc_id") == rows
 
 
+def test_log_odds_calibration_and_scores_agree_with_plain_python(spark, tmp_path):
+    insults = [" grax vile grax grax grax"] * 20 + [" grax grax"] * 2 + [" vile"] * 3 + [""] * 100
+    texts = [sentence(20, key) + insult + " " + sentence(9, -key) for key, insult in enumerate(insults)]
+    known, counts = [key for key in range(len(texts)) if not is_held_out(key)], [Counter(), Counter()]
+    for key in known:
+        counts[key < 20].update({word: min(count, 3) for word, count in Counter(letter_runs(texts[key])).items()})
+    shares = [side.total() / (counts[0].total() + counts[1].total()) for side in counts]
+
+    def log_odds(words):
+        clean, toxic = (sum(side[word] for word in words) / share + 1 for side, share in zip(counts, shares))
+        return math.log(toxic / clean)
+
+    telling = {word: log_odds([word]) for word in ("grax", "vile")}
+    ordinary = log_odds((counts[0] + counts[1]).keys() - telling.keys())
+    k = (sum(counts[1][word] for word in telling) + 1) / (counts[1].total() + 1)
+
+    def evidence(text):
+        totals = [0, *accumulate(telling.get(word, ordinary) for word in letter_runs(text))]
+        best = max(after - before for before, after in combinations(totals, 2))
+        return best - math.log(k * (len(totals) - 1) / 0.05) if best > 0 else -math.inf
+
+    raw = [evidence(text) for text in texts]
+    shift = min(range(400), key=lambda step: sum((raw[key] >= step / 4) != (key < 20) for key in known)) / 4
+    marks = [(key, 1, int(key < 20)) for key in range(len(texts))]
+    found = toxicity_scores(spark, write_corpus(spark, tmp_path, documents=enumerate(texts), labels=marks))
+    assert shift > 0
+    assert [row.score for row in sorted(found.collect())] == pytest.approx([1 / (1 + math.exp(shift - e)) for e in raw])
+
+
+def test_a_score_of_exactly_a_half_is_toxic(spark):
+    on_the_line = ToxicityModel({"grax": -math.log(0.05)}, {}, ordinary=-1.0, log_k=0.0)
+    assert score_toxicity(documents(spark, ["grax"]), on_the_line).select("score", "predicted").first() == (0.5, 1)
+
+
+def test_only_the_sample_bounds_the_model_and_repeats_count_in_full_on_request(spark):
+    many = " ".join("".join(chr(97 + int(digit)) for digit in f"{number:06d}") for number in range(110_000))
+    docs = documents(spark, [many] * 5 + ["grax " * 50] + ["ba " * 400_000] * 30)
+    marks = labels(spark, [(key, int(key < 6)) for key in range(36)])
+    assert fit_toxicity(docs, marks, sample_rows=None, max_repeats=None).words.keys() == {*many.split(), "grax"}
+    assert "grax" not in fit_toxicity(docs.where("doc_id BETWEEN 5 AND 6"), marks).words
+    assert not fit_toxicity(docs, marks, sample_rows=1, max_repeats=None).words
+
+
 def test_every_passage_of_a_long_text_is_found_in_code_points(spark):
     text = f"İ😀 GRAX a grax! {sentence(40_000, 1)} «zzorble zzorp» {sentence(50, 2)} grax"
     [row] = score_toxicity(documents(spark, [text]), MODEL).collect()

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 
@@ -29,6 +30,10 @@ def sentence(count, seed):
     return " ".join(prose(count, seed))
 
 
+def letter_runs(text):
+    return re.findall(r"[^\W\d_]+", (text or "").lower())
+
+
 def table(spark, rows, fields):
     return small_table(spark, rows, fields).repartition(3)
 
@@ -48,3 +53,18 @@ def write_corpus(spark, folder, **tables):
 
 def sample_rows(data_dir, name):
     return [tuple(row.values()) for row in pq.read_table(table_path(data_dir, name)).to_pylist()]
+
+
+# Private keys as they turn up in text, each with what must be left of it. Their material is made up.
+_BEGIN, _END = (f"-----{mark} TEST PRIVATE KEY-----" for mark in ("BEGIN", "END"))
+_BODY = "\n".join(["bWFkZSB1cC9+/" * 4] * 2 + ["dGVzdA=="])
+_HEADERS = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+PRIVATE_KEYS = {
+    f'{{"pem": "{_BEGIN}\n{_BODY}\n{_END}\n"}}'.replace("\n", "\\n"): '{"pem": "[REDACTED]\\n"}',
+    f'{{"pem": "{_BEGIN}\n{_BODY}"}}'.replace("\n", "\\n").replace("/", "\\/"): '{"pem": "[REDACTED]"}',
+    f"mine:\n{_BEGIN}\n{_HEADERS}\n{_BODY}\n{_END}\nthanks": "mine:\n[REDACTED]\nthanks",
+    f"{_BEGIN}\n{_HEADERS}\n{_BODY}\n\nThe rest was lost.": "[REDACTED]\n\nThe rest was lost.",
+    f"> {_BEGIN}\n{_BODY}\nand so on".replace("\n", "\r\n> "): "> [REDACTED]\r\n> and so on",
+    f"{_BEGIN}\n{_BODY}\n{_BEGIN}\n{_BODY}\n{_END}": "[REDACTED]\n[REDACTED]",
+    f"It begins with {_BEGIN} and goes on.": "It begins with [REDACTED] and goes on.",
+}
