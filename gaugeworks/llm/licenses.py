@@ -43,6 +43,25 @@ FAMILIES = {
     "proprietary": "restricted",
 }
 
+# How the SPDX identifiers begin of the exceptions that let other code use a copyleft work on its own terms.
+EXCEPTIONS = (
+    "autoconf-exception",
+    "bison-exception",
+    "classpath-exception",
+    "ecos-exception",
+    "font-exception",
+    "freertos-exception",
+    "gcc-exception",
+    "gpl-3.0-linking",
+    "libtool-exception",
+    "linux-syscall-note",
+    "openjdk-assembly-exception",
+    "wxwindows-exception",
+)
+
+# This stands above most licence grants too, so it decides only where nothing is granted.
+_RESERVATION = "all rights reserved"
+
 BASE_PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -70,11 +89,12 @@ PHRASES = BASE_PHRASES | {
     "permission is hereby granted free of charge": "mit",
     "redistribution and use in source and binary forms": "bsd",
     "free and unencumbered software released into the public domain": "unlicense",
-    "all rights reserved": "proprietary",
+    _RESERVATION: "proprietary",
 }
 
 _TAG = "spdx license identifier"
 _AFTER_TAG = re.compile(rb"[ \t]*:?([A-Za-z0-9.+() \t-]*?)(?=[^A-Za-z0-9.+() \t-]|-->|spdx.license.id|\Z)", re.I)
+_TOKEN = r"[()]|[^\s()]+"
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 # How sure one finding makes it that the text states its licence.
@@ -94,7 +114,7 @@ class Finding(NamedTuple):
 def to_postfix(expression: str) -> list[str]:
     """The identifiers and operators of a licence expression in postfix order. Raises ValueError if it is broken."""
     output, waiting, wants_operand = [], [], True
-    for token in re.findall(r"[()]|[^\s()]+", f"({expression.lower()})"):
+    for token in re.findall(_TOKEN, f"({expression.lower()})"):
         if wants_operand == (token in _PRECEDENCE or token == ")") or (output and not waiting):
             raise ValueError(f"Unexpected {token!r} in licence expression {expression!r}")
         wants_operand = token in _PRECEDENCE or token == "("
@@ -121,30 +141,42 @@ def _family(identifier: str) -> str:
 def evaluate(expression: str) -> tuple[list[str], str]:
     """The families that a licence expression names, and its terms. Raises ValueError if it is broken.
 
-    AND imposes the heavier terms and OR allows the lighter. WITH names an exception, which weakens a copyleft.
+    AND imposes the heavier terms and OR allows the lighter. WITH weakens a copyleft if it names one of ``EXCEPTIONS``.
     """
-    stack: list[tuple[set[str], str, bool]] = []
+    stack: list[tuple[set[str], str, str | None]] = []
     for token in to_postfix(expression):
         if token not in _PRECEDENCE:
-            stack.append(({_family(token)}, FAMILIES[_family(token)], True))
+            stack.append(({_family(token)}, FAMILIES[_family(token)], token))
             continue
-        (right, right_terms, right_plain), (left, left_terms, left_plain) = stack.pop(), stack.pop()
+        (right, right_terms, right_name), (left, left_terms, left_name) = stack.pop(), stack.pop()
         if token != "with":
             choose = max if token == "and" else min
-            stack.append((left | right, choose(left_terms, right_terms, key=TERMS.index), False))
-        elif left_plain and right_plain:
-            stack.append((left, "weak-copyleft" if left_terms == "copyleft" else left_terms, False))
+            stack.append((left | right, choose(left_terms, right_terms, key=TERMS.index), None))
+        elif left_name and right_name:
+            weakened = left_terms == "copyleft" and right_name.startswith(EXCEPTIONS)
+            stack.append((left, "weak-copyleft" if weakened else left_terms, None))
         else:
             raise ValueError(f"WITH must join one licence and one exception in {expression!r}")
     [(labels, terms, _)] = stack
     return sorted(labels), terms
 
 
+def _without_prose(line: str) -> str:
+    """The expression that a line begins with. It ends at a full stop, or where it is whole and no operator follows."""
+    sentence, depth, is_whole = re.split(r"\.(?:\s|\Z)", line, maxsplit=1)[0], 0, False
+    for token in re.finditer(_TOKEN, sentence.lower()):
+        if is_whole and token[0] not in _PRECEDENCE:
+            return sentence[: token.start()].strip()
+        depth += (token[0] == "(") - (token[0] == ")")
+        is_whole = depth == 0 and token[0] not in _PRECEDENCE
+    return sentence.strip()
+
+
 def _tags(text: bytes, places: list[int]) -> Iterator[Finding]:
     """The findings for the tags that begin at the given words."""
     words = split_words(pa.array([text], pa.binary()).view(pa.string()), NOT_ALPHANUMERIC)
     for word, end in zip(places, words.ends[np.add(places, _TAG.count(" "))] - words.origins[0]):
-        expression = _AFTER_TAG.match(text, end)[1].decode().strip(" \t.")
+        expression = _without_prose(_AFTER_TAG.match(text, end)[1].decode())
         try:
             yield Finding("tag", word, expression, *evaluate(expression))
         except ValueError:
@@ -161,7 +193,9 @@ def _findings(text: bytes, words: list[bytes], automaton: ahocorasick.Automaton)
             tags.append(word)
         else:
             notices.append(Finding("notice", word, phrase, [label], FAMILIES.get(label, "unknown")))
-    return sorted([*notices, *(_tags(text, tags) if tags else ())], key=lambda finding: (finding.word, finding))
+    found = sorted([*notices, *(_tags(text, tags) if tags else ())], key=lambda finding: (finding.word, finding))
+    unreserved = [finding for finding in found if finding.statement != _RESERVATION]
+    return unreserved if any(finding.terms != "unknown" for finding in unreserved) else found
 
 
 def labels_of(findings: Column) -> Column:
@@ -173,10 +207,12 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> Data
     """Add each text's ``n_words``, its ``findings`` in order, their ``labels`` and heaviest ``terms``, and a ``score``.
 
     ``phrases`` maps words in lower case to a label. They match whole words, whatever punctuation lies between, and
-    may overlap. The score, from 0 to 1, is the confidence that the text states a licence at all.
+    may overlap. The score, from 0 to 1, is the confidence that the text states a licence at all. "All rights
+    reserved" is a finding only in a text that names no known licence.
 
     Texts count whole. One without findings, such as a null or empty text, has null terms and scores 0. Each row is
-    judged by its text alone. Other columns are kept; those named like a result are replaced.
+    judged by its text alone, and an empty table stays empty. Other columns are kept; those named like a result are
+    replaced.
     """
     automaton, spacing = ahocorasick.Automaton(), spacing_table(NOT_ALPHANUMERIC)
     for phrase, label in {**phrases, _TAG: None}.items():

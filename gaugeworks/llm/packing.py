@@ -77,7 +77,9 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
     """Training rows: ``sequence_id``, its ``n_tokens``, the ``boundaries`` of its pieces, and ``input_ids``.
 
-    A short sequence is padded to ``length``, unless its own length is a power of two.
+    A short sequence is padded to ``length``, unless its own length is a power of two. ``pieces`` are those of
+    :func:`pack_documents`, each once; their document ids may be null or repeated. No pieces give no sequences, and
+    other columns are ignored.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     joined = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))

@@ -122,7 +122,8 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = -0.05
     trusted text than in the corpus. A tie is kept.
 
     Each row is judged alone, so repeated rows and null ids are no special case. A null or empty text measures
-    and scores 0 and fails the base rules. Other columns are kept; those named like a result are replaced.
+    and scores 0 and fails the base rules. An empty table stays empty. Other columns are kept; those named like a
+    result are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(rf"\A{WHITE_SPACE}*+\z"))

@@ -35,10 +35,19 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
+# A key runs to its END line, whatever quoting or escaping lies between. Without one, it takes in its header lines and
+# its block of base64, whose lines are either long or the last thing on theirs.
+_KEY_BEGIN = r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_TO_KEY_END = r"(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]{1,40}-----"
+_BETWEEN_LINES = r"""(?:[\s"',>#*]|\\+[nrt]|\+(?=[\s"']))*+"""
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment|Charset): *+[^\r\n\\]*+"
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+_KEY_LINE = rf"""{_KEY_HEADER}|{_BASE64}{{16,}}+|{_BASE64}++(?![^\r\n\\"'])"""
+
 # Further kinds, in the formats that their issuers and standards document publicly.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]{1,40}-----)?"),
+    Rule("private_key", f"{_KEY_BEGIN}(?:{_TO_KEY_END}|(?:{_BETWEEN_LINES}(?:{_KEY_LINE}))*+)"),
     Rule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
@@ -94,7 +103,8 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     same documents; otherwise one is built.
 
     Texts count whole. A null or empty text has no spans and stays as it is. Every row is verified against its own
-    text, whether its id is null or repeated. Other columns are kept; those named like a result are replaced.
+    text, whether its id is null or repeated. An empty table stays empty. Other columns are kept; those named like a
+    result are replaced.
     """
     return _scan(docs, rules, index, "spans", "redacted").withColumn("redacted", F.coalesce("redacted", "text"))
 

@@ -63,8 +63,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", hash
     none fits, ``rule`` is null and the verdict is ``default``. Rules without a host or a known verdict are
     ignored, a null path is empty, and repeated rules count once.
 
-    A null URL, or one without ``://``, has an empty host and path. Every row of ``pages`` comes back once,
-    repeated or not. Other columns are kept; those named like a result are replaced.
+    A null URL, or one without ``://``, has an empty host and path. A very long one is judged whole, by no more
+    expressions than the rules have shapes. Every row of ``pages`` comes back once, repeated or not, and an empty
+    table stays empty. Other columns are kept; those named like a result are replaced.
     """
     rules = materialize(_usable_rules(rules))
     label_counts, path_lengths, open_lengths = _rule_shapes(rules)

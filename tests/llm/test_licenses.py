@@ -47,6 +47,7 @@ def test_with_binds_tighter_than_and_and_that_tighter_than_or():
         ("MIT OR GPL-2.0+ AND CC-BY-NC-4.0", ["cc-by-nc", "gpl", "mit"], "permissive"),
         ("(MIT OR GPL-2.0+) AND CC-BY-NC-4.0", ["cc-by-nc", "gpl", "mit"], "restricted"),
         ("GPL-2.0-only with Classpath-exception-2.0 and BSD-3-Clause", ["bsd", "gpl"], "weak-copyleft"),
+        ("GPL-2.0 WITH Foo", ["gpl"], "copyleft"),
         ("MITNFA", ["other"], "unknown"),
         pytest.param("(" * 5000 + "ISC" + ")" * 5000, ["isc"], "permissive", id="deep"),
     ],
@@ -61,6 +62,20 @@ def test_broken_expressions(expression):
         evaluate(expression)
 
 
+def test_labels_and_terms_of_common_headers(spark, tmp_path):
+    headers = {
+        "Copyright 2020 Nobody. All rights reserved.\nSPDX-License-Identifier: BSD-3-Clause": ("bsd", "permissive"),
+        "All rights reserved.\n\nRedistribution and use in source and binary forms": ("bsd", "permissive"),
+        "All Rights Reserved": ("proprietary", "restricted"),
+        "All rights reserved. SPDX-License-Identifier: LicenseRef-Ours": ("other,proprietary", "restricted"),
+        "SPDX-License-Identifier: MIT. See the file COPYING": ("mit", "permissive"),
+        "SPDX-License-Identifier: GPL-2.0. Or ask us": ("gpl", "copyleft"),
+        "(SPDX-License-Identifier: (MIT OR ISC) AND MPL-2.0 as of today)": ("isc,mit,mpl", "weak-copyleft"),
+    }
+    found = sorted(license_scan(spark, write_corpus(spark, tmp_path, documents=enumerate(headers))).collect())
+    assert [(row.labels, row.terms) for row in found] == list(headers.values())
+
+
 def test_tags_odd_rows_clashing_columns_and_an_empty_table(spark):
     text = "é <!-- SPDX-License-Identifier: (MIT OR GPL-3.0) -->\nspdx-license-identifier: MIT AND\nCC BY-NC"
     docs = documents(spark, [(None, text), (1, None), (1, None)]).withColumn("labels", F.lit(0))

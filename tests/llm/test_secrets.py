@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeworks.llm.queries import secret_scan
 from gaugeworks.llm.secrets import RULES, Rule, redact_secrets, scan_secrets
 from gaugeworks.llm.trigram_index import ANY_TEXT, build_index, find_candidates, trigram_query
-from tests.llm.texts import documents, sentence, write_corpus
+from tests.llm.texts import PRIVATE_KEYS, documents, sentence, write_corpus
 from tests.support import rows_by
 
 BASE = [
@@ -89,6 +89,23 @@ def test_further_kinds_are_found_and_nothing_is_left_after_redaction(spark, larg
     assert again.where(F.size("spans") > 0).collect() == []
 
 
+def test_private_keys_go_whole_however_they_are_written(spark):
+    redacted = sorted(redact_secrets(documents(spark, PRIVATE_KEYS)).collect())
+    assert [row.text for row in redacted] == list(PRIVATE_KEYS.values())
+
+
+def test_all_spans_agree_with_running_every_rule_on_every_text(spark, corpus, tmp_path):
+    texts = [*list(corpus.texts.values())[:300], *PLANTED, *PRIVATE_KEYS, " é ".join(OTHER_KINDS.values())]
+    for key, *_, found in secret_scan(spark, write_corpus(spark, tmp_path, documents=enumerate(texts))).collect():
+        spans = sorted(
+            (match.start(rule.group), order, f"{rule.kind}:{match.start(rule.group)}:{match.end(rule.group)}")
+            for order, rule in enumerate(RULES)
+            for match in re.finditer(rule.pattern, texts[key] or "", re.ASCII)
+            if len(match[rule.group]) >= rule.min_length
+        )
+        assert found == ",".join(span for _, _, span in spans)
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     leak = "token=made-up-value"
     docs = documents(spark, [(None, leak), (1, leak), (1, "clean"), (2, None), (3, "")])
