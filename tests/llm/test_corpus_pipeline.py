@@ -1,4 +1,4 @@
-"""The five stages on a corpus with planted cases. The insults and the credential are made up for the tests."""
+"""The five stages on a corpus with planted cases. The insults and the credentials are made up for the tests."""
 
 from collections import defaultdict
 
@@ -10,7 +10,7 @@ import corpus_pipeline
 from gaugeworks.llm.corpus import read_corpus_table
 from gaugeworks.llm.packing import default_tokenizer_file
 from gaugeworks.workspace import store
-from tests.llm.texts import ODD_TEXTS, sentence, write_corpus
+from tests.llm.texts import ODD_TEXTS, PRIVATE_KEYS, sentence, write_corpus
 
 ITEM = sentence(25, "item")
 CLEAN = {key: sentence(120, key) for key in range(60)} | dict(enumerate(ODD_TEXTS, 70))
@@ -19,6 +19,8 @@ COPIES = {200: CLEAN[1], 201: CLEAN[2].upper() + " indeed"}
 QUOTING = {300: f"{sentence(80, 300)}. {ITEM}!"}
 LEAKING = {400: f"{sentence(40, 400)} token = made-up-value"}
 EXPECTED = CLEAN | {400: f"{sentence(40, 400)} token = [REDACTED]"}
+LEAKING |= {key: f"{sentence(40, key)} {text}" for key, text in enumerate(PRIVATE_KEYS, 401)}
+EXPECTED |= {key: f"{sentence(40, key)} {text}" for key, text in enumerate(PRIVATE_KEYS.values(), 401)}
 
 
 def planted_corpus(spark, folder, *more_documents):
@@ -49,6 +51,8 @@ def test_each_stage_takes_its_own_cases_and_keeps_all_columns(spark, tmp_path):
     rows = docs.collect()
     assert len(rows) == len(left)
     assert all(row.n_chars == (None if row.text is None else len(row.text)) and row.spans == "mine" for row in rows)
+    assert {piece.doc_id for piece in corpus_pipeline.pack(spark, docs, folder).collect()} == left
+    assert corpus_pipeline.remove_secrets(spark, docs.select("doc_id", "text"), folder).columns == ["doc_id", "text"]
 
 
 def test_empty_tables(spark, tmp_path):

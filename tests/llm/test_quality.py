@@ -5,11 +5,12 @@ import re
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.quality import MEASURES, QualityModel, fit_quality, judge_quality
 from gaugeworks.llm.queries import quality_rules
-from tests.llm.texts import documents, sentence
+from tests.llm.texts import documents, sentence, write_corpus
 from tests.support import plan_of, rows_by
 
 NEUTRAL = QualityModel((0.0,))
@@ -52,6 +53,22 @@ def test_score_is_the_mean_log_ratio_of_the_ngrams(spark, any_scale):
     assert rows[1].score == pytest.approx(2 * math.log(1 / 1.5) / 3, abs=1e-4)
 
 
+def test_scores_and_verdicts_agree_with_plain_python(spark, corpus, tmp_path):
+    def buckets_of(text):
+        words = [xxhash.xxh64_intdigest(word.encode(), 42) for word in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+        return [ngram % 2**16 for ngram in (*words, *(head ^ tail >> 1 for head, tail in zip(words, words[1:])))]
+
+    buckets = {key: buckets_of(text) for key, text, *_ in corpus.documents[:300]}
+    raw = Counter(bucket for own in buckets.values() for bucket in own)
+    trusted = Counter(bucket for key, good, _ in corpus.labels if good for bucket in buckets.get(key, ()))
+    share = trusted.total() / raw.total()
+    folder = write_corpus(spark, tmp_path, documents=corpus.documents[:300], labels=corpus.labels)
+    for row in quality_rules(spark, folder).collect():
+        ratios = [math.log((trusted[bucket] + 20) / (raw[bucket] * share + 20)) for bucket in buckets[row.doc_id]]
+        score = sum(ratios) / max(len(ratios), 1)
+        assert (row.score, row.kept) == (pytest.approx(score, abs=1e-4), score >= -0.05 and not row.base_failed)
+
+
 def test_unseen_good_documents_stay_and_junk_goes(spark, corpus):
     docs = documents(spark, corpus.texts.items())
     trusted = documents(spark, [(key, None) for key, good, _ in corpus.labels if good and key % 4])
