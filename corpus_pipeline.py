@@ -2,8 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and read again, so
 that a lost executor costs part of one stage at most. All stages but the last return the columns they were given,
-whatever their names. Null and empty texts pass every filter and are packed as an end mark alone, and an empty
-table stays empty.
+whatever their names. Null and empty texts pass every filter and are packed as an end mark alone. Very long texts
+are judged whole and span as many sequences as they need. A text that is exactly at the threshold of toxicity or of
+similarity counts as reaching it. Of repeated rows one stays, unless they have no id. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets redacted and ``n_chars`` counted anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every document, with its secrets redacted and ``n_chars``, if it has that, counted anew."""
+    recounted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return redact_secrets(docs).withColumns(recounted)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
