@@ -4,6 +4,8 @@ import pandas as pd
 import pytest
 
 from gaugeworks.cli import QUERIES, main
+from gaugeworks.jobs.feature_cache import FeatureCache
+from gaugeworks.jobs.tool_life import read_signal_folder
 from gaugeworks.sources.tables import table_path
 from tests.media import npz_bytes, write_files
 from tests.support import csv_rows, stored_rows
@@ -68,3 +70,39 @@ def test_fan_sound_from_two_folders(spark, tiny_dir, tmp_path):
 def test_image_inspection_from_a_folder_tree(spark, tiny_dir, tmp_path):
     main(["inspect-images", unpack_table(tiny_dir, "product_images", tmp_path / "photos"), f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out/models").count() == 3
+    main(["inspect-patches", f"{tmp_path}/photos", f"{tmp_path}/patches"])
+    assert spark.read.parquet(f"{tmp_path}/patches/models").count() == 3
+
+
+def test_boosted_cross_validated_and_spectrum_models_are_saved_and_used(spark, data_dir, tmp_path):
+    models, scores = f"{tmp_path}/models", f"{tmp_path}/scores"
+    main(["boost-tool-life", data_dir, models, "--max-trees", "2", "--buckets", "3"])
+    main(["score-boosted-life", data_dir, models, f"{scores}/boosted"])
+    main(["cross-validate-tool-life", data_dir, models, "--folds", "2", "--trials", "2", "--buckets", "3"])
+    main(["score-tool-life", data_dir, models, "best", f"{scores}/best"])
+    for options in ([], ["--saved"]):
+        main(["score-spectra", data_dir, f"{models}/spectra", f"{scores}/spectra", *options])
+    boosted, spectra, best = (spark.read.parquet(f"{scores}/{name}").count() for name in ("boosted", "spectra", "best"))
+    assert 0 < boosted == spectra < best
+    assert len(list(tmp_path.glob("models/feature_cache/*/colocated/*/buckets_*"))) == 1
+
+
+def test_a_delivery_is_scanned_watched_and_checked_for_drift(spark, tiny_dir, tmp_path):
+    files = {row["filename"]: row["content"] for row in stored_rows(tiny_dir, "signal_files")}
+    delivery = write_files(tmp_path / "in", files)
+    main(["scan-delivery", delivery, f"{tmp_path}/scanned", "--sample-limit", "0"])
+    main(["watch-delivery", delivery, f"{tmp_path}/watched"])
+    for table in ("scanned/signals", "watched/signals/0*"):
+        assert spark.read.parquet(f"{tmp_path}/{table}").count() == len(files)
+    FeatureCache(spark, f"{tmp_path}/cache").fill(read_signal_folder(spark, delivery))
+    main(["check-drift", f"{tmp_path}/cache", delivery, f"{tmp_path}/drift"])
+    assert {row.distance for row in spark.read.parquet(f"{tmp_path}/drift").collect()} == {0}
+
+
+def test_alert_rules_are_added_and_applied(tiny_dir, tmp_path, capsys):
+    main(["add-alert-rule", f"{tmp_path}/rules", "FROM_NOW", "down"])
+    main(["add-alert-rule", f"{tmp_path}/rules", "ALL_ALONG", "down", "--since", "2020-01-01T00:00Z"])
+    assert "FROM_NOW" in capsys.readouterr().out
+    main(["watch-alert-rules", tiny_dir, f"{tmp_path}/rules", f"{tmp_path}/out"])
+    shown = capsys.readouterr().out
+    assert "ALL_ALONG" in shown and "FROM_NOW" not in shown
