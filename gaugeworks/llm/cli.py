@@ -1,11 +1,15 @@
-"""Run one text job on a folder of corpus tables, and write its result as Parquet."""
+"""Run one text job on a folder of corpus tables, and write its result."""
 
 import argparse
-from collections.abc import Sequence
+import functools
+import inspect
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.llm import queries
+from gaugeworks.llm import merkle, queries
+from gaugeworks.llm.corpus import read_corpus_table
+from gaugeworks.llm.token_store import write_token_store
 from gaugeworks.session import build_session
 from gaugeworks.sources.storage import write_table
 
@@ -22,18 +26,44 @@ JOBS = (
     queries.chat_examples,
     queries.packed_pieces,
     queries.training_sequences,
+    queries.token_alignment,
+    queries.linked_token_ids,
 )
 
 
+def _write_result(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, output: str) -> str:
+    return f"Wrote {write_table(job(spark, data_dir), output).count()} rows to {output}"
+
+
+def write_tokens(spark: SparkSession, data_dir: str, output: str) -> str:
+    """All documents as binary shards of token ids, in order of id, with their manifest."""
+    shards = write_token_store(read_corpus_table(spark, data_dir, "documents"), output).manifest
+    tokens, size = shards.selectExpr("coalesce(sum(n_tokens), 0)", "coalesce(sum(n_bytes), 0)").first()
+    return f"Wrote {tokens} tokens in {size} bytes to {output}"
+
+
+def write_manifest(spark: SparkSession, data_dir: str, output: str) -> str:
+    """The Merkle manifest of all documents, and its root."""
+    return f"The root is {merkle.write_manifest(read_corpus_table(spark, data_dir, 'documents'), output).root}"
+
+
+def audit(spark: SparkSession, data_dir: str, manifest_dir: str, output: str) -> str:
+    """Every document with its proof from a manifest, and whether it is still what the manifest lists."""
+    docs, manifest = read_corpus_table(spark, data_dir, "documents"), merkle.Manifest.open(spark, manifest_dir)
+    failed = write_table(manifest.audit(docs), output).where("NOT verified").count()
+    return f"Against root {manifest.root}: {failed} changed or added, {manifest.missing(docs).count()} missing"
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and say how many rows it wrote."""
+    """Run the job that the arguments name, and say what it wrote."""
     parser = argparse.ArgumentParser("gaugeworks.llm", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in (*JOBS, write_tokens, write_manifest, audit):
+        run = functools.partial(_write_result, job) if job in JOBS else job
         folders = jobs.add_parser(job.__name__.replace("_", "-"), help=job.__doc__.replace("%", "%%"))
-        folders.add_argument("data_dir", help="the folder with the corpus tables")
-        folders.add_argument("output", help="the folder to write")
-        folders.set_defaults(job=job)
-    arguments = parser.parse_args(argv)
-    result = arguments.job(SparkSession.getActiveSession() or build_session(), arguments.data_dir)
-    print(f"Wrote {write_table(result, arguments.output).count()} rows to {arguments.output}")
+        for name in list(inspect.signature(run).parameters)[1:]:
+            folders.add_argument(name)
+        folders.set_defaults(run=run)
+    arguments = vars(parser.parse_args(argv))
+    run = arguments.pop("run")
+    print(run(SparkSession.getActiveSession() or build_session(), **arguments))

@@ -28,6 +28,17 @@ def test_jobs_write_texts_examples_and_token_ids(run):
     assert [sequence.input_ids[piece.offset + piece.length - 1] for piece in sequence.boundaries] == [1, 1]
 
 
+def test_a_corpus_is_written_as_tokens_given_a_manifest_and_audited(spark, tmp_path, capsys):
+    released = write_corpus(spark, tmp_path / "released", documents=[(1, "one"), (2, "two"), (3, None)])
+    altered = write_corpus(spark, tmp_path / "altered", documents=[(1, "one"), (2, "too")])
+    main(["write-tokens", released, f"{tmp_path}/tokens"])
+    main(["write-manifest", released, f"{tmp_path}/manifest"])
+    main(["audit", altered, f"{tmp_path}/manifest", f"{tmp_path}/audit"])
+    tokens, root, audited = capsys.readouterr().out.splitlines()
+    assert tokens.startswith("Wrote 5 tokens")
+    assert audited == f"Against root {root.split()[-1]}: 1 changed or added, 1 missing"
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
