@@ -21,6 +21,7 @@ from gaugeworks.jobs import (
     tool_dataset,
     tool_life,
     tool_validation,
+    tree_search,
 )
 from gaugeworks.jobs.feature_cache import FeatureCache
 from gaugeworks.models.boosting import DEFAULT_BOOSTING, BoostedModel, Boosting
@@ -147,6 +148,15 @@ def boost_tool_life(
     return accuracy
 
 
+def cross_validate_trees(
+    spark: SparkSession, data_dir: str, model_dir: str, folds: int = tool_cross_validation.FOLDS, buckets: int = 0
+) -> DataFrame:
+    """Choose the depth and number of boosted trees on folds of whole tools, save the best, and show the trials."""
+    manifest, features = tool_life.read_tool_data(spark, data_dir, f"{model_dir}/feature_cache", buckets=buckets)
+    dealt = tool_cross_validation.deal_folds(manifest, folds)
+    return tree_search.cross_validate_trees(dealt, features, model_dir, folds=folds)
+
+
 def score_boosted_life(spark: SparkSession, data_dir: str, model_dir: str, output: str) -> DataFrame:
     """Estimate the life left of every tool with the saved boosted trees."""
     manifest, features = tool_life.read_tool_data(spark, data_dir, f"{model_dir}/feature_cache")
@@ -310,6 +320,7 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     cross_validate_tool_life,
     score_tool_life,
     boost_tool_life,
+    cross_validate_trees,
     score_boosted_life,
     score_spectra,
     scan_delivery,

@@ -104,7 +104,7 @@ def run_patch_anomaly(
     variants: int = 0,
     seed: int = 42,
 ) -> DataFrame:
-    """:func:`run_image_anomaly` with models of small patches, for textures and for parts that are not fixed in place."""
+    """:func:`run_image_anomaly` with models of small patches, for textures and for parts that may move."""
     catalog = image_catalog(files)
     return _deliver(catalog, *fit_patch_models(catalog, patch_size, code_size, variants, seed), folder)
 

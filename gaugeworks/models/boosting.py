@@ -53,15 +53,19 @@ def window_inputs(runs: DataFrame, features: DataFrame, medians: dict[str, float
 
 
 def fit_trees(windows: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> GBTRegressionModel:
-    """Add trees on the 'fit' side of stored :func:`window_inputs` until one no longer helps on the 'validation' side."""
-    partitions = math.ceil(windows.where("side = 'fit'").count() / _WINDOWS_PER_PARTITION)
+    """Grow trees on the 'fit' side of stored :func:`window_inputs`.
+
+    If there is a 'validation' side, growing ends before the first tree that does not lower the error there.
+    """
+    n_fit, n_validation = windows.selectExpr("count_if(side = 'fit')", "count_if(side = 'validation')").first()
+    partitions = math.ceil(n_fit / _WINDOWS_PER_PARTITION)
     # Split points are drawn in the order of the rows, so that order must depend on the keys alone.
     arranged = windows.where("side != 'test'").repartition(partitions, "filename").sortWithinPartitions("filename")
     regressor = GBTRegressor(
         featuresCol="inputs",
         labelCol="rul_share",
         predictionCol="pred_share",
-        validationIndicatorCol="validates",
+        validationIndicatorCol="validates" if n_validation else "",
         validationTol=0.0,
         maxIter=boosting.max_trees,
         maxDepth=boosting.depth,

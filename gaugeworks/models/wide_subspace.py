@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gaugeworks.models.linear import reconstruct
 from gaugeworks.models.sums import Arrays, collect_sums
 from gaugeworks.models.window_set import Selection, WindowSet
-from gaugeworks.workspace import materialize, shuffle_tasks
+from gaugeworks.workspace import materialize_measuring, shuffle_tasks
 
 _log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ MAX_PASSES = 100
 
 _OVERSAMPLING = 1.5
 _BLOCKS_KEPT = 3
-_WINDOWS_PER_TASK = 500
+_RUNS_PER_TASK = 1000
 # Less than these shares of a direction's length, or of the windows' energy, is rounding noise.
 _DEPENDENT = 1e-10
 _RANK_TOLERANCE = 1e-12
@@ -79,9 +79,10 @@ def fit_wide_subspace(windows: WindowSet, size: int, dimensions: int, seed: int
 
     # Life only shrinks, so the runs of healthy windows are the first ones of their blocks.
     early = windows.blocks.select(F.filter("runs", lambda run: run.rul_share > selection.above).alias("runs"))
+    blocks, runs = materialize_measuring(early.where(F.size("runs") >= size), F.sum(F.size("runs")))
+    # Each task returns a sum as large as the directions, so there are no more tasks than are worth that.
     most_tasks = max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
-    tasks = min(math.ceil(max(windows.counts[size].healthy, 1) / _WINDOWS_PER_TASK), most_tasks)
-    blocks = materialize(early.where(F.size("runs") >= size)).coalesce(tasks)
+    blocks = blocks.coalesce(min(math.ceil(runs / _RUNS_PER_TASK), most_tasks))
 
     def total(term: Callable[[np.ndarray], Arrays]) -> Arrays:
         return collect_sums(blocks, lambda batch: ((0, term(x)) for _, x in selection.flat_lots(batch)))[0]

@@ -17,6 +17,7 @@ from gaugeworks.jobs.tool_life import (
     search_settings,
 )
 from gaugeworks.jobs.tool_validation import run_validated_tool_life, split_three_ways
+from gaugeworks.jobs.tree_search import cross_validate_trees
 from gaugeworks.models.settings import BASELINE, ROBUST, LifeSettings, Training
 from gaugeworks.operators.batches import small_table
 from gaugeworks.plans.inputs import run_features, run_manifest
@@ -56,6 +57,12 @@ def rul_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(runs, run_features(spark, data_dir), scratch_path(spark, "cross-validation")).by_tool
 
 
+def rul_boosted_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and spread of the error of shallow and deep, few and many boosted trees, on folds of whole tools."""
+    runs = deal_folds(run_manifest(spark, data_dir))
+    return cross_validate_trees(runs, run_features(spark, data_dir), scratch_path(spark, "tree-search"))
+
+
 def tool_replacement_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a life model and its thresholds, then advise for each delivered signal file whether to replace the tool."""
     folder, manifest = scratch_path(spark, "advice"), run_manifest(spark, data_dir)

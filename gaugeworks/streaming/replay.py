@@ -30,8 +30,8 @@ class Replay:
         """Conditions for up to ``count`` consecutive periods that hold all rows, about equally many each."""
         micros = F.unix_micros(self.clock)
         [cuts] = self.archive.agg(F.percentile_approx(micros, [k / count for k in range(count)])).first()
-        starts = [F.col(self.clock) >= F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts or []))]
-        return [begun & ~ended for begun, ended in pairwise([*starts, F.lit(False)])]
+        starts = [F.col(self.clock) >= F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts or []))[1:]]
+        return [begun & ~ended for begun, ended in pairwise([F.lit(True), *starts, F.lit(False)])]
 
     def deliver(self, period: Column) -> None:
         """Let the rows of a period arrive."""

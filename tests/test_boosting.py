@@ -1,15 +1,16 @@
 """Boosted trees: held-out accuracy, stopping, what may influence the model, and saving it."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs.tool_boosting import boost_tool_life
+from gaugeworks.jobs.tool_cross_validation import deal_folds
 from gaugeworks.jobs.tool_validation import split_three_ways
-from gaugeworks.models.boosting import BoostedModel, Boosting, window_inputs
+from gaugeworks.jobs.tree_search import cross_validate_trees
+from gaugeworks.models.boosting import BoostedModel, Boosting, fit_trees, window_inputs
 from gaugeworks.operators.batches import small_table
+from gaugeworks.operators.dataset import build_dataset
 from gaugeworks.plans.inputs import run_features, run_manifest
 from gaugeworks.workspace import materialize
 from tests import brute_force
@@ -81,9 +82,24 @@ def test_trees_learn_an_effect_that_no_straight_line_follows(spark, tmp_path):
     assert accuracy.first().r2 > 0.85
 
 
+def test_the_cross_validator_reports_what_fitting_each_fold_by_hand_gives(spark, data_dir, inputs, tmp_path):
+    runs, features = materialize(deal_folds(run_manifest(spark, data_dir), folds=2)), inputs[1]
+    stump, errors = Boosting(depth=1, max_trees=1), []
+    trials = cross_validate_trees(runs, features, str(tmp_path), [stump, Boosting(max_trees=4)], folds=2).collect()
+    for fold in range(2):
+        others = runs.where(f"fold != {fold}").withColumn("side", F.lit("fit"))
+        medians = build_dataset(others, features).medians
+        model = BoostedModel(fit_trees(window_inputs(others, features, medians, 10), stump), 10, medians)
+        scored = model.score(runs.where(f"fold = {fold}"), features).toPandas()
+        errors.append(np.sqrt(np.mean((scored.pred_share - scored.rul_share) ** 2)))
+    assert (trials[0].mean_rmse, trials[0].std_rmse) == pytest.approx((np.mean(errors), np.std(errors)))
+    assert [trial.is_best for trial in trials] == [False, True]
+    assert BoostedModel.load(spark, f"{tmp_path}/model").trees.getNumTrees == 4
+
+
 def test_a_side_without_windows_is_refused(inputs, tmp_path):
     runs, features = inputs
     with pytest.raises(ValueError, match="The validation tools give no window of 10"):
         boost_tool_life(runs.where("side != 'validation'"), features, str(tmp_path))
     with pytest.raises(ValueError, match="fit and validation and test"):
-        boost_tool_life(runs, features, str(tmp_path), replace(Boosting(), window_size=5000))
+        boost_tool_life(runs, features, str(tmp_path), Boosting(window_size=5000))

@@ -73,8 +73,8 @@ def test_window_sizes_that_a_fold_lacks_are_skipped_and_an_empty_fold_is_refused
 
 def test_capacity_lets_the_regressor_follow_a_curve(spark):
     runs = spark.range(400).selectExpr(
-        *("string(id) AS filename", "string(id) AS tool_key", "1L AS step_no", "0D AS c", "0D AS rul", "1D AS lifetime"),
-        *("array(id / 100 - 2) AS features", "pow(id / 200 - 1, 2) AS rul_share"),
+        *("string(id) AS filename", "string(id) AS tool_key", "1L AS step_no", "0D AS c", "0D AS rul"),
+        *("1D AS lifetime", "array(id / 100 - 2) AS features", "pow(id / 200 - 1, 2) AS rul_share"),
         "IF(id % 5 = 0, 'validation', 'fit') AS side_1",
     )
     straight, curved = fit_life_models(WindowSet.build(runs, [1], 1), [LifeSettings(1), LifeSettings(1, capacity=32)])

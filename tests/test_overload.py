@@ -53,7 +53,8 @@ def by_plain_loop(polls):
 def test_late_and_repeated_polls_give_the_episodes_of_a_plain_loop_despite_a_replayed_batch(deliver, tmp_path, period):
     chooser, ids, polls = random.Random(0), itertools.count(10_000, -1), []
     for device, day in itertools.product((1, 2), (0, 3)):
-        for seconds in itertools.accumulate(chooser.choices([0, 5, 5, 10, 10.001], k=60), initial=24 * HOUR * day - 150):
+        gaps = chooser.choices([0, 5, 5, 10, 10.001], k=60)
+        for seconds in itertools.accumulate(gaps, initial=24 * HOUR * day - 150):
             delay = chooser.choice([-HOUR, 1, 1, 1, 20 * HOUR, 48 * HOUR, 48 * HOUR + 0.001])
             polls += [poll(next(ids), seconds, chooser.choice([80, 81, 90, 99]), seconds + delay, device)] * 2
     polls.sort(key=lambda row: row[3])

@@ -82,7 +82,8 @@ def test_a_moved_part_scores_below_a_scratch_which_a_whole_image_model_cannot_se
 @pytest.mark.parametrize("room", [3, 1])
 def test_a_task_gives_one_sum_per_category_and_few_categories_are_not_shuffled(spark, tmp_path, monkeypatch, room):
     for part in range(4):
-        files = photos(spark, tmp_path, {f"{'aabc'[n % 4]}/train/good/{part}-{n}.png": noise(2, 2, 3) for n in range(12)})
+        paths = [f"{category}/train/good/{part}-{n}.png" for n, category in enumerate("aabc" * 3)]
+        files = photos(spark, tmp_path, dict.fromkeys(paths, noise(2, 2, 3)))
     monkeypatch.setattr(image_sums, "fills_cores", lambda _: True)
     stored, store = [], image_sums.materialize
     monkeypatch.setattr(image_sums, "materialize", lambda partials: stored.append(partials) or store(partials))

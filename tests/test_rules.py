@@ -19,6 +19,7 @@ PATTERNS = [
     *(r"sshd\[[0-9]+\]", "é+ up", "(?iu)K", "[a-z&&[^x]]p", r"\Qa.b\E", r"\p{L}+ up", r"\0141", r"up\vdown"),
     *("(?x) u p", "up(?i) DOWN", "(?<!came )up", "(flaps)?down", "İ", "(?s)up.down"),
 ]
+COMBINATIONS = ["{}{}", "({}|{})", "({})*{}", "{}(?i:{})+"]
 WORDS = [*"Interface interface came up down DOWN flaps sshd[12] é İ K a.b x 7".split(), " ", " ", "\n", "\r"]
 
 
@@ -42,7 +43,7 @@ def test_literals_are_the_longest_texts_that_a_match_must_hold():
 @given(
     st.recursive(
         st.sampled_from(["a", "Ab", "bca", ".", "[ab]", "é", ""]),
-        lambda inner: st.builds(str.format, st.sampled_from(["{}{}", "({}|{})", "({})*{}", "{}(?i:{})+"]), inner, inner),
+        lambda inner: st.builds(str.format, st.sampled_from(COMBINATIONS), inner, inner),
         max_leaves=6,
     ),
     st.text("aAbBcé", max_size=6),
@@ -90,8 +91,8 @@ def test_rules_are_added_replaced_and_retired_while_the_stream_runs_and_a_restar
     try:
         running.processAllAvailable()
         add_rules(spark, rules, {"NEW": "[0-9] h", "FAN": "fan", "OLD": None}, active_from=at(100))
-        later = [line(2, "fan 2 hot", 99), line(3, "fan 3 hot", 100)]
-        small_table(spark, later, SCHEMAS["device_logs"]).write.mode("append").parquet(f"{tmp_path}/device_logs.parquet")
+        later = small_table(spark, [line(2, "fan 2 hot", 99), line(3, "fan 3 hot", 100)], SCHEMAS["device_logs"])
+        later.write.mode("append").parquet(f"{tmp_path}/device_logs.parquet")
         running.processAllAvailable()
     finally:
         running.stop()

@@ -15,7 +15,7 @@ from gaugeworks.sources.files import read_folder
 from gaugeworks.sources.merge_table import MergeTable, latest_per_key
 from gaugeworks.workspace import CHECKPOINT_DIR, scratch_path, shared_folder
 from tests.media import write_files
-from tests.support import session_settings
+from tests.support import plan_of, session_settings
 
 
 def test_header_repair():
@@ -24,7 +24,7 @@ def test_header_repair():
 
 def test_scan_infers_types_around_missing_values(spark, tmp_path):
     write_files(tmp_path, {"t.csv": b'n,x,x,\n1,1.5,80d,\nNA,2,"two\nlines",#N/A\n'})
-    table = scan_csv(spark, f"{tmp_path}/t.csv")
+    table = scan_csv(spark, f"{tmp_path}/t.csv", order="row_id").orderBy("row_id").drop("row_id")
     assert table.dtypes[:3] == [("n", "bigint"), ("x", "double"), ("x.1", "string")]
     assert table.collect() == [(1, 1.5, "80d", None), (None, 2, "two\nlines", None)]
 
@@ -37,6 +37,18 @@ def test_scan_numbers_records_in_file_order_across_files_and_splits(spark, tmp_p
     assert sorted(numbered) == [(n, n) for n in range(1, 500)]
 
 
+def test_scan_stores_the_cells_once_and_in_columns_that_can_be_pruned(spark, tmp_path):
+    def stored_bytes():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesWritten")
+
+    text = "n,noise\n" + "".join(f"{n},{random.Random(n).randbytes(500).hex()}\n" for n in range(2000))
+    folder, before = write_files(tmp_path, {"log.csv": text.encode()}), stored_bytes()
+    numbers = scan_csv(spark, folder, {"n": "bigint"}).select("n")
+    assert stored_bytes() - before < 1.1 * len(text)
+    assert "ReadSchema: struct<cell_0:string>" in plan_of(numbers) and numbers.count() == 2000
+
+
 def test_scan_reads_each_file_by_its_own_header(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": b"sip,dip\n1,2\n", "b.csv": b"\ndip,note,sip\r\n4,x,3\r\n6\r\n"})
     table = scan_csv(spark, folder, {}, order="row_id")
