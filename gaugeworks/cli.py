@@ -30,7 +30,7 @@ from gaugeworks.models.life import FAMILIES
 from gaugeworks.models.settings import DEFAULT_TRAINING, Training
 from gaugeworks.operators.policy import DEFAULT_COSTS, Costs
 from gaugeworks.operators.runs import profile_runs
-from gaugeworks.operators.signals import SAMPLE_LIMIT
+from gaugeworks.operators.signals import SAMPLE_LIMIT, unpivot_features
 from gaugeworks.operators.sound import label_by_folder
 from gaugeworks.operators.windows import WINDOW_SIZE
 from gaugeworks.plans import fans, faults, flows, forecasts, images, life, runs, signals, streams, windows
@@ -185,7 +185,7 @@ def check_drift(
     spark: SparkSession, cache_dir: str, folder: str, output: str, sample_limit: int = SAMPLE_LIMIT
 ) -> DataFrame:
     """Compare the features of a delivery folder with those of a feature cache, and show the most changed."""
-    stored = FeatureCache(spark, cache_dir, sample_limit or None).read().drop("origin")
+    stored = unpivot_features(FeatureCache(spark, cache_dir, sample_limit or None).read().drop("origin"))
     drift = delivery.feature_drift(stored, tool_life.read_signal_folder(spark, folder), sample_limit or None)
     return write_table(drift, output).orderBy("distance", ascending=False)
 

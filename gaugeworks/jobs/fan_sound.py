@@ -13,7 +13,7 @@ from gaugeworks.operators.splits import split_stratified
 from gaugeworks.sources.audio import ingest_audio
 from gaugeworks.sources.csv import read_written_csv, write_csv, write_reports
 from gaugeworks.sources.files import read_folder, report_unreadable
-from gaugeworks.sources.storage import matching_entries, read_bytes, write_bytes, write_table
+from gaugeworks.sources.storage import count_matches, read_bytes, write_bytes, write_table
 from gaugeworks.workspace import materialize, together
 
 # The three parts of an exported test set. All carry ``row_id`` and list the clips in the same order.
@@ -64,7 +64,7 @@ def export_holdout(clips: DataFrame, folder: str) -> DataFrame:
 
 def save_classifier(spark: SparkSession, folder: str, name: str, model: PipelineModel) -> None:
     """Save a new version of the classifier, and only then make it the ``current`` one."""
-    version = f"{len(matching_entries(spark, folder, '[0-9]*')) + 1:04d}-{name}"
+    version = f"{count_matches(spark, folder, '[0-9]*') + 1:04d}-{name}"
     model.save(f"{folder}/{version}")
     write_bytes(spark, f"{folder}/current", version.encode())
 

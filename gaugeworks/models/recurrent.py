@@ -6,8 +6,7 @@ tasks sum the normal equations over all windows at the present weights, and one
 Gauss-Newton step. A fit is therefore the same however the windows are partitioned.
 """
 
-import itertools
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -171,18 +170,26 @@ def _epoch(windows: WindowSet, networks: Sequence[Network], weights: Mapping[int
     return windows.sums(summarize, finish)
 
 
+def _with_epoch(fit: Fit, weights: Arrays, rmse: float, loss: Callable[[float], float]) -> Fit:
+    """The fit after one more epoch, whose weights it takes over if that is the first or gains enough."""
+    losses = [*fit.losses, rmse]
+    if not fit.losses or loss(fit.losses[fit.best_epoch - 1]) - loss(rmse) > MIN_GAIN:
+        return Fit(weights, losses, len(losses))
+    return replace(fit, losses=losses)
+
+
 def _train(windows: WindowSet, networks: Sequence[Network], starts: Sequence[Arrays], epochs: int) -> list[Fit]:
-    """Train all networks in shared passes until each has stopped, and restore each one's best weights."""
+    """Train all networks in shared passes until each has stopped. A pass also measures the epoch before it."""
     windows, learning, fits = windows.for_training(), dict(enumerate(starts)), [Fit(start) for start in starts]
-    for done in itertools.takewhile(lambda _: learning, itertools.count()):
-        for number, changes in _epoch(windows, networks, learning, done + 1).items():
-            rmse, fit, loss = float(changes.pop("rmse")), fits[number], networks[number].loss
-            if done == 1 or done and loss(fit.losses[fit.best_epoch - 1]) - loss(rmse) > MIN_GAIN:
-                fit = Fit(learning[number], fit.losses, done)
-            fits[number] = replace(fit, losses=[*fit.losses, rmse]) if done else fit
-            learning[number] = learning[number] | changes
-            if done in (epochs, fit.best_epoch + PATIENCE):
-                del learning[number]
+    finished = 0
+    while learning:
+        for number, changes in _epoch(windows, networks, learning, finished + 1).items():
+            weights, rmse = learning.pop(number), float(changes.pop("rmse"))
+            if finished:
+                fits[number] = _with_epoch(fits[number], weights, rmse, networks[number].loss)
+            if finished < min(epochs, fits[number].best_epoch + PATIENCE):
+                learning[number] = weights | changes
+        finished += 1
     return fits
 
 
@@ -209,5 +216,5 @@ def fit_regressors(windows: WindowSet, models: Sequence[tuple[LifeSettings, Enco
         heads = {"coefficients": np.zeros(terms), "focus": np.zeros(2 * units * design.attention)}
         return _reservoir(windows.width + design.anomaly, units, training.seed) | heads
 
-    networks = list(itertools.starmap(_Regressor, models))
+    networks = [_Regressor(design, encoder) for design, encoder in models]
     return _train(windows, networks, [start(design) for design, _ in models], training.regressor_epochs)

@@ -18,7 +18,7 @@ from gaugeworks.workspace import scratch_path
 LATER_RULES = {"ANY_DOWN": "(?i)interface.*down", "LINK_CHANGE": "came up|flaps", "TRAY_HIGH": "runs at 9[0-9] percent"}
 LATER_RULES_FROM = datetime(2025, 3, 6, tzinfo=UTC)
 
-_REPLAYED_PERIODS = 3
+_REPLAYED_PERIODS = 2
 
 
 def flow_validation_stream(spark: SparkSession, data_dir: str) -> DataFrame:

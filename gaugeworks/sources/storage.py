@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 # Beside each output, this hidden folder keeps the versions that reruns have replaced.
 EARLIER_OUTPUTS = ".earlier"
 
-_STATUS = re.compile(r"(?s)\{path=(.*); isDirectory=\w+(?:; length=(\d+))?.*?; modification_time=(-?\d+)")
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -59,13 +57,10 @@ def literal(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
-def matching_entries(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, int | None, int]]:
-    """Path, size (None for a folder) and time of change in milliseconds, of what matches a glob under a folder."""
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries of a small folder match a wildcard pattern."""
     file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    statuses = file_system.globStatus(location)
-    # Joined in the JVM, because fetching thousands of entries one by one takes seconds.
-    described = spark._jvm.scala.Predef.genericWrapArray(statuses).mkString("\0").split("\0") if statuses else []
-    return [(found[1], found[2] and int(found[2]), int(found[3])) for found in map(_STATUS.search, described)]
+    return len(file_system.globStatus(location) or ())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -114,7 +109,7 @@ def write_output(df: DataFrame, path: str, file_format: str, partition_by: Seque
     if not (file_system.exists(location) and file_system.listStatusIterator(location).hasNext()):
         writer.save(path)
         return
-    if not matching_entries(spark, path, "{_SUCCESS,_temporary}"):
+    if not count_matches(spark, path, "{_SUCCESS,_temporary}"):
         raise FileExistsError(f"{path} holds something other than an earlier output; choose another path")
     parent, _, name = qualified(spark, path).rpartition("/")
     kept = f"{parent}/{EARLIER_OUTPUTS}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"

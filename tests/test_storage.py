@@ -120,7 +120,7 @@ def test_merge_table_upserts_compacts_and_remembers_names(spark, tmp_path):
 
 
 def test_a_merge_after_a_hundred_changes_lists_nothing_and_writes_only_its_own_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.delattr(storage, "matching_entries")
+    monkeypatch.delattr(storage, "count_matches")
     table = MergeTable(spark, str(tmp_path), latest_per_key(["id"]))
     written = []
     for number in range(101):
