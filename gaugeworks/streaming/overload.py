@@ -25,24 +25,26 @@ from gaugeworks.streaming.sinks import StreamJob
 
 _POLL = np.dtype([("ts", "<i8"), ("poll_id", "<i8"), ("reading", "<f8")])
 _PERIOD = ["device_id", "period_no"]
-_PIECES = """device_id bigint, period_no bigint, is_final boolean, pieces array<struct<
-    first_poll_id: bigint, started_at: bigint, last_high_at: bigint, recovered_at: bigint, n_polls: bigint,
-    peak_reading: double, is_open: boolean, begins: boolean, ends: boolean>>"""
+_CHANGES = """device_id bigint, period_no bigint, is_final boolean,
+    pieces array<struct<first_poll_id: bigint, started_at: bigint, last_high_at: bigint, recovered_at: bigint,
+                        n_polls: bigint, peak_reading: double, is_open: boolean, begins: boolean, ends: boolean>>,
+    too_late array<struct<poll_id: bigint, ts: bigint, received_at: bigint, reading: double>>"""
 
 
 @dataclass(frozen=True)
 class OverloadRule:
     """An episode is a stretch of polls of ``metric`` above ``limit``, each at most ``gap`` after the one before.
 
-    A poll that is received more than ``lateness`` after its time is quarantined. Polls must reach the stream in the
-    order in which they were received, give or take ``disorder``. ``period`` changes no result.
+    A poll that is received more than ``lateness`` after its time is quarantined. So is one that reaches the stream
+    only when the stream's clock is that far ahead, which cannot befall polls that come in the order of their receipt.
+    The clock is the latest time of receipt so far, less ``grace``. ``period`` changes no result.
     """
 
     metric: str = "cpu_load"
     limit: float = 80.0
     gap: timedelta = timedelta(seconds=10)
     lateness: timedelta = timedelta(hours=48)
-    disorder: timedelta = timedelta(minutes=1)
+    grace: timedelta = timedelta(minutes=1)
     period: timedelta = timedelta(minutes=15)
 
 
@@ -57,7 +59,7 @@ def _with_arrivals(polls: np.ndarray, arrived: pd.DataFrame) -> np.ndarray:
     """All distinct polls, in order of time and id."""
     polls = np.concatenate([polls, np.rec.fromarrays([arrived[name].to_numpy() for name in _POLL.names], _POLL)])
     polls = polls[np.lexsort([polls["poll_id"], polls["ts"]])]
-    return polls[np.append(True, polls["poll_id"][1:] != polls["poll_id"][:-1])]
+    return np.delete(polls, np.flatnonzero(np.diff(polls["poll_id"]) == 0))
 
 
 def _pieces(polls: np.ndarray, period_no: int, now: int, rule: OverloadRule) -> list[dict]:
@@ -84,36 +86,49 @@ def _pieces(polls: np.ndarray, period_no: int, now: int, rule: OverloadRule) ->
 
 
 def _track_periods(polls: DataFrame, rule: OverloadRule) -> DataFrame:
-    """A stream with the present ``pieces`` of every period that has some, whenever they may have changed."""
-    gap, period = _micros(rule.gap), _micros(rule.period)
+    """A stream with a period's ``pieces`` whenever they may have changed, and its polls that came ``too_late``."""
+    gap, period, lateness = map(_micros, (rule.gap, rule.period, rule.lateness))
 
     def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = np.frombuffer(state.get[0] if state.exists else b"", _POLL)
+        (device_id, period_no), now = map(int, key), 1000 * state.getCurrentWatermarkMs()
+        known, too_late = np.frombuffer(state.get[0] if state.exists else b"", _POLL), []
         for arrived in () if state.hasTimedOut else arrivals:
+            ts = arrived["ts"].to_numpy()
+            if (is_late := np.maximum(arrived["received_at"].to_numpy(), now) - ts > lateness).any():
+                own = is_late & (ts // period == period_no)
+                too_late += arrived.loc[own, ["poll_id", "ts", "received_at", "reading"]].to_dict("records")
+                arrived = arrived[~is_late]
             known = _with_arrivals(known, arrived)
-        (device_id, period_no), now = map(int, key), 1000 * state.getCurrentWatermarkMs()
-        pieces, final_at = _pieces(known, period_no, now, rule), (period_no + 1) * period + gap + _micros(rule.lateness)
+        pieces, final_at = _pieces(known, period_no, now, rule), (period_no + 1) * period + gap + lateness
         if now > final_at:
             state.remove()
         else:
             state.update((known.tobytes(),))
             silent_at = (piece["last_high_at"] + gap for piece in pieces if piece["is_open"])
             state.setTimeoutTimestamp(next(silent_at, final_at) // 1000 + 1)
-        if pieces:
-            row = {"device_id": device_id, "period_no": period_no, "is_final": now > final_at, "pieces": pieces}
-            yield pd.DataFrame([row])
+        if pieces or too_late:
+            about = {"device_id": device_id, "period_no": period_no, "is_final": now > final_at}
+            yield pd.DataFrame([about | {"pieces": pieces, "too_late": too_late}])
 
     first, last = (f"(ts + {reach} - pmod(ts + {reach}, {period})) DIV {period}" for reach in (-gap, gap))
-    needed = polls.selectExpr("device_id", "poll_id", "unix_micros(ts) AS ts", "reading", "received_at")
+    # Spark silently drops rows from behind the watermark. So each poll's twin moves the clock, and the poll has none.
     return (
-        thin_out_copies(needed, "poll_id")
-        .withWatermark("received_at", f"{_micros(rule.disorder)} microseconds")
+        thin_out_copies(polls.select("device_id", "poll_id", "ts", "received_at", "reading"), "poll_id")
+        .withColumn("clock", F.expr("explode(array(NULL, received_at))"))
+        .withWatermark("clock", f"{_micros(rule.grace)} microseconds")
+        .where("clock IS NULL")
+        .withColumns({name: F.unix_micros(name) for name in ("ts", "received_at")})
         .withColumn("period_no", F.expr(f"explode(sequence({first}, {last}))"))
         .groupBy(_PERIOD)
-        .applyInPandasWithState(update, _PIECES, "polls binary", "update", GroupStateTimeout.EventTimeTimeout)
+        .applyInPandasWithState(update, _CHANGES, "polls binary", "update", GroupStateTimeout.EventTimeTimeout)
     )
 
 
+def _quarantined(changes: DataFrame) -> DataFrame:
+    polls = changes.selectExpr("device_id", "inline(too_late)").distinct()
+    return polls.withColumns({name: F.timestamp_micros(name) for name in ("ts", "received_at")})
+
+
 def _episodes(periods: DataFrame) -> DataFrame:
     """Join the pieces up. Only those at a border are shuffled: two per device and period at most."""
     pieces = periods.selectExpr("device_id", "is_final", "inline(pieces)")
@@ -145,15 +160,10 @@ def overload_episodes(polls: DataFrame, folder: str, rule: OverloadRule = DEFAUL
     nothing of it is remembered from then on.
     """
     usable = polls.where((F.col("metric") == rule.metric) & F.isnotnull("ts") & is_finite("reading"))
-    in_time = F.unix_micros("received_at") - F.unix_micros("ts") <= _micros(rule.lateness)
-    too_late = usable.where(~in_time).select(F.struct("*").alias("late"))
     return StreamJob(
-        _track_periods(usable.where(in_time), rule).unionByName(too_late, allowMissingColumns=True),
+        _track_periods(usable, rule),
         folder,
-        tables={
-            "episodes": lambda changes: changes.where("late IS NULL").drop("late"),
-            "quarantine": lambda changes: changes.where("late IS NOT NULL").select("late.*").distinct(),
-        },
+        tables={"episodes": lambda rows: rows.where("size(pieces) > 0").drop("too_late"), "quarantine": _quarantined},
         keys={"episodes": _PERIOD, "quarantine": ["poll_id"]},
         views={"episodes": _episodes},
     )

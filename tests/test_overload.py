@@ -85,3 +85,11 @@ def test_episodes_open_join_split_fall_silent_and_are_then_forgotten(spark, deli
     assert remembered() == {1, 2}
     assert summary(deliver([poll(30, 50 * HOUR, 5, device=3)])) == [(1, 1, "recovered", True), (2, 3, "silent", True)]
     assert remembered() == {3}
+
+
+def test_a_poll_out_of_the_order_of_receipt_counts_while_it_can_and_is_otherwise_quarantined(deliver):
+    deliver([poll(1, 0, 90), poll(2, 20 * HOUR, 90), poll(3, 60 * HOUR, 5)])
+    job = deliver([poll(4, 5, 91), poll(5, 20 * HOUR + 5, 91)])
+    assert [(row[1], row[5]) for row in episodes_of(job)] == [(1, 1), (2, 2)]
+    quarantined = {"device_id": 1, "poll_id": 4, "ts": at(5), "received_at": at(5), "reading": 91}
+    assert job.read("quarantine").toArrow().to_pylist() == [quarantined]
