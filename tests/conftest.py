@@ -17,8 +17,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "checkpoints"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),
             # Results are defined in UTC; a zone with a half-hour offset exposes any reliance on the session's.
             "spark.sql.session.timeZone": "Asia/Kolkata",
         },
