@@ -7,7 +7,8 @@ carries the children's records for a few levels, so that one join on the digest
 To prove a leaf, a request starts at the root. At each level the next digit of its rank selects a child, and the
 unselected children are collected as a segment of the path. The segments, reversed, are the proof. Requests share
 their way down for as long as their digits agree, so no node is asked for more often than it occurs, and proofs take
-their full size only after the last shuffle. Everything here is Spark expressions, and no text is ever shuffled.
+their full size only after the last shuffle. Two releases are compared by descending both, and stopping wherever they
+share a digest. Everything here is Spark expressions, and no text is ever shuffled.
 """
 
 import functools
@@ -43,6 +44,7 @@ class Layout:
     record_levels: int = 6
 
     def __post_init__(self):
+        object.__setattr__(self, "fields", tuple(self.fields))
         if self.fan_out < 2 or self.record_levels < 1:
             raise ValueError("A node needs room for two children, and a record for one level")
 
@@ -116,6 +118,22 @@ def _descend(requests: DataFrame, tops: DataFrame, records: DataFrame, layout: L
     return attach(requests, opened, ["tree", "ancestor"], "left").withColumns(stepped).drop("ancestor", "levels")
 
 
+def _unshared_leaves(tops: DataFrame, records: DataFrame, tiers: range) -> DataFrame:
+    """Hand the ``surplus`` of each top ``digest`` down to the leaves. A node where it adds up to 0 is never opened."""
+
+    def unshared(nodes: DataFrame) -> DataFrame:
+        return materialize(nodes.groupBy("digest").agg(F.sum("surplus").alias("surplus")).where("surplus != 0"))
+
+    to_children = "transform(children, child -> struct(child AS digest, surplus))"
+    handed_down = f"inline(array_append({to_children}, struct(digest, -surplus AS surplus)))"
+    nodes = unshared(tops)
+    for tier in reversed(tiers):
+        own = records.where(F.col("tier") == tier).selectExpr("digest", "element_at(levels, -1) AS children")
+        opened = attach(own, nodes, ["digest"]).distinct()
+        nodes = unshared(nodes.union(opened.selectExpr(handed_down)))
+    return nodes
+
+
 @dataclass(frozen=True)
 class Manifest:
     """A stored manifest. ``root`` is None if the table was empty.
@@ -184,6 +202,26 @@ class Manifest:
         """The ``leaves`` whose id no row of ``docs`` has."""
         return attach(self.leaves, docs.select("doc_id").distinct(), ["doc_id"], "left_anti")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """One row per ``doc_id`` whose rows differ from those of an earlier release, from the two manifests alone.
+
+        ``n_added`` and ``n_removed`` count the id's rows that only this or only the earlier release has, copies
+        included. The ``change`` is 'added', 'removed', or 'changed' if both apply. Null is an id too, and an empty
+        release has no rows. Only the paths to edited rows are opened, but a row that comes or goes also moves those
+        behind it in its group. Fails unless both manifests have the same layout, with the id among its fields.
+        """
+        if self.layout != earlier.layout or "doc_id" not in self.layout.fields:
+            raise ValueError("Only manifests of one layout whose leaves cover doc_id can be compared")
+        now, before = self.subroots.selectExpr("digest", "1 AS surplus"), earlier.subroots.selectExpr("digest", "-1")
+        tiers = range(max(self.group_tiers, earlier.group_tiers))
+        unshared = _unshared_leaves(now.union(before), self.records.union(earlier.records), tiers)
+        named = attach(self.leaves.union(earlier.leaves).select("doc_id", "digest"), unshared, ["digest"]).distinct()
+        counted = named.groupBy("doc_id").agg(
+            F.expr("sum(greatest(surplus, 0)) AS n_added"), F.expr("sum(greatest(-surplus, 0)) AS n_removed")
+        )
+        change = "CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' ELSE 'changed' END AS change"
+        return counted.selectExpr("doc_id", change, "n_added", "n_removed")
+
 
 def write_manifest(docs: DataFrame, folder: str, layout: Layout = DOCUMENT_LAYOUT) -> Manifest:
     """Hash every row of ``docs`` into a manifest, and store it in ``folder``. Digests are SHA-256 in hex.

@@ -1,6 +1,7 @@
 """Manifests and proofs against trees built in plain Python, and audits of deliberately altered rows."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,3 +78,24 @@ def test_a_lone_row_is_the_root_and_an_empty_table_has_none(spark, tmp_path):
     assert empty.audit(lone.limit(0)).collect() == []
     with pytest.raises(ValueError, match="two children"):
         Layout(fan_out=1)
+
+
+def test_two_releases_of_different_heights_are_compared_by_their_manifests_alone(spark, tmp_path):
+    layout = Layout(record_levels=2)
+    shared = [(key, "same", "de") for key in range(100, 109)]
+    before = [*shared, *((key, "text", "en") for key in range(12)), *[(50, "copy", "fr")] * 8, (None, "no id")]
+    after = [*shared, *((key, "text", "en") for key in range(1, 10)), *[(50, "copy", "fr")] * 20, (None, None)]
+    after += [(10, "edited", "en"), (11, "text", "es"), (12, "new", "en")]
+    write_manifest(documents(spark, before), f"{tmp_path}/earlier", layout)
+    earlier = Manifest.open(spark, f"{tmp_path}/earlier")
+    later = write_manifest(documents(spark, after), f"{tmp_path}/later", layout)
+    assert Counter(later.changes_since(earlier).collect()) == Counter(
+        [(0, "removed", 0, 1), (12, "added", 1, 0), (50, "added", 12, 0)]
+        + [(key, "changed", 1, 1) for key in (None, 10, 11)]
+    )
+    empty = write_manifest(documents(spark, []), f"{tmp_path}/empty", layout)
+    assert {row.doc_id: row.n_removed for row in empty.changes_since(earlier).collect()} == Counter(
+        key for key, *_ in before
+    )
+    with pytest.raises(ValueError, match="one layout"):
+        later.changes_since(replace(earlier, layout=Layout()))
