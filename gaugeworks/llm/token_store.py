@@ -8,9 +8,11 @@ A shard, all little-endian: ``MAGIC``, then in 8 bytes each the number of docume
 no id, all ids, and the documents' boundaries among the tokens. The codes follow.
 """
 
+import functools
 import itertools
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
@@ -36,7 +38,10 @@ MAGIC = b"TOKDAC01"
 END_ID = 0
 SHARD_TOKENS = 8 << 20
 
+_DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+
 _TOKENS_AT_ONCE = 1 << 18
+_BYTES_AT_ONCE = 1 << 20
 # Positions find their shard by an equi-join on stretches of this length.
 _STRETCH_TOKENS = 1 << 22
 _STARTS_PER_TASK = 1 << 20
@@ -62,6 +67,16 @@ class Shard:
         """Where each document begins among the tokens, and where the last one ends."""
         return read_longs(self._read, self._ids_at + 8 * self._n_docs, self._n_docs + 1)
 
+    def documents(self, base: int = 0, wanted: pa.Array | None = None) -> Iterator[list]:
+        """Lots of ids, starts counted from ``base``, token counts and packed tokens, of all or the wanted documents."""
+        doc_ids, bounds = self.doc_ids(), self.bounds()
+        chosen = np.ones(self._n_docs, bool) if wanted is None else pc.is_in(doc_ids, wanted).to_numpy(False)
+        for low, high in np.flatnonzero(np.diff(chosen, prepend=False, append=False)).reshape(-1, 2):
+            for first, end in weighed_ranges(np.diff(bounds[low : high + 1]), _TOKENS_AT_ONCE):
+                own = bounds[low + first : low + end + 1]
+                ids = binary_array(self.tokens.between(own[0], own[-1]), own - own[0])
+                yield [doc_ids[low + first : low + end], base + own[:-1], np.diff(own), ids]
+
 
 @contextmanager
 def open_shard(uri: str) -> Iterator[Shard]:
@@ -77,14 +92,27 @@ def open_shard(uri: str) -> Iterator[Shard]:
         yield Shard(read)
 
 
-def _write_shard(folder: str, name: str, documents: pa.RecordBatch) -> tuple[int, int]:
-    """Write rows of ``doc_id`` and packed ``ids``, and return the numbers of tokens and of bytes."""
+def _checksum(parts: Iterable[bytes]) -> int:
+    return functools.reduce(lambda so_far, part: zlib.crc32(part, so_far), parts, 0)
+
+
+def _shard_status(folder: str, entry: dict) -> str:
+    file_system, path = arrow_location(f"{folder}/{entry['file']}")
+    if (size := file_system.get_file_info(path).size) != entry["n_bytes"]:
+        return "missing" if size is None else "damaged"
+    with file_system.open_input_stream(path, compression=None) as file:
+        return "intact" if _checksum(iter(lambda: file.read(_BYTES_AT_ONCE), b"")) == entry["crc32"] else "damaged"
+
+
+def _write_shard(folder: str, name: str, documents: pa.RecordBatch) -> tuple[int, int, int]:
+    """Write rows of ``doc_id`` and packed ``ids``. Returns the numbers of tokens and of bytes, and the checksum."""
     doc_ids, (ids, bounds) = documents["doc_id"], flat_ids(documents["ids"])
     index = np.concatenate([[len(doc_ids), doc_ids.null_count], doc_ids.fill_null(0), bounds]).astype("<i8")
+    parts = MAGIC, index.tobytes(), encode(ids)
     file_system, path = arrow_location(f"{folder}/{name}")
     file_system.create_dir(path.rpartition("/")[0])
     with file_system.open_output_stream(path, compression=None) as file:
-        return len(ids), sum(file.write(part) for part in (MAGIC, index.tobytes(), encode(ids)))
+        return len(ids), sum(map(file.write, parts)), _checksum(parts)
 
 
 def _in_shards(lots: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
@@ -108,7 +136,7 @@ class TokenStore:
     """The shards under ``folder``, and their ``manifest``.
 
     That has each shard's ``shard_no``, ``file``, ``first_doc_id``, ``last_doc_id``, ``n_docs``, ``n_tokens``,
-    ``n_bytes`` and ``start``: the number of tokens in all shards before it.
+    ``n_bytes``, their ``crc32``, and ``start``: the number of tokens in all shards before it.
     """
 
     folder: str
@@ -119,21 +147,63 @@ class TokenStore:
         """The store that :func:`write_token_store` wrote to a folder."""
         return cls(qualified(spark, folder), spark.read.parquet(literal(f"{folder}/manifest")))
 
+    def _dealt_shards(self, *columns: str) -> DataFrame:
+        tasks = shuffle_tasks(self.manifest.sparkSession)
+        return self.manifest.repartitionById(tasks, F.expr(f"int(shard_no % {tasks})")).select(*columns)
+
     def documents(self) -> DataFrame:
         """Every document from the files: ``doc_id``, its ``start`` in the stream, ``n_tokens`` and packed ``ids``."""
-        folder, tasks = self.folder, shuffle_tasks(self.manifest.sparkSession)
+        folder = self.folder
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
                 with open_shard(f"{folder}/{entry['file']}") as shard:
-                    doc_ids, bounds = shard.doc_ids(), shard.bounds()
-                    for first, end in weighed_ranges(np.diff(bounds), _TOKENS_AT_ONCE):
-                        own = bounds[first : end + 1]
-                        ids = binary_array(shard.tokens.between(own[0], own[-1]), own - own[0])
-                        yield [doc_ids[first:end], entry["start"] + own[:-1], np.diff(own), ids]
+                    yield from shard.documents(entry["start"])
+
+        return stream_chunks(self._dealt_shards("file", "start"), read, _DOCUMENT)
+
+    def lookup(self, requests: DataFrame) -> DataFrame:
+        """The :meth:`documents` whose ``doc_id`` is in ``requests``. No token of another document is read.
+
+        An id that is asked for twice counts once, and one that is null or not stored gives no row. All documents that
+        share an id are returned, in however many shards they lie. Other columns are ignored.
+        """
+        folder = self.folder
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for batch in batches:
+                by_shard = pa.table(batch).group_by(["file", "start"], use_threads=False)
+                for entry in by_shard.aggregate([("doc_id", "list")]).to_pylist():
+                    with open_shard(f"{folder}/{entry['file']}") as shard:
+                        yield from shard.documents(entry["start"], pa.array(entry["doc_id_list"], pa.int64()))
+
+        # Sorted in among the shards' first and last ids, an id lies in the shards that have begun but not yet ended.
+        marks = (
+            self.manifest.selectExpr("first_doc_id AS doc_id", "-1 AS edge", "shard_no")
+            .union(requests.selectExpr("bigint(doc_id) AS id", "0", "NULL").where("id IS NOT NULL").distinct())
+            .union(self.manifest.selectExpr("last_doc_id", "1", "shard_no"))
+        )
+        passed = {"begun": F.expr("int(edge < 0)"), "ended": F.expr("int(edge > 0)")}
+        counted = running_sums(materialize(marks), ["doc_id", "edge", "shard_no"], passed)
+        holders = F.expr("explode(sequence(ended, begun - 1)) AS shard_no")
+        placed = counted.where("edge = 0 AND ended < begun").select("doc_id", holders)
+        asked = attach(placed, self.manifest.select("shard_no", "file", "start"), ["shard_no"])
+        dealt = asked.repartitionByRange(shuffle_tasks(asked.sparkSession), "shard_no", "doc_id")
+        return stream_chunks(dealt.sortWithinPartitions("shard_no", "doc_id"), read, _DOCUMENT)
+
+    def verify(self) -> DataFrame:
+        """Each shard's ``shard_no``, ``file`` and ``status``: 'intact', 'missing', or 'damaged' if any byte differs.
+
+        A reader that takes a few bytes cannot notice a flipped bit, so run this after a store has been copied.
+        """
+        folder = self.folder
+
+        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for batch in batches:
+                yield [batch["shard_no"], batch["file"], [_shard_status(folder, entry) for entry in batch.to_pylist()]]
 
-        dealt = self.manifest.repartitionById(tasks, F.expr(f"int(shard_no % {tasks})")).select("file", "start")
-        return stream_chunks(dealt, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+        shards = self._dealt_shards("shard_no", "file", "n_bytes", "crc32")
+        return stream_chunks(shards, check, "shard_no bigint, file string, status string")
 
     def spans(self, requests: DataFrame) -> DataFrame:
         """The ``input_ids`` for each distinct ``start`` and ``length`` of ``requests``, such as training windows.
@@ -208,7 +278,10 @@ def write_token_store(
     # Equal rows are told apart by where they were read, so that even a flood of copies is spread over the tasks.
     rows = docs.select("doc_id", F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("origin"), "text")
     in_order = rows.repartitionByRange("doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
-    fields = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, n_bytes bigint"
+    fields = (
+        "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint, n_bytes bigint, "
+        "crc32 bigint"
+    )
     shards = materialize(stream_chunks(in_order.select("doc_id", "text"), write, fields, BATCH_BYTES))
     summed = running_sums(shards, ["file"], {"shards": F.lit(1), "tokens": F.col("n_tokens")})
     manifest = summed.selectExpr("shards - 1 AS shard_no", *shards.columns, "tokens - n_tokens AS start")

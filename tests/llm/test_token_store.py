@@ -107,3 +107,28 @@ def test_a_damaged_shard_stops_the_reader(spark, tmp_path):
     file.write_bytes(file.read_bytes()[:200])
     with pytest.raises(Exception, match="cut short"):
         store.documents().collect()
+
+
+def test_documents_are_found_by_id_without_opening_other_shards(spark, any_scale, tmp_path):
+    rows = [(None, "no id"), (-7, None), *((key, sentence(9, key)) for key in range(0, 60, 2)), *[(21, "copy")] * 70]
+    store = write_token_store(documents(spark, rows), str(tmp_path), shard_tokens=60)
+    wanted = [-7, 0, 2, 2, 6, 21, 30, -100, 3, 1000, None]
+    expected = sorted(row for row in store.documents().where("doc_id IS NOT NULL").collect() if row.doc_id in wanted)
+    for shard in store.manifest.where("first_doc_id > 30").collect():
+        # Shards that hold none of the ids are emptied on purpose.
+        (tmp_path / shard.file).write_bytes(b"")
+    requests = table(spark, [(key, "mine") for key in wanted], "doc_id int, start string")
+    assert sorted(store.lookup(requests).collect()) == expected and len(expected) == 75
+    assert store.lookup(requests.limit(0)).collect() == []
+
+
+def test_verifying_finds_flipped_cut_and_missing_shards(spark, tmp_path):
+    store = write_token_store(documents(spark, [sentence(50, key) for key in range(5)]), str(tmp_path), shard_tokens=1)
+    flipped, cut, gone, *_ = (tmp_path / shard.file for shard in sorted(store.manifest.collect()))
+    # The files are damaged on purpose.
+    content = flipped.read_bytes()
+    flipped.write_bytes(content[:-1] + bytes([content[-1] ^ 1]))
+    cut.write_bytes(cut.read_bytes()[:-1])
+    gone.unlink()
+    statuses = [shard.status for shard in sorted(store.verify().collect())]
+    assert statuses == ["damaged", "damaged", "missing", "intact", "intact"]
