@@ -80,3 +80,34 @@ def top_fraction_mean(values: np.ndarray, fraction: float = TOP_FRACTION) -> flo
     """The mean of the largest values: ``fraction`` of them rounded down, and at least one."""
     count = max(1, int(values.size * fraction))
     return float(np.sort(values, axis=None)[-count:].mean())
+
+
+def regions_above(errors: np.ndarray, limit: float) -> list[dict]:
+    """The areas of a map that exceed the limit, worst first. Pixels that touch at a side or a corner are one area.
+
+    Each has the ``top``, ``left``, ``bottom`` and ``right`` of its box as shares of the map's sides, its ``area`` as a
+    share of the map, and its ``peak_error``.
+    """
+    height, width = errors.shape
+    # With a blank column on either side, no run of pixels touches one at the other end of a row.
+    framed = np.pad(errors, ((0, 0), (1, 1)), constant_values=-np.inf).ravel()
+    stride, edges = width + 2, np.flatnonzero(np.diff(framed > limit)) + 1
+    starts, ends = edges.reshape(-1, 2).T
+    owners = np.arange(len(starts))
+    touched_below = map(range, np.searchsorted(ends, starts + stride), np.searchsorted(starts, ends + stride, "right"))
+    for run, neighbours in enumerate(touched_below):
+        for neighbour in neighbours:
+            owners[owners == owners[neighbour]] = owners[run]
+
+    def describe(runs: np.ndarray) -> dict:
+        return {
+            "top": starts[runs[0]] // stride / height,
+            "left": ((starts[runs] % stride).min() - 1) / width,
+            "bottom": (starts[runs[-1]] // stride + 1) / height,
+            "right": ((ends[runs] % stride).max() - 1) / width,
+            "area": (ends[runs] - starts[runs]).sum() / errors.size,
+            "peak_error": max(framed[starts[run] : ends[run]].max() for run in runs),
+        }
+
+    regions = (describe(np.flatnonzero(owners == owner)) for owner in np.unique(owners))
+    return sorted(regions, key=lambda region: (-region["peak_error"], region["top"], region["left"]))

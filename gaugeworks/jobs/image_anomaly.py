@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.models.appearance import CODE_SIZE, fit_appearance, score_images
+from gaugeworks.models.appearance import CODE_SIZE, fit_appearance, measure_models, score_images
 from gaugeworks.models.patches import PATCH_CODE_SIZE, PATCH_SIZE, fit_patch_models
 from gaugeworks.operators.images import image_catalog, photo_catalog, with_heat_map
 from gaugeworks.operators.joins import attach, filter_by_entities
@@ -30,6 +30,7 @@ class Inspection:
     @classmethod
     def of(cls, catalog: DataFrame, models: DataFrame) -> "Inspection":
         """Score the test images, and find each category's ROC area and best-F1 threshold."""
+        models, _ = measure_models(models)
         scores = materialize(score_images(catalog.where("side = 'test'"), models))
         counts = threshold_counts(scores.where("score IS NOT NULL"), "label", "score", ["category"])
         return cls(catalog, models, scores, materialize(detector_summary(counts, ["category"])))
@@ -73,7 +74,10 @@ class Inspection:
 
 
 def _deliver(catalog: DataFrame, models: DataFrame, unreadable: DataFrame, folder: str) -> DataFrame:
-    inspection = Inspection.of(catalog, write_table(models, f"{folder}/models"))
+    models, _ = measure_models(models)
+    inspection, _ = together(
+        catalog.sparkSession, lambda: Inspection.of(catalog, models), lambda: write_table(models, f"{folder}/models")
+    )
     verdicts, *_ = together(
         catalog.sparkSession,
         lambda: write_table(inspection.verdicts(), f"{folder}/verdicts"),

@@ -10,15 +10,17 @@ many burden any one machine.
 """
 
 import math
+import weakref
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from gaugeworks.functions.pixels import IMAGE_SIZE, blur_matrix, error_map, resize, top_fraction_mean
+from gaugeworks.functions.pixels import IMAGE_SIZE, blur_matrix, error_map, regions_above, resize, top_fraction_mean
 from gaugeworks.models.image_sums import fit_by_category
 from gaugeworks.models.patches import patch_residual
 from gaugeworks.models.sums import Arrays, unpack
@@ -39,6 +41,14 @@ _RANK_TOLERANCE = 1e-6
 # An image that its model reproduces scores exactly 0 instead of rounding noise below this.
 _EXACT_FIT = 1e-15
 
+_MEASURES = "mse double, mae double, max_error double, score double"
+_REGION = "struct<top: double, left: double, bottom: double, right: double, area: double, peak_error: double>"
+
+# From an image's row and its smoothed error map to further results.
+Details = Callable[[dict, np.ndarray], dict]
+
+_sent_models: weakref.WeakKeyDictionary[DataFrame, Broadcast] = weakref.WeakKeyDictionary()
+
 
 class _Shards:
     """A division of each category's images into parts of bounded count and size."""
@@ -116,8 +126,8 @@ def _whole_residual(model: Arrays, image: np.ndarray) -> np.ndarray:
 class _Scorer:
     """Compares images with their reconstructions, unpacking each model when a task first needs it."""
 
-    def __init__(self, packed_model: Callable[[str], bytes | None], with_maps: bool):
-        self.packed_model, self.with_maps = packed_model, with_maps
+    def __init__(self, packed_model: Callable[[str], bytes | None], details: Details):
+        self.packed_model, self.details = packed_model, details
         self.models: dict[str, Arrays] = {}
 
     def _model(self, category: str) -> Arrays | None:
@@ -132,7 +142,7 @@ class _Scorer:
             return []
         residual = (patch_residual if "patch_size" in model else _whole_residual)(model, resize(planes / 255))
         errors = error_map(residual)
-        smoothed = (model["blur"] @ errors @ model["blur"].T).ravel()
+        smoothed = model["blur"] @ errors @ model["blur"].T
         score = top_fraction_mean(smoothed)
         measures = {
             "mse": errors.mean(),
@@ -140,32 +150,57 @@ class _Scorer:
             "max_error": smoothed.max(),
             "score": score if score >= _EXACT_FIT else 0.0,
         }
-        return [measures | {"error_map": smoothed} if self.with_maps else measures]
+        return [measures | self.details(file, smoothed)]
 
 
-def score_images(catalog: DataFrame, models: DataFrame, with_maps: bool = False) -> DataFrame:
-    """Compare each image with its category's reconstruction of it, by stored ``models``.
+def measure_models(models: DataFrame) -> tuple[DataFrame, bool]:
+    """The models computed once, and whether they fit a broadcast. All passes with this table share that broadcast."""
+    return measure_lookup(models, "octet_length(model)")
 
-    ``mse`` and ``mae`` are taken over all pixels and colours. ``score`` is the mean of the top 1% of the
-    smoothed error map and ``max_error`` its maximum; ``with_maps`` adds that map as ``error_map``. All are
-    null if the category has no model or the image is unreadable, in which case ``error`` says why.
-    """
+
+def _compare(catalog: DataFrame, models: DataFrame, details: Details, fields: str, *carried: str) -> DataFrame:
     labels = (name for name in ("side", "label") if name in catalog.columns)
-    files = catalog.select("filepath", "category", *labels, "content")
-    fields = "mse double, mae double, max_error double, score double"
-    if with_maps:
-        fields += ", error_map array<double>"
-    models, are_small = measure_lookup(models, "octet_length(model)")
+    files = catalog.select("filepath", "category", *labels, *carried, "content")
+    models, are_small = measure_models(models)
     if are_small:
-        shared = catalog.sparkSession.sparkContext.broadcast(dict(models.select("category", "model").collect()))
-        return decode_files(files, _Scorer(lambda category: shared.value.get(category), with_maps), fields)
+        if models not in _sent_models:
+            by_category = dict(models.select("category", "model").collect())
+            _sent_models[models] = catalog.sparkSession.sparkContext.broadcast(by_category)
+        shared = _sent_models[models]
+        return decode_files(files, _Scorer(lambda category: shared.value.get(category), details), fields)
 
     schema = decoded_schema(files, fields)
     arrow_schema = to_arrow_schema(schema)
 
     def score_shard(shard: pa.Table, matched: pa.Table) -> pa.Table:
-        scorer = _Scorer({row["category"]: row["model"] for row in matched.to_pylist()}.get, with_maps)
+        scorer = _Scorer({row["category"]: row["model"] for row in matched.to_pylist()}.get, details)
         return pa.Table.from_pylist([row for file in shard.to_pylist() for row in decoded(file, scorer)], arrow_schema)
 
     shards = _Shards(catalog)
     return shards.divide(files).cogroup(shards.copy_to_all(models)).applyInArrow(score_shard, schema)
+
+
+def score_images(catalog: DataFrame, models: DataFrame, with_maps: bool = False) -> DataFrame:
+    """Compare each image with its category's reconstruction of it, by stored ``models``.
+
+    ``mse`` and ``mae`` are taken over all pixels and colours. ``score`` is the mean of the top 1% of the
+    smoothed error map and ``max_error`` its maximum; ``with_maps`` adds that map as ``error_map``. All are
+    null if the category has no model or the image is unreadable, in which case ``error`` says why.
+    """
+    if with_maps:
+        fields = f"{_MEASURES}, error_map array<double>"
+        return _compare(catalog, models, lambda _, errors: {"error_map": errors.ravel()}, fields)
+    return _compare(catalog, models, lambda *_: {}, _MEASURES)
+
+
+def find_regions(catalog: DataFrame, models: DataFrame) -> DataFrame:
+    """:func:`score_images` for images with an ``error_limit``, adding the ``regions`` of their maps that exceed it.
+
+    No map leaves its task. An image without a limit has null regions.
+    """
+
+    def regions(file: dict, errors: np.ndarray) -> dict:
+        limit = file["error_limit"]
+        return {} if limit is None else {"regions": regions_above(errors, max(limit, _EXACT_FIT))}
+
+    return _compare(catalog, models, regions, f"{_MEASURES}, regions array<{_REGION}>", "error_limit")

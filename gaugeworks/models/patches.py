@@ -34,17 +34,28 @@ def patch_residual(model: Arrays, image: np.ndarray) -> np.ndarray:
     return centred.reshape(across, across, 3, size, size).transpose(2, 0, 3, 1, 4).reshape(image.shape)
 
 
+def _explaining(subspace: Arrays, moments: np.ndarray, share: float) -> Arrays:
+    """The subspace cut to the fewest leading directions that hold this share of the patches' variance."""
+    mean, basis = subspace["mean"], subspace["basis"]
+    covariance = moments[1:, 1:] / moments[0, 0] - np.outer(mean, mean)
+    variances = np.einsum("dv,dv->d", basis @ covariance, basis)
+    return subspace | {"basis": basis[np.cumsum(variances) - variances < share * np.trace(covariance)]}
+
+
 def fit_patch_models(
     catalog: DataFrame,
     patch_size: int = PATCH_SIZE,
     code_size: int = PATCH_CODE_SIZE,
     variants: int = 0,
     seed: int = 42,
+    explained: float | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit each category's subspace on its 'train' images and that many augmented ``variants`` of each.
 
-    A subspace has ``code_size`` dimensions, or as few as hold all patches. Returns the models, which
-    ``score_images`` takes, and the ``filepath`` and ``error`` of the training images that could not be read.
+    A subspace has ``code_size`` dimensions, or as few as hold all patches or the share ``explained`` of their variance.
+    Name a share for small grey photos: enlarged, their patches have so few dimensions that a full code holds defects
+    too. Returns the models, which ``score_images`` takes, and the ``filepath`` and ``error`` of the training images
+    that could not be read.
     """
     if IMAGE_SIZE % patch_size:
         raise ValueError(f"Patches of {patch_size} pixels do not tile an image of {IMAGE_SIZE}")
@@ -53,6 +64,7 @@ def fit_patch_models(
         return {"moments": sum(moment_matrix(to_patches(image / 255, patch_size)) for image in images)}
 
     def finish(_: str, total: Arrays) -> Arrays:
-        return principal_subspace(total["moments"], code_size, _RANK_TOLERANCE) | {"patch_size": np.array(patch_size)}
+        model = principal_subspace(total["moments"], code_size, _RANK_TOLERANCE) | {"patch_size": np.array(patch_size)}
+        return model if explained is None else _explaining(model, total["moments"], explained)
 
     return fit_by_category(catalog, lambda: summarize, finish, 8 * (3 * patch_size**2 + 1) ** 2, variants, seed)
