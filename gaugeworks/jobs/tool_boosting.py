@@ -5,21 +5,15 @@ from pyspark.sql import functions as F
 
 from gaugeworks.jobs.tool_validation import SIDES
 from gaugeworks.models.boosting import DEFAULT_BOOSTING, BoostedModel, Boosting, fit_trees, window_inputs
+from gaugeworks.models.importance import SHUFFLES, channel_importance
 from gaugeworks.operators.dataset import build_dataset
 from gaugeworks.operators.metrics import regression_metrics
 from gaugeworks.sources.csv import write_reports
 from gaugeworks.workspace import materialize, materialize_measuring, together
 
 
-def boost_tool_life(
-    runs: DataFrame, features: DataFrame, folder: str, boosting: Boosting = DEFAULT_BOOSTING
-) -> tuple[DataFrame, DataFrame]:
-    """Fit boosted trees on the runs of ``split_three_ways``, and forecast every window of every side.
-
-    The 'fit' tools alone decide the features, their medians and the trees, and the 'validation' tools only
-    ``n_trees``. Returns the accuracy on the 'test' tools and all forecasts. ``folder`` receives the ``model``, and
-    ``test_metrics`` and ``test_predictions`` as CSV. Fails if a side has no window.
-    """
+def _fit(runs: DataFrame, features: DataFrame, boosting: Boosting) -> tuple[BoostedModel, DataFrame]:
+    """The model, and the stored windows of all sides with their ``inputs``."""
     spark, size = runs.sparkSession, boosting.window_size
     tallies = [F.expr(f"count_if(side = '{side}' AND step_no >= {size})") for side in SIDES]
     (runs, *counts), features = together(
@@ -32,7 +26,20 @@ def boost_tool_life(
 
     described = runs.select("filename", "tool_key", "step_no", "side", "rul", "lifetime", "rul_share")
     windows = materialize(window_inputs(described, features, medians, size))
-    model = BoostedModel(fit_trees(windows, boosting), size, medians)
+    return BoostedModel(fit_trees(windows, boosting), size, medians), windows
+
+
+def boost_tool_life(
+    runs: DataFrame, features: DataFrame, folder: str, boosting: Boosting = DEFAULT_BOOSTING
+) -> tuple[DataFrame, DataFrame]:
+    """Fit boosted trees on the runs of ``split_three_ways``, and forecast every window of every side.
+
+    The 'fit' tools alone decide the features, their medians and the trees, and the 'validation' tools only
+    ``n_trees``. Returns the accuracy on the 'test' tools and all forecasts. ``folder`` receives the ``model``, and
+    ``test_metrics`` and ``test_predictions`` as CSV. Fails if a side has no window.
+    """
+    spark = runs.sparkSession
+    model, windows = _fit(runs, features, boosting)
     forecasts = model.trees.transform(windows).selectExpr(
         "filename",
         "tool_key",
@@ -51,3 +58,16 @@ def boost_tool_life(
         lambda: write_reports(folder, test_metrics=accuracy, test_predictions=tested),
     )
     return accuracy, forecasts
+
+
+def rank_channels(
+    runs: DataFrame, features: DataFrame, folder: str, boosting: Boosting = DEFAULT_BOOSTING, shuffles: int = SHUFFLES
+) -> DataFrame:
+    """Fit as :func:`boost_tool_life` does, and say how much the forecasts for 'test' tools rely on each channel.
+
+    That shows which sensors must be kept working. ``folder`` receives the result as ``channel_importance`` in CSV.
+    """
+    model, windows = _fit(runs, features, boosting)
+    importance = materialize(channel_importance(model, windows.where("side = 'test'"), shuffles, boosting.seed))
+    write_reports(folder, channel_importance=importance)
+    return importance
