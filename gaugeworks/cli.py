@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.jobs import (
+    defect_regions,
     delivery,
     fan_sound,
     fault_diagnosis,
@@ -26,8 +27,10 @@ from gaugeworks.jobs import (
 from gaugeworks.jobs.feature_cache import FeatureCache
 from gaugeworks.models.boosting import DEFAULT_BOOSTING, BoostedModel, Boosting
 from gaugeworks.models.fault import EPOCHS
+from gaugeworks.models.importance import SHUFFLES
 from gaugeworks.models.life import FAMILIES
 from gaugeworks.models.settings import DEFAULT_TRAINING, Training
+from gaugeworks.operators.images import photo_catalog
 from gaugeworks.operators.policy import DEFAULT_COSTS, Costs
 from gaugeworks.operators.runs import profile_runs
 from gaugeworks.operators.signals import SAMPLE_LIMIT, unpivot_features
@@ -148,6 +151,14 @@ def boost_tool_life(
     return accuracy
 
 
+def rank_channels(spark: SparkSession, data_dir: str, output: str, shuffles: int = SHUFFLES) -> DataFrame:
+    """Show which signal channels boosted trees need most to forecast the life of unseen tools."""
+    manifest, features = tool_life.read_tool_data(spark, data_dir, f"{output}/feature_cache")
+    sided = tool_validation.split_three_ways(manifest)
+    ranked = tool_boosting.rank_channels(sided, features, output, shuffles=shuffles)
+    return ranked.orderBy("rmse_increase", ascending=False)
+
+
 def cross_validate_trees(
     spark: SparkSession, data_dir: str, model_dir: str, folds: int = tool_cross_validation.FOLDS, buckets: int = 0
 ) -> DataFrame:
@@ -269,6 +280,19 @@ def judge_photos(spark: SparkSession, photos: str, model_dir: str, output: str)
     return image_anomaly.judge_photos(read_folder(spark, photos, "*.png"), model_dir, output)
 
 
+def learn_defect_limits(
+    spark: SparkSession, image_root: str, output: str, false_alarms: float = defect_regions.FALSE_ALARMS
+) -> DataFrame:
+    """Learn patch models and error limits from good photos alone, and box the defects under <category>/test."""
+    return defect_regions.run_defect_regions(read_folder(spark, image_root, "*.png"), output, false_alarms)
+
+
+def locate_defects(spark: SparkSession, photos: str, model_dir: str, output: str) -> DataFrame:
+    """Box the defects in the unlabelled photos under <category>/, with what learn-defect-limits saved."""
+    locator = defect_regions.DefectLocator.load(spark, model_dir)
+    return write_table(locator.locate(photo_catalog(read_folder(spark, photos, "*.png"))), output)
+
+
 def _follow(job: StreamJob, every: str) -> DataFrame:
     job.start(every).awaitTermination()
     return job.read(next(iter(job.tables)))
@@ -320,6 +344,7 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     cross_validate_tool_life,
     score_tool_life,
     boost_tool_life,
+    rank_channels,
     cross_validate_trees,
     score_boosted_life,
     score_spectra,
@@ -333,6 +358,8 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     inspect_images,
     inspect_patches,
     judge_photos,
+    learn_defect_limits,
+    locate_defects,
     watch,
     watch_delivery,
     watch_alert_rules,

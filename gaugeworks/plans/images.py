@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeworks.jobs.defect_regions import run_defect_regions
 from gaugeworks.jobs.image_anomaly import Inspection, judge_photos, run_image_anomaly, run_patch_anomaly
 from gaugeworks.models.appearance import fit_appearance, score_images
 from gaugeworks.operators import images
@@ -30,6 +31,11 @@ def image_patch_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_patch_anomaly(read_table(spark, data_dir, "product_images"), scratch_path(spark, "patch-inspection"))
 
 
+def image_defect_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boxes around the defects of each test image, by a limit that is learned from good images alone."""
+    return run_defect_regions(read_table(spark, data_dir, "product_images"), scratch_path(spark, "defect-regions"))
+
+
 def image_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each category's model and threshold, then judge every photo, labelled or not, from the saved files."""
     files, folder = read_table(spark, data_dir, "product_images"), scratch_path(spark, "inspection")

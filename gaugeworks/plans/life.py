@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.jobs.feature_cache import FeatureCache
 from gaugeworks.jobs.tool_advice import advise, train_advisor
-from gaugeworks.jobs.tool_boosting import boost_tool_life
+from gaugeworks.jobs.tool_boosting import boost_tool_life, rank_channels
 from gaugeworks.jobs.tool_cross_validation import cross_validate, deal_folds
 from gaugeworks.jobs.tool_life import (
     WINDOW_SIZES,
@@ -51,6 +51,12 @@ def tool_life_boosted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts
 
 
+def rul_channel_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse boosted trees forecast unseen tools when a signal channel is swapped between windows."""
+    runs = split_three_ways(run_manifest(spark, data_dir))
+    return rank_channels(runs, run_features(spark, data_dir), scratch_path(spark, "channel-importance"))
+
+
 def rul_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of 50 settings on each training tool while its fold is held out, with each trial's mean and spread."""
     runs = deal_folds(run_manifest(spark, data_dir))
