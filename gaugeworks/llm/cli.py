@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.llm import merkle, queries
 from gaugeworks.llm.corpus import read_corpus_table
-from gaugeworks.llm.token_store import write_token_store
+from gaugeworks.llm.token_store import TokenStore, write_token_store
 from gaugeworks.session import build_session
 from gaugeworks.sources.storage import write_table
 
@@ -42,6 +42,13 @@ def write_tokens(spark: SparkSession, data_dir: str, output: str) -> str:
     return f"Wrote {tokens} tokens in {size} bytes to {output}"
 
 
+def verify_tokens(spark: SparkSession, token_dir: str, output: str) -> str:
+    """Every shard of a token store, and whether its bytes are still those that were written."""
+    shards = write_table(TokenStore.open(spark, token_dir).verify(), output)
+    intact, total = shards.selectExpr("count_if(status = 'intact')", "count(*)").first()
+    return f"{intact} of {total} shards are intact"
+
+
 def write_manifest(spark: SparkSession, data_dir: str, output: str) -> str:
     """The Merkle manifest of all documents, and its root."""
     return f"The root is {merkle.write_manifest(read_corpus_table(spark, data_dir, 'documents'), output).root}"
@@ -54,11 +61,18 @@ def audit(spark: SparkSession, data_dir: str, manifest_dir: str, output: str) ->
     return f"Against root {manifest.root}: {failed} changed or added, {manifest.missing(docs).count()} missing"
 
 
+def compare_manifests(spark: SparkSession, earlier_dir: str, later_dir: str, output: str) -> str:
+    """The documents that were added, changed or removed between two releases, from their manifests alone."""
+    earlier, later = (merkle.Manifest.open(spark, folder) for folder in (earlier_dir, later_dir))
+    counts = dict(write_table(later.changes_since(earlier), output).groupBy("change").count().collect())
+    return ", ".join(f"{counts.get(change, 0)} {change}" for change in ("added", "changed", "removed"))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and say what it wrote."""
     parser = argparse.ArgumentParser("gaugeworks.llm", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="job")
-    for job in (*JOBS, write_tokens, write_manifest, audit):
+    for job in (*JOBS, write_tokens, verify_tokens, write_manifest, audit, compare_manifests):
         run = functools.partial(_write_result, job) if job in JOBS else job
         folders = jobs.add_parser(job.__name__.replace("_", "-"), help=job.__doc__.replace("%", "%%"))
         for name in list(inspect.signature(run).parameters)[1:]:

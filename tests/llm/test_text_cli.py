@@ -34,8 +34,11 @@ def test_a_corpus_is_written_as_tokens_given_a_manifest_and_audited(spark, tmp_p
     main(["write-tokens", released, f"{tmp_path}/tokens"])
     main(["write-manifest", released, f"{tmp_path}/manifest"])
     main(["audit", altered, f"{tmp_path}/manifest", f"{tmp_path}/audit"])
-    tokens, root, audited = capsys.readouterr().out.splitlines()
+    main(["verify-tokens", f"{tmp_path}/tokens", f"{tmp_path}/shards"])
+    main(["compare-manifests", f"{tmp_path}/manifest", f"{tmp_path}/manifest", f"{tmp_path}/changes"])
+    tokens, root, audited, verified, compared = capsys.readouterr().out.splitlines()
     assert tokens.startswith("Wrote 5 tokens")
+    assert (verified, compared) == ("1 of 1 shards are intact", "0 added, 0 changed, 0 removed")
     assert audited == f"Against root {root.split()[-1]}: 1 changed or added, 1 missing"
 
 
