@@ -19,17 +19,25 @@ REDACTED = "[REDACTED]"
 
 
 class Rule(NamedTuple):
-    """The secret is ``group`` of each leftmost, non-overlapping match, if it has ``min_length`` characters."""
+    """The secret is ``group`` of each leftmost, non-overlapping match, if it has ``min_length`` characters.
+
+    Its span is that group, or with ``spans_match`` the whole match. Either way only the secret is redacted.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    spans_match: bool = False
 
 
 BASE_RULES = (
     Rule(
-        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+        spans_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
     Rule("hex", r"[0-9a-f]{32,}"),
@@ -58,10 +66,10 @@ RULES = (
 )
 
 
-def _masked(text: str, spans: list[tuple[str, int, int]]) -> str:
+def _masked(text: str, spans: list[tuple[int, int]]) -> str:
     """The text with one mark in place of each stretch of overlapping spans."""
     parts, done = [], 0
-    for _, start, end in spans:
+    for start, end in sorted(spans):
         if start >= done:
             parts += [text[done:start], REDACTED]
         done = max(done, end)
@@ -74,19 +82,22 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None, spans
     everywhere = [number for number, query in enumerate(queries) if query == ANY_TEXT]
     patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
 
-    def spans_of(text: str, numbers: list[int]) -> list[tuple[str, int, int]]:
-        found = []
+    def search(text: str, numbers: list[int]) -> tuple[list[tuple[str, int, int]], str | None]:
+        found, secrets = [], []
         for number in numbers:
+            rule = rules[number]
             for match in patterns[number].finditer(text):
-                start, end = match.span(rules[number].group)
-                if end - start >= rules[number].min_length:
+                if match.end(rule.group) - match.start(rule.group) >= rule.min_length:
+                    start, end = match.span(0 if rule.spans_match else rule.group)
                     found.append((start, number, end))
-        return [(rules[number].kind, start, end) for start, number, end in sorted(found)]
+                    secrets.append(match.span(rule.group))
+        in_order = [(rules[number].kind, start, end) for start, number, end in sorted(found)]
+        return in_order, _masked(text, secrets) if secrets else None
 
     def verify(chunk: pa.RecordBatch) -> list:
         texts, proposed = chunk["text"].fill_null("").to_pylist(), chunk["proposed"].to_pylist()
-        found = [spans_of(text, everywhere + (numbers or [])) for text, numbers in zip(texts, proposed)]
-        return [found, [_masked(text, own) if own else None for text, own in zip(texts, found)]]
+        results = [search(text, everywhere + (numbers or [])) for text, numbers in zip(texts, proposed)]
+        return [[found for found, _ in results], [redacted for _, redacted in results]]
 
     name = unused_name(docs, "_proposed")
     candidates = find_candidates(build_index(docs) if index is None else index, queries)
@@ -99,8 +110,8 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None, spans
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
     """Add ``spans``, the ``kind``, ``start`` and ``end`` of each secret in code points, and the ``redacted`` text.
 
-    Spans are ordered by start, and ties by the order of the rules. ``index`` may be a stored trigram index of the
-    same documents; otherwise one is built.
+    Spans are ordered by start, and ties by the order of the rules. That of an assignment begins with the name, which
+    redaction leaves in place. ``index`` may be a stored trigram index of the same documents; otherwise one is built.
 
     Texts count whole. A null or empty text has no spans and stays as it is. Every row is verified against its own
     text, whether its id is null or repeated. An empty table stays empty. Other columns are kept; those named like a

@@ -40,7 +40,7 @@ OTHER_KINDS = {
 
 def full_scan(text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -53,7 +53,13 @@ def test_base_spans_agree_with_a_full_scan(spark, corpus, tmp_path):
     texts = corpus.texts | dict(enumerate(PLANTED, 20_000))
     rows = rows_by(secret_scan(spark, write_corpus(spark, tmp_path, documents=texts.items())), "doc_id")
     assert {key: row[1:5] for key, row in rows.items()} == {key: full_scan(text) for key, text in texts.items()}
-    assert rows[20_001].spans == "assign:17:31,assign:39:71,hex:39:71"
+    assert rows[20_001].spans == "assign:10:31,assign:32:71,hex:39:71"
+
+
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark):
+    [row] = scan_secrets(documents(spark, ["😀 Token = 'made-up-value' password=1234567"])).collect()
+    assert row.spans == [("assign", 2, 24)]
+    assert row.redacted == "😀 Token = '[REDACTED]' password=1234567"
 
 
 def test_only_the_hex_rule_needs_a_full_scan():
@@ -98,8 +104,9 @@ def test_all_spans_agree_with_running_every_rule_on_every_text(spark, corpus, tm
     texts = [*list(corpus.texts.values())[:300], *PLANTED, *PRIVATE_KEYS, " é ".join(OTHER_KINDS.values())]
     for key, *_, found in secret_scan(spark, write_corpus(spark, tmp_path, documents=enumerate(texts))).collect():
         spans = sorted(
-            (match.start(rule.group), order, f"{rule.kind}:{match.start(rule.group)}:{match.end(rule.group)}")
+            (match.start(group), order, f"{rule.kind}:{match.start(group)}:{match.end(group)}")
             for order, rule in enumerate(RULES)
+            for group in [0 if rule.kind == "assign" else rule.group]
             for match in re.finditer(rule.pattern, texts[key] or "", re.ASCII)
             if len(match[rule.group]) >= rule.min_length
         )
