@@ -1,19 +1,22 @@
-"""Anomaly scores from whole spectra, which show a new tone that six summary features per channel would miss."""
+"""Anomaly scores from whole spectra, which show a new tone that six summary features per channel would miss.
+
+The spectrum of a short signal is many times larger than the signal. So spectra are shuffled and stored in compact
+form, and are expanded and standardised only within tasks, a few at a time.
+"""
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.spectra import SPECTRUM_POINTS
-from gaugeworks.models.sums import Arrays, pack, unpack
+from gaugeworks.functions.spectra import SPECTRUM_POINTS, expand_spectra
+from gaugeworks.models.sums import Arrays, collect_sums, pack, unpack
 from gaugeworks.models.wide_subspace import fit_wide_subspace, subspace_errors
 from gaugeworks.models.window_set import WindowSet
-from gaugeworks.operators.batches import map_batches, to_matrix
 from gaugeworks.operators.signals import signal_spectra
 from gaugeworks.operators.windows import WINDOW_SIZE
 from gaugeworks.sources.storage import read_bytes, write_bytes
@@ -21,6 +24,23 @@ from gaugeworks.workspace import materialize
 
 CODE_SIZE = 32
 
+_SPECTRA_AT_ONCE = 1024
+
+
+def _numbered(channels: Sequence[Sequence[str]]) -> Column:
+    """A run's ``spectra`` of these channels, each with the ``slot`` of its channel in place of the names."""
+    known = F.from_json(F.lit(json.dumps(channels)), "array<array<string>>")
+
+    def numbered(own: Column) -> Column:
+        slot = F.array_position(known, F.array(own.grp, own.channel)) - 1
+        return F.struct(slot.alias("slot"), own.n_samples.alias("n_samples"), own.spectrum.alias("spectrum"))
+
+    return F.filter(F.transform("spectra", numbered), lambda own: own.slot >= 0)
+
+
+def _expanded(entries: pa.StructArray) -> np.ndarray:
+    return expand_spectra(entries.field("spectrum").flatten().to_numpy(), entries.field("n_samples").to_numpy())
+
 
 @dataclass(frozen=True)
 class SpectrumScaling:
@@ -33,38 +53,49 @@ class SpectrumScaling:
     @classmethod
     def fit(cls, runs: DataFrame) -> "SpectrumScaling":
         """Over all runs with their ``spectra``, a missing spectrum counting as the mean of the others."""
-        values = runs.selectExpr("inline(spectra)").selectExpr("grp", "channel", "posexplode(spectrum) AS (j, value)")
-        statistics = values.groupBy("grp", "channel", "j").agg(
-            F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr(f"coalesce(nullif(sqrt(var_pop(value) * count(*) / {runs.count()}), 0), 1) AS deviation"),
-        )
-        rows = sorted(statistics.collect())
-        mean, deviation = np.reshape([row[3:] for row in rows], (-1, SPECTRUM_POINTS, 2)).transpose(2, 0, 1)
-        return cls([list(row[:2]) for row in rows[::SPECTRUM_POINTS]], mean, deviation)
+        least = F.min(F.struct("n_samples", "spectrum")).alias("origin")
+        found = runs.selectExpr("inline(spectra)").groupBy("grp", "channel").agg(least).toArrow()
+        found = found.sort_by([("grp", "ascending"), ("channel", "ascending")])
+        channels = [list(name) for name in zip(found["grp"].to_pylist(), found["channel"].to_pylist())]
+        if not channels:
+            return cls(channels, *np.zeros((2, 0, SPECTRUM_POINTS)))
+        # Sums are taken from one of the channel's own spectra, so they keep their precision and constants give 0.
+        origins = _expanded(found["origin"].combine_chunks())
+
+        def summarize(batch: pa.RecordBatch) -> Iterator[tuple[int, Arrays]]:
+            entries = batch["spectra"].flatten()
+            slots = entries.field("slot").to_numpy()
+            for slot in np.unique(slots).tolist():
+                own = entries.filter(slots == slot)
+                for first in range(0, len(own), _SPECTRA_AT_ONCE):
+                    x = _expanded(own.slice(first, _SPECTRA_AT_ONCE)) - origins[slot]
+                    yield slot, {"n": np.array([len(x)]), "sum": x.sum(axis=0), "squares": (x**2).sum(axis=0)}
+
+        totals = collect_sums(runs.select(_numbered(channels).alias("spectra")), summarize)
+        n, sums, squares = (np.array([totals[at][name] for at in sorted(totals)]) for name in ("n", "sum", "squares"))
+        deviation = np.sqrt((squares - sums**2 / n).clip(0) / runs.count())
+        return cls(channels, origins + sums / n, np.where(deviation == 0, 1.0, deviation))
 
     def windows(self, runs: DataFrame, size: int) -> WindowSet:
         """The windows of runs with their ``spectra``, in standard units. Unknown channels are left out."""
         mean, deviation = self.mean, self.deviation
-        numbers = {tuple(channel): number for number, channel in enumerate(self.channels)}
 
-        def standardize(batch: pa.RecordBatch) -> list[np.ndarray]:
-            z, entries = np.zeros((len(batch), *mean.shape)), batch["spectra"].flatten()
-            names = zip(entries.field("grp").to_pylist(), entries.field("channel").to_pylist())
-            slots = np.array([numbers.get(name, -1) for name in names], int)
-            if (known := slots >= 0).any():
-                owners = np.repeat(np.arange(len(batch)), batch["spectra"].value_lengths().fill_null(0))[known]
-                values, slots = to_matrix(entries.field("spectrum"))[known], slots[known]
-                z[owners, slots] = (values - mean[slots]) / deviation[slots]
-            return [z.reshape(len(batch), -1)]
+        def standardize(spectra: pa.ListArray) -> np.ndarray:
+            z, entries = np.tile(mean, (len(spectra), 1, 1)), spectra.flatten()
+            owners = np.repeat(np.arange(len(spectra)), spectra.value_lengths().fill_null(0))
+            z[owners, entries.field("slot").to_numpy()] = _expanded(entries)
+            z -= mean
+            z /= deviation
+            return z.reshape(len(spectra), -1)
 
-        vectors = map_batches(runs, standardize, "features array<double>", runs.drop("spectra").columns)
-        return WindowSet.build(vectors.withColumn(f"side_{size}", F.lit("fit")), [size], mean.size)
+        compact = runs.withColumns({"features": _numbered(self.channels), f"side_{size}": F.lit("fit")})
+        return replace(WindowSet.build(compact.drop("spectra"), [size], self.mean.size), vectors=standardize)
 
 
 def _with_spectra(runs: DataFrame, signals: DataFrame) -> DataFrame:
-    """Add ``spectra``, with one entry per channel of the run. Both sides are shuffled once, by file."""
-    entries = signal_spectra(signals).groupBy("filename").agg(
-        F.sort_array(F.collect_set(F.struct("grp", "channel", "spectrum"))).alias("found")
+    """Add ``spectra``, with one compact entry per channel of the run. Both sides are shuffled once, by file."""
+    entries = signal_spectra(signals, compact=True).groupBy("filename").agg(
+        F.sort_array(F.collect_set(F.struct("grp", "channel", "n_samples", "spectrum"))).alias("found")
     )
     # The spectra of repeated rows may differ in their last bits, so a set can still hold several of a channel.
     firsts = "filter(found, (own, i) -> i = 0 OR own.grp != found[i - 1].grp OR own.channel != found[i - 1].channel)"

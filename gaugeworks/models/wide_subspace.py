@@ -72,7 +72,7 @@ def leading_directions(
 
 def fit_wide_subspace(windows: WindowSet, size: int, dimensions: int, seed: int = 42) -> Arrays:
     """The ``mean`` and ``basis`` of the affine subspace that lies closest to the healthy windows of a size."""
-    spark, selection = windows.blocks.sparkSession, windows.healthy(size)
+    spark, selection, vectors = windows.blocks.sparkSession, windows.healthy(size), windows.vectors
     shape = math.ceil(_OVERSAMPLING * dimensions), size * windows.width
     if 8 * math.prod(shape) > MAX_BLOCK_BYTES:
         raise ValueError(f"{dimensions} directions of {shape[1]} values are too large a model to send to every task")
@@ -85,7 +85,7 @@ def fit_wide_subspace(windows: WindowSet, size: int, dimensions: int, seed: int
     blocks = blocks.coalesce(min(math.ceil(runs / _RUNS_PER_TASK), most_tasks))
 
     def total(term: Callable[[np.ndarray], Arrays]) -> Arrays:
-        return collect_sums(blocks, lambda batch: ((0, term(x)) for _, x in selection.flat_lots(batch)))[0]
+        return collect_sums(blocks, lambda batch: ((0, term(x)) for _, x in selection.flat_lots(batch, vectors)))[0]
 
     first = total(lambda x: {"n": np.array(len(x)), "sum": x.sum(axis=0), "energy": np.vdot(x, x)})
     mean = first["sum"] / first["n"]
@@ -109,11 +109,11 @@ def fit_wide_subspace(windows: WindowSet, size: int, dimensions: int, seed: int
 
 def subspace_errors(windows: WindowSet, size: int, subspace: Arrays) -> DataFrame:
     """``filename``, ``tool_key``, ``rul_share`` and mean squared distance ``recon_error`` of every 'fit' window."""
-    selection, described = Selection(size, "fit"), ["filename", "tool_key", "rul_share"]
+    selection, vectors, described = Selection(size, "fit"), windows.vectors, ["filename", "tool_key", "rul_share"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for blocks in batches:
-            for ends, x in selection.flat_lots(blocks):
+            for ends, x in selection.flat_lots(blocks, vectors):
                 about = {name: blocks["runs"].flatten().field(name).take(ends) for name in described}
                 yield pa.record_batch(about | {"recon_error": reconstruct(subspace, x)[1]})
 
