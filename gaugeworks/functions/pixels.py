@@ -1,6 +1,7 @@
 """Image kernels that operators apply inside tasks. An image is shaped (3, height, width), a map (height, width)."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 
@@ -14,6 +15,41 @@ BLUR_WIDTH = 15
 BLUR_SIGMA = 2.6
 TOP_FRACTION = 0.01
 
+_BAND_LINES = 32
+_MATRICES_KEPT = 64
+
+# The part of a matrix around its diagonal, in pieces: some rows, the columns in which they are not 0, and the values.
+Bands = list[tuple[slice, slice, np.ndarray]]
+
+# A plain dict, because these functions reach the executors by value and one in an ``lru_cache`` cannot.
+_kept_bands: dict[tuple, Bands] = {}
+
+
+def _bands(build: Callable[..., np.ndarray], *sizes: int) -> Bands:
+    """The bands of the matrix ``build(*sizes)``, which are kept for the next image."""
+    if bands := _kept_bands.get((build.__name__, sizes)):
+        return bands
+    matrix, bands = build(*sizes), []
+    for first in range(0, len(matrix), _BAND_LINES):
+        rows = slice(first, first + _BAND_LINES)
+        used = np.flatnonzero(matrix[rows].any(axis=0))
+        columns = slice(used[0], used[-1] + 1)
+        bands.append((rows, columns, matrix[rows, columns].copy(order="F")))
+    if len(_kept_bands) >= _MATRICES_KEPT:
+        _kept_bands.clear()
+    _kept_bands[build.__name__, sizes] = bands
+    return bands
+
+
+def _filtered(down: Bands, values: np.ndarray, across: Bands, out: np.ndarray) -> np.ndarray:
+    """``down @ values @ across.T``, without multiplying by the zeros that make up most of both matrices."""
+    halfway = np.empty((*out.shape[:-1], values.shape[-1]))
+    for rows, sources, weights in down:
+        np.matmul(weights, values[..., sources, :], out=halfway[..., rows, :])
+    for columns, sources, weights in across:
+        np.matmul(halfway[..., sources], weights.T, out=out[..., columns])
+    return out
+
 
 def _resize_weights(source: int, target: int) -> np.ndarray:
     scale = source / target
@@ -22,10 +58,15 @@ def _resize_weights(source: int, target: int) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def resize(image: np.ndarray, size: int = IMAGE_SIZE) -> np.ndarray:
-    """The image as a square, by bilinear interpolation that averages when it shrinks. Nothing is rounded."""
-    _, height, width = image.shape
-    return _resize_weights(height, size) @ np.ascontiguousarray(image, float) @ _resize_weights(width, size).T
+def resize(image: np.ndarray, size: int = IMAGE_SIZE, out: np.ndarray | None = None) -> np.ndarray:
+    """The image as a square, by bilinear interpolation that averages when it shrinks. Nothing is rounded.
+
+    Fresh memory for the result costs more than the interpolation, so a loop does well to reuse an array as ``out``.
+    """
+    colours, height, width = image.shape
+    down, across = _bands(_resize_weights, height, size), _bands(_resize_weights, width, size)
+    out = np.empty((colours, size, size)) if out is None else out
+    return _filtered(down, np.ascontiguousarray(image, float), across, out)
 
 
 def rotate(image: np.ndarray, degrees: float) -> np.ndarray:
@@ -76,10 +117,16 @@ def blur_matrix(size: int = IMAGE_SIZE, width: int = BLUR_WIDTH, sigma: float =
     return matrix
 
 
+def blur(errors: np.ndarray) -> np.ndarray:
+    """A square map smoothed by :func:`blur_matrix`."""
+    weights = _bands(blur_matrix, len(errors))
+    return _filtered(weights, errors, weights, np.empty(errors.shape))
+
+
 def top_fraction_mean(values: np.ndarray, fraction: float = TOP_FRACTION) -> float:
     """The mean of the largest values: ``fraction`` of them rounded down, and at least one."""
     count = max(1, int(values.size * fraction))
-    return float(np.sort(values, axis=None)[-count:].mean())
+    return float(np.sort(np.partition(values, -count, axis=None)[-count:]).mean())
 
 
 def regions_above(errors: np.ndarray, limit: float) -> list[dict]:

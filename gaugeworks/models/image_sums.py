@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeworks.functions.pixels import augment, resize
+from gaugeworks.functions.pixels import IMAGE_SIZE, augment, resize
 from gaugeworks.models.sums import Arrays, Finish, add, merge_partials, pack
 from gaugeworks.operators.batches import fills_cores
 from gaugeworks.operators.images import augmentation_draws, colour_planes
@@ -28,6 +28,7 @@ from gaugeworks.workspace import materialize, materialize_measuring, shuffle_tas
 TASK_SUM_BYTES = 256 << 20
 
 _IMAGES_AT_ONCE = 32
+_SHAPE = (3, IMAGE_SIZE, IMAGE_SIZE)
 
 
 def _dealt(files: DataFrame, tasks: int, room: int) -> DataFrame:
@@ -45,6 +46,18 @@ def _dealt(files: DataFrame, tasks: int, room: int) -> DataFrame:
     return placed.select(files.columns).sortWithinPartitions("category", "filepath")
 
 
+def _stacked(images: Iterable[np.ndarray], stack: np.ndarray) -> Iterator[np.ndarray]:
+    """The images, as many at a time as fit in ``stack``. Each lot overwrites the one before."""
+    count = 0
+    for image in images:
+        stack[count] = image
+        count = (count + 1) % len(stack)
+        if not count:
+            yield stack
+    if count:
+        yield stack[:count]
+
+
 def fit_by_category(
     catalog: DataFrame,
     summarizer: Callable[[], Callable[[np.ndarray], Arrays]],
@@ -64,9 +77,10 @@ def fit_by_category(
     arrow_schema = to_arrow_schema(schema)
 
     def images(files: Iterable[dict], unreadable: list[dict]) -> Iterator[np.ndarray]:
+        image = np.empty(_SHAPE)
         for file in files:
             try:
-                image = resize(colour_planes(file["content"]))
+                resize(colour_planes(file["content"]), out=image)
             except UnreadableFile as problem:
                 unreadable.append({"filepath": file["filepath"], "error": str(problem)})
                 continue
@@ -74,7 +88,7 @@ def fit_by_category(
             yield from (augment(image, **file[f"draws_{epoch}"]) for epoch in range(variants))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summarize, totals = summarizer(), {}
+        summarize, totals, space = summarizer(), {}, np.empty((_IMAGES_AT_ONCE, *_SHAPE))
 
         def finished(category: str) -> pa.RecordBatch:
             row = {"key": category, "part": TaskContext.get().partitionId(), "arrays": pack(totals.pop(category))}
@@ -83,7 +97,7 @@ def fit_by_category(
         for batch in batches:
             unreadable: list[dict] = []
             for category, files in itertools.groupby(batch.sort_by("category").to_pylist(), lambda f: f["category"]):
-                for stack in map(np.array, itertools.batched(images(files, unreadable), _IMAGES_AT_ONCE)):
+                for stack in _stacked(images(files, unreadable), space):
                     totals[category] = add(totals.get(category, {}), summarize(stack))
                 yield from map(finished, list(totals)[:-room])
             yield pa.RecordBatch.from_pylist(unreadable, arrow_schema)

@@ -5,13 +5,15 @@ shares, as in a convolution with a stride of its own size. A part that has moved
 and a defect is not. The subspace is exact, and comes from one pass that sums a small matrix of moments.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions.pixels import IMAGE_SIZE
 from gaugeworks.models.image_sums import fit_by_category
 from gaugeworks.models.linear import principal_subspace
-from gaugeworks.models.sums import Arrays, moment_matrix
+from gaugeworks.models.sums import Arrays
 
 PATCH_SIZE = 8
 PATCH_CODE_SIZE = 32
@@ -19,19 +21,28 @@ PATCH_CODE_SIZE = 32
 # Sums over millions of patches are this far from exact, as a share of the patches' energy.
 _RANK_TOLERANCE = 1e-12
 
+# So many lines of an image stay in the processor's cache while their patches are reconstructed.
+_STRIP_LINES = 32
+
 
-def to_patches(images: np.ndarray, size: int) -> np.ndarray:
-    """One square image, or a stack of them, as a matrix with a row for each patch of that size."""
-    across = images.shape[-1] // size
-    return images.reshape(-1, 3, across, size, across, size).transpose(0, 2, 4, 1, 3, 5).reshape(-1, 3 * size**2)
+def _by_patch(image: np.ndarray, size: int) -> np.ndarray:
+    """A view shaped (rows of patches, patches in a row, 3, size). A patch's line is one item, to be copied at once."""
+    lines = image.view(f"V{size * image.itemsize}")
+    return lines.reshape(3, -1, size, lines.shape[2]).transpose(1, 3, 0, 2)
 
 
 def patch_residual(model: Arrays, image: np.ndarray) -> np.ndarray:
-    """What is left of an image when every patch is reduced by its nearest point in the model's subspace."""
+    """Reduce every patch of an image, in place, by its nearest point in the model's subspace."""
     size = int(model["patch_size"])
-    across, centred = image.shape[-1] // size, to_patches(image, size) - model["mean"]
-    centred -= (centred @ model["basis"].T) @ model["basis"]
-    return centred.reshape(across, across, 3, size, size).transpose(2, 0, 3, 1, 4).reshape(image.shape)
+    patches, rows = _by_patch(image, size), max(_STRIP_LINES // size, 1)
+    coding = np.ascontiguousarray(model["basis"].T)
+    for first in range(0, len(patches), rows):
+        strip = patches[first : first + rows]
+        centred = strip.copy().view(image.dtype).reshape(-1, 3 * size**2)
+        centred -= model["mean"]
+        centred -= (centred @ coding) @ model["basis"]
+        strip[:] = centred.view(strip.dtype).reshape(strip.shape)
+    return image
 
 
 def _explaining(subspace: Arrays, moments: np.ndarray, share: float) -> Arrays:
@@ -60,11 +71,20 @@ def fit_patch_models(
     if IMAGE_SIZE % patch_size:
         raise ValueError(f"Patches of {patch_size} pixels do not tile an image of {IMAGE_SIZE}")
 
-    def summarize(images: np.ndarray) -> Arrays:
-        return {"moments": sum(moment_matrix(to_patches(image / 255, patch_size)) for image in images)}
+    def summarizer() -> Callable[[np.ndarray], Arrays]:
+        # One row per patch, after a 1 that makes the moments hold the count and the sums too.
+        points = np.ones(((IMAGE_SIZE // patch_size) ** 2, 1 + 3 * patch_size**2))
+        units = np.append(1, np.full(3 * patch_size**2, 255))
+
+        def moments(image: np.ndarray) -> np.ndarray:
+            patches = _by_patch(image, patch_size)
+            points[:, 1:].view(patches.dtype).reshape(patches.shape)[:] = patches
+            return points.T @ points
+
+        return lambda images: {"moments": sum(map(moments, images)) / np.outer(units, units)}
 
     def finish(_: str, total: Arrays) -> Arrays:
         model = principal_subspace(total["moments"], code_size, _RANK_TOLERANCE) | {"patch_size": np.array(patch_size)}
         return model if explained is None else _explaining(model, total["moments"], explained)
 
-    return fit_by_category(catalog, lambda: summarize, finish, 8 * (3 * patch_size**2 + 1) ** 2, variants, seed)
+    return fit_by_category(catalog, summarizer, finish, 8 * (3 * patch_size**2 + 1) ** 2, variants, seed)

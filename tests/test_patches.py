@@ -1,12 +1,14 @@
 """Patch models against a singular value decomposition, on moved parts, and however the photos are dealt to tasks."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from gaugeworks.jobs.image_anomaly import judge_photos, run_patch_anomaly
 from gaugeworks.models import image_sums
 from gaugeworks.models.appearance import fit_appearance, score_images
-from gaugeworks.models.patches import fit_patch_models
+from gaugeworks.models.patches import fit_patch_models, patch_residual
 from gaugeworks.models.sums import unpack
 from gaugeworks.operators.images import image_catalog
 from gaugeworks.plans.images import image_patch_anomaly_job
@@ -102,3 +104,16 @@ def test_a_task_gives_one_sum_per_category_and_few_categories_are_not_shuffled(s
 def test_patches_must_tile_the_image(spark, tmp_path):
     with pytest.raises(ValueError, match="do not tile"):
         fit_patch_models(image_catalog(photos(spark, tmp_path, {})), patch_size=7)
+
+
+@pytest.mark.parametrize("size", [1, 8, 32])
+def test_patches_are_reconstructed_without_a_copy_of_the_image(size):
+    random = np.random.default_rng(size)
+    image, mean, basis = random.random((3, 256, 256)), random.random(3 * size**2), random.random((2, 3 * size**2))
+    last = image[:, -size:, :size].ravel() - mean
+    tracemalloc.start()
+    residual = patch_residual({"patch_size": np.array(size), "mean": mean, "basis": basis}, image)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(residual[:, -size:, :size].ravel(), last - basis @ last @ basis, atol=1e-10)
+    assert peak < image.nbytes / 2
