@@ -9,9 +9,10 @@ the images. Otherwise images meet their model in shards of bounded size, so that
 many burden any one machine.
 """
 
+import itertools
 import math
 import weakref
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from gaugeworks.functions.pixels import IMAGE_SIZE, blur_matrix, error_map, regions_above, resize, top_fraction_mean
+from gaugeworks.functions.pixels import IMAGE_SIZE, blur, error_map, regions_above, resize, top_fraction_mean
 from gaugeworks.models.image_sums import fit_by_category
 from gaugeworks.models.patches import patch_residual
 from gaugeworks.models.sums import Arrays, unpack
+from gaugeworks.operators.batches import spread
 from gaugeworks.operators.images import colour_planes
 from gaugeworks.operators.joins import attach, measure_lookup
-from gaugeworks.sources.files import decode_files, decoded, decoded_schema
+from gaugeworks.sources.files import UnreadableFile, decoded_schema
 from gaugeworks.workspace import hot_group_rows, materialize
 
 CODE_SIZE = 16
@@ -37,6 +39,9 @@ _PIXELS = 3 * IMAGE_SIZE**2
 _SHARD_IMAGES = (16, 512)
 _SHARD_BYTES = 128 << 20
 _FAN_OUT = 256
+# A basis is far larger than the processor's cache, so it is read once for so many images, a slab of pixels at a time.
+_LOT_IMAGES = 16
+_SLABS = [slice(first, first + 2048) for first in range(0, _PIXELS, 2048)]
 _RANK_TOLERANCE = 1e-6
 # An image that its model reproduces scores exactly 0 instead of rounding noise below this.
 _EXACT_FIT = 1e-15
@@ -99,8 +104,11 @@ def fit_appearance(
 
         def summarize(images: np.ndarray) -> Arrays:
             points = images.reshape(len(images), _PIXELS)
-            sketch = (probes @ points.T / 255**2) @ points
-            return {"n": np.array(len(points)), "total": points.sum(axis=0) / 255, "sketch": sketch.astype(np.float32)}
+            weights = sum(probes[:, slab] @ points[:, slab].T for slab in _SLABS) / 255**2
+            total, sketch = np.empty(_PIXELS), np.empty(probes.shape, np.float32)
+            for slab in _SLABS:
+                total[slab], sketch[:, slab] = points[:, slab].sum(axis=0), weights @ points[:, slab]
+            return {"n": np.array(len(points)), "total": total / 255, "sketch": sketch}
 
         return summarize
 
@@ -116,11 +124,16 @@ def fit_appearance(
     return fit_by_category(catalog, summarizer, finish, sum_bytes, variants, seed)
 
 
-def _whole_residual(model: Arrays, image: np.ndarray) -> np.ndarray:
-    image -= model["mean"]
-    if len(basis := model["basis"]):
-        image -= ((basis @ image.ravel()) @ basis).reshape(image.shape)
-    return image
+def _whole_residuals(model: Arrays, images: np.ndarray) -> None:
+    """Reduce each image of a stack, in place, by its reconstruction."""
+    points, mean, basis = images.reshape(len(images), _PIXELS), model["mean"].ravel(), model["basis"]
+    codes = np.zeros((len(points), len(basis)))
+    for slab in _SLABS:
+        points[:, slab] -= mean[slab]
+        codes += points[:, slab] @ basis[:, slab].T
+    if len(basis):
+        for slab in _SLABS:
+            points[:, slab] -= codes @ basis[:, slab]
 
 
 class _Scorer:
@@ -129,20 +142,16 @@ class _Scorer:
     def __init__(self, packed_model: Callable[[str], bytes | None], details: Details):
         self.packed_model, self.details = packed_model, details
         self.models: dict[str, Arrays] = {}
+        self.images = np.empty((_LOT_IMAGES, 3, IMAGE_SIZE, IMAGE_SIZE))
 
     def _model(self, category: str) -> Arrays | None:
         if category not in self.models and (packed := self.packed_model(category)):
-            arrays = {name: values.astype(np.float64) for name, values in unpack(packed).items()}
-            self.models[category] = arrays | {"blur": blur_matrix()}
+            self.models[category] = {name: values.astype(np.float64) for name, values in unpack(packed).items()}
         return self.models.get(category)
 
-    def __call__(self, file: dict) -> list[dict]:
-        planes, model = colour_planes(file["content"]), self._model(file["category"])
-        if model is None:
-            return []
-        residual = (patch_residual if "patch_size" in model else _whole_residual)(model, resize(planes / 255))
+    def _measure(self, file: dict, residual: np.ndarray) -> dict:
         errors = error_map(residual)
-        smoothed = model["blur"] @ errors @ model["blur"].T
+        smoothed = blur(errors)
         score = top_fraction_mean(smoothed)
         measures = {
             "mse": errors.mean(),
@@ -150,7 +159,33 @@ class _Scorer:
             "max_error": smoothed.max(),
             "score": score if score >= _EXACT_FIT else 0.0,
         }
-        return [measures | self.details(file, smoothed)]
+        return file | measures | self.details(file, smoothed)
+
+    def _score_lot(self, files: Sequence[dict], model: Arrays | None) -> Iterator[dict]:
+        waiting = []
+        for file in files:
+            try:
+                planes = colour_planes(file["content"])
+            except UnreadableFile as problem:
+                yield file | {"error": str(problem)}
+                continue
+            if model is None:
+                yield file
+            elif "patch_size" in model:
+                yield self._measure(file, patch_residual(model, resize(planes / 255, out=self.images[0])))
+            else:
+                resize(planes / 255, out=self.images[len(waiting)])
+                waiting.append(file)
+        if waiting:
+            # A short lot is filled up, so that rounding does not depend on how many images are scored together.
+            self.images[len(waiting) :] = 0
+            _whole_residuals(model, self.images)
+            yield from map(self._measure, waiting, self.images)
+
+    def __call__(self, files: pa.RecordBatch | pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        for category, own in itertools.groupby(files.sort_by("category").to_pylist(), lambda file: file["category"]):
+            for lot in itertools.batched(own, _LOT_IMAGES):
+                yield pa.RecordBatch.from_pylist(list(self._score_lot(lot, self._model(category))), schema)
 
 
 def measure_models(models: DataFrame) -> tuple[DataFrame, bool]:
@@ -161,20 +196,24 @@ def measure_models(models: DataFrame) -> tuple[DataFrame, bool]:
 def _compare(catalog: DataFrame, models: DataFrame, details: Details, fields: str, *carried: str) -> DataFrame:
     labels = (name for name in ("side", "label") if name in catalog.columns)
     files = catalog.select("filepath", "category", *labels, *carried, "content")
+    schema = decoded_schema(files, fields)
+    arrow_schema = to_arrow_schema(schema)
     models, are_small = measure_models(models)
     if are_small:
         if models not in _sent_models:
             by_category = dict(models.select("category", "model").collect())
             _sent_models[models] = catalog.sparkSession.sparkContext.broadcast(by_category)
         shared = _sent_models[models]
-        return decode_files(files, _Scorer(lambda category: shared.value.get(category), details), fields)
 
-    schema = decoded_schema(files, fields)
-    arrow_schema = to_arrow_schema(schema)
+        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scorer = _Scorer(shared.value.get, details)
+            return (scored for batch in batches for scored in scorer(batch, arrow_schema))
+
+        return spread(files, "filepath").mapInArrow(score_batches, schema)
 
     def score_shard(shard: pa.Table, matched: pa.Table) -> pa.Table:
         scorer = _Scorer({row["category"]: row["model"] for row in matched.to_pylist()}.get, details)
-        return pa.Table.from_pylist([row for file in shard.to_pylist() for row in decoded(file, scorer)], arrow_schema)
+        return pa.Table.from_batches(scorer(shard, arrow_schema), arrow_schema)
 
     shards = _Shards(catalog)
     return shards.divide(files).cogroup(shards.copy_to_all(models)).applyInArrow(score_shard, schema)

@@ -8,6 +8,7 @@ import pytest
 
 from gaugeworks.functions.pixels import rotate, top_fraction_mean
 from gaugeworks.jobs.image_anomaly import Inspection, judge_photos, run_image_anomaly
+from gaugeworks.models import appearance
 from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.images import AUGMENTATION_RANGES, augmentation_draws, image_catalog, with_heat_map
 from gaugeworks.plans import images
@@ -225,3 +226,13 @@ def test_variation_from_one_pixel_to_the_next_is_learned(spark, tmp_path):
     paths = {"cloth/train/good/a.png": -40, "cloth/train/good/b.png": 10, "cloth/test/good/c.png": 60}
     folder = add_files(tmp_path, "product_images", {path: png_bytes(128 + k * board, 0) for path, k in paths.items()})
     assert max(row.mse for row in images.image_reconstruction_model(spark, folder).collect()) < 1e-6
+
+
+def test_a_lot_of_images_is_reconstructed_as_each_is_alone_wherever_it_stands():
+    random = np.random.default_rng(0)
+    model = {"mean": random.random((3, 256, 256)), "basis": random.normal(size=(5, 3 * 256**2)) / 400}
+    lot = np.repeat(random.random((1, 3, 256, 256)), 16, axis=0)
+    centred = (lot[0] - model["mean"]).ravel()
+    appearance._whole_residuals(model, lot)
+    np.testing.assert_allclose(lot[0].ravel(), centred - model["basis"] @ centred @ model["basis"], atol=1e-12)
+    assert (lot == lot[0]).all()
