@@ -78,7 +78,12 @@ def rotate(image: np.ndarray, degrees: float) -> np.ndarray:
     centre = size / 2 + 1
     rows = (centre + sin + cos[:, None]).clip(0, size + 1).astype(np.int32)
     columns = (centre + cos - sin[:, None]).clip(0, size + 1).astype(np.int32)
-    return np.pad(image, ((0, 0), (1, 1), (1, 1))).reshape(3, -1).take(rows * (size + 2) + columns, axis=1)
+    places = (rows * (size + 2) + columns).astype(np.intp).ravel()
+    framed, turned = np.zeros((size + 2, size + 2), image.dtype), np.empty(image.shape, image.dtype)
+    for plane, target in zip(image, turned):
+        framed[1:-1, 1:-1] = plane
+        framed.take(places, out=target.ravel(), mode="clip")
+    return turned
 
 
 def augment(

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -236,3 +237,13 @@ def test_a_lot_of_images_is_reconstructed_as_each_is_alone_wherever_it_stands():
     appearance._whole_residuals(model, lot)
     np.testing.assert_allclose(lot[0].ravel(), centred - model["basis"] @ centred @ model["basis"], atol=1e-12)
     assert (lot == lot[0]).all()
+
+
+def test_turning_an_image_frames_one_colour_at_a_time():
+    image = noise(3, 256, 256).astype(float)
+    tracemalloc.start()
+    turned = rotate(image, 90)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_array_equal(turned, np.rot90(image, axes=(1, 2)))
+    assert peak < 2.25 * image.nbytes
