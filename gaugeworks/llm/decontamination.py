@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.positional_index import build_index, find_phrases, indexed_documents
 from gaugeworks.llm.words import NOT_ALPHANUMERIC, lower_ascii, word_array
-from gaugeworks.operators.joins import attach, attach_sparse, unused_name
-from gaugeworks.workspace import materialize
+from gaugeworks.operators.joins import attach, attach_sparse, measure_lookup, unused_name
+from gaugeworks.workspace import materialize, release
 
 WINDOW_WORDS = 10
 
@@ -81,8 +81,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
     """The rows of ``docs``, with all their columns, in which no window of an item occurs within ``slop``.
 
     Rows that share an id go together, and a row without one is judged by its own text. Null and empty texts stay.
+    The index, which is larger than the texts, is removed as soon as the ids of those that quote are stored.
     """
     identity, key = F.coalesce("doc_id", F.xxhash64("text")), unused_name(docs, "_identity")
     index = build_index(docs.select(identity.alias("doc_id"), "text"))
     quoting = find_phrases(index, item_windows(benchmark, width), slop).select(F.col("doc_id").alias(key)).distinct()
+    quoting, _ = measure_lookup(quoting)
+    release(index)
     return attach_sparse(docs.withColumn(key, identity), quoting, key, "left_anti").drop(key)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.corpus import with_computed
 from gaugeworks.llm.trigram_index import ANY_TEXT, build_index, find_candidates, trigram_query
-from gaugeworks.operators.joins import attach_sparse, unused_name
+from gaugeworks.operators.joins import attach_sparse, measure_lookup, unused_name
+from gaugeworks.workspace import release
 
 REDACTED = "[REDACTED]"
 
@@ -100,8 +101,11 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None, spans
         return [[found for found, _ in results], [redacted for _, redacted in results]]
 
     name = unused_name(docs, "_proposed")
-    candidates = find_candidates(build_index(docs) if index is None else index, queries)
-    by_document = candidates.groupBy("doc_id").agg(F.collect_set("query_no").alias(name))
+    own_index = build_index(docs) if index is None else None
+    candidates = find_candidates(own_index if index is None else index, queries)
+    by_document, _ = measure_lookup(candidates.groupBy("doc_id").agg(F.collect_set("query_no").alias(name)))
+    if own_index is not None:
+        release(own_index)
     proposals = attach_sparse(docs, by_document, "doc_id", "left")
     fields = f"{spans} array<struct<kind: string, start: bigint, end: bigint>>, {masked} string"
     return with_computed(proposals, verify, fields, F.col(name).alias("proposed")).drop(name)
