Keep polls in native state in cpu_overload_episode_stream

Symptom: cpu_overload_episode_stream took 128.7 CPU seconds for 500,000 polls, 116.6 of them in Python.
Evidence: The four applyInPandasWithState stages took 156 of 170 task seconds, building pandas frames for every device and quarter hour; 56 of those seconds went on timeouts that had no input rows.
Fix: Hold a period's polls in a streaming aggregation that the watermark evicts, find episodes with window functions only in periods with a high poll, and take status and finality from a logged clock on reading; running streams need a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2035 -> 737 s, shuffle 0.10 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.33 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8355 -> 1042 s, shuffle 0.56 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.87 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 2154 -> 670 s, shuffle 0.10 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.33 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,34 +1,30 @@
 """Overload episodes from a stream of device polls, remembering only what can still change.
 
-A late poll may extend, join or split episodes, so polls are kept in keyed state until none can come any more. The
-key is a device and a *period* of its time. That keeps each state small, spreads a busy device over many tasks, and
-lets an event-time timeout drop each period by itself. A period also sees the polls just outside it, so it can tell
-how its *pieces* of episodes begin and end. Its row of pieces is upserted, which withdraws whatever a late poll has
-changed, and the few pieces that cross a border are joined up when the table is read.
-
-The stream's clock is the time of arrival. Devices' own clocks may be wrong, and must not move the watermark.
+A late poll may extend, join or split episodes, so a streaming aggregation keeps the polls until none can come any more.
+Its key is a device and a *period* of its time. That keeps each state small, spreads a busy device over many tasks, and
+lets the watermark drop each period by itself. A period also sees the polls just outside it, so it can tell how its
+*pieces* of episodes begin and end. Its row of pieces is upserted, which withdraws whatever a late poll has changed, and
+the few pieces that cross a border are joined up when the table is read.
+
+The stream's clock is the time of arrival. Devices' own clocks may be wrong, and must not move the watermark. Each batch
+logs the clock, so an episode falls silent and becomes final without being computed or written again.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gaugeworks.functions.numeric import is_finite
+from gaugeworks.functions.numeric import any_of, is_finite
+from gaugeworks.operators.batches import small_table
 from gaugeworks.operators.cleaning import thin_out_copies
+from gaugeworks.operators.joins import attach
+from gaugeworks.sources.merge_table import MergeTable
 from gaugeworks.streaming.sinks import StreamJob
 
-_POLL = np.dtype([("ts", "<i8"), ("poll_id", "<i8"), ("reading", "<f8")])
 _PERIOD = ["device_id", "period_no"]
-_CHANGES = """device_id bigint, period_no bigint, is_final boolean,
-    pieces array<struct<first_poll_id: bigint, started_at: bigint, last_high_at: bigint, recovered_at: bigint,
-                        n_polls: bigint, peak_reading: double, is_open: boolean, begins: boolean, ends: boolean>>,
-    too_late array<struct<poll_id: bigint, ts: bigint, received_at: bigint, reading: double>>"""
+_TICKS = "batch_at bigint, clock_before bigint, clock_after bigint"
 
 
 @dataclass(frozen=True)
@@ -55,83 +51,131 @@ def _micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def _with_arrivals(polls: np.ndarray, arrived: pd.DataFrame) -> np.ndarray:
-    """All distinct polls, in order of time and id."""
-    polls = np.concatenate([polls, np.rec.fromarrays([arrived[name].to_numpy() for name in _POLL.names], _POLL)])
-    polls = polls[np.lexsort([polls["poll_id"], polls["ts"]])]
-    return np.delete(polls, np.flatnonzero(np.diff(polls["poll_id"]) == 0))
+def _final_at(rule: OverloadRule) -> Column:
+    """The time on the stream's clock from which no poll can change a period."""
+    return (F.col("period_no") + 1) * _micros(rule.period) + _micros(rule.gap + rule.lateness)
 
 
-def _pieces(polls: np.ndarray, period_no: int, now: int, rule: OverloadRule) -> list[dict]:
-    """The stretches of high polls within a period, and whether an episode ``begins`` and ``ends`` with each."""
-    ts, gap, high = polls["ts"], _micros(rule.gap), polls["reading"] > rule.limit
-    has_next = np.append(np.diff(ts) <= gap, False)
-    goes_on = has_next & high & np.roll(high, -1)
-    own = high & (ts // _micros(rule.period) == period_no)
-    joined = goes_on & own & np.roll(own, -1)
-    return [
-        {
-            "first_poll_id": int(polls["poll_id"][first]),
-            "started_at": int(ts[first]),
-            "last_high_at": int(ts[last]),
-            "recovered_at": int(ts[last + 1]) if has_next[last] and not goes_on[last] else None,
-            "n_polls": int(last + 1 - first),
-            "peak_reading": float(polls["reading"][first : last + 1].max()),
-            "is_open": bool(last + 1 == len(ts) and ts[last] + gap >= now),
-            "begins": not goes_on[first - 1],
-            "ends": not goes_on[last],
-        }
-        for first, last in zip(np.flatnonzero(own & ~np.roll(joined, 1)), np.flatnonzero(own & ~joined))
-    ]
+def _is_late(clock: Column | str, rule: OverloadRule) -> Column:
+    """Whether a poll that reached the stream when its clock stood at ``clock`` came too late. Never null."""
+    return any_of([F.greatest("received_at", clock) - F.col("ts") > _micros(rule.lateness)])
 
 
 def _track_periods(polls: DataFrame, rule: OverloadRule) -> DataFrame:
-    """A stream with a period's ``pieces`` whenever they may have changed, and its polls that came ``too_late``."""
-    gap, period, lateness = map(_micros, (rule.gap, rule.period, rule.lateness))
-
-    def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (device_id, period_no), now = map(int, key), 1000 * state.getCurrentWatermarkMs()
-        known, too_late = np.frombuffer(state.get[0] if state.exists else b"", _POLL), []
-        for arrived in () if state.hasTimedOut else arrivals:
-            ts = arrived["ts"].to_numpy()
-            if (is_late := np.maximum(arrived["received_at"].to_numpy(), now) - ts > lateness).any():
-                own = is_late & (ts // period == period_no)
-                too_late += arrived.loc[own, ["poll_id", "ts", "received_at", "reading"]].to_dict("records")
-                arrived = arrived[~is_late]
-            known = _with_arrivals(known, arrived)
-        pieces, final_at = _pieces(known, period_no, now, rule), (period_no + 1) * period + gap + lateness
-        if now > final_at:
-            state.remove()
-        else:
-            state.update((known.tobytes(),))
-            silent_at = (piece["last_high_at"] + gap for piece in pieces if piece["is_open"])
-            state.setTimeoutTimestamp(next(silent_at, final_at) // 1000 + 1)
-        if pieces or too_late:
-            about = {"device_id": device_id, "period_no": period_no, "is_final": now > final_at}
-            yield pd.DataFrame([about | {"pieces": pieces, "too_late": too_late}])
-
+    """A stream of the periods that gain polls: their latest ``received_at``, and all ``polls`` if one is high."""
+    gap, period = _micros(rule.gap), _micros(rule.period)
     first, last = (f"(ts + {reach} - pmod(ts + {reach}, {period})) DIV {period}" for reach in (-gap, gap))
-    # Spark silently drops rows from behind the watermark. So each poll's twin moves the clock, and the poll has none.
-    return (
-        thin_out_copies(polls.select("device_id", "poll_id", "ts", "received_at", "reading"), "poll_id")
-        .withColumn("clock", F.expr("explode(array(NULL, received_at))"))
+    clocked = (
+        thin_out_copies(polls, "poll_id")
+        .withColumn("clock", F.timestamp_micros("received_at"))
         .withWatermark("clock", f"{_micros(rule.grace)} microseconds")
-        .where("clock IS NULL")
-        .withColumns({name: F.unix_micros(name) for name in ("ts", "received_at")})
+    )
+    # Times of receipt move the watermark, but Spark holds it against the key that carries the clock's metadata.
+    final_at = F.timestamp_micros(_final_at(rule)).alias("final_at", metadata=clocked.schema["clock"].metadata)
+    periods = (
+        clocked.where(~_is_late(F.unix_micros("clock"), rule))
         .withColumn("period_no", F.expr(f"explode(sequence({first}, {last}))"))
+        .select(*_PERIOD, final_at, "ts", "poll_id", "reading", "received_at", "batch_at")
+        .groupBy(*_PERIOD, "final_at")
+        .agg(
+            F.collect_set(F.struct("ts", "poll_id", "reading", "received_at", "batch_at")).alias("polls"),
+            F.max("reading").alias("peak_reading"),
+            F.max("received_at").alias("received_at"),
+        )
+    )
+    if_high = F.when(F.col("peak_reading") > rule.limit, F.col("polls"))
+    return periods.select(*_PERIOD, "received_at", if_high.alias("polls"))
+
+
+def _changes(polls: DataFrame, rule: OverloadRule) -> DataFrame:
+    """A stream of the changed periods, and of the polls themselves: Spark silently drops those of a final period."""
+    # In a stream this is the time at which the batch was planned, and stays so if the batch is replayed.
+    batch_at = F.unix_micros(F.current_timestamp()).alias("batch_at")
+    times = (F.unix_micros(name).alias(name) for name in ("ts", "received_at"))
+    arrivals = polls.select("device_id", "poll_id", *times, "reading", batch_at)
+    return _track_periods(arrivals, rule).select("*", batch_at).unionByName(arrivals, allowMissingColumns=True)
+
+
+def _ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream's clock before and after each batch so far."""
+    table = MergeTable(spark, f"{folder}/clock")
+    return small_table(spark, [], _TICKS) if table.is_empty() else table.read()
+
+
+def _with_clock(rows: DataFrame, folder: str) -> DataFrame:
+    """Add ``now``, the stream's clock after the batches so far."""
+    return attach(rows, _ticks(rows.sparkSession, folder).selectExpr("coalesce(max(clock_after), 0) AS now"), ())
+
+
+def _tick(changes: DataFrame, rule: OverloadRule) -> DataFrame:
+    """How a batch moves the clock, if it has polls. Like Spark's watermark, the clock counts whole milliseconds."""
+    latest = f"(max(received_at) DIV 1000 - {_micros(rule.grace) // 1000}) * 1000"
+    return changes.selectExpr(
+        "max(batch_at) AS batch_at", "max(now) AS clock_before", f"greatest(max(now), {latest}) AS clock_after"
+    ).where("batch_at IS NOT NULL")
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy(_PERIOD).orderBy("ts", "poll_id", "batch_at")
+
+
+def _counted(changes: DataFrame, folder: str, rule: OverloadRule) -> DataFrame:
+    """The distinct polls of the changed periods that came in time, each by the clock of the batch that brought it."""
+    periods = changes.where(F.col("now") < _final_at(rule))
+    polls = periods.selectExpr(*_PERIOD, "now", "batch_at AS this_batch", "inline(polls)")
+    # By a clock further back than a period reaches, none of these polls was late.
+    ticks = _with_clock(_ticks(changes.sparkSession, folder), folder)
+    recent = ticks.where(f"now - clock_before < {_micros(rule.period + 2 * rule.gap)}")
+    return (
+        attach(polls, recent.select("batch_at", "clock_before"), ["batch_at"], "left")
+        .where(~_is_late(F.expr("IF(batch_at = this_batch, now, clock_before)"), rule))
+        .withColumn("next_id", F.lead("poll_id").over(_in_order()))
+        .where("poll_id IS DISTINCT FROM next_id")
+    )
+
+
+def _pieces(polls: DataFrame, rule: OverloadRule) -> DataFrame:
+    """Per period, its stretches of high polls, and whether an episode ``begins`` and ``ends`` with each."""
+    in_order, ts, gap, period = _in_order(), F.col("ts"), _micros(rule.gap), _micros(rule.period)
+    high, next_ts = F.col("reading") > rule.limit, F.lead(ts).over(in_order)
+    marked = polls.withColumns(
+        {
+            "begins": ~any_of([F.lag(high).over(in_order) & (ts - F.lag(ts).over(in_order) <= gap)]),
+            "ends": ~any_of([F.lead(high).over(in_order) & (next_ts - ts <= gap)]),
+            "next_ts": next_ts,
+        }
+    )
+    piece = F.struct(
+        F.expr("min(struct(ts, poll_id)).poll_id AS first_poll_id"),
+        F.expr("min(ts) AS started_at"),
+        F.expr("max(ts) AS last_high_at"),
+        F.expr(f"max(next_ts) FILTER (WHERE ends AND next_ts - ts <= {gap}) AS recovered_at"),
+        F.expr("count(*) AS n_polls"),
+        F.expr("max(reading) AS peak_reading"),
+        F.expr("any(next_ts IS NULL) AS is_last"),
+        F.expr("any(begins) AS begins"),
+        F.expr("any(ends) AS ends"),
+    )
+    return (
+        marked.where(high & (ts - F.pmod(ts, F.lit(period)) == F.col("period_no") * period))
+        .withColumn("piece_no", F.count_if("begins").over(in_order))
+        .groupBy(*_PERIOD, "piece_no")
+        .agg(piece.alias("piece"))
         .groupBy(_PERIOD)
-        .applyInPandasWithState(update, _CHANGES, "polls binary", "update", GroupStateTimeout.EventTimeTimeout)
+        .agg(F.collect_list("piece").alias("pieces"))
     )
 
 
 def _quarantined(changes: DataFrame) -> DataFrame:
-    polls = changes.selectExpr("device_id", "inline(too_late)").distinct()
+    polls = changes.where("period_no IS NULL").select("device_id", "poll_id", "ts", "received_at", "reading").distinct()
     return polls.withColumns({name: F.timestamp_micros(name) for name in ("ts", "received_at")})
 
 
-def _episodes(periods: DataFrame) -> DataFrame:
+def _episodes(periods: DataFrame, rule: OverloadRule) -> DataFrame:
     """Join the pieces up. Only those at a border are shuffled: two per device and period at most."""
-    pieces = periods.selectExpr("device_id", "is_final", "inline(pieces)")
+    is_final = (F.col("now") > _final_at(rule)).alias("is_final")
+    is_open = F.expr(f"is_last AND last_high_at + {_micros(rule.gap)} >= now")
+    pieces = periods.select("device_id", "now", is_final, F.inline("pieces")).withColumn("is_open", is_open)
     episode_no = F.count_if("begins").over(Window.partitionBy("device_id").orderBy("started_at", "first_poll_id"))
     joined = (
         pieces.where("NOT (begins AND ends)")
@@ -161,9 +205,15 @@ def overload_episodes(polls: DataFrame, folder: str, rule: OverloadRule = DEFAUL
     """
     usable = polls.where((F.col("metric") == rule.metric) & F.isnotnull("ts") & is_finite("reading"))
     return StreamJob(
-        _track_periods(usable, rule),
+        _changes(usable, rule),
         folder,
-        tables={"episodes": lambda rows: rows.where("size(pieces) > 0").drop("too_late"), "quarantine": _quarantined},
-        keys={"episodes": _PERIOD, "quarantine": ["poll_id"]},
-        views={"episodes": _episodes},
+        prepare=lambda rows: _with_clock(rows, folder).where(F.isnotnull("period_no") | _is_late("now", rule)),
+        tables={
+            "episodes": lambda rows: _pieces(_counted(rows, folder, rule), rule),
+            "quarantine": _quarantined,
+            # Last, so that a batch that was stopped halfway finds the same clock when it runs again.
+            "clock": lambda rows: _tick(rows, rule),
+        },
+        keys={"episodes": _PERIOD, "quarantine": ["poll_id"], "clock": ()},
+        views={"episodes": lambda periods: _episodes(_with_clock(periods, folder), rule)},
     )

@@ -8,9 +8,10 @@ from datetime import timedelta
 
 import pytest
 
+from gaugeworks.sources.merge_table import MergeTable
 from gaugeworks.sources.tables import stream_table
 from gaugeworks.streaming.overload import DEFAULT_RULE, overload_episodes
-from tests.support import add_rows, at, session_settings
+from tests.support import add_rows, at, plan_of, session_settings
 
 HOUR = 3600
 
@@ -93,3 +94,43 @@ def test_a_poll_out_of_the_order_of_receipt_counts_while_it_can_and_is_otherwise
     assert [(row[1], row[5]) for row in episodes_of(job)] == [(1, 1), (2, 2)]
     quarantined = {"device_id": 1, "poll_id": 4, "ts": at(5), "received_at": at(5), "reading": 91}
     assert job.read("quarantine").toArrow().to_pylist() == [quarantined]
+
+
+def test_a_poll_keeps_its_verdict_when_its_period_changes_again(deliver):
+    def clock_at(poll_id, seconds):
+        return poll(poll_id, 48 * HOUR + 60 + seconds, 5, device=2)
+
+    deliver([poll(1, 100, 90), clock_at(10, 110)])
+    deliver([poll(1, 100, 90), poll(2, 105, 99), poll(3, 110, 91), clock_at(11, 500)])
+    job = deliver([poll(4, 600, 92)])
+    assert [(row[1], *row[5:7]) for row in episodes_of(job)] == [(1, 2, 91), (4, 1, 92)]
+    assert sorted(row.poll_id for row in job.read("quarantine").collect()) == [1, 2]
+
+
+def test_a_batch_that_stops_between_two_tables_is_judged_by_the_same_clock_again(deliver, monkeypatch):
+    merge = MergeTable.merge
+
+    def fail_at_the_quarantine(table, name, rows):
+        if table.path.endswith("quarantine"):
+            raise OSError("no room")
+        return merge(table, name, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="no room"):
+        patch.setattr(MergeTable, "merge", fail_at_the_quarantine)
+        deliver([poll(1, 0, 90), poll(2, 60 * HOUR, 5)])
+    job = deliver([])
+    assert [(row[1], *row[7:]) for row in episodes_of(job)] == [(1, "silent", True)]
+    assert job.read("quarantine").isEmpty()
+
+
+def test_no_polls_a_repeated_id_and_a_missing_time_of_receipt(deliver):
+    assert episodes_of(deliver([])) == []
+    deliver([poll(1, 100, 99), (2, 1, at(105), None, "cpu_load", 91), poll(3, 108, None)])
+    assert episodes_of(deliver([poll(1, 101, 85)])) == [(1, 1, at(101), at(105), None, 2, 91, "open", False)]
+
+
+def test_periods_are_remembered_without_a_python_call_for_each(spark, tmp_path):
+    polls = stream_table(spark, add_rows(tmp_path, "device_polls", [poll(1, 0, 90)]), "device_polls")
+    plan = plan_of(overload_episodes(polls, f"{tmp_path}/out").rows)
+    assert "StateStoreSave" in plan
+    assert "InPandas" not in plan
