Find repeated flows by key hash in flow_rejected_records

Symptom: flow_rejected_records cost far more per record once its repeated flows were too many to broadcast, since it then read the log a third time and shuffled every record whole.
Evidence: On 1.5 million records it shuffled all eight key columns of every flow (86 MB), and the lookup of repeated keys was already a 25 MB broadcast.
Fix: Shuffle and look up a 64-bit hash of the key, compare real keys only where a hash repeats, and drop clean single records with a Bloom filter before the join if even the hashes are too many to broadcast.
Effect: at 1 GB of input CPU 1233 -> 542 s, shuffle 4.12 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.84 GB, longest task 48 -> 21 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 5332 -> 2730 s, shuffle 24.74 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 6.31 GB, longest task 105 -> 62 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 1110 -> 600 s, shuffle 4.08 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.81 GB, longest task 45 -> 29 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -22,8 +22,9 @@ from gaugeworks.operators.cleaning import (
     is_blank,
     normalize_values,
 )
-from gaugeworks.operators.joins import attach
+from gaugeworks.operators.joins import attach, flag_possible_matches, measure_lookup
 from gaugeworks.operators.quantiles import cap_outliers
+from gaugeworks.workspace import store
 
 # The columns of a flow record, and the subsets that each cleaning step looks at.
 FLOW_COLUMNS = (
@@ -56,6 +57,9 @@ RULE_NAMES = ("incomplete", "bad_ip", "bad_port", "has_negative", "bytes_without
 
 _RAW = "raw_"
 
+# What Spark needs for a row of a hash and an id.
+_HASH_ROW_BYTES = 24
+
 
 def present(df: DataFrame, names: Sequence[str]) -> list[str]:
     """Those of ``names`` that the table has."""
@@ -177,24 +181,59 @@ def quality_report(raw: DataFrame, judged: DataFrame, clipped: DataFrame, copy:
     return loading.union(stages).union(_metrics(clipped, above_cap="count_if(clipped)"))
 
 
-def rejected_records(raw: DataFrame) -> DataFrame:
-    """Every record that cleaning drops: its raw values, ``stage``, ``broken_rules`` and ``kept_row_id``."""
+def _suspects(raw: DataFrame) -> DataFrame:
+    """The records that break a rule or may be part of a repeated flow, which the hash of their key tells.
+
+    ``_first_of_hash`` is the lowest ``row_id`` of a repeated hash, and ``_flow`` is then the record's normalised key.
+    """
+    key_hash = F.xxhash64(*FLOW_KEY).alias("_key_hash")
     repeated = (
         normalize_flows(raw)
-        .groupBy(*FLOW_KEY)
-        .agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("n_members"))
+        .groupBy(key_hash)
+        .agg(F.min("row_id").alias("_first_of_hash"), F.count("*").alias("n_members"))
         .where("n_members > 1")
         .drop("n_members")
     )
-    judged = attach(judge_records(raw), repeated, FLOW_KEY, "left").withColumn(
-        "stage", F.expr("IF(row_id > kept_row_id AND stage IS DISTINCT FROM 'blank', 'duplicate', stage)")
-    )
+    repeated, is_small = measure_lookup(repeated, str(_HASH_ROW_BYTES))
+    judged = judge_records(raw).select("*", key_hash)
+    if not is_small:
+        # The join will shuffle, so the clean records that surely were logged once are dropped before it.
+        flagged = flag_possible_matches(judged, repeated, "_key_hash", "_may_match")
+        unread = (name for name in FLOW_COLUMNS if name not in FLOW_KEY)
+        judged = store(flagged.where("_may_match OR stage IS NOT NULL").drop("_may_match", *unread), "sifted-flows")
+    judged = attach(judged, repeated, ["_key_hash"], "left")
+    may_repeat = F.expr("_first_of_hash IS NOT NULL AND stage IS DISTINCT FROM 'blank'")
     detailed = [rule for rule in flow_rules(raw.columns) if rule.stage != "incomplete"]
-    return judged.where("stage IS NOT NULL").select(
+    return judged.where(F.isnotnull("stage") | may_repeat).select(
         *raw_values(raw.columns),
         "stage",
         broken_rules(detailed).alias("broken_rules"),
-        F.expr("IF(stage = 'duplicate', kept_row_id, NULL) AS kept_row_id"),
+        F.when(may_repeat, F.col("_first_of_hash")).alias("_first_of_hash"),
+        F.when(may_repeat, F.struct(*FLOW_KEY)).alias("_flow"),
+    )
+
+
+def rejected_records(raw: DataFrame) -> DataFrame:
+    """Every record that cleaning drops: its raw values, ``stage``, ``broken_rules`` and ``kept_row_id``.
+
+    Of a flow that was logged once, only a hash is shuffled. The keys themselves are compared where hashes repeat.
+    """
+    suspects = store(_suspects(raw), "suspect-flows")
+    # A flow that merely has the hash of an earlier one keeps its own first record.
+    collisions = (
+        suspects.where("_first_of_hash IS NOT NULL")
+        .groupBy("_first_of_hash", "_flow")
+        .agg(F.min("row_id").alias("_first_of_flow"))
+        .where("_first_of_flow > _first_of_hash")
+    )
+    first = F.coalesce("_first_of_flow", "_first_of_hash")
+    is_duplicate = F.col("row_id") > first
+    settled = attach(suspects, collisions, ["_first_of_hash", "_flow"], "left")
+    return settled.where(is_duplicate | F.isnotnull("stage")).select(
+        *map(quoted, raw.columns),
+        F.when(is_duplicate, "duplicate").otherwise(F.col("stage")).alias("stage"),
+        F.when(is_duplicate, None).otherwise(F.col("broken_rules")).alias("broken_rules"),
+        F.when(is_duplicate, first).alias("kept_row_id"),
     )
 
 

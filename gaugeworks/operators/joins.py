@@ -102,8 +102,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return shuffle_join(spread_rows, copied_lookup, [*keys, salt_no], how).drop(salt_no)
 
 
-def _sift(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose id may be in the lookup, and those whose id surely is not."""
+def flag_possible_matches(rows: DataFrame, lookup: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the flag ``name``: whether a row's id may be in the lookup, by a Bloom filter within the broadcast limit."""
     n_words = max(broadcast_bytes(rows.sparkSession) // _WORD_BYTES, 1)
     word_hash, *bit_hashes = (F.xxhash64(F.col(key).cast("long"), F.lit(seed)) for seed in range(1 + _BITS_PER_ID))
     word = F.pmod(word_hash, F.lit(n_words))
@@ -112,8 +112,14 @@ def _sift(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, Data
     word_no, set_bits = unused_name(rows, "_word_no"), unused_name(rows, "_set_bits")
     words = materialize(lookup.groupBy(word.alias(word_no)).agg(F.bit_or(mask).alias(set_bits)))
     probed = rows.join(F.broadcast(words), word == F.col(word_no), "left")
-    passes = F.col(set_bits).bitwiseAND(mask).eqNullSafe(mask)
-    return probed.where(passes).drop(word_no, set_bits), probed.where(~passes).drop(word_no, set_bits)
+    return probed.withColumn(name, F.col(set_bits).bitwiseAND(mask).eqNullSafe(mask)).drop(word_no, set_bits)
+
+
+def _sift(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may be in the lookup, and those whose id surely is not."""
+    passes = unused_name(rows, "_passes")
+    flagged = flag_possible_matches(rows, lookup, key, passes)
+    return flagged.where(F.col(passes)).drop(passes), flagged.where(~F.col(passes)).drop(passes)
 
 
 def attach_sparse(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.jobs.flow_quality import clean_flows, merge_deliveries, run_flow_quality
-from gaugeworks.operators.flows import CAPPED, FLOW_COLUMNS, rejected_records, survivors
+from gaugeworks.operators import joins
+from gaugeworks.operators.flows import CAPPED, FLOW_COLUMNS, FLOW_KEY, rejected_records, survivors
 from gaugeworks.operators.quantiles import fit_caps
 from gaugeworks.plans import flows, flows_sql
 from gaugeworks.sources.merge_table import MergeTable
 from gaugeworks.sources.tables import read_table, table_path
-from tests.support import add_rows, at, csv_parts, csv_rows, plan_of, rows_by, run_sql
+from gaugeworks.workspace import BROADCAST_BYTES
+from tests.support import add_rows, at, csv_parts, csv_rows, plan_of, rows_by, run_sql, session_settings
 
 BASE = {
     "type": "traffic", "protocol": "TCP", "protocol_1": "TCP", "sip": "10.0.0.1", "dip": "192.168.0.1",
@@ -71,6 +73,44 @@ def test_rejected_records_keep_raw_values_and_name_their_rules(spark, log_dir):
     assert rejected[3].sip == " None "
 
 
+@pytest.mark.usefixtures("any_scale")
+def test_rejected_records_tell_flows_of_one_hash_apart_whatever_their_ids(spark, tmp_path):
+    # The hash skips nulls, so these two flows have the same one.
+    one, other = {"sport": "1", "type": None, "protocol": "TCP"}, {"sport": "1", "type": "TCP", "protocol": None}
+    records = [flow(1, **one), flow(2, **other), flow(3, **one), flow(4, **other)]
+    colliding = read_table(spark, add_rows(tmp_path, "flow_records", records), "flow_records")
+    assert colliding.select(F.xxhash64(*FLOW_KEY)).distinct().count() == 1
+
+    odd_ids = [flow(1, **one), flow(3), flow(4, **other, sent_data=-1), flow(0, **one) | {"row_id": None}]
+    no_key = [flow(5, **BLANK), flow(6, **BLANK | {"sent_pk": 1}), flow(7, **BLANK | {"sent_pk": 2}), flow(8, **BLANK)]
+    rejected = flows.flow_rejected_records(spark, add_rows(tmp_path, "flow_records", odd_ids + no_key))
+    assert sorted(map(tuple, rejected.collect())) == [
+        (2, "incomplete", None, None),
+        (3, "duplicate", None, 1),
+        (4, "duplicate", None, 2),
+        (4, "duplicate", None, 2),
+        (5, "blank", None, None),
+        (6, "incomplete", None, None),
+        (7, "duplicate", None, 6),
+        (8, "blank", None, None),
+    ]
+    assert flows.flow_rejected_records(spark, add_rows(tmp_path / "empty", "flow_records", [])).isEmpty()
+
+
+def test_clean_flows_logged_once_stay_out_of_a_join_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+    records = [*map(flow, range(1000)), *(flow(1000 + number, sport=str(1000 + number)) for number in range(20))]
+    shuffled, shuffle_join = [], joins.shuffle_join
+
+    def counting(left, *rest):
+        shuffled.append(left.count())
+        return shuffle_join(left, *rest)
+
+    monkeypatch.setattr(joins, "shuffle_join", counting)
+    with session_settings(spark, {BROADCAST_BYTES: "320"}):
+        assert flows.flow_rejected_records(spark, add_rows(tmp_path, "flow_records", records)).count() == 20
+    assert 40 <= sum(shuffled) < 100
+
+
 def test_job_writes_both_tables_and_replaces_them_on_a_rerun(spark, log_dir, tmp_path):
     paths = table_path(log_dir, "flow_records"), str(tmp_path / "new/clean"), str(tmp_path / "new/model")
     run_flow_quality(spark, *paths)
