@@ -22,6 +22,8 @@ from gaugeworks.sources.files import UnreadableFile, decode_files
 from gaugeworks.workspace import hot_group_rows, shuffle_tasks
 
 _PIECE_RECORDS = 1000
+# Smaller pieces are parsed together up to about this size, since setting up a scan costs more than a few records do.
+_LOT_BYTES = 128 << 10
 _QUOTED_CELL = r'(?s)^"(?P<inside>(?:[^"]|"")*)"(?P<after>.*)$'
 
 
@@ -39,6 +41,8 @@ class _Records(NamedTuple):
         stretches = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(self.data))
         raw = stretches.take(pc.add(pc.multiply(chosen, 2), 1)).cast(pa.string())
         is_quoted = pc.starts_with(raw, '"').fill_null(False)
+        if not is_quoted.true_count:
+            return raw
         inside, after = pc.extract_regex(raw.filter(is_quoted), _QUOTED_CELL).flatten()
         unquoted = pc.binary_join_element_wise(pc.replace_substring(inside, '""', '"'), after, "")
         return pc.replace_with_mask(raw, is_quoted, unquoted)
@@ -88,16 +92,25 @@ def _cut(content: bytes, known: Sequence[str], size: int) -> list[dict]:
     return [{"record_no": 0, "header": [(name, slots.get(place)) for place, name in enumerate(names)]}, *pieces]
 
 
-def _parse(piece: bytes | None, places: list[int] | None) -> pa.Array:
-    """One list holding the piece's records, each as the cells at ``places``."""
-    if piece is None:
-        return pa.array([[]], pa.list_(pa.list_(pa.string())))
-    records = _scan(piece)
-    absent = records.widths[:, None] <= places
-    cells = records.cells(pa.array((records.firsts[:, None] + places).ravel(), mask=absent.ravel()))
+def _piece_ends(pieces: pa.RecordBatch) -> np.ndarray:
+    """Where each piece ends once they are joined. The row of a header or an error has no bytes."""
+    return np.cumsum(pc.binary_length(pieces["piece"]).fill_null(0))
+
+
+def _lots(pieces: pa.RecordBatch) -> list[pa.RecordBatch]:
+    _, firsts = np.unique(_piece_ends(pieces) // _LOT_BYTES, return_index=True)
+    return [pieces[start:stop] for start, stop in itertools.pairwise([*firsts, len(pieces)])]
+
+
+def _parse(pieces: pa.RecordBatch) -> pa.Array:
+    """Per piece, its records, each as the cells at its ``places``. Pieces start with a line break, so they join up."""
+    records = _scan(b"".join(pieces["piece"].drop_null().to_pylist()))
+    bounds = np.append(0, np.searchsorted(records.fences[records.firsts], _piece_ends(pieces), side="right"))
+    places = pieces["places"].take(np.repeat(np.arange(len(pieces)), np.diff(bounds)))
+    record, place = places.value_parent_indices().to_numpy(), places.flatten().to_numpy()
+    cells = records.cells(pa.array(records.firsts[record] + place, mask=records.widths[record] <= place))
     cells = pc.if_else(pc.is_in(cells, pa.array(MISSING_CELLS)), None, cells)
-    rows = pa.ListArray.from_arrays(np.arange(len(absent) + 1, dtype=np.int32) * len(places), cells)
-    return pa.ListArray.from_arrays([0, len(rows)], rows)
+    return pa.ListArray.from_arrays(bounds, pa.ListArray.from_arrays(places.offsets, cells))
 
 
 def parse_csv_files(files: DataFrame, known: Sequence[str]) -> DataFrame:
@@ -116,7 +129,7 @@ def parse_csv_files(files: DataFrame, known: Sequence[str]) -> DataFrame:
     )
     parsed = map_batches(
         pieces.repartition(shuffle_tasks(files.sparkSession), "filepath", "record_no"),
-        lambda batch: [pa.concat_arrays(map(_parse, batch["piece"].to_pylist(), batch["places"].to_pylist()))],
+        lambda batch: [pa.concat_arrays(map(_parse, _lots(batch)))],
         "records array<array<string>>",
         keep=["filepath", "record_no", "header", "error"],
     )
